@@ -1,0 +1,29 @@
+"""Items and reviews reduced to totals per order, so that joining them multiplies no rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def item_totals(items: DataFrame, *keys: str) -> DataFrame:
+    """`item_rows`, `priced_rows` and `price_sum` per order and further `keys`."""
+    return items.groupBy("order_id", *keys).agg(
+        F.count("*").alias("item_rows"), F.count("price").alias("priced_rows"), F.sum("price").alias("price_sum")
+    )
+
+
+def review_totals(reviews: DataFrame) -> DataFrame:
+    """`review_rows`, `scored_rows` and `score_sum` per order."""
+    return reviews.groupBy("order_id").agg(
+        F.count("*").alias("review_rows"),
+        F.count("review_score").alias("scored_rows"),
+        F.sum("review_score").alias("score_sum"),
+    )
+
+
+def review_counts(owners: DataFrame, reviews: DataFrame, owner: str) -> DataFrame:
+    """Distinct review ids per owner of an order. One id may span orders, so totals cannot give this."""
+    return (
+        owners.join(reviews.select("order_id", "review_id"), "order_id")
+        .groupBy(owner)
+        .agg(F.count_distinct("review_id").alias("qty_reviews"))
+    )
