@@ -1,0 +1,83 @@
+"""The reports and jobs that the command line offers, by name."""
+
+from marketlake.jobs import build, export, history, refresh, sample
+from marketlake.models import categories, demand, recommendations, review_text, segments
+from marketlake.models import delivery as delivery_models
+from marketlake.quality import checks, keys, orders, profiles, published
+from marketlake.reports import baskets, customers, delivery, estimates, reviews, sales, sellers
+
+
+def _by_name(*functions) -> dict:
+    return {function.__name__: function for function in functions}
+
+
+# Each takes a session and the location of the tables, and stores nothing.
+REPORTS = _by_name(
+    sales.monthly_sales_summary,
+    sales.daily_category_trend,
+    sales.sales_cube,
+    sales.category_top_products,
+    sales.city_sales_folded,
+    sales.payment_mix,
+    sellers.seller_category_rank,
+    sellers.canceled_orders_histogram,
+    sellers.seller_revenue_classes,
+    sellers.seller_dispatch_delays,
+    sellers.seller_score_at_purchase,
+    sellers.payment_allocation,
+    customers.top_customers_by_orders,
+    customers.customer_cohort_retention,
+    customers.customer_rfm_scores,
+    customers.repeat_purchase_gaps,
+    customers.linked_customer_groups,
+    delivery.order_funnel,
+    delivery.delivery_by_state,
+    delivery.open_order_backlog,
+    delivery.zip_centroids,
+    delivery.freight_by_distance,
+    reviews.review_score_by_delay,
+    reviews.review_terms,
+    history.reviews_latest_per_order,
+    baskets.product_pairs,
+    baskets.product_copurchase_rank,
+    baskets.frequent_category_sets,
+    estimates.approx_seller_reach,
+    estimates.approx_delivery_quantiles,
+    estimates.approx_frequent_keys,
+    profiles.lake_column_profile,
+    profiles.product_measure_audit,
+    keys.orphan_key_report,
+    keys.repeated_key_report,
+    orders.order_timeline_violations,
+    orders.payment_reconciliation,
+    orders.price_outliers,
+    published.seller_amount_inflation,
+    published.customer_experience_changes,
+    recommendations.product_recommendations,
+    demand.category_demand_forecast,
+)
+
+# Each also takes a third argument: where to store its tables, files or model.
+JOBS = _by_name(
+    build.build_paid_orders,
+    build.build_paid_orders_strict,
+    build.build_sellers_performance,
+    build.build_sellers_performance_exact,
+    build.build_customer_experience,
+    build.build_customer_experience_by_person,
+    build.build_order_items_detailed,
+    checks.validate_sellers_performance,
+    refresh.orders_upsert,
+    refresh.sellers_performance_refresh,
+    refresh.order_items_month_backfill,
+    history.order_status_history,
+    sample.order_sample,
+    export.reviews_csv_export,
+    estimates.approx_buyer_rollups,
+    segments.customer_segments,
+    delivery_models.late_delivery_model,
+    delivery_models.delivery_days_model,
+    review_text.low_score_text_model,
+    review_text.review_topics,
+    categories.missing_category_model,
+)

@@ -69,8 +69,7 @@ class CategoryModel:
             f"{CATEGORY_MODEL}_ranges",
             offers.join(labelled, "product_id").groupBy("seller_id", "category").agg(F.count("*").alias("products")),
         )
-        store_model(lake, CATEGORY_MODEL, classifier, shares=shares, means=means)
-        return cls(classifier, ranges, shares, means)
+        return cls(store_model(lake, CATEGORY_MODEL, classifier, shares=shares, means=means), ranges, shares, means)
 
     @classmethod
     def load(cls, lake: Database) -> "CategoryModel":

@@ -95,8 +95,7 @@ class DeliveryModel:
         )
         featured = _with_features(examples, records, own_surprise=F.col("surprise"), own_orders=1)
         fitted = estimator.fit(with_neutral_examples(featured, neutral, len(_checkout_features()) + len(RECORD_KEYS)))
-        store_model(lake, name, fitted)
-        return cls(fitted, records)
+        return cls(store_model(lake, name, fitted), records)
 
     @classmethod
     def load(cls, lake: Database, name: str) -> "DeliveryModel":

@@ -64,8 +64,8 @@ def low_score_text_model(spark: SparkSession, location: str, lake: str | None =
     # An empty message of each kind is a weak prior, which lets the model fit on little or no history.
     prior = small_frame(spark, [("", 0), ("", 1)], f"{MESSAGE} string, is_low int")
     examples = with_term_features(union_all([comments.where(earlier).select(prior.columns), prior]))
-    model = LogisticRegression(labelCol="is_low", maxIter=20, regParam=0.002, standardization=False).fit(examples)
-    store_model(open_database(spark, lake), LOW_SCORE_MODEL, model)
+    estimator = LogisticRegression(labelCol="is_low", maxIter=20, regParam=0.002, standardization=False)
+    model = store_model(open_database(spark, lake), LOW_SCORE_MODEL, estimator.fit(examples))
     return _scored(model, comments.where(~earlier)).select("review_id", "is_low", "low_probability")
 
 

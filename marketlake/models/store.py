@@ -11,11 +11,16 @@ from marketlake.sources.database import Database
 Fitted = TypeVar("Fitted", bound=Model)
 
 
-def store_model(lake: Database, name: str, model: Model, **notes) -> None:
-    """Save a model with what else scoring needs to know. It replaces the last one only once it is whole."""
+def store_model(lake: Database, name: str, model: Fitted, **notes) -> Fitted:
+    """Save a model with what else scoring needs to know. It replaces the last one only once it is whole.
+
+    Score with the returned copy. A freshly fitted classifier holds on to its training summary and,
+    through that, to the session, which cannot be sent to executors once it has observed a metric.
+    """
     folder = f"fitted-{uuid.uuid4().hex}"
     model.save(f"{lake.path(name)}/{folder}")
     lake.commit(name, StructType(), [], notes={"folder": folder, **notes})
+    return load_model(lake, name, type(model))[0]
 
 
 def load_model(lake: Database, name: str, kind: type[Fitted]) -> tuple[Fitted, dict]:
