@@ -1,5 +1,8 @@
+"""Lets `python -m marketlake` and `spark-submit` start the command line."""
+
 import sys
 
 from marketlake.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())

@@ -1,25 +1,30 @@
 """The command line. The exit status is 0 only if the command did all that it was asked to."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.catalog import JOBS, REPORTS
 from marketlake.jobs.build import build_report, build_tables
 from marketlake.jobs.etl import run_etl
-from marketlake.jobs.publish import CONSUMER_TABLES, publish_if_valid, publish_report
+from marketlake.jobs.load import load_report, load_tables
+from marketlake.jobs.load_inferred import inferred_report, load_inferred
+from marketlake.jobs.publish import CONSUMER_TABLES, publish_if_valid, publish_report, register_in_catalog
 from marketlake.jobs.sql_publish import SqlWarehouse
-from marketlake.quality.landed_files import file_routes, inferred_types
-from marketlake.quality.readiness import folder_readiness
+from marketlake.quality.checks import check_report, validate_scorecard
+from marketlake.quality.copies import reconcile
+from marketlake.quality.readiness import table_readiness
+from marketlake.registry import INSPECTIONS, JOBS, REPORTS, STREAMS
 from marketlake.session import build_session
-from marketlake.sources.database import open_database
-from marketlake.sources.landing import FILE_PREFIX, Landing
+from marketlake.sources.database import Database, open_database
+from marketlake.sources.landing import FILE_PREFIX, open_landing
 from marketlake.sources.market import Market
+from marketlake.sources.schemas import LANDED_TABLES, LOADABLE_TABLES
 from marketlake.steps import Retry
-
-INSPECTIONS = {"ready": folder_readiness, "routes": file_routes, "types": inferred_types}
+from marketlake.streaming.feed import Pace
+from marketlake.streaming.item_files import follow_item_files
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -30,48 +35,120 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
-    landing = Landing(spark, args.landing, args.prefix)
+    """Run the whole job, or finish an interrupted run."""
+    landing = open_landing(spark, args.landing, args.prefix)
     result = run_etl(spark, landing, args.lake, args.warehouse, Retry(args.retries, args.retry_delay))
+    if args.register_as and not result.stopped_by:
+        register_in_catalog(result.warehouse, args.register_as)
     _show(result.report(), args)
-    return result.stopped_by is None
+    return not result.stopped_by
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> bool:
-    _show(INSPECTIONS[args.what](Landing(spark, args.landing, args.prefix)), args)
+    """Look at the landed files without loading them."""
+    _show(INSPECTIONS[args.what](open_landing(spark, args.landing, args.prefix)), args)
+    return True
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Replace lake tables with what their landed files hold."""
+    landing, lake = open_landing(spark, args.landing, args.prefix), open_database(spark, args.lake)
+    if args.infer:
+        _show(inferred_report(lake, load_inferred(landing, lake)), args)
+    else:
+        load_tables(landing, lake, args.tables)
+        _show(load_report(lake, args.tables), args)
     return True
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
-    lake = open_database(spark, args.lake)
+    """Create the analytical tables that the lake lacks."""
+    lake = Database(spark, args.lake)
     _show(build_report(lake, build_tables(Market.of_lake(lake), lake, args.replace)), args)
     return True
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Check the lake's seller scorecard."""
+    results = validate_scorecard(Database(spark, args.lake))
+    _show(check_report(spark, results), args)
+    return all(result.passed for result in results)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Validate the lake, then copy it to the warehouse."""
     warehouse = open_database(spark, args.warehouse)
-    outcomes = publish_if_valid(open_database(spark, args.lake), warehouse, args.tables)
+    outcomes = publish_if_valid(Database(spark, args.lake), warehouse, args.tables)
+    published = [outcome.table for outcome in outcomes if outcome.status == "published"]
+    if args.register_as:
+        register_in_catalog(warehouse, args.register_as, published)
     _show(publish_report(warehouse, outcomes), args)
-    return all(outcome.status == "published" for outcome in outcomes)
+    return len(published) == len(outcomes)
 
 
 def _publish_sql(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Copy tables to a SQL database."""
     target = SqlWarehouse(spark, args.catalog, args.schema, args.connections, args.upper_case)
-    outcomes = target.publish(open_database(spark, args.source), args.tables, Retry(args.retries, args.retry_delay))
+    outcomes = target.publish(Database(spark, args.source), args.tables, Retry(args.retries, args.retry_delay))
     _show(target.report(outcomes), args)
     return all(outcome.status == "published" for outcome in outcomes)
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Compare the warehouse with the lake, row for row."""
+    report = reconcile(Database(spark, args.lake), Database(spark, args.warehouse), args.tables).cache()
+    _show(report, args)
+    return report.where("NOT in_sync").isEmpty()
+
+
+def _tables(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """List the tables of a lake or warehouse, and the snapshots that none of them uses any more."""
+    database = Database(spark, args.source)
+    _show(table_readiness(database, database.tables()), args)
+    for snapshot in database.superseded_snapshots():
+        print(f"superseded: {snapshot}")
+    return True
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
-    result = REPORTS[args.name](spark, args.source)
+    """Compute a report from an extract or a lake."""
+    report = REPORTS[args.name]
+    result = report(spark, args.source, **_parameters(report, args.set))
     _show(open_database(spark, args.store).write(args.name, result) if args.store else result, args)
     return True
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> bool:
-    _show(JOBS[args.name](spark, args.source, args.target), args)
+    """Run a job that stores tables or a model under the target."""
+    job = JOBS[args.name]
+    _show(job(spark, args.source, args.target, **_parameters(job, args.set)), args)
+    return True
+
+
+def _follow_files(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Append item files to the lake as they land."""
+    landing, lake = open_landing(spark, args.landing, args.prefix), open_database(spark, args.lake)
+    follow_item_files(landing, lake, Pace(args.files_per_batch, args.every)).awaitTermination()
+    return True
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Keep a live table current from the Parquet files that arrive in <inbox>/<table>."""
+    pace = Pace(args.files_per_batch, args.every)
+    STREAMS[args.name](args.inbox, open_database(spark, args.lake), pace).awaitTermination()
     return True
 
 
+def _parameters(function: Callable, assignments: Sequence[str]) -> dict:
+    """Read `name=value` texts as keyword arguments, each of the type that its default has."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(function).parameters.items()}
+    types = {name: type(default) for name, default in defaults.items() if isinstance(default, int | float | str)}
+    given = {name: value for name, _, value in (assignment.partition("=") for assignment in assignments)}
+    if unknown := sorted(given.keys() - types.keys()):
+        raise SystemExit(f"{function.__name__} has no parameter {unknown[0]}; it has: {', '.join(types) or 'none'}")
+    return {name: types[name](value) for name, value in given.items()}
+
+
 def _show(rows: DataFrame, args: argparse.Namespace) -> None:
     rows.show(args.rows, truncate=60)
 
@@ -80,35 +157,51 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("marketlake", description="Marketplace analytics on Spark.")
     parser.add_argument("--master", help="a Spark master, such as local[*]; leave out under spark-submit")
     parser.add_argument("--rows", type=int, default=50, help="how many rows of the result to print")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action, summary: str, *locations: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=summary, description=summary)
+    def command(name: str, action: Callable, *required: str) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(command=action)
-        for location in locations:
-            sub.add_argument(f"--{location}", required=True)
+        for option in required:
+            sub.add_argument(f"--{option}", required=True)
         return sub
 
-    run = command("run", _run, "Run the whole job, or finish an interrupted run.", "landing", "lake", "warehouse")
-    inspect = command("inspect", _inspect, "Look at the landed files without loading them.", "landing")
-    build = command("build", _build, "Create the analytical tables that the lake lacks.", "lake")
-    publish = command("publish", _publish, "Validate the lake, then copy it to the warehouse.", "lake", "warehouse")
-    sql = command("publish-sql", _publish_sql, "Copy tables to a SQL database.", "source", "catalog", "schema")
-    report = command("report", _report, "Compute a report from an extract or a lake.", "source")
-    job = command("job", _job, "Run a job that stores tables or a model under the target.", "source", "target")
-
-    inspect.add_argument("what", choices=INSPECTIONS)
+    run = command("run", _run, "landing", "lake", "warehouse")
+    look = command("inspect", _inspect, "landing")
+    load = command("load", _load, "landing", "lake")
+    build = command("build", _build, "lake")
+    command("validate", _validate, "lake")
+    publish = command("publish", _publish, "lake", "warehouse")
+    sql = command("publish-sql", _publish_sql, "source", "catalog", "schema")
+    compare = command("reconcile", _reconcile, "lake", "warehouse")
+    command("tables", _tables, "source")
+    report = command("report", _report, "source")
+    job = command("job", _job, "source", "target")
+    follow_files = command("follow-files", _follow_files, "landing", "lake")
+    follow = command("follow", _follow, "inbox", "lake")
+
+    look.add_argument("what", choices=INSPECTIONS)
+    what_to_load = load.add_mutually_exclusive_group()
+    what_to_load.add_argument("--tables", nargs="+", choices=LOADABLE_TABLES, default=list(LANDED_TABLES))
+    what_to_load.add_argument("--infer", action="store_true", help="take tables, columns and types from the files")
     build.add_argument("--replace", action="store_true", help="rebuild tables that exist, too")
-    sql.add_argument("--connections", type=int, default=8, help="per table")
+    sql.add_argument("--connections", type=int, default=SqlWarehouse.connections_per_table, help="per table")
     sql.add_argument("--upper-case", action="store_true", help="the database folds names to upper case")
-    report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     report.add_argument("--store", help="a lake or warehouse to keep the result in")
-    job.add_argument("name", choices=JOBS, metavar="name", help=", ".join(JOBS))
-    for sub in (run, inspect):
+    for sub, names in ((report, REPORTS), (job, JOBS), (follow, STREAMS)):
+        sub.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+    for sub in (report, job):
+        sub.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a parameter")
+    for sub in (run, look, load, follow_files):
         sub.add_argument("--prefix", default=FILE_PREFIX, help="what the file names start with")
     for sub in (run, sql):
         sub.add_argument("--retries", type=int, default=Retry.retries)
         sub.add_argument("--retry-delay", type=float, default=Retry.delay_seconds, help="in seconds")
-    for sub in (publish, sql):
+    for sub in (run, publish):
+        sub.add_argument("--register-as", metavar="DATABASE", help="list the published tables in Spark's catalog")
+    for sub in (publish, sql, compare):
         sub.add_argument("--tables", nargs="+", default=CONSUMER_TABLES)
+    for sub in (follow_files, follow):
+        sub.add_argument("--every", help="such as '5 minutes'; without it, the stream ends once it has caught up")
+        sub.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
     return parser

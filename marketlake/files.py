@@ -22,6 +22,13 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def make_scratch_folder(self, parent: str) -> str:
+        """Make a new, empty folder in `parent`. That folder alone is removed when the application ends."""
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._system.deleteOnExit(self._path(folder))
+        return folder
+
     def matching(self, pattern: str) -> list[str]:
         """Qualified paths that match a glob pattern, sorted."""
         return sorted(status.getPath().toString() for status in self._glob(pattern))
@@ -52,9 +59,5 @@ class Files:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"cannot create {target}: is another job writing it?")
 
-    def discard_on_exit(self, path: str) -> None:
-        """Have a folder that this application has just made removed when the application ends."""
-        self._system.deleteOnExit(self._path(path))
-
     def _glob(self, pattern: str):
         return self._system.globStatus(self._path(pattern)) or []

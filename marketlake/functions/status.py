@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketlake.functions.numbers import as_column
+
 
 def is_delivered(status: Column | str = "order_status") -> Column:
     return F.lower(status) == "delivered"
@@ -18,9 +20,9 @@ def is_standing(status: Column | str = "order_status") -> Column:
     return ~is_canceled(status)
 
 
-def has_valid_score(score: str = "review_score") -> Column:
-    """The review's score lies on the survey's scale."""
-    return F.col(score).between(1, 5)
+def has_valid_score(score: Column | str = "review_score") -> Column:
+    """The review's score lies on the scale that buyers are offered."""
+    return as_column(score).between(1, 5)
 
 
 def has_low_score(score: str = "review_score") -> Column:

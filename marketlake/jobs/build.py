@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.steps import for_each_table
 from marketlake.operators.frames import union_all
 from marketlake.plans.customer_experience import customer_experience, customer_experience_by_person
 from marketlake.plans.item_details import order_items_detailed
@@ -15,6 +14,7 @@ from marketlake.quality.measures import amount_of
 from marketlake.quality.readiness import NotReady
 from marketlake.sources.database import Database, open_database
 from marketlake.sources.market import Market, read_market
+from marketlake.steps import side_by_side
 
 Plan = Callable[[Market], DataFrame]
 
@@ -49,7 +49,7 @@ def build_tables(market: Market, lake: Database, replace: bool = False) -> dict[
         lake.write(table, ANALYTICAL_TABLES[table](market))
         return "replaced" if existed else "created"
 
-    return dict(zip(ANALYTICAL_TABLES, for_each_table(lake.spark, ANALYTICAL_TABLES, build)))
+    return dict(zip(ANALYTICAL_TABLES, side_by_side(lake.spark, ANALYTICAL_TABLES, build)))
 
 
 def build_report(lake: Database, actions: dict[str, str]) -> DataFrame:

@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from marketlake.jobs.build import ANALYTICAL_TABLES
 from marketlake.jobs.load import load_table
 from marketlake.jobs.publish import CONSUMER_TABLES, publish
-from marketlake.steps import Retry, for_each_table
 from marketlake.operators.frames import small_frame, union_all
 from marketlake.quality.checks import Alert, log_failure, validate_scorecard
 from marketlake.quality.measures import amount_of
 from marketlake.quality.readiness import table_is_ready
 from marketlake.sources.database import Database, open_database
-from marketlake.sources.landing import Landing, landing_of_extract
+from marketlake.sources.landing import Landing, landing_of_extract, open_landing
 from marketlake.sources.market import Market
 from marketlake.sources.schemas import LANDED_TABLES
+from marketlake.steps import Retry, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +82,7 @@ def run_etl(
     Three gates can end it early: no CSV file has landed, no seller was loaded, or the scorecard
     fails a check. A load or build that fails on every attempt raises `StepFailed`.
     """
-    landing = landing if isinstance(landing, Landing) else Landing(spark, landing)
+    landing = open_landing(spark, landing)
     lake, warehouse = open_database(spark, lake), open_database(spark, warehouse, "warehouse")
     result = RunResult(lake, warehouse)
     if not retry.run("looking for files", landing.has_csv):
@@ -98,7 +98,7 @@ def run_etl(
                 retry.run(f"writing {table}", lambda: write(table))
             return Written("lake", table, reused)
 
-        result.written += for_each_table(spark, tables, step)
+        result.written += side_by_side(spark, tables, step)
 
     write_to_lake(LANDED_TABLES, lambda table: load_table(landing, lake, table, notes))
     if not table_is_ready(lake, "sellers"):
@@ -111,8 +111,10 @@ def run_etl(
         return result.stop(f"failed checks: {', '.join(failed)}")
 
     pending = [table for table in CONSUMER_TABLES if not run.has_written(warehouse, table)]
-    errors = {o.table: o.error for o in publish(lake, warehouse, pending, retry, notes) if o.error}
-    result.written += [Written("warehouse", t, t not in pending) for t in CONSUMER_TABLES if t not in errors]
+    outcomes = publish(lake, warehouse, pending, retry, notes)
+    errors = {outcome.table: outcome.error for outcome in outcomes if outcome.error}
+    published = [table for table in CONSUMER_TABLES if table not in errors]
+    result.written += [Written("warehouse", table, reused=table not in pending) for table in published]
     if errors:
         return result.stop("; ".join(errors.values()))
     run.finish()

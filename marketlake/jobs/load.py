@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlake.steps import for_each_table
 from marketlake.operators.frames import union_all
 from marketlake.plans.products import clean_products
 from marketlake.quality.measures import amount_of, empty_cells, null_cells
 from marketlake.sources.csv_records import REJECTED, parse_records
 from marketlake.sources.database import Database, open_database, partition_value
 from marketlake.sources.landing import Landing, landing_of_extract
-from marketlake.sources.schemas import LANDED_TABLES, TIME
+from marketlake.sources.schemas import LANDED_TABLES, LOADABLE_TABLES, LOOKUP_TABLES, TIME
+from marketlake.steps import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ def load_table(landing: Landing, lake: Database, table: str, notes: dict | None
     The type and non-null count of each column as it arrived are measured during the write, logged,
     and kept in the table's notes. Product measures become numbers after that.
     """
-    schema = LANDED_TABLES[table]
+    schema = LOADABLE_TABLES[table]
     accepted = F.col("reason").isNull()
     arrived = Observation()
     parsed = parse_records(landing.data_records(table), schema).observe(
@@ -64,7 +64,7 @@ def load_table(landing: Landing, lake: Database, table: str, notes: dict | None
 
 def load_tables(landing: Landing, lake: Database, tables: Iterable[str] = LANDED_TABLES) -> None:
     """Load several tables side by side. Loading again replaces them, so nothing is doubled."""
-    for_each_table(lake.spark, tables, lambda table: load_table(landing, lake, table))
+    side_by_side(lake.spark, tables, lambda table: load_table(landing, lake, table))
 
 
 def rejected_records(lake: Database, tables: Iterable[str] = LANDED_TABLES) -> DataFrame:
@@ -74,25 +74,33 @@ def rejected_records(lake: Database, tables: Iterable[str] = LANDED_TABLES) -> D
     )
 
 
-def load_order_files(spark: SparkSession, location: str, lake: str | None = None) -> DataFrame:
-    """Load orders, items, payments and reviews, and report on each stored table."""
-    database = _loaded(spark, location, lake, ORDER_TABLES)
+def load_report(lake: Database, tables: Iterable[str]) -> DataFrame:
+    """Per loaded table, as stored: its rows and rejects, null and empty cells, money total and latest time."""
 
     def summary(table: str) -> DataFrame:
-        rows = database.read(table)
-        times = [field.name for field in rows.schema if field.dataType == TIME]
-        no_time = F.lit(None).cast(TIME)
+        rows = lake.read(table)
+        latest_times = [F.max(field.name) for field in rows.schema if field.dataType == TIME]
         return rows.agg(
             F.lit(table).alias("table_name"),
             F.count("*").alias("loaded_rows"),
-            database.read(rejects_table(table)).agg(F.count("*")).scalar().alias("rejected_rows"),
+            lake.read(rejects_table(table)).agg(F.count("*")).scalar().alias("rejected_rows"),
             null_cells(rows).alias("null_cells"),
             empty_cells(rows).alias("empty_cells"),
             amount_of(table).alias("amount"),
-            F.max(F.greatest(no_time, no_time, *times)).alias("latest_time"),
+            F.array_max(F.array(F.lit(None).cast(TIME), *latest_times)).alias("latest_time"),
         )
 
-    return union_all(map(summary, ORDER_TABLES))
+    return union_all(map(summary, tables))
+
+
+def load_order_files(spark: SparkSession, location: str, lake: str | None = None) -> DataFrame:
+    """Load orders, items, payments and reviews, and report on each stored table."""
+    return load_report(_loaded(spark, location, lake, ORDER_TABLES), ORDER_TABLES)
+
+
+def load_lookup_files(spark: SparkSession, location: str, lake: str | None = None) -> DataFrame:
+    """Load the map points and category translations that some reports need, and report on both tables."""
+    return load_report(_loaded(spark, location, lake, LOOKUP_TABLES), LOOKUP_TABLES).drop("amount", "latest_time")
 
 
 def load_customer_seller_files(spark: SparkSession, location: str, lake: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ items AS (
         price,
         batch.order_id IS NOT NULL AS in_batch,
         coalesce(strftime(header.order_purchase_timestamp, '%Y-%m'), 'unknown') AS month_before,
-        if(in_batch, coalesce(strftime(batch.order_purchase_timestamp, '%Y-%m'), 'unknown'), month_before) AS month_after,
+        if(in_batch, coalesce(strftime(batch.order_purchase_timestamp, '%Y-%m'), 'unknown'), month_before)
+            AS month_after,
         if(in_batch, batch.order_status, header.order_status) AS status
     FROM order_items item
     LEFT JOIN order_headers header ON header.order_id = item.order_id

@@ -9,8 +9,16 @@ from marketlake.functions.times import day_of, time_of
 from marketlake.operators.frames import union_all
 from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize
+from marketlake.plans.customer_experience import customer_experience
 from marketlake.plans.item_details import order_items_detailed
-from marketlake.plans.order_changes import UPDATE_ORDER, latest_updates, updated_order_ids, with_updates_applied
+from marketlake.plans.order_changes import (
+    UPDATE_ORDER,
+    latest_updates,
+    of_accounts,
+    touched_accounts,
+    updated_order_ids,
+    with_updates_applied,
+)
 from marketlake.plans.sales import PURCHASED_AT
 from marketlake.plans.seller_scorecard import sellers_performance
 from marketlake.sources.database import Database, open_database
@@ -19,6 +27,7 @@ from marketlake.sources.schemas import ORDERS
 
 CURRENT_ORDERS = "orders_current"
 SCORECARD = "sellers_performance"
+CUSTOMER_TABLE = "customer_experience"
 ITEMS_BY_MONTH = "order_items_by_month"
 MONTH = "purchase_month"
 
@@ -53,11 +62,15 @@ def orders_upsert(spark: SparkSession, location: str, lake: str | None = None) -
     return untouched.unionByName(updated.select(*columns, outcome.alias("outcome")))
 
 
-def refresh_scorecard(lake: Database, market: Market, changed_orders: DataFrame) -> DataFrame:
-    """Recompute the sellers with items in `changed_orders` from `market`, and keep all other rows.
+def replace_rows(lake: Database, table: str, keys: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Swap the stored rows of the distinct `keys` for `fresh`, and return the table with those `refreshed`."""
+    kept = lake.read(table).join(keys, keys.columns, "anti")
+    stored = lake.write(table, kept.unionByName(fresh))
+    return stored.join(keys.withColumn("refreshed", F.lit(True)), keys.columns, "left").fillna({"refreshed": False})
 
-    Returns the stored table with `refreshed` set on the rows that were recomputed.
-    """
+
+def refresh_scorecard(lake: Database, market: Market, changed_orders: DataFrame) -> DataFrame:
+    """Recompute the sellers with items in `changed_orders` from `market`, and keep all other rows."""
     touched = materialize(
         join_groups(market.items, updated_order_ids(changed_orders), "order_id", "semi").select("seller_id").distinct()
     )
@@ -65,10 +78,7 @@ def refresh_scorecard(lake: Database, market: Market, changed_orders: DataFrame)
         sellers=market.sellers.join(touched, "seller_id", "semi"),
         order_items=market.items.join(touched, "seller_id", "semi"),
     )
-    kept = lake.read(SCORECARD).join(touched, "seller_id", "anti")
-    stored = lake.write(SCORECARD, kept.unionByName(sellers_performance(theirs)))
-    flagged = stored.join(touched.withColumn("refreshed", F.lit(True)), "seller_id", "left")
-    return flagged.fillna({"refreshed": False})
+    return replace_rows(lake, SCORECARD, touched, sellers_performance(theirs))
 
 
 def sellers_performance_refresh(spark: SparkSession, location: str, lake: str | None = None) -> DataFrame:
@@ -79,6 +89,16 @@ def sellers_performance_refresh(spark: SparkSession, location: str, lake: str |
     return refresh_scorecard(database, with_updates_applied(market), market.updates)
 
 
+def customer_experience_refresh(spark: SparkSession, location: str, lake: str | None = None) -> DataFrame:
+    """Store the customer table if the lake has none, then recompute the accounts that order exports touch."""
+    market, database = read_market(spark, location), open_database(spark, lake)
+    if not database.exists(CUSTOMER_TABLE):
+        database.write(CUSTOMER_TABLE, customer_experience(market))
+    touched = touched_accounts(market)
+    fresh = customer_experience(of_accounts(with_updates_applied(market), touched))
+    return replace_rows(database, CUSTOMER_TABLE, touched, fresh)
+
+
 def store_items_by_month(lake: Database, market: Market) -> None:
     """Store the detailed items with one partition per purchase month."""
     lake.write(ITEMS_BY_MONTH, _by_month(order_items_detailed(market, _purchase_month())), partition_by=MONTH)

@@ -5,11 +5,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.steps import for_each_table
 from marketlake.operators.frames import union_all
 from marketlake.operators.joins import join_groups
+from marketlake.operators.lineage import materialize
 from marketlake.sources.database import open_database
 from marketlake.sources.market import read_market
+from marketlake.steps import side_by_side
 
 # Lottery tickets are counted by their leading bits, which tells how far the draw reaches unsorted.
 _BUCKET_BITS = 16
@@ -34,7 +35,7 @@ def draw_orders(orders: DataFrame, share: float, seed: int) -> DataFrame:
     size = F.sum("orders").over(stratum)
     quota = F.ceil(size.cast("decimal(18,0)") * fraction.numerator / fraction.denominator).cast("long")
     taken_before = F.sum("orders").over(stratum.orderBy("bucket")) - F.col("orders")
-    winning = (
+    winning = materialize(
         tickets.groupBy("stratum", "bucket")
         .agg(F.count("*").alias("orders"))
         .select("stratum", "bucket", size.alias("stratum_size"), (quota - taken_before).alias("open_places"))
@@ -64,6 +65,6 @@ def order_sample(
         return stored.select("order_id", F.lit(1).alias(_RELATED_TABLES[table]))
 
     counters = list(_RELATED_TABLES.values())
-    related = union_all(for_each_table(spark, _RELATED_TABLES, store))
+    related = union_all(side_by_side(spark, _RELATED_TABLES, store))
     counts = related.groupBy("order_id").agg(*(F.count(name).alias(name) for name in counters))
     return drawn.select("order_id", "stratum", "stratum_size").join(counts, "order_id", "left").fillna(0, counters)

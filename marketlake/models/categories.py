@@ -30,7 +30,8 @@ RANGE_SHRINKAGE = 3
 
 def product_traits(market: Market) -> DataFrame:
     """Each product's `category` and the logarithms of its measures and lowest price, null if unusable."""
-    prices = market.items.where(F.col("price") > 0).groupBy("product_id").agg(F.min("price").cast("double").alias("price"))
+    lowest = F.min("price").cast("double")
+    prices = market.items.where(F.col("price") > 0).groupBy("product_id").agg(lowest.alias("price"))
     return (
         clean_products(market.products)
         .join(prices, "product_id", "left")
@@ -89,17 +90,13 @@ class CategoryModel:
         names = F.lit(list(self.shares))
         expected = F.lit([RANGE_SHRINKAGE * share for share in self.shares.values()])
         lift = F.zip_with(names, expected, lambda name, usual: 1 + or_zero(F.try_element_at("nearby", name)) / usual)
-        belief = F.col("belief")
+        strongest = F.array_position("belief", F.array_max("belief")).cast("int")
         return (
             self.classifier.transform(_with_features(traits, self.means))
             .select("product_id", "category", vector_to_array("probability").alias("by_traits"))
             .join(nearby, "product_id", "left")
             .withColumn("belief", F.zip_with("by_traits", lift, lambda chance, factor: chance * factor))
-            .select(
-                "product_id",
-                "category",
-                F.element_at(names, F.array_position(belief, F.array_max(belief)).cast("int")).alias("predicted_category"),
-            )
+            .select("product_id", "category", F.element_at(names, strongest).alias("predicted_category"))
         )
 
 

@@ -46,10 +46,12 @@ def checkout_facts(market: Market, with_distance: bool = False) -> DataFrame:
         places = zip_locations(market.geolocation)
         sellers, customers = located(sellers, "seller", places), located(customers, "customer", places)
         km = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
-    first_items = market.items.groupBy("order_id").agg(
-        F.min(F.struct("order_item_id", "seller_id", "freight_value")).alias("first")
+    origins = (
+        market.items.groupBy("order_id")
+        .agg(F.min(F.struct("order_item_id", "seller_id", "freight_value")).alias("first"))
+        .select("order_id", "first.seller_id", "first.freight_value")
+        .join(sellers, "seller_id", "left")
     )
-    origins = first_items.select("order_id", "first.seller_id", "first.freight_value").join(sellers, "seller_id", "left")
     origin, destination = state_code("seller_state"), state_code("customer_state")
     return (
         dated_orders(market)
@@ -78,7 +80,9 @@ class DeliveryModel:
     records: DataFrame
 
     @classmethod
-    def train(cls, examples: DataFrame, estimator: Estimator, neutral: list[float], lake: Database, name: str) -> "DeliveryModel":
+    def train(
+        cls, examples: DataFrame, estimator: Estimator, neutral: list[float], lake: Database, name: str
+    ) -> "DeliveryModel":
         """Fit to `checkout_facts` that have a `label`, and store the result under `name`.
 
         An example's own outcome is taken out of the records it sees, or the model would learn to
@@ -143,7 +147,8 @@ def late_delivery_model(spark: SparkSession, location: str, lake: str | None = N
     history, upcoming = _split(facts, is_late.cast("double"), cutoff)
     estimator = LogisticRegression(maxIter=25, regParam=0.001, tol=1e-4)
     model = DeliveryModel.train(history, estimator, [0.0, 1.0], open_database(spark, lake), LATE_MODEL)
-    return model.score(upcoming).select("order_id", is_late.alias("is_late"), positive_probability().alias("late_probability"))
+    scored = model.score(upcoming)
+    return scored.select("order_id", is_late.alias("is_late"), positive_probability().alias("late_probability"))
 
 
 def delivery_days_model(spark: SparkSession, location: str, lake: str | None = None, cutoff: str = CUTOFF) -> DataFrame:
@@ -156,7 +161,8 @@ def delivery_days_model(spark: SparkSession, location: str, lake: str | None = N
     history, upcoming = _split(facts, F.log1p(actual), cutoff)
     estimator = LinearRegression(solver="normal", regParam=0.001)
     model = DeliveryModel.train(history, estimator, [2.0], open_database(spark, lake), DAYS_MODEL)
-    return model.score(upcoming).select("order_id", actual.alias("actual_days"), predicted_days().alias("predicted_days"))
+    scored = model.score(upcoming)
+    return scored.select("order_id", actual.alias("actual_days"), predicted_days().alias("predicted_days"))
 
 
 def _split(facts: DataFrame, label: Column, cutoff: str) -> tuple[DataFrame, DataFrame]:

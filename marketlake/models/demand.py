@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from marketlake.functions.numbers import or_zero
 from marketlake.functions.times import day_of, week_of
 from marketlake.operators.lineage import materialize
-from marketlake.plans.sales import PURCHASED_AT, categorized_products, sales
+from marketlake.plans.sales import CATEGORY, PURCHASED_AT, categorized_products, sales
 from marketlake.sources.market import read_market
 
-CATEGORY = "product_category_name"
-
 # How much history the trend is fitted on, and the age at which a sale counts half towards a share.
 TREND_DAYS = 730
 SHARE_HALF_LIFE_DAYS = 270
@@ -80,7 +78,8 @@ def category_demand_forecast(
         F.sum(F.col("units") * F.pow(F.lit(0.5), F.col("age") / SHARE_HALF_LIFE_DAYS)).alias("weight")
     )
     share = or_zero(F.try_divide("weight", weights.agg(F.sum("weight")).scalar()))
-    forecast = weights.select(CATEGORY, share.alias("share"), F.posexplode(F.lit(weekly.tolist())).alias("week", "units"))
+    market_weeks = F.posexplode(F.lit(weekly.tolist())).alias("week", "units")
+    forecast = weights.select(CATEGORY, share.alias("share"), market_weeks)
     actual = daily.groupBy(CATEGORY, week_of("day").alias("week_start")).agg(F.sum("units").alias("actual_units"))
     return (
         forecast.withColumn("week_start", F.date_add(F.lit(monday), 7 * F.col("week")))

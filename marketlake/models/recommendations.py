@@ -1,116 +1,117 @@
 """Recommending products that a buyer has not bought yet.
 
-A product's score for a person is its share of all purchases, raised if it is often bought by those
-who bought what the person did, and if it is a best seller of a shop they have used.
+Each person is served from three charts: the best sellers of the whole market, those of the seller
+they last bought from, and what others bought right before or after their last product. A product
+scores its share of all purchases, plus a bonus for its share of the personal chart it does best in.
+
+No products are paired up, and the result is the exact best under that score: a chart is read to as
+many places as are wanted plus as many as the person could already own.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import time_of
 from marketlake.models.training import CUTOFF
-from marketlake.operators.baskets import frequent_pairs
-from marketlake.operators.frames import union_all
 from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize, materialize_counting
 from marketlake.operators.ranking import top_per_key
-from marketlake.operators.running import running_count, with_running
-from marketlake.plans.sales import PURCHASED_AT, with_person
+from marketlake.operators.running import group_count, previous, running_count, with_running
+from marketlake.plans.sales import PERSON, PURCHASED_AT, with_person
 from marketlake.sources.market import Market, read_market
 
-# The weights of the two personal signals against popularity, chosen on the half year before the cutoff.
-PARTNER_WEIGHT = 0.1
-SELLER_WEIGHT = 0.03
-
-# Evidence from a product counts as if it had this many more buyers, who bought nothing else.
-PARTNER_SHRINKAGE = 20
+# The bonus for holding all of a chart of each kind, chosen on the half year before the cutoff.
+CHART_WEIGHTS = {"market": 0.0, "seller": 0.03, "product": 0.05}
 
-# The model's neighbourhood: how many products each product or seller points to.
-NEIGHBOURS = 20
+# A chart counts as if it held this many more purchases, so that thin evidence weighs little.
+CHART_SHRINKAGE = 20
 
-_BLOCK = 1000
+# Charts are handed to their readers in pages of this many places.
+_PAGE = 32
+_CHART = ["kind", "subject"]
 
 
 def purchases_before(market: Market, cutoff: str) -> DataFrame:
-    """Each `person`, `product` and `seller` of the orders placed before `cutoff`, whatever their status."""
+    """Who bought which product from whom, and when, in orders of any status placed before `cutoff`."""
     orders = with_person(market.orders.where(F.col(PURCHASED_AT) < time_of(cutoff)), market)
-    return (
-        market.items.dropna(subset="product_id")
-        .join(orders, "order_id")
-        .select(F.col("customer_unique_id").alias("person"), F.col("product_id").alias("product"), F.col("seller_id").alias("seller"))
-        .distinct()
-    )
+    items = market.items.dropna(subset="product_id")
+    return items.join(orders, "order_id").select(PERSON, PURCHASED_AT, "product_id", "seller_id").distinct()
 
 
 def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
-    """For each `person`, the best `places` products that they lack; fewer only if no more exist."""
-    purchases = materialize(purchases)
-    owned, purchase_count = materialize_counting(purchases.select("person", "product").distinct())
-    buyers = owned.groupBy("product").agg(F.count("*").alias("buyers"))
-    chart, product_count = materialize_counting(
-        with_running(buyers, [], [F.desc("buyers"), "product"], chart_place=running_count())
-    )
-    people = materialize(owned.groupBy("person").agg(F.count("*").alias("owns")))
-
-    hints = union_all([_partner_hints(owned, chart), _seller_hints(purchases)])
-    candidates = union_all([hints, _chart_toppers(people, chart, places, product_count)])
-    popularity = F.col("buyers") / max(purchase_count, 1)
-    scored = (
-        join_groups(
-            candidates.groupBy("person", "product").agg(F.sum("hint").alias("hint")), people, "person", "inner"
+    """For each person, the best `places` products that they lack; fewer only if no more exist."""
+    history, purchase_count = materialize_counting(
+        with_running(
+            purchases,
+            [PERSON],
+            [PURCHASED_AT, "product_id", "seller_id"],
+            product_before=previous("product_id"),
+            purchase_no=running_count(),
+            purchases=group_count(),
         )
-        .join(owned, ["person", "product"], "anti")
-        .join(chart, "product")
-        .select("person", "product", (popularity + F.coalesce("hint", F.lit(0.0)) / F.col("owns")).alias("score"))
     )
-    return top_per_key(scored, ["person"], [F.desc(F.round("score", 12)), "product"], places).drop("score")
-
+    last_purchases = history.where(F.col("purchase_no") == F.col("purchases"))
+    candidates = (
+        _offers(last_purchases, _charts(history, purchase_count), places)
+        .unionByName(history.select(PERSON, "product_id"), allowMissingColumns=True)
+        .groupBy(PERSON, "product_id")
+        .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("owned"))
+        .where(~F.col("owned"))
+    )
+    best = top_per_key(candidates, [PERSON], [F.desc("score"), "product_id"], places)
+    return best.select(PERSON, "place", "product_id")
 
-def _chart_toppers(people: DataFrame, chart: DataFrame, places: int, product_count: int) -> DataFrame:
-    """The head of the chart for each person, long enough to fill every place even if they own all they can.
 
-    A long head is made block by block, so that no single row has to hold it.
-    """
-    depth, start = F.least(F.col("owns") + places, F.lit(product_count)), F.col("start")
-    return (
-        people.select("person", depth.alias("depth"), F.explode(F.sequence(F.lit(1), depth, F.lit(_BLOCK))).alias("start"))
-        .select("person", F.explode(F.sequence(start, F.least(start + _BLOCK - 1, F.col("depth")))).alias("chart_place"))
-        .join(chart, "chart_place")
-        .select("person", "product")
-    )
+def _chart(kind: str, subject: Column, *more: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), subject.alias("subject"), *more)
 
 
-def _partner_hints(owned: DataFrame, chart: DataFrame) -> DataFrame:
-    pairs = frequent_pairs(owned.withColumnRenamed("person", "basket"), min_baskets=2)
-    both_ways = pairs.select(
-        F.inline(
-            F.array(
-                F.struct("product", "partner", "shared"),
-                F.struct(F.col("partner").alias("product"), F.col("product").alias("partner"), "shared"),
-            )
-        )
+def _charts(history: DataFrame, purchase_count: int) -> DataFrame:
+    """Every chart in full, with the `score` and `chart_place` of each product in it."""
+    product, before = F.col("product_id"), F.col("product_before")
+    votes = F.array(
+        _chart("market", F.lit(""), product),
+        _chart("seller", F.col("seller_id"), product),
+        _chart("product", before, product),
+        _chart("product", product, before.alias("product_id")),
+    )
+    counts = materialize(
+        history.select(F.inline(votes)).dropna().groupBy(*_CHART, "product_id").agg(F.count("*").alias("votes"))
     )
-    partners = (
-        top_per_key(both_ways, ["product"], [F.desc("shared"), "partner"], NEIGHBOURS)
-        .join(chart, "product")
-        .select("product", "partner", (PARTNER_WEIGHT * F.col("shared") / (F.col("buyers") + PARTNER_SHRINKAGE)).alias("hint"))
+    totals = counts.groupBy(*_CHART).agg(F.sum("votes").alias("chart_votes"))
+    popularity = counts.where(F.col("kind") == "market").select("product_id", F.col("votes").alias("sold"))
+    weight = F.coalesce(*(F.when(F.col("kind") == kind, value) for kind, value in CHART_WEIGHTS.items()))
+    score = F.col("sold") / max(purchase_count, 1) + weight * F.col("votes") / (F.col("chart_votes") + CHART_SHRINKAGE)
+    scored = join_groups(counts, totals, _CHART).join(popularity, "product_id")
+    return materialize(
+        with_running(
+            scored.select(*_CHART, "product_id", score.alias("score")),
+            _CHART,
+            [F.desc("score"), "product_id"],
+            chart_place=running_count(),
+        )
     )
-    return join_groups(owned, partners, "product", "inner").select("person", F.col("partner").alias("product"), "hint")
 
 
-def _seller_hints(purchases: DataFrame) -> DataFrame:
-    known = purchases.dropna(subset="seller")
-    ranges = known.groupBy("seller", "product").agg(F.count("*").alias("buyers"))
-    best_sellers = (
-        top_per_key(ranges, ["seller"], [F.desc("buyers"), "product"], NEIGHBOURS)
-        .join(ranges.groupBy("seller").agg(F.sum("buyers").alias("all_buyers")), "seller")
-        .select("seller", "product", (SELLER_WEIGHT * F.col("buyers") / F.col("all_buyers")).alias("hint"))
+def _offers(last_purchases: DataFrame, charts: DataFrame, places: int) -> DataFrame:
+    """The head of each person's three charts."""
+    theirs = F.array(
+        _chart("market", F.lit("")), _chart("seller", F.col("seller_id")), _chart("product", F.col("product_id"))
     )
-    return join_groups(known.select("person", "seller").distinct(), best_sellers, "seller", "inner").drop("seller")
+    depth = F.col("purchases") + places
+    readers = last_purchases.select(PERSON, depth.alias("depth"), F.inline(theirs)).withColumn(
+        "page", F.explode(F.sequence(F.lit(1), F.ceil(F.col("depth") / _PAGE)))
+    )
+    pages = charts.withColumn("page", F.ceil(F.col("chart_place") / _PAGE))
+
+    # Everyone reads the market's first page, which has `_PAGE` rows at most.
+    keys, front_page = [*_CHART, "page"], (F.col("kind") == "market") & (F.col("page") == 1)
+    common = readers.where(front_page).join(F.broadcast(pages.where(front_page)), keys)
+    personal = readers.where(~front_page).join(pages, keys)
+    read = common.unionByName(personal).where(F.col("chart_place") <= F.col("depth"))
+    return read.select(PERSON, "product_id", "score")
 
 
 def product_recommendations(spark: SparkSession, location: str, cutoff: str = CUTOFF, places: int = 10) -> DataFrame:
     """Ten products for each person who bought before `cutoff`, best first, learned from that time alone."""
-    return recommend(purchases_before(read_market(spark, location), cutoff), places).select(
-        F.col("person").alias("customer_unique_id"), "place", F.col("product").alias("product_id")
-    )
+    return recommend(purchases_before(read_market(spark, location), cutoff), places)

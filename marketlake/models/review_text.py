@@ -56,14 +56,17 @@ def _scored(model: LogisticRegressionModel, comments: DataFrame) -> DataFrame:
     return scored.select(*comments.columns, positive_probability().alias("low_probability"))
 
 
-def low_score_text_model(spark: SparkSession, location: str, lake: str | None = None, cutoff: str = CUTOFF) -> DataFrame:
+def low_score_text_model(
+    spark: SparkSession, location: str, lake: str | None = None, cutoff: str = CUTOFF
+) -> DataFrame:
     """Learn from reviews created before `cutoff`, and give each later one its chance of scoring 1 or 2."""
     usable = read_market(spark, location).reviews.where(has_valid_score()).dropna(subset="review_creation_date")
     comments = materialize(latest_comments(usable).withColumn("is_low", has_low_score().cast("int")))
     earlier = F.col("review_creation_date") < time_of(cutoff)
     # An empty message of each kind is a weak prior, which lets the model fit on little or no history.
     prior = small_frame(spark, [("", 0), ("", 1)], f"{MESSAGE} string, is_low int")
-    examples = with_term_features(union_all([comments.where(earlier).select(prior.columns), prior]))
+    labelled = union_all([comments.where(earlier).select(prior.columns), prior])
+    examples = materialize(with_term_features(labelled).select("features", "is_low"))
     estimator = LogisticRegression(labelCol="is_low", maxIter=20, regParam=0.002, standardization=False)
     model = store_model(open_database(spark, lake), LOW_SCORE_MODEL, estimator.fit(examples))
     return _scored(model, comments.where(~earlier)).select("review_id", "is_low", "low_probability")
@@ -83,7 +86,8 @@ def review_topics(
     vocabulary = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=TOPIC_VOCABULARY, maxDF=0.5)
     counter = vocabulary.fit(documents) if document_count > 1 else None
     if counter is None or not counter.vocabulary:
-        return documents.select("review_id", F.lit(0).alias("topic"), F.lit("").alias("topic_terms"), F.lit(1.0).alias("weight"))
+        only_topic = {"topic": F.lit(0), "topic_terms": F.lit(""), "weight": F.lit(1.0)}
+        return documents.select("review_id").withColumns(only_topic)
 
     batch_share = min(1.0, max(0.05, TOPIC_BATCH / document_count))
     lda = LDA(k=topics, maxIter=steps, seed=seed, subsamplingRate=batch_share, learningOffset=1.0)

@@ -29,10 +29,9 @@ class Segments:
         moments = buyers.agg(*(F.array(F.avg(_log(t)), F.stddev_pop(_log(t))).alias(t) for t in TRAITS)).first()
         scaling = moments.asDict()
         points = _with_points(buyers, scaling).select("features")
-        fits = [
-            KMeans(k=segments, seed=seed + start, tol=0.01, predictionCol="segment").fit(points)
-            for start in range(starts)
-        ]
+        # The block solver fails where there are fewer distinct points than segments.
+        kmeans = KMeans(k=segments, tol=0.01, solver="row", predictionCol="segment")
+        fits = [kmeans.setSeed(seed + start).fit(points) for start in range(starts)]
         return cls(min(fits, key=lambda fit: fit.summary.trainingCost), scaling)
 
     @classmethod

@@ -1,6 +1,6 @@
 """Which products share baskets, without spelling out the pairs of the largest baskets.
 
-All functions take `members`, with one row per `basket` and `product`. Pairing up a basket takes
+Both functions take `members`, with one row per `basket` and `product`. Pairing up a basket takes
 the square of its size, so each product sets its very largest baskets aside. Partners are found
 through its other baskets, and whether they are in a set-aside basket too is a lookup.
 """
@@ -8,13 +8,11 @@ through its other baskets, and whether they are in a set-aside basket too is a l
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators import reach
 from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize
 from marketlake.operators.ranking import top_per_key
 
-# A basket of up to this many products is never set aside, and is paired up in one piece.
-SMALL_BASKET = 64
-
 
 def with_basket_sizes(members: DataFrame) -> DataFrame:
     """The members of baskets with two products or more, stored, with each basket's `size`."""
@@ -29,32 +27,21 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     products. So each can set that many aside and the pair is still found (prefix filtering).
     """
     sized = with_basket_sizes(members)
-    large = sized.where(F.col("size") > SMALL_BASKET)
-    aside = _largest_baskets(large, min_baskets - 1)
-    searched = sized.join(aside, ["basket", "product"], "anti")
-    lists = aside.groupBy("product").agg(F.collect_list("basket").alias("aside"))
-
-    found = (
-        _meetings(searched, searched)
-        .where(F.col("product") < F.col("partner"))
-        .groupBy("product", "partner")
-        .agg(F.count("*").alias("shared"))
-    )
-    none = F.array().cast(lists.schema["aside"].dataType)
-    partner_lists = lists.withColumnsRenamed({"product": "partner", "aside": "partner_aside"})
+    large = materialize(sized.where(F.col("size") > reach.CROWD))
+    aside = top_per_key(large, ["product"], [F.desc("size"), "basket"], min_baskets - 1).select("basket", "product")
     candidates = materialize(
-        join_groups(join_groups(found, lists, "product"), partner_lists, "partner")
-        .select(*found.columns, F.array_union(*(F.coalesce(c, none) for c in ("aside", "partner_aside"))).alias("open"))
-        .where(F.col("shared") + F.size("open") >= min_baskets)
+        _with_unsearched_baskets(_pair_counts(sized.join(aside, ["basket", "product"], "anti")), aside).where(
+            F.col("shared") + F.size("unsearched") >= min_baskets
+        )
     )
     confirmed = (
-        candidates.select("product", "partner", F.explode("open").alias("basket"))
+        candidates.select("product", "partner", F.explode("unsearched").alias("basket"))
         .join(large, ["basket", "product"], "semi")
         .join(large.withColumnRenamed("product", "partner"), ["basket", "partner"], "semi")
         .select("product", "partner", F.lit(1).alias("shared"))
     )
     return (
-        candidates.drop("open")
+        candidates.drop("unsearched")
         .unionByName(confirmed)
         .groupBy("product", "partner")
         .agg(F.sum("shared").alias("shared"))
@@ -62,40 +49,20 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     )
 
 
-def partner_counts(sized: DataFrame) -> DataFrame:
-    """Per `product`, the exact number of `partners` it shares a basket with. Takes `with_basket_sizes`.
-
-    All of a product's largest basket are partners, so only those from elsewhere need finding.
-    """
-    large = sized.where(F.col("size") > SMALL_BASKET)
-    aside = _largest_baskets(large, 1)
-    met = (
-        _meetings(sized.join(aside, ["basket", "product"], "anti"), sized)
-        .where(F.col("product") != F.col("partner"))
-        .distinct()
-    )
-    elsewhere = met.join(aside.drop("size"), "product", "left").join(
-        large.withColumnRenamed("product", "partner"), ["basket", "partner"], "anti"
-    )
+def _pair_counts(sized: DataFrame) -> DataFrame:
     return (
-        elsewhere.select("product", F.lit(1).alias("partners"))
-        .unionByName(aside.select("product", (F.col("size") - 1).alias("partners")))
-        .groupBy("product")
-        .agg(F.sum("partners").alias("partners"))
+        reach.join_in_slices(sized, sized.withColumnRenamed("product", "partner"), "basket", "partner")
+        .where(F.col("product") < F.col("partner"))
+        .groupBy("product", "partner")
+        .agg(F.count("*").alias("shared"))
     )
 
 
-def _largest_baskets(sized: DataFrame, n: int) -> DataFrame:
-    return materialize(top_per_key(sized, ["product"], [F.desc("size"), "basket"], n).select("basket", "product", "size"))
-
-
-def _meetings(products: DataFrame, partners: DataFrame) -> DataFrame:
-    """A `product` and `partner` for each basket that holds both.
-
-    A basket is cut into as many slices as it has multiples of `SMALL_BASKET`, each its own join
-    key, so that the work of a large one is spread over tasks.
-    """
-    slices = F.ceil(F.col("size") / SMALL_BASKET)
-    left = products.select("basket", "product", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
-    right = partners.select("basket", F.col("product").alias("partner"), F.pmod(F.xxhash64("product"), slices).alias("slice"))
-    return left.join(right, ["basket", "slice"]).select("product", "partner")
+def _with_unsearched_baskets(pairs: DataFrame, aside: DataFrame) -> DataFrame:
+    """Add the few baskets that either product has set aside, as `unsearched`."""
+    lists = aside.groupBy("product").agg(F.collect_list("basket").alias("aside"))
+    partner_lists = lists.withColumnsRenamed({"product": "partner", "aside": "partner_aside"})
+    none = F.array().cast(lists.schema["aside"].dataType)
+    unsearched = F.array_union(F.coalesce("aside", none), F.coalesce("partner_aside", none))
+    listed = join_groups(join_groups(pairs, lists, "product"), partner_lists, "partner")
+    return listed.select(*pairs.columns, unsearched.alias("unsearched"))

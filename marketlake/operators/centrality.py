@@ -1,42 +1,55 @@
-"""PageRank of products in the network of shared baskets."""
+"""PageRank of products in the network of shared baskets.
+
+Two products are linked once per basket they share, but those links are never built. Each basket is
+a pot that its products pay into and draw the total of, so an iteration costs as much as there are
+members. What a product would draw of its own payments is taken back through a pot of its own.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize, materialize_counting
+from marketlake.operators.skew import has_hot_key
 
 # Iterations between two cuts of the lineage.
 _STRETCH = 5
 
 
 def basket_pagerank(sized: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each `product` with its `link_weight` and `score`. Takes `with_basket_sizes`.
-
-    Two products are linked once per basket they share, but the links are never built. Products pay
-    into their baskets and draw each basket's total, so an iteration costs as much as there are
-    members. What a product would draw of its own payments is taken back through a basket of its own.
-    """
+    """Each `product` with its `link_weight` and `score`. Takes `with_basket_sizes`."""
     products, product_count = materialize_counting(
-        sized.groupBy("product").agg(F.sum(F.col("size") - 1).alias("link_weight"), F.count("*").alias("baskets"))
+        sized.groupBy("product")
+        .agg(F.sum(F.col("size") - 1).alias("link_weight"), F.count("*").alias("baskets"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    real = sized.join(products, "product").select("basket", "product", "link_weight", F.lit(1).alias("draws"))
-    own = products.select(F.col("product").alias("basket"), "product", "link_weight", (-F.col("baskets")).alias("draws"))
-    links = materialize(real.withColumn("own", F.lit(False)).unionByName(own.withColumn("own", F.lit(True))))
+    stakes, stake_count = materialize_counting(_stakes(sized, products))
+    by_node, by_pot = _joiner(stakes, stake_count, "node"), _joiner(stakes, stake_count, "pot")
 
     start = 1 / max(product_count, 1)
-    scores = products.select("product", F.lit(start).alias("score"))
+    new_score = (1 - damping) * start + damping * F.sum(F.col("paid") * F.col("draws"))
+    scores = products.select("node", F.lit(start).alias("score"))
     for iteration in range(1, iterations + 1):
-        pots = (
-            join_groups(links, scores, "product", "inner")
-            .groupBy("basket", "own")
-            .agg(F.sum(F.col("score") / F.col("link_weight")).alias("pot"))
-        )
-        scores = (
-            join_groups(links, pots, ["basket", "own"], "inner")
-            .groupBy("product")
-            .agg(((1 - damping) * start + damping * F.sum(F.col("pot") * F.col("draws"))).alias("score"))
-        )
+        pots = by_node(scores).groupBy("pot").agg(F.sum(F.col("score") / F.col("link_weight")).alias("paid"))
+        scores = by_pot(pots).groupBy("node").agg(new_score.alias("score"))
         if iteration % _STRETCH == 0:
             scores = materialize(scores)
-    return products.drop("baskets").join(scores, "product")
+    return products.join(scores, "node").select("product", "link_weight", "score")
+
+
+def _stakes(sized: DataFrame, products: DataFrame) -> DataFrame:
+    """Who takes part in which pot. Both are numbered, so that the iterations shuffle no text."""
+    pots = materialize(sized.select("basket").distinct().withColumn("pot", F.monotonically_increasing_id()))
+    shared = sized.join(pots, "basket").join(products, "product").withColumn("draws", F.lit(1))
+    own = products.withColumns({"pot": -1 - F.col("node"), "draws": -F.col("baskets")})
+    columns = ["node", "pot", "link_weight", "draws"]
+    return shared.select(columns).union(own.select(columns))
+
+
+def _joiner(stakes: DataFrame, stake_count: int, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A join of `stakes` to totals per `key`. Without a hot key, the totals stay where they were added up."""
+    if has_hot_key(stakes, stake_count, [key]):
+        return lambda totals: join_groups(stakes, totals.hint("shuffle_hash"), key, "inner")
+    return lambda totals: stakes.join(totals.hint("shuffle_hash"), key)

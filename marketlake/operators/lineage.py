@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from marketlake.session import new_work_folder
-from marketlake.files import Files
+from marketlake.session import new_scratch_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -14,9 +13,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     planned on facts. It is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = new_work_folder(spark, "intermediate")
+    folder = f"{new_scratch_folder(spark)}/rows"
     rows.write.parquet(folder)
-    Files(spark, folder).discard_on_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

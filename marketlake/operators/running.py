@@ -14,10 +14,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.numbers import as_column
 from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize, materialize_counting
-
-# A group of up to this many rows always stays in one task.
-SMALL_GROUP_SETTING = "spark.marketlake.smallGroupRows"
-SMALL_GROUP_ROWS = 100_000
+from marketlake.operators.skew import has_hot_key
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -73,34 +70,18 @@ def previous(value: Column | str) -> Measure:
     )
 
 
-def with_running(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **measures: Measure
-) -> DataFrame:
+def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **measures: Measure) -> DataFrame:
     """Add `measures`, taken within each group of `by` in the given order. Runs a job when called.
 
     `order` should tell the rows of a group apart: rows that tie stay in one range.
     """
     stored, row_count = materialize_counting(rows)
-    if _has_large_group(stored, row_count, by):
+    if has_hot_key(stored, row_count, by):
         return _by_ranges(stored, by, order, measures)
     group = Window.partitionBy(*by).orderBy(*order)
     return stored.withColumns({name: _over(measure, group) for name, measure in measures.items()})
 
 
-def _has_large_group(rows: DataFrame, row_count: int, by: Sequence[str]) -> bool:
-    """Whether a group would outweigh an average shuffle partition, judged from a sample."""
-    conf = rows.sparkSession.conf
-    small = int(conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
-    limit = max(small, row_count // int(conf.get("spark.sql.shuffle.partitions")))
-    if row_count <= limit:
-        return False
-    if not by:
-        return True
-    share = min(1.0, 200 / limit)
-    sizes = rows.select(*by).sample(share, seed=1).groupBy(*by).agg(F.count("*").alias("_sampled"))
-    return not sizes.where(F.col("_sampled") > limit * share).isEmpty()
-
-
 def _by_ranges(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], measures: dict[str, Measure]
 ) -> DataFrame:

@@ -1 +1 @@
-"""The analytical tables and the shared views under them, as lazy plans over a `Market`."""
+"""The analytical tables and the shared views under them, as functions of a `Market`."""

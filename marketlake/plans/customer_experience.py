@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import TOTAL, or_zero, ratio
 from marketlake.operators.joins import join_groups
-from marketlake.plans.order_totals import item_totals, review_counts, review_totals
-from marketlake.plans.sales import distinct_items, with_person
+from marketlake.plans.order_totals import item_totals, review_totals
+from marketlake.plans.sales import PERSON, distinct_items, with_person
 from marketlake.sources.market import Market
 
 
@@ -37,11 +37,11 @@ def customer_experience(market: Market) -> DataFrame:
 
 def customer_experience_by_person(market: Market) -> DataFrame:
     """One row per person, across their accounts, with every item and review counted once."""
-    person, one = "customer_unique_id", F.lit(1)
+    one = F.lit(1)
     orders, items = with_person(market.orders, market), distinct_items(market, "price")
-    measures = _owner_measures(orders, items, market.reviews.distinct(), person, price_weight=one, score_weight=one)
-    people = market.customers.dropna(subset=person).groupBy(person).agg(F.count("*").alias("qty_accounts"))
-    return people.join(measures, person, "left").select(person, "qty_accounts", *_measure_columns(F.col("spent")))
+    measures = _owner_measures(orders, items, market.reviews.distinct(), PERSON, price_weight=one, score_weight=one)
+    people = market.customers.dropna(subset=PERSON).groupBy(PERSON).agg(F.count("*").alias("qty_accounts"))
+    return people.join(measures, PERSON, "left").select(PERSON, "qty_accounts", *_measure_columns(F.col("spent")))
 
 
 def _owner_measures(
@@ -59,12 +59,14 @@ def _owner_measures(
             F.sum(F.col("price_sum") * price_weight).alias("spent"),
         )
     )
-    return by_order.join(review_counts(orders.select("order_id", owner), reviews, owner), owner, "left")
+    # One review id may span orders, so the totals per order cannot give the distinct count.
+    review_counts = orders.join(reviews, "order_id").groupBy(owner).agg(F.count_distinct("review_id").alias("reviews"))
+    return by_order.join(review_counts, owner, "left")
 
 
 def _measure_columns(ltv: Column) -> list[Column]:
     return [
-        or_zero("qty_reviews").alias("qty_reviews"),
+        or_zero("reviews").alias("qty_reviews"),
         F.col("score").alias("avg_review_score"),
         F.col("last_order_date"),
         or_zero("qty_orders").alias("qty_orders"),

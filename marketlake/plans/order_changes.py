@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from marketlake.operators.lineage import materialize
 from marketlake.operators.ranking import greatest_per_key
 from marketlake.sources.market import Market
 
@@ -22,3 +23,17 @@ def with_updates_applied(market: Market) -> Market:
     untouched = market.orders.join(updated_order_ids(market.updates), "order_id", "anti")
     changed = latest_updates(market.updates).select(market.orders.columns)
     return market.replacing(order_headers=untouched.unionByName(changed))
+
+
+def touched_accounts(market: Market) -> DataFrame:
+    """Each account that an exported order has belonged to at any time, stored for use in several joins."""
+    former_owners = market.orders.join(updated_order_ids(market.updates), "order_id", "semi").select("customer_id")
+    return materialize(former_owners.union(market.updates.select("customer_id")).distinct())
+
+
+def of_accounts(market: Market, accounts: DataFrame) -> Market:
+    """The market with only the given accounts and their orders."""
+    return market.replacing(
+        customers=market.customers.join(accounts, "customer_id", "semi"),
+        order_headers=market.orders.join(accounts, "customer_id", "semi"),
+    )

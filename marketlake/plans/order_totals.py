@@ -18,12 +18,3 @@ def review_totals(reviews: DataFrame) -> DataFrame:
         F.count("review_score").alias("scored_rows"),
         F.sum("review_score").alias("score_sum"),
     )
-
-
-def review_counts(owners: DataFrame, reviews: DataFrame, owner: str) -> DataFrame:
-    """Distinct review ids per owner of an order. One id may span orders, so totals cannot give this."""
-    return (
-        owners.join(reviews.select("order_id", "review_id"), "order_id")
-        .groupBy(owner)
-        .agg(F.count_distinct("review_id").alias("qty_reviews"))
-    )

@@ -10,6 +10,8 @@ from marketlake.functions.times import day_of
 from marketlake.operators.lineage import materialize
 from marketlake.sources.market import KEYS, Market
 
+PERSON = "customer_unique_id"
+CATEGORY = "product_category_name"
 PURCHASED_AT = "order_purchase_timestamp"
 DELIVERED_AT = "order_delivered_customer_date"
 PROMISED_FOR = "order_estimated_delivery_date"
@@ -57,12 +59,12 @@ def with_customer(orders: DataFrame, market: Market) -> DataFrame:
 
 def with_person(orders: DataFrame, market: Market) -> DataFrame:
     """Add the customer's columns, keeping only orders whose account belongs to a known person."""
-    return orders.join(market.customers.where(F.col("customer_unique_id").isNotNull()), "customer_id")
+    return orders.join(market.customers.where(F.col(PERSON).isNotNull()), "customer_id")
 
 
 def categorized_products(market: Market) -> DataFrame:
     """Id and category of the products that have one."""
-    return market.products.where(is_filled("product_category_name")).select("product_id", "product_category_name")
+    return market.products.where(is_filled(CATEGORY)).select("product_id", CATEGORY)
 
 
 def order_sellers(market: Market) -> DataFrame:
@@ -77,7 +79,7 @@ def buyer_profiles(market: Market) -> DataFrame:
     """
     buyers = materialize(
         with_person(sold_orders(market), market)
-        .groupBy("customer_unique_id")
+        .groupBy(PERSON)
         .agg(
             F.max(day_of(PURCHASED_AT)).alias("last_day"),
             F.count("*").alias("order_count"),

@@ -10,26 +10,34 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import TOTAL, or_zero, ratio
 from marketlake.functions.status import is_canceled, is_delivered, is_standing
-from marketlake.functions.text import is_filled
 from marketlake.operators.joins import join_groups
-from marketlake.plans.order_totals import item_totals, review_counts, review_totals
-from marketlake.plans.sales import distinct_items
+from marketlake.operators.lineage import materialize
+from marketlake.operators.reach import count_reached
+from marketlake.plans.order_totals import item_totals, review_totals
+from marketlake.plans.sales import CATEGORY, categorized_products, distinct_items, order_sellers
 from marketlake.sources.market import Market
 
 _SELLER = ["seller_id", "seller_state", "seller_city"]
-_CATEGORY = "product_category_name"
+
+
+def product_counts(items: DataFrame) -> DataFrame:
+    """Item rows per seller and product. However popular a product is, it has one row per seller here."""
+    return items.groupBy("seller_id", "product_id").agg(F.count("*").alias("item_count"))
 
 
 def category_counts(items: DataFrame, products: DataFrame) -> DataFrame:
     """Item rows per seller and category. Unknown products fall in the null category."""
     return (
-        items.join(products, "product_id", "left").groupBy("seller_id", _CATEGORY).agg(F.count("*").alias("item_count"))
+        product_counts(items)
+        .join(products, "product_id", "left")
+        .groupBy("seller_id", CATEGORY)
+        .agg(F.sum("item_count").alias("item_count"))
     )
 
 
 def ranked_categories(counts: DataFrame) -> DataFrame:
     """Number each seller's categories from the best selling; ties go by name, null last."""
-    best_first = Window.partitionBy("seller_id").orderBy(F.desc("item_count"), F.asc_nulls_last(_CATEGORY))
+    best_first = Window.partitionBy("seller_id").orderBy(F.desc("item_count"), F.asc_nulls_last(CATEGORY))
     return counts.withColumn("category_rank", F.row_number().over(best_first).cast("long"))
 
 
@@ -40,7 +48,7 @@ def sellers_performance(market: Market) -> DataFrame:
     `seller_sold_amount` is multiplied by the reviews of each order and by the number of categories
     the row stands for, and the two averages are weighted likewise. Repeated keys match every copy.
     """
-    top_category = F.when(F.col("category_rank") == 1, F.col(_CATEGORY)).alias("most_sold_category")
+    top_category = F.when(F.col("category_rank") == 1, F.col(CATEGORY)).alias("most_sold_category")
     rows_per_seller = (
         ranked_categories(category_counts(market.items, market.products))
         .groupBy("seller_id", top_category)
@@ -58,12 +66,13 @@ def sellers_performance(market: Market) -> DataFrame:
 
 def sellers_performance_exact(market: Market) -> DataFrame:
     """One row per seller, with every item and review counted once and a blank category never on top."""
-    items = distinct_items(market, "seller_id", "product_id", "price")
-    once = market.replacing(order_items=items, order_reviews=market.reviews.distinct())
+    items = materialize(distinct_items(market, "seller_id", "product_id", "price"))
+    reviews = materialize(market.reviews.distinct().select("order_id", "review_id", "review_score"))
+    once = market.replacing(order_items=items, order_reviews=reviews)
     top_category = (
-        ranked_categories(category_counts(items, market.products.where(is_filled(_CATEGORY))).dropna(subset=_CATEGORY))
+        ranked_categories(category_counts(items, categorized_products(market)).dropna(subset=CATEGORY))
         .where(F.col("category_rank") == 1)
-        .select("seller_id", F.col(_CATEGORY).alias("most_sold_category"))
+        .select("seller_id", F.col(CATEGORY).alias("most_sold_category"))
     )
     one = F.lit(1)
     measures = _seller_measures(once, price_weight=one, score_weight=one, sold_weight=one)
@@ -92,10 +101,20 @@ def _seller_measures(market: Market, price_weight: Column, score_weight: Column,
             F.sum(F.when(standing > 0, price * (standing * sold_weight))).alias("sold"),
         )
     )
-    products = market.items.groupBy("seller_id").agg(F.count_distinct("product_id").alias("qty_distinct_items_sold"))
-    known_reviews = join_groups(market.reviews, market.orders.select("order_id").distinct(), "order_id", "semi")
-    reviews = review_counts(market.items.select("order_id", "seller_id").distinct(), known_reviews, "seller_id")
-    return by_order.join(products, "seller_id").join(reviews, "seller_id", "left")
+    return by_order.join(_distinct_products(market), "seller_id").join(_distinct_reviews(market), "seller_id", "left")
+
+
+def _distinct_products(market: Market) -> DataFrame:
+    """Using `item_count` keeps this shuffle equal to that of the categories, so Spark runs it only once."""
+    sold = F.when(F.col("item_count") > 0, F.col("product_id"))
+    return product_counts(market.items).groupBy("seller_id").agg(F.count(sold).alias("qty_distinct_items_sold"))
+
+
+def _distinct_reviews(market: Market) -> DataFrame:
+    """Review ids on each seller's known orders. One id may span orders, so totals cannot give this."""
+    known = join_groups(order_sellers(market), market.orders.select("order_id").distinct(), "order_id", "semi")
+    counts = count_reached(known, market.reviews, "seller_id", "order_id", "review_id")
+    return counts.withColumnRenamed("reached", "qty_reviews")
 
 
 def _weighted_mean(value_sum: str, value_count: str, weight: Column) -> Column:

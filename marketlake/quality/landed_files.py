@@ -1,42 +1,51 @@
-"""What has landed: where each file would go, and what its columns hold."""
+"""What has landed: where each file would go, how sound it is, and what its columns hold."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.numbers import ratio
 from marketlake.operators.frames import union_all
-from marketlake.sources.csv_records import has_fields, with_cells
-from marketlake.sources.landing import FILE_SUFFIX, Landing, landing_of_extract
+from marketlake.sources.csv_records import has_fields, parse_records, with_cells
+from marketlake.sources.landing import Landing, header_text, is_data_record, landing_of_extract
 from marketlake.sources.schemas import LANDED_TABLES
 
 
 def file_routes(landing: Landing) -> DataFrame:
-    """Every file with its data records, and the load task and lake table that its name points to.
-
-    Only names ending in lower-case `.csv` are loaded. Map points and product files other than the
-    catalogue itself belong to no task.
-    """
-    name, lower = F.col("file_name"), F.lower("file_name")
-    task = F.when(
-        name.endswith(".csv"),
-        F.when(lower.contains("order"), "orders")
-        .when(name == landing.file_name("products"), "products")
-        .when(~lower.contains("product") & ~lower.contains("geolocation"), "others"),
-    )
-    stem = F.left(name, F.length(name) - len(".csv"))
-    table = F.replace(F.replace(stem, F.lit(landing.prefix)), F.lit(FILE_SUFFIX))
+    """Every file with its data records, and the load task and lake table that its name points to."""
     return (
-        landing.records.groupBy("drop_folder", "file_name")
-        .agg(F.count_if(F.col("record_no") > 0).alias("record_count"))
+        landing.records()
+        .groupBy("drop_folder", "file_name")
+        .agg(F.count_if(is_data_record()).alias("record_count"))
         .select(
             "drop_folder",
             "file_name",
-            task.alias("task"),
-            F.when(task.isNotNull(), table).alias("table_name"),
+            landing.task_of_file().alias("task"),
+            landing.table_of_file().alias("table_name"),
             "record_count",
         )
     )
 
 
+def file_health(landing: Landing) -> DataFrame:
+    """Per file of a declared table: whether its header is the declared one, and what a load would reject.
+
+    The loads take fields by position, so only the header gives away two text columns that were swapped.
+    """
+    reason = F.when(is_data_record(), F.col("reason"))
+    return union_all(
+        parse_records(landing.records(table), schema)
+        .groupBy("drop_folder", "file_name")
+        .agg(
+            F.lit(table).alias("table_name"),
+            F.bool_or(header_text().eqNullSafe(",".join(schema.names))).alias("header_ok"),
+            F.count_if(is_data_record()).alias("record_count"),
+            *(F.count_if(reason == fault).alias(f"bad_{fault}") for fault in ("quoting", "field_count", "value")),
+            ratio(F.count(reason), F.count_if(is_data_record())).alias("rejected_share"),
+        )
+        for table, schema in LANDED_TABLES.items()
+    )
+
+
 def inferred_types(landing: Landing) -> DataFrame:
     """The type that all cells of each column fit: `integer`, `float` or else `text`.
 
@@ -53,6 +62,7 @@ def _cell_counts(landing: Landing, table: str) -> DataFrame:
     cells = with_cells(landing.data_records(table).where(has_fields(len(schema))), schema)
     per_column = [
         F.struct(
+            F.lit(table).alias("table_name"),
             F.lit(name).alias("column_name"),
             F.count("*").alias("cell_count"),
             F.count_if(F.col(name) == "").alias("empty_cells"),
@@ -61,7 +71,7 @@ def _cell_counts(landing: Landing, table: str) -> DataFrame:
         )
         for name in schema.names
     ]
-    return cells.agg(F.array(*per_column).alias("columns")).select(F.lit(table).alias("table_name"), F.inline("columns"))
+    return cells.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
 
 
 def landing_file_routing(spark: SparkSession, location: str) -> DataFrame:
@@ -69,6 +79,11 @@ def landing_file_routing(spark: SparkSession, location: str) -> DataFrame:
     return file_routes(landing_of_extract(spark, location))
 
 
+def landed_file_health(spark: SparkSession, location: str) -> DataFrame:
+    """Find the landed files of an extract whose header has drifted or whose records would be rejected."""
+    return file_health(landing_of_extract(spark, location))
+
+
 def csv_type_inference(spark: SparkSession, location: str) -> DataFrame:
     """Infer the type of every column of an extract's landed tables from all of its cells."""
     return inferred_types(landing_of_extract(spark, location))

@@ -5,7 +5,8 @@ WITH steps(order_id, order_status, rule_name, earlier, later) AS (
     SELECT order_id, order_status, 'carrier_before_approval', order_approved_at, order_delivered_carrier_date
     FROM order_headers
     UNION ALL
-    SELECT order_id, order_status, 'delivery_before_carrier', order_delivered_carrier_date, order_delivered_customer_date
+    SELECT order_id, order_status, 'delivery_before_carrier',
+        order_delivered_carrier_date, order_delivered_customer_date
     FROM order_headers
 )
 SELECT order_id, rule_name, order_status, (epoch_us(earlier) - epoch_us(later)) / 1e6 AS gap_seconds

@@ -36,10 +36,12 @@ SELECT
     coalesce(childless_parents, 0) AS childless_parents
 FROM links
 LEFT JOIN (
-    SELECT child_table, key_column, count(*) AS child_rows, count(*) - count(key) AS null_keys FROM referring GROUP BY ALL
+    SELECT child_table, key_column, count(*) AS child_rows, count(*) - count(key) AS null_keys
+    FROM referring GROUP BY ALL
 ) USING (child_table, key_column)
 LEFT JOIN (
-    SELECT child_table, key_column, count(*) AS orphan_rows, count(DISTINCT key) AS orphan_keys FROM orphans GROUP BY ALL
+    SELECT child_table, key_column, count(*) AS orphan_rows, count(DISTINCT key) AS orphan_keys
+    FROM orphans GROUP BY ALL
 ) USING (child_table, key_column)
 LEFT JOIN (
     SELECT child_table, key_column, count(*) AS childless_parents FROM childless GROUP BY ALL

@@ -9,13 +9,26 @@ from marketlake.operators.frames import union_all
 from marketlake.sources.market import read_market
 from marketlake.sources.schemas import PRODUCT_MEASURES, TEXT
 
-PROFILED_TABLES = ("order_headers", "order_items", "order_payments", "order_reviews", "customers", "sellers", "products")
+PROFILED_TABLES = (
+    "order_headers",
+    "order_items",
+    "order_payments",
+    "order_reviews",
+    "customers",
+    "sellers",
+    "products",
+)
+PROFILE_COLUMNS = (
+    "table_name string, column_name string, ordinal int, data_type string, "
+    "row_count bigint, non_null_count bigint, blank_count bigint"
+)
 
 
 def column_profile(rows: DataFrame, table: str) -> DataFrame:
     """Per column: its position and type, and how many values are filled, or blank text."""
     per_column = [
         F.struct(
+            F.lit(table).alias("table_name"),
             F.lit(field.name).alias("column_name"),
             F.lit(ordinal).alias("ordinal"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
@@ -25,7 +38,7 @@ def column_profile(rows: DataFrame, table: str) -> DataFrame:
         )
         for ordinal, field in enumerate(rows.schema, start=1)
     ]
-    return rows.agg(F.array(*per_column).alias("columns")).select(F.lit(table).alias("table_name"), F.inline("columns"))
+    return rows.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
 
 
 def lake_column_profile(spark: SparkSession, location: str) -> DataFrame:

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import TOTAL, or_zero, ratio, total_or_zero
 from marketlake.functions.status import is_standing
-from marketlake.operators.lineage import materialize
 from marketlake.plans.customer_experience import customer_experience
-from marketlake.plans.order_changes import updated_order_ids, with_updates_applied
+from marketlake.plans.order_changes import of_accounts, touched_accounts, with_updates_applied
 from marketlake.plans.sales import distinct_items
 from marketlake.plans.seller_scorecard import sellers_performance
 from marketlake.sources.market import Market, read_market
@@ -46,16 +45,11 @@ def customer_experience_changes(spark: SparkSession, location: str) -> DataFrame
     Only accounts that an exported order belonged to, before or after, are computed at all.
     """
     market = read_market(spark, location)
-    former_owners = market.orders.join(updated_order_ids(market.updates), "order_id", "semi").select("customer_id")
-    affected = materialize(former_owners.union(market.updates.select("customer_id")).distinct())
+    touched = touched_accounts(market)
 
     def table(state: Market, label: str) -> DataFrame:
-        theirs = state.replacing(
-            customers=state.customers.join(affected, "customer_id", "semi"),
-            order_headers=state.orders.join(affected, "customer_id", "semi"),
-        )
         columns = [F.col(name).alias(f"{label}_{name}") for name in COMPARED_COLUMNS]
-        return customer_experience(theirs).select("customer_id", *columns)
+        return customer_experience(of_accounts(state, touched)).select("customer_id", *columns)
 
     differing = [F.when(~F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")), name) for name in COMPARED_COLUMNS]
     return (

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.steps import for_each_table
 from marketlake.operators.frames import small_frame
 from marketlake.sources.database import Database
 from marketlake.sources.landing import Landing, is_csv_name, landing_of_extract
 from marketlake.sources.schemas import LANDED_TABLES
+from marketlake.steps import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -21,9 +21,11 @@ class NotReady(RuntimeError):
 
 def folder_readiness(landing: Landing) -> DataFrame:
     """Per drop folder: its CSV files, and the expected tables that have no file in it."""
-    absent = [F.when(~F.bool_or(F.col("file_name") == landing.file_name(t)), t) for t in sorted(LANDED_TABLES)]
+    name = F.col("file_name")
+    absent = [F.when(~F.bool_or(name == landing.file_name(table)), table) for table in sorted(LANDED_TABLES)]
     return (
-        landing.files()
+        landing.file_places()
+        .distinct()
         .groupBy("drop_folder")
         .agg(F.count_if(is_csv_name()).alias("csv_files"), F.concat_ws(",", *absent).alias("missing_tables"))
         .select(
@@ -53,5 +55,5 @@ def table_is_ready(lake: Database, table: str) -> bool:
 def table_readiness(lake: Database, tables: Sequence[str]) -> DataFrame:
     """Per name: whether the lake has such a table, and whether it is ready."""
     present = set(lake.tables())
-    rows = for_each_table(lake.spark, tables, lambda table: (table, table in present, table_is_ready(lake, table)))
+    rows = side_by_side(lake.spark, tables, lambda table: (table, table in present, table_is_ready(lake, table)))
     return small_frame(lake.spark, rows, "table_name string, is_present boolean, ready boolean")

@@ -1,16 +1,29 @@
-"""The reports and jobs that the command line offers, by name."""
+"""The inspections, reports, jobs and streams that the command line offers, by name."""
+
+from collections.abc import Callable
 
 from marketlake.jobs import build, export, history, refresh, sample
 from marketlake.models import categories, demand, recommendations, review_text, segments
 from marketlake.models import delivery as delivery_models
-from marketlake.quality import checks, keys, orders, profiles, published
+from marketlake.quality import checks, keys, landed_files, orders, profiles, published, readiness, sources
 from marketlake.reports import baskets, customers, delivery, estimates, reviews, sales, sellers
+from marketlake.sources.market import read_market
+from marketlake.streaming.orders import ORDER_STATUS, PAID_ORDERS, follow_order_status, follow_paid_orders
+from marketlake.streaming.sellers import DAILY_SALES, REVIEW_ALERTS, follow_daily_sales, follow_review_alerts
 
 
-def _by_name(*functions) -> dict:
+def _by_name(*functions: Callable) -> dict[str, Callable]:
     return {function.__name__: function for function in functions}
 
 
+# Each takes a landing area.
+INSPECTIONS = {
+    "ready": readiness.folder_readiness,
+    "routes": landed_files.file_routes,
+    "health": landed_files.file_health,
+    "types": landed_files.inferred_types,
+}
+
 # Each takes a session and the location of the tables, and stores nothing.
 REPORTS = _by_name(
     sales.monthly_sales_summary,
@@ -22,6 +35,7 @@ REPORTS = _by_name(
     sellers.seller_category_rank,
     sellers.canceled_orders_histogram,
     sellers.seller_revenue_classes,
+    sellers.seller_monthly_activity,
     sellers.seller_dispatch_delays,
     sellers.seller_score_at_purchase,
     sellers.payment_allocation,
@@ -29,6 +43,7 @@ REPORTS = _by_name(
     customers.customer_cohort_retention,
     customers.customer_rfm_scores,
     customers.repeat_purchase_gaps,
+    customers.repeat_purchase_survival,
     customers.linked_customer_groups,
     delivery.order_funnel,
     delivery.delivery_by_state,
@@ -41,11 +56,14 @@ REPORTS = _by_name(
     baskets.product_pairs,
     baskets.product_copurchase_rank,
     baskets.frequent_category_sets,
+    baskets.category_association_rules,
     estimates.approx_seller_reach,
     estimates.approx_delivery_quantiles,
     estimates.approx_frequent_keys,
     profiles.lake_column_profile,
     profiles.product_measure_audit,
+    sources.source_quality_report,
+    sources.daily_order_anomalies,
     keys.orphan_key_report,
     keys.repeated_key_report,
     orders.order_timeline_violations,
@@ -69,6 +87,7 @@ JOBS = _by_name(
     checks.validate_sellers_performance,
     refresh.orders_upsert,
     refresh.sellers_performance_refresh,
+    refresh.customer_experience_refresh,
     refresh.order_items_month_backfill,
     history.order_status_history,
     sample.order_sample,
@@ -81,3 +100,17 @@ JOBS = _by_name(
     review_text.review_topics,
     categories.missing_category_model,
 )
+
+# By the live table that they keep. Each takes a folder with an inbox per source table, the lake and a pace.
+STREAMS = {
+    ORDER_STATUS.name: lambda inbox, lake, pace: follow_order_status(f"{inbox}/order_updates", lake, pace),
+    PAID_ORDERS.name: lambda inbox, lake, pace: follow_paid_orders(
+        f"{inbox}/order_items", f"{inbox}/order_payments", lake, pace
+    ),
+    DAILY_SALES.name: lambda inbox, lake, pace: follow_daily_sales(
+        f"{inbox}/order_items", read_market(lake.spark, lake.root), lake, pace
+    ),
+    REVIEW_ALERTS.name: lambda inbox, lake, pace: follow_review_alerts(
+        f"{inbox}/order_reviews", read_market(lake.spark, lake.root), lake, pace
+    ),
+}

@@ -2,15 +2,16 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.fpm import FPGrowth, FPGrowthModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import ratio
-from marketlake.operators.baskets import frequent_pairs, partner_counts, with_basket_sizes
+from marketlake.operators.baskets import frequent_pairs, with_basket_sizes
 from marketlake.operators.centrality import basket_pagerank
 from marketlake.operators.lineage import materialize, materialize_counting
-from marketlake.plans.sales import categorized_products
+from marketlake.operators.reach import count_reached
+from marketlake.plans.sales import CATEGORY, categorized_products
 from marketlake.sources.market import Market, read_market
 
 
@@ -22,7 +23,8 @@ def _members(market: Market) -> DataFrame:
 def product_pairs(spark: SparkSession, location: str, min_orders: int = 3) -> DataFrame:
     """Products that share at least `min_orders` baskets, with how much more often than by chance."""
     members = _members(read_market(spark, location))
-    common = materialize(members.groupBy("product").agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders))
+    order_counts = members.groupBy("product").agg(F.count("*").alias("orders"))
+    common = materialize(order_counts.where(F.col("orders") >= min_orders))
     basket_count = members.agg(F.count_distinct("basket")).scalar()
     together = F.col("shared")
     return (
@@ -47,33 +49,61 @@ def product_copurchase_rank(
 ) -> DataFrame:
     """How central each product is among products bought together; the scores add up to 1."""
     sized = with_basket_sizes(_members(read_market(spark, location)))
+    met = count_reached(sized, sized.withColumnRenamed("product", "partner"), "product", "basket", "partner")
+    others = F.col("reached") - 1
     return (
         basket_pagerank(sized, iterations, damping)
-        .join(partner_counts(sized), "product")
-        .select(F.col("product").alias("product_id"), F.col("partners").alias("neighbours"), "link_weight", "score")
+        .join(met, "product")
+        .select(F.col("product").alias("product_id"), others.alias("neighbours"), "link_weight", "score")
     )
 
 
 def frequent_category_sets(spark: SparkSession, location: str, min_orders: int = 3, one_in: int = 1000) -> DataFrame:
-    """All sets of categories found in at least `min_orders` baskets and in one of every `one_in`.
+    """All sets of categories found in at least `min_orders` baskets and in one of every `one_in`."""
+    model, basket_count = _category_patterns(read_market(spark, location), min_orders, one_in)
+    return model.freqItemsets.where(F.col("freq") >= min_orders).select(
+        _listed("items").alias("categories"),
+        F.size("items").alias("set_size"),
+        F.col("freq").alias("order_count"),
+        ratio("freq", F.lit(basket_count)).alias("support"),
+    )
 
-    However many items an order has, its basket is no longer than the list of categories.
+
+def category_association_rules(
+    spark: SparkSession, location: str, min_orders: int = 3, one_in: int = 1000, min_confidence: float = 0.125
+) -> DataFrame:
+    """Which category to offer next to a basket: one that at least `min_confidence` of such baskets hold too.
+
+    Only the sets of `frequent_category_sets` give rules. A `lift` above 1 is more often than by chance.
     """
-    market = read_market(spark, location)
+    model, basket_count = _category_patterns(read_market(spark, location), min_orders, one_in, min_confidence)
+    rules = model.associationRules.select(
+        _listed("antecedent").alias("categories"),
+        F.col("consequent")[0].alias("next_category"),
+        F.round(F.col("support") * basket_count).cast("long").alias("order_count"),
+        "confidence",
+        "lift",
+    )
+    return rules.where(F.col("order_count") >= min_orders)
+
+
+def _category_patterns(
+    market: Market, min_orders: int, one_in: int, min_confidence: float = 1.0
+) -> tuple[FPGrowthModel, int]:
+    """Parallel FP-growth, and the number of baskets. No basket is longer than the list of categories."""
     baskets, basket_count = materialize_counting(
         market.items.join(categorized_products(market), "product_id")
         .groupBy("order_id")
-        .agg(F.collect_set("product_category_name").alias("items"))
+        .agg(F.collect_set(CATEGORY).alias("items"))
         .select("items")
     )
     needed = max(min_orders, math.ceil(basket_count / one_in))
-    # FP-growth rounds the support up to a count; half a basket less keeps float error out of that.
+    # FP-growth takes the ceiling of support times baskets; half a basket less keeps float error out of that.
     support = min(1.0, (needed - 0.5) / max(basket_count, 1))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sets = FPGrowth(minSupport=support, numPartitions=partitions).fit(baskets).freqItemsets
-    return sets.where(F.col("freq") >= needed).select(
-        F.array_join(F.sort_array("items"), "|").alias("categories"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("order_count"),
-        ratio("freq", F.lit(basket_count)).alias("support"),
-    )
+    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    miner = FPGrowth(minSupport=support, minConfidence=min_confidence, numPartitions=partitions)
+    return miner.fit(baskets), basket_count
+
+
+def _listed(categories: str) -> Column:
+    return F.array_join(F.sort_array(categories), "|")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import ratio
 from marketlake.functions.text import is_filled, null_if_empty
-from marketlake.functions.times import calendar_days, month_of
+from marketlake.functions.times import calendar_days, day_of, month_of
 from marketlake.operators.components import connected_components
 from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize
+from marketlake.operators.ranking import top_per_key
 from marketlake.operators.running import (
     group_count,
     group_sum,
@@ -19,11 +20,9 @@ from marketlake.operators.running import (
     with_running,
 )
 from marketlake.plans.customer_experience import customer_experience
-from marketlake.plans.sales import PURCHASED_AT, buyer_profiles, standing_orders, with_person
+from marketlake.plans.sales import PERSON, PURCHASED_AT, buyer_profiles, standing_orders, with_person
 from marketlake.sources.market import read_market
 
-PERSON = "customer_unique_id"
-
 
 def top_customers_by_orders(spark: SparkSession, location: str, top: int = 100) -> DataFrame:
     """The accounts with most orders in the classic customer table; ties go by id."""
@@ -36,8 +35,9 @@ def top_customers_by_orders(spark: SparkSession, location: str, top: int = 100)
 def customer_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     """Of the people who first ordered in each month, the share who order in each later month."""
     market = read_market(spark, location)
+    orders = with_person(standing_orders(market), market)
     # One row per person and month, so the calendar bounds each person's window.
-    active = with_person(standing_orders(market), market).select(PERSON, month_of(PURCHASED_AT).alias("month")).distinct()
+    active = orders.select(PERSON, month_of(PURCHASED_AT).alias("month")).distinct()
     cohort_size = F.max("active_people").over(Window.partitionBy("cohort_month"))
     return (
         active.withColumn("cohort_month", F.min("month").over(Window.partitionBy(PERSON)))
@@ -101,6 +101,31 @@ def repeat_purchase_gaps(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def repeat_purchase_survival(spark: SparkSession, location: str) -> DataFrame:
+    """The share of buyers who have come back within each number of days of their first purchase.
+
+    Recent buyers have had little time to return, so a plain share would be too low. This is the
+    Kaplan-Meier estimate: a person is `at_risk` only until they return or the data ends (`censored`).
+    """
+    market = read_market(spark, location)
+    orders = with_person(standing_orders(market), market)
+    visits = materialize(orders.select(PERSON, day_of(PURCHASED_AT).alias("day")).distinct())
+    last_day = visits.agg(F.max("day")).scalar()
+    waits = (
+        top_per_key(visits, [PERSON], ["day"], 2)
+        .groupBy(PERSON)
+        .agg(F.min("day").alias("first"), F.max(F.when(F.col("place") == 2, F.col("day"))).alias("second"))
+        .withColumn("days", F.datediff(F.coalesce("second", last_day), "first"))
+        .groupBy("days")
+        .agg(F.count("second").alias("returned"), F.count_if(F.col("second").isNull()).alias("censored"))
+    )
+    # One row per number of days, so the calendar bounds both windows.
+    at_risk = F.sum(F.col("returned") + F.col("censored")).over(Window.orderBy(F.desc("days")))
+    still_away = F.product(1 - ratio("returned", "at_risk")).over(Window.orderBy("days"))
+    curve = waits.select("days", at_risk.alias("at_risk"), "returned", "censored")
+    return curve.withColumn("returned_share", 1 - still_away)
+
+
 def linked_customer_groups(spark: SparkSession, location: str) -> DataFrame:
     """Accounts grouped through shared person ids and shared reviews, over any number of hops.
 
@@ -117,17 +142,17 @@ def linked_customer_groups(spark: SparkSession, location: str) -> DataFrame:
             F.coalesce(F.col("first_account") == F.col("customer_id"), F.lit(False)).alias("stands_for_person"),
         )
     )
-    reviewers = materialize(
+    authors = materialize(
         market.reviews.where(is_filled("review_id"))
         .join(market.orders.join(nodes, "customer_id"), "order_id")
         .select("review_id", "node")
     )
     shared = (
-        reviewers.groupBy("review_id")
+        authors.groupBy("review_id")
         .agg(F.min("node").alias("first_node"), F.max("node").alias("last_node"))
         .where(F.col("first_node") != F.col("last_node"))
     )
-    components = connected_components(join_groups(reviewers, shared, "review_id", "inner"), "node", "first_node")
+    components = connected_components(join_groups(authors, shared, "review_id", "inner"), "node", "first_node")
 
     members = nodes.join(components, "node", "left").withColumn("group_id", F.coalesce("component", "node"))
     groups = members.groupBy("group_id").agg(

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import or_zero
 from marketlake.functions.times import hours_between, month_of
-from marketlake.plans.sales import DELIVERED_AT, PURCHASED_AT, dated_orders, delivered_orders, with_person
+from marketlake.plans.sales import DELIVERED_AT, PERSON, PURCHASED_AT, dated_orders, delivered_orders, with_person
 from marketlake.sources.database import open_database
 from marketlake.sources.market import read_market
 
-PERSON = "customer_unique_id"
 BUYER_SKETCHES = "buyer_sketches"
 
 # HyperLogLog sizes as powers of two, with standard errors of about 1.6% and 0.8%.

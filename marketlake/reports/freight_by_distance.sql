@@ -13,9 +13,11 @@ trips AS (
     LEFT JOIN order_headers USING (order_id)
     LEFT JOIN customers USING (customer_id)
     LEFT JOIN places a
-        ON a.zip_code_prefix = if(length(seller_zip_code_prefix) BETWEEN 1 AND 5, lpad(seller_zip_code_prefix, 5, '0'), NULL)
+        ON a.zip_code_prefix
+            = if(length(seller_zip_code_prefix) BETWEEN 1 AND 5, lpad(seller_zip_code_prefix, 5, '0'), NULL)
     LEFT JOIN places b
-        ON b.zip_code_prefix = if(length(customer_zip_code_prefix) BETWEEN 1 AND 5, lpad(customer_zip_code_prefix, 5, '0'), NULL)
+        ON b.zip_code_prefix
+            = if(length(customer_zip_code_prefix) BETWEEN 1 AND 5, lpad(customer_zip_code_prefix, 5, '0'), NULL)
 )
 SELECT
     CAST(floor(km / 250) * 250 AS INT) AS band_km,

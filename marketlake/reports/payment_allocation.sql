@@ -8,7 +8,8 @@ weighted AS (
         dues.*,
         amount_paid AS order_paid,
         CAST(amount_paid * 100 AS HUGEINT) AS paid_cents,
-        if(max(seller_due) OVER (PARTITION BY order_id) > 0, CAST(greatest(seller_due, 0) * 100 AS HUGEINT), 1) AS weight
+        if(max(seller_due) OVER (PARTITION BY order_id) > 0, CAST(greatest(seller_due, 0) * 100 AS HUGEINT), 1)
+            AS weight
     FROM dues JOIN {{order_balances}} USING (order_id)
     WHERE payment_count > 0
 ),

@@ -7,7 +7,8 @@ SELECT
     b.orders AS orders_b,
     shared / a.orders AS confidence_a_to_b,
     shared / b.orders AS confidence_b_to_a,
-    shared * (SELECT count(DISTINCT order_id) FROM order_items WHERE product_id IS NOT NULL) / (a.orders * b.orders) AS lift
+    shared * (SELECT count(DISTINCT order_id) FROM order_items WHERE product_id IS NOT NULL)
+        / (a.orders * b.orders) AS lift
 FROM {{copurchases}}
 JOIN bought a ON a.product_id = product
 JOIN bought b ON b.product_id = partner

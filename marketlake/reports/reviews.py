@@ -1,4 +1,4 @@
-"""What reviewers say, and what moves their scores. Identical review rows count once."""
+"""What buyers write in reviews, and what moves their scores. Identical review rows count once."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

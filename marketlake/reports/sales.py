@@ -12,6 +12,7 @@ from marketlake.functions.text import folded, null_if_empty
 from marketlake.functions.times import day_of, month_of
 from marketlake.operators.ranking import top_per_key
 from marketlake.plans.sales import (
+    CATEGORY,
     PURCHASED_AT,
     categorized_products,
     dated_orders,
@@ -24,8 +25,6 @@ from marketlake.plans.sales import (
 )
 from marketlake.sources.market import read_market
 
-CATEGORY = "product_category_name"
-
 
 def monthly_sales_summary(spark: SparkSession, location: str) -> DataFrame:
     """Orders, sellers, revenue, mean order value and growth of each month with sales."""

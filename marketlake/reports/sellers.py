@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import TOTAL, amount_charged, or_zero, ratio, total_or_zero
 from marketlake.functions.status import has_valid_score
-from marketlake.functions.times import hours_between
+from marketlake.functions.times import hours_between, month_of
 from marketlake.operators.frames import union_all
 from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize
 from marketlake.operators.running import group_sum, running_count, running_max, running_sum, with_running
-from marketlake.plans.sales import PURCHASED_AT, dated_orders, distinct_items, distinct_payments, order_sellers, sales
+from marketlake.plans.sales import (
+    PURCHASED_AT,
+    dated_orders,
+    distinct_items,
+    distinct_payments,
+    order_sellers,
+    sales,
+    standing_orders,
+)
 from marketlake.plans.seller_scorecard import category_counts, ranked_categories, sellers_performance
 from marketlake.sources.market import read_market
 
@@ -61,6 +69,40 @@ def seller_revenue_classes(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def seller_monthly_activity(spark: SparkSession, location: str) -> DataFrame:
+    """Per month, the sellers with sales, split into `new`, `retained` and `returned`, and those who `lapsed`.
+
+    A seller lapses in the first month without a sale, so each month's active sellers are the last
+    month's plus the new and the returned, minus the lapsed. The calendar bounds each seller's window.
+    """
+    market = read_market(spark, location)
+    month, history = F.col("month"), Window.partitionBy("seller_id").orderBy("month")
+    before, after, following = F.lag(month).over(history), F.lead(month).over(history), F.add_months(month, 1)
+    arrival = F.when(before.isNull(), "new").when(F.add_months(before, 1) == month, "retained").otherwise("returned")
+    departure = F.when(~after.eqNullSafe(following), "lapsed")
+    moves = F.array(
+        F.struct(month.alias("purchase_month"), arrival.alias("move")),
+        F.struct(following.alias("purchase_month"), departure.alias("move")),
+    )
+    last_active = F.max(F.when(F.col("active") > 0, F.col("purchase_month"))).over(Window.partitionBy())
+    return (
+        market.items.dropna(subset="seller_id")
+        .join(standing_orders(market), "order_id")
+        .select("seller_id", month_of(PURCHASED_AT).alias("month"))
+        .distinct()
+        .select(moves.alias("moves"))
+        .select(F.inline("moves"))
+        .groupBy("purchase_month")
+        .agg(
+            F.count_if(F.col("move") != "lapsed").alias("active"),
+            *(F.count_if(F.col("move") == move).alias(move) for move in ("new", "retained", "returned", "lapsed")),
+        )
+        .withColumn("last_active", last_active)
+        .where(F.col("purchase_month") <= F.col("last_active"))
+        .drop("last_active")
+    )
+
+
 def seller_dispatch_delays(spark: SparkSession, location: str) -> DataFrame:
     """How often, how badly and how many times in a row each seller missed the hand-over deadline."""
     market = read_market(spark, location)

@@ -6,10 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from marketlake.files import Files
+
 # Applied only where the session has no value of its own.
 DEFAULTS = {
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress very well, so a hot partition is slow long before it is large.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Writes with few partition values keep one file open for each instead of sorting every row.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # The streams never expire state, so it has to live on disk and be saved incrementally.
@@ -17,6 +21,8 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -38,14 +44,20 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under `spark.checkpoint.dir`, which every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def new_scratch_folder(spark: SparkSession) -> str:
+    """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
+    parent = _shared_folder(spark)
+    return Files(spark, parent).make_scratch_folder(parent)
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-"))

@@ -19,19 +19,14 @@ _INSIDE = r'[^"]*+(?:""[^"]*+)*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:"{_INSIDE}"|(?!"))[^,]*+,)*+"{_INSIDE}\z'
 
 
-def read_csv_files(text: DataFrame, drop_folder: Column, file_name: Column) -> DataFrame:
-    """The records of the files behind a text scan, numbered from 0 in each file. Runs jobs when called."""
-    lines, openings = materialize_counting(
-        text.select(
-            drop_folder,
-            file_name,
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("value").alias("line"),
-            _ends_in_quotes(F.col("value")).alias("opens"),
-        ),
-        F.col("opens"),
-    )
+def records_of_lines(scanned: DataFrame) -> DataFrame:
+    """The records of whole files, numbered from 0 in each. Runs jobs when called.
+
+    `scanned` comes straight from a text scan, in its order: `drop_folder`, `file_name`, the offset of
+    the file's `split`, and the `line`.
+    """
+    marks = {"line_id": F.monotonically_increasing_id(), "opens": _ends_in_quotes(F.col("line"))}
+    lines, openings = materialize_counting(scanned.withColumns(marks), F.col("opens"))
     if not openings:
         return _line_per_record(lines)
     wrapping_files = materialize(lines.where("opens").select(*_FILE).distinct())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from marketlake.sources.schemas import CSV_RECORDS, INT, MONEY, TEXT, TIME, schema_of
+from marketlake.sources.schemas import CSV_RECORDS, DEGREES, INT, MONEY, TEXT, TIME, schema_of
 
 # Standard CSV: a doubled quote is the only escape. Spark's default for the last option is NUL,
 # which it would drop from the text; a Unicode noncharacter takes its place.
@@ -18,6 +18,7 @@ CSV_OPTIONS = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": "\uffff
 VALUE_FORMS = {
     INT: r"-?[0-9]{1,9}",
     MONEY: r"-?[0-9]{1,10}(\.[0-9]{1,2})?",
+    DEGREES: r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?",
     TIME: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
@@ -32,6 +33,11 @@ def has_fields(count: int | None = None) -> Column:
     return F.col("record_text").rlike(rf"\A{_FIELD}(?:,{_FIELD}){more}\z")
 
 
+def shape_fault(field_count: int) -> Column:
+    """Why `record_text` is not a record of `field_count` fields: `quoting` or `field_count`; null if it is."""
+    return F.when(~has_fields(field_count), F.when(has_fields(), "field_count").otherwise("quoting"))
+
+
 def with_cells(records: DataFrame, schema: StructType) -> DataFrame:
     """Add the schema's columns as text, exactly as written. An empty field is '', never null."""
     # An empty field in front keeps the reader from taking the first character for a byte order mark.
@@ -51,16 +57,12 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     typed = [field for field in schema if field.dataType != TEXT]
     cells = with_cells(records, schema).select(
         "*",
-        has_fields(len(schema)).alias("_fits"),
+        shape_fault(len(schema)).alias("_fault"),
         *(_value(F.col(field.name), field.dataType).alias(f"_{field.name}") for field in typed),
     )
     unreadable = [F.when((F.col(f.name) != "") & F.col(f"_{f.name}").isNull(), f.name) for f in typed]
-    bad_column = F.when(F.col("_fits"), F.coalesce(*unreadable, F.lit(None).cast("string")))
-    reason = (
-        F.when(F.col("_fits"), F.when(bad_column.isNotNull(), "value"))
-        .when(has_fields(), "field_count")
-        .otherwise("quoting")
-    )
+    bad_column = F.when(F.col("_fault").isNull(), F.coalesce(*unreadable, F.lit(None).cast("string")))
+    reason = F.coalesce("_fault", F.when(bad_column.isNotNull(), "value"))
     return cells.select(
         *CSV_RECORDS.names,
         reason.alias("reason"),

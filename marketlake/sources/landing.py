@@ -1,89 +1,141 @@
-"""The landing area: the CSV files that the shop drops, seen as one table of records."""
+"""The landing area: the CSV files that the shop drops, seen as a table of their records.
+
+A record has a `drop_folder`, a `file_name`, a `record_no` (0 is the header) and its `record_text`.
+"""
 
 import re
-import threading
+from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from marketlake.session import apply_defaults
-from marketlake.sources.csv_files import read_csv_files
 from marketlake.files import Files
+from marketlake.session import apply_defaults
+from marketlake.sources.csv_files import records_of_lines
 from marketlake.sources.schemas import CSV_RECORDS
 
+# Table T lands as `<prefix>T<suffix>.csv`. Only the category translations have a name of their own.
 FILE_PREFIX = "shop_"
 FILE_SUFFIX = "_dataset"
+TRANSLATION_FILE = "product_category_name_translation.csv"
 
+Reader = DataFrameReader | DataStreamReader
 
-class Landing:
-    """Landed files at `location`, where table T's are named `<prefix>T_dataset.csv`.
 
-    The location is either a folder tree of the files themselves or, if it ends in `.parquet`, a
-    table with a row for each of their records. Both come out in the second form: `drop_folder`,
-    `file_name`, `record_no` (0 is the header) and `record_text`.
-    """
+class Landing(ABC):
+    """The files that have landed at `location`, in any number of drop folders."""
 
     def __init__(self, spark: SparkSession, location: str, prefix: str = FILE_PREFIX):
         self.spark = apply_defaults(spark)
         self.prefix = prefix
         self._files = Files(spark, str(location))
         self.location = self._files.qualified(str(location))
-        self._is_table = self.location.endswith(".parquet")
-        self._records: DataFrame | None = None
-        self._opening = threading.Lock()
+
+    @abstractmethod
+    def scan(self, reader: Reader, file_name: str | None = None) -> DataFrame:
+        """Read all files, or those of one name, as a batch or as a stream."""
+
+    @abstractmethod
+    def to_records(self, scanned: DataFrame) -> DataFrame:
+        """The records in the result of `scan`, or in one batch of it. May run jobs."""
+
+    @abstractmethod
+    def file_places(self) -> DataFrame:
+        """`drop_folder` and `file_name` of every file that has any content, once or more often."""
 
     def file_name(self, table: str) -> str:
-        return table_file_name(table, self.prefix)
-
-    @property
-    def records(self) -> DataFrame:
-        """All records. Files are cut into them only once, however many loads ask at the same time."""
-        with self._opening:
-            if self._records is None:
-                self._records = self._read_records()
-        return self._records
-
-    def _read_records(self) -> DataFrame:
-        if self._is_table:
-            return self.spark.read.schema(CSV_RECORDS).parquet(self.location)
-        lines = self.spark.read.option("recursiveFileLookup", True).text(self.location, lineSep="\n")
-        return read_csv_files(lines, *self._place(F.col("_metadata.file_path")))
+        return TRANSLATION_FILE if table == "category_translation" else f"{self.prefix}{table}{FILE_SUFFIX}.csv"
+
+    def records(self, table: str | None = None) -> DataFrame:
+        """The records of all files, or of one table's files, headers included."""
+        return self.to_records(self.scan(self.spark.read, table and self.file_name(table)))
 
     def data_records(self, table: str) -> DataFrame:
         """The records of one table's files, from all folders, without their headers."""
-        return self.records.where(is_data_record(self.file_name(table)))
-
-    def files(self) -> DataFrame:
-        """`drop_folder` and `file_name` of every file that has any content."""
-        if self._is_table:
-            return self.records.select("drop_folder", "file_name").distinct()
-        return self._listing().select(*self._place(F.col("_metadata.file_path")))
+        return self.records(table).where(is_data_record())
 
     def has_csv(self) -> bool:
         """Whether any CSV file has landed, wherever it comes in the listing."""
-        if not self._files.exists(self.location):
-            return False
-        names = self.records if self._is_table else self.files()
-        return not names.where(is_csv_name()).isEmpty()
+        return self._files.exists(self.location) and not self.file_places().where(is_csv_name()).isEmpty()
 
     def fingerprint(self) -> str:
         """A value that changes when a file is added, removed or rewritten. No content is read."""
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         return "{}/{}".format(*self._listing().agg(F.count("*"), digest).first())
 
+    def task_of_file(self) -> Column:
+        """The load task that `file_name` belongs to: `orders`, `products`, `others` or none.
+
+        Only names ending in lower-case `.csv` are loaded. Map points and product files other than the
+        catalogue itself belong to no task.
+        """
+        name, lower = F.col("file_name"), F.lower("file_name")
+        return F.when(
+            name.endswith(".csv"),
+            F.when(lower.contains("order"), "orders")
+            .when(name == self.file_name("products"), "products")
+            .when(~lower.contains("product") & ~lower.contains("geolocation"), "others"),
+        )
+
+    def table_of_file(self) -> Column:
+        """The lake table that `file_name` points to; null if the file belongs to no task."""
+        stem = F.left("file_name", F.length("file_name") - len(".csv"))
+        table = F.replace(F.replace(stem, F.lit(self.prefix)), F.lit(FILE_SUFFIX))
+        return F.when(self.task_of_file().isNotNull(), table)
+
     def _listing(self) -> DataFrame:
         return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location)
 
-    def _place(self, uri: Column) -> tuple[Column, Column]:
-        """A file's folder, relative to the location, and its name."""
-        parts = F.split(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "/+")
-        depth = len(re.split("/+", self.location))
+
+class FileTree(Landing):
+    """A folder tree of the CSV files themselves."""
+
+    def scan(self, reader: Reader, file_name: str | None = None) -> DataFrame:
+        pattern = "*" if file_name is None else re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file_name)
+        text = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern, lineSep="\n").text(self.location)
+        split = F.col("_metadata.file_block_start")
+        return text.select(*self._place(), split.alias("split"), F.col("value").alias("line"))
+
+    def to_records(self, scanned: DataFrame) -> DataFrame:
+        return records_of_lines(scanned)
+
+    def file_places(self) -> DataFrame:
+        return self._listing().select(*self._place())
+
+    def _place(self) -> tuple[Column, Column]:
+        """A scanned file's folder, relative to the location, and its name."""
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        parts, depth = F.split(path, "/+"), len(re.split("/+", self.location))
         folders = F.slice(parts, depth + 1, F.greatest(F.size(parts) - depth - 1, F.lit(0)))
         return F.array_join(folders, "/").alias("drop_folder"), F.element_at(parts, -1).alias("file_name")
 
 
-def table_file_name(table: str, prefix: str) -> str:
-    return f"{prefix}{table}{FILE_SUFFIX}.csv"
+class RecordTable(Landing):
+    """A Parquet table with a row for each record of the files."""
+
+    def scan(self, reader: Reader, file_name: str | None = None) -> DataFrame:
+        records = reader.schema(CSV_RECORDS).option("recursiveFileLookup", True).parquet(self.location)
+        return records if file_name is None else records.where(F.col("file_name") == file_name)
+
+    def to_records(self, scanned: DataFrame) -> DataFrame:
+        return scanned
+
+    def file_places(self) -> DataFrame:
+        return self.records().select("drop_folder", "file_name")
+
+
+def open_landing(spark: SparkSession, location: Landing | str, prefix: str = FILE_PREFIX) -> Landing:
+    """The landing area at `location`: a table of records if that ends in `.parquet`, else a tree of files."""
+    if isinstance(location, Landing):
+        return location
+    kind = RecordTable if str(location).rstrip("/").endswith(".parquet") else FileTree
+    return kind(spark, location, prefix)
+
+
+def landing_of_extract(spark: SparkSession, location: str) -> Landing:
+    """The landing area that an extract holds as its `csv_records` table."""
+    return RecordTable(spark, f"{location}/csv_records.parquet")
 
 
 def is_csv_name() -> Column:
@@ -91,10 +143,10 @@ def is_csv_name() -> Column:
     return F.lower("file_name").endswith(".csv")
 
 
-def is_data_record(file_name: str) -> Column:
-    return (F.col("file_name") == file_name) & (F.col("record_no") > 0)
+def is_data_record() -> Column:
+    return F.col("record_no") > 0
 
 
-def landing_of_extract(spark: SparkSession, location: str) -> Landing:
-    """The landing area that an extract holds as its `csv_records` table."""
-    return Landing(spark, f"{location}/csv_records.parquet")
+def header_text() -> Column:
+    """A header record without quotes and byte order mark; null for any other record."""
+    return F.when(F.col("record_no") == 0, F.translate("record_text", '"\ufeff', ""))

@@ -16,8 +16,9 @@ KEYS = {
     "customers": ["customer_id"],
     "sellers": ["seller_id"],
     "products": ["product_id"],
+    "category_translation": ["product_category_name"],
 }
-PARENT_TABLES = ("order_headers", "customers", "sellers", "products")
+PARENT_TABLES = ("order_headers", "customers", "sellers", "products", "category_translation")
 
 
 class Market:
@@ -42,7 +43,7 @@ class Market:
         return Market(lambda name: tables[name] if name in tables else self.table(name))
 
     def with_unique_parents(self) -> "Market":
-        """The same market with one row for each order, customer, seller and product."""
+        """The same market with one row for each order, customer, seller, product and translation."""
 
         def open_table(name: str) -> DataFrame:
             rows = self.table(name)

@@ -1,17 +1,5 @@
 -- Each data record of a landed table with its cells as text, and the reason if it is rejected.
-WITH
-split AS (
-    SELECT
-        *,
-        regexp_full_match(record_text || ',', '(("([^"]|"")*"|[^",\r\n]*),)+') AS well_quoted,
-        [
-            if(field LIKE '"%', replace(substr(field, 2, length(field) - 2), '""', '"'), field)
-            FOR field IN regexp_extract_all(record_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
-        ] AS cells
-    FROM csv_records JOIN {{landed_columns}} ON file_name = 'shop_' || table_name || '_dataset.csv'
-    WHERE record_no > 0
-),
-checked AS (
+WITH checked AS (
     SELECT
         *,
         [
@@ -24,7 +12,7 @@ checked AS (
                 ELSE true
             END
         ][1] AS unreadable
-    FROM split
+    FROM {{split_records}} JOIN {{landed_columns}} ON file_name = 'shop_' || table_name || '_dataset.csv'
 )
 SELECT
     * EXCLUDE (well_quoted, unreadable),

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 INT = IntegerType()
 MONEY = DecimalType(12, 2)
+DEGREES = DoubleType()
 TIME = TimestampNTZType()
 
 
@@ -81,8 +82,8 @@ SELLERS = schema_of(seller_id=TEXT, seller_zip_code_prefix=TEXT, seller_city=TEX
 PRODUCTS = schema_of(product_id=TEXT, product_category_name=TEXT, **dict.fromkeys(PRODUCT_MEASURES, TEXT))
 GEOLOCATION = schema_of(
     geolocation_zip_code_prefix=TEXT,
-    geolocation_lat=DoubleType(),
-    geolocation_lng=DoubleType(),
+    geolocation_lat=DEGREES,
+    geolocation_lng=DEGREES,
     geolocation_city=TEXT,
     geolocation_state=TEXT,
 )
@@ -100,6 +101,11 @@ LANDED_TABLES = {
     "products": PRODUCTS,
 }
 
+# These land as well, but only some reports need them, so the regular job leaves them alone.
+LOOKUP_TABLES = {"geolocation": GEOLOCATION, "category_translation": CATEGORY_TRANSLATION}
+
+LOADABLE_TABLES = LANDED_TABLES | LOOKUP_TABLES
+
 # The tables of a Parquet extract, by their file names. An extract calls the orders `order_headers`.
 EXTRACT_TABLES = {
     "order_headers": ORDERS,
@@ -110,6 +116,5 @@ EXTRACT_TABLES = {
     "sellers": SELLERS,
     "products": PRODUCTS,
     "order_updates": ORDER_UPDATES,
-    "geolocation": GEOLOCATION,
-    "category_translation": CATEGORY_TRANSLATION,
+    **LOOKUP_TABLES,
 }

@@ -43,11 +43,11 @@ class Retry:
 NO_RETRY = Retry(retries=0)
 
 
-def for_each_table(spark: SparkSession, tables: Iterable[str], action: Callable[[str], Result]) -> list[Result]:
-    """Apply `action` to each table at once, so that one write's tail leaves no executor idle.
+def side_by_side(spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]) -> list[Result]:
+    """Apply `action` to each name at once, so that the tail of one write leaves no executor idle.
 
-    Results come in the order of `tables`. An error is raised only after all the others have ended.
+    Results come in the order of `names`. An error is raised only after all the others have ended.
     """
     with ThreadPoolExecutor(MAX_PARALLEL_WRITES) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), table) for table in tables]
+        futures = [pool.submit(inheritable_thread_target(spark)(action), name) for name in names]
     return [future.result() for future in futures]

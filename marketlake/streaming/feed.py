@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from marketlake.sources.database import Database
@@ -18,10 +18,13 @@ class Pace:
     interval: str | None = None
 
 
+def paced_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
+
+
 def arrivals(spark: SparkSession, inbox: str, schema: StructType, pace: Pace) -> DataFrame:
     """The rows of the Parquet files under `inbox`, as they land."""
-    options = {"maxFilesPerTrigger": pace.files_per_batch, "recursiveFileLookup": True}
-    return spark.readStream.schema(schema).options(**options).parquet(inbox)
+    return paced_reader(spark, pace).schema(schema).option("recursiveFileLookup", True).parquet(inbox)
 
 
 def start(

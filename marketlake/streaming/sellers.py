@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.functions.digests import row_digest
 from marketlake.functions.numbers import total_or_zero
 from marketlake.functions.status import has_low_score, has_valid_score
 from marketlake.functions.times import day_of, week_of
@@ -16,8 +17,6 @@ from marketlake.streaming.live_table import LiveTable
 DAILY_SALES = LiveTable("seller_daily_sales", ("seller_id", "purchase_day"))
 REVIEW_ALERTS = LiveTable("seller_review_alerts", ("seller_id", "window_start"))
 
-_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
 
 def follow_daily_sales(inbox: str, market: Market, lake: Database, pace: Pace = Pace()) -> StreamingQuery:
     """Keep `DAILY_SALES` at each seller's units, revenue and freight per purchase day.
@@ -50,8 +49,8 @@ def follow_review_alerts(
     """
     monday = week_of("review_answer_timestamp")
     window_starts = F.array(*(F.date_sub(monday, 7 * back) for back in range(weeks)))
-    # Repeats are recognised by a SHA-256 of the row, which keeps the comments out of the state.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*ORDER_REVIEWS.names), _FULL_PRECISION), 256))
+    # Repeats are recognised by a digest of the row, which keeps the comments out of the state.
+    digest = row_digest(*ORDER_REVIEWS.names)
     changes = (
         arrivals(lake.spark, inbox, ORDER_REVIEWS, pace)
         .where(has_valid_score() & F.col("review_answer_timestamp").isNotNull())

@@ -1,13 +1,15 @@
 """Comparing Spark's results with DuckDB's over the same Parquet files."""
 
 import math
+from collections.abc import Callable
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.definitions import expand
+from marketlake.steps import side_by_side
 
 
 def connect(location: str) -> duckdb.DuckDBPyConnection:
@@ -40,6 +42,19 @@ def assert_matches(frame: DataFrame, location: str, sql: str) -> None:
         assert_same_rows(rows_of(frame), relation.fetchall())
 
 
+def assert_matches_everywhere(spark: SparkSession, job: Callable, locations: list[str], sql: str) -> None:
+    """`assert_matches` on several extracts. Small jobs mostly wait, so they run side by side."""
+
+    def check(location: str) -> None:
+        try:
+            assert_matches(job(spark, location), location, sql)
+        except Exception as error:
+            error.add_note(f"on {location}")
+            raise
+
+    side_by_side(spark, locations, check)
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
@@ -55,5 +70,9 @@ def _same(got, wanted) -> bool:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding in a double cannot change the order."""
-    exact = [str(value.normalize() + 0) if isinstance(value, Decimal) else str(value) for value in row if not isinstance(value, float)]
+    exact = [_spelled(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
+
+
+def _spelled(value) -> str:
+    return str(value.normalize() + 0 if isinstance(value, Decimal) else value)

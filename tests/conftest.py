@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -48,6 +50,11 @@ def empty(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def extracts(small, awkward, empty) -> list[str]:
+    return [small, awkward, empty]
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Database:
     return Database(spark, tmp_path / "lake").create()

@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketlake.sources.schemas import CSV_RECORDS, EXTRACT_TABLES, LANDED_TABLES
+from marketlake.sources.schemas import CSV_RECORDS, EXTRACT_TABLES, LANDED_TABLES, LOADABLE_TABLES
 
 SCHEMAS = {**EXTRACT_TABLES, "csv_records": CSV_RECORDS}
 
-STATUSES = ["delivered"] * 8 + ["Delivered", "delivered ", "shipped", "canceled", "CANCELLED", "cancel_requested", "", None]
+STATUSES = ["delivered"] * 8 + ["Delivered", "delivered ", "shipped"]
+STATUSES += ["canceled", "CANCELLED", "cancel_requested", "", None]
 CITIES = ["São Zé", "sao ze", " SÃO ZÉ ", "São Zé", "são  zé", 'vila "a", b', "", "  ", "NA", None]
 STATES = ["AA", "AA", "aa", " AA", "BB", "ÇC", "", None]
 ZIPS = ["01037", "1037", "00007", "7", "55555", "99999", "123456", " 1037", "x", "", None]
@@ -25,6 +26,17 @@ COMMENTS = ["Ótimo produto, ótimo preço", "ÓTIMO produto", 'veio "quebrado"
 COMMENTS += ["barra \\ final \\", " 😀 ", "\t", "NA", "null", "#nota", "nul\0 dentro, aqui", "", "", None]
 PRICES = ["10.00", "10.00", "10.00", "10.01", "2.00", "50.00", "50.01", "1.99", "0.00", "-5.00", "9999999999.99", None]
 
+# A made-up shop with one order: three items in three categories, two reviews and one payment.
+SHOP = {
+    "orders": ["o1,c1,delivered,2023-01-05 10:00:00,2023-01-05 11:00:00,,,"],
+    "order_items": ["o1,1,p1,s1,,10.00,1.00", "o1,2,p2,s1,,20.00,1.00", "o1,3,p3,s1,,30.00,1.00"],
+    "order_payments": ["o1,1,voucher,1,63.00"],
+    "order_reviews": ["r1,o1,5,,,,", 'r2,o1,2,,"two\nlines",,'],
+    "customers": ["c1,u1,01037,city,AA"],
+    "sellers": ["s1,00007,town,BB"],
+    "products": ["p1,beds,1,1,1,1,1,1,1", "p2,toys,,,,,,,", "p3,,NA,1,1,1,1,1,1"],
+}
+
 
 def at(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
@@ -61,7 +73,7 @@ def csv_text(row: tuple, quote_all: bool = False) -> str:
 
 def landed(table: str, texts: list[str], folder: str = "drop", name: str | None = None) -> list[tuple]:
     """The records of one landed file, header first."""
-    header = ",".join(LANDED_TABLES[table].names)
+    header = ",".join(LOADABLE_TABLES[table].names)
     return [(folder, name or f"shop_{table}_dataset.csv", no, text) for no, text in enumerate([header, *texts])]
 
 
@@ -94,8 +106,13 @@ def _tables(rng: random.Random) -> dict[str, list]:
         if rng.random() < 0.07:
             return None
         if after:
-            return after + dt.timedelta(days=rng.choice([-1, 0, 0, 1, 3, 4, 7, 8, 30]), microseconds=rng.choice([0, 0, 250]))
-        return at("2023-03-12 02:30:00") + dt.timedelta(days=rng.choice([-180, -90, -7, -1, 0, 1, 6, 27, 90, 130, 180, 300]))
+            days = rng.choice([-1, 0, 0, 1, 3, 4, 7, 8, 30])
+            return after + dt.timedelta(days=days, microseconds=rng.choice([0, 0, 250]))
+        days = rng.choice([-180, -90, -7, -1, 0, 1, 6, 27, 90, 130, 180, 300])
+        return at("2023-03-12 02:30:00") + dt.timedelta(days=days)
+
+    def price() -> Decimal | None:
+        return money(rng.choice(PRICES))
 
     def order(order_id: str) -> tuple:
         bought = time()
@@ -111,19 +128,22 @@ def _tables(rng: random.Random) -> dict[str, list]:
         return rng.choice(ZIPS), rng.choice(CITIES), rng.choice(STATES)
 
     headers = [order(f"o{n}") for n in range(150)]
-    items = [
-        (key("o", 150, False), n, key("p", 90), key("s", 12), time(), money(rng.choice(PRICES)), money(rng.choice(PRICES)))
-        for n in range(700)
-    ]
+    items = [(key("o", 150, False), n, key("p", 90), key("s", 12), time(), price(), price()) for n in range(700)]
     kinds = ["voucher", " Voucher ", "credit_card", "unknown", "", None]
     payments = [
-        (f"o{rng.randrange(155)}", n, rng.choice(kinds), rng.choice([0, 1, 3, None]), money(rng.choice(PRICES)))
-        for n in range(220)
+        (f"o{rng.randrange(155)}", n, rng.choice(kinds), rng.choice([0, 1, 3, None]), price()) for n in range(220)
     ]
     scores = [1, 1, 2, 3, 4, 5, 5, 0, None]
     reviews = [
-        (rng.choice([f"r{rng.randrange(400)}"] * 20 + [""]), key("o", 150, False) if n % 4 == 0 else f"o{rng.randrange(152)}")
-        + (rng.choice(scores), rng.choice(COMMENTS), rng.choice(COMMENTS), time(), time())
+        (
+            rng.choice([f"r{rng.randrange(400)}"] * 20 + [""]),
+            key("o", 150, False) if n % 4 == 0 else f"o{rng.randrange(152)}",
+            rng.choice(scores),
+            rng.choice(COMMENTS),
+            rng.choice(COMMENTS),
+            time(),
+            time(),
+        )
         for n in range(220)
     ]
     exports = [at("2023-12-31 23:59:59"), at("2024-01-01"), at("2024-02-01")]
@@ -168,8 +188,8 @@ def _landing(rng: random.Random, tables: dict[str, list]) -> list[tuple]:
         *landed("order_reviews", [csv_text(tables["order_reviews"][0])], "second", "shop_order_reviews_dataset.CSV"),
         *landed("sellers", [], "only a header+1"),
         *landed("orders", ["half"], "no csv", "shop_orders_dataset.csv.tmp"),
-        *landed("sellers", ["1,2"], "extras", "shop_geolocation_dataset.csv"),
-        *landed("sellers", ["a,b"], "extras", "product_category_name_translation.csv"),
+        *landed("geolocation", ["1,2", "01037,-23.5,1e-05,a,", "7,,-46,,AA", "7,nan,1,a,b", "7,1,2d,a,b"], "extras"),
+        *landed("category_translation", ["a,b"], "extras", "product_category_name_translation.csv"),
         *landed("sellers", ["x"], "extras", "shop_Big_dashop_taset.csv.csv"),
         *landed("sellers", ["x"], "extras", "ORDERS_old.csv"),
     ]

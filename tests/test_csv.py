@@ -14,7 +14,7 @@ from marketlake.operators.frames import small_frame
 from marketlake.plans.products import clean_products
 from marketlake.sources import csv_files
 from marketlake.sources.csv_records import parse_records
-from marketlake.sources.landing import Landing
+from marketlake.sources.landing import open_landing
 from marketlake.sources.schemas import CSV_RECORDS, INT, MONEY, PRODUCT_MEASURES, PRODUCTS, TEXT, TIME, schema_of
 from tests.compare import rows_of
 from tests.conftest import settings
@@ -22,7 +22,7 @@ from tests.markets import at, awkward_market, csv_text, landed, write_files
 
 TYPED = schema_of(name=TEXT, count=INT, price=MONEY, time=TIME)
 THREE_TEXTS = schema_of(a=TEXT, b=TEXT, c=TEXT)
-TRICKY = ["a", " ", '"', ",", "\r", "\n", "\r\n", "\\", "\t", "#", "\0", "é", "😀", "﻿", "'", "NA", "null"]
+TRICKY = ["a", " ", '"', ",", "\r", "\n", "\r\n", "\\", "\t", "#", "\0", "é", "😀", "\ufeff", "'", "NA", "null"]
 
 
 def parsed(spark, schema, texts: list[str]) -> list[tuple]:
@@ -74,7 +74,7 @@ def test_a_rejected_record_gets_the_first_reason_that_applies(spark):
 
 
 def test_any_text_survives_parsing(spark):
-    rows = [("﻿id", "", ""), ('"' * 200_000, "x," * 200_000, ""), *tricky_rows(3000)]
+    rows = [("\ufeffid", "", ""), ('"' * 200_000, "x," * 200_000, ""), *tricky_rows(3000)]
     texts = [csv_text(row, quote_all=number % 3 == 1) for number, row in enumerate(rows)]
     assert parsed(spark, THREE_TEXTS, texts) == [(None, None, *row) for row in rows]
 
@@ -93,23 +93,34 @@ def test_files_are_cut_into_the_records_they_were_made_of(spark, tmp_path, split
     texts = [csv_text(("id", *row), quote_all=number % 4 == 0) for number, row in enumerate(tricky_rows(400))]
     texts[50:50] = ['5" disk,x', '"a"b,"c\nd"', ""]
     records = landed("sellers", texts, "a b/c+d%20") + landed("customers", [f"{n},x" for n in range(500)], "plain")
-    landing = Landing(spark, write_files(tmp_path, records, line_end))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "10"}):
-        assert sorted(rows_of(landing.records)) == sorted(records)
-    assert rows_of(landing.files()) == [("a b/c+d%20", "shop_sellers_dataset.csv"), ("plain", "shop_customers_dataset.csv")]
+    landing = open_landing(spark, write_files(tmp_path, records, line_end))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "20", "spark.sql.files.openCostInBytes": "10"}):
+        [(_,), (second_split,)] = landing.scan(spark.read).select("split").distinct().orderBy("split").take(2)
+        assert second_split <= 700
+        assert sorted(rows_of(landing.records())) == sorted(records)
+    assert rows_of(landing.file_places()) == sorted({record[:2] for record in records})
+
+
+def test_a_load_opens_only_its_own_files(spark, tmp_path):
+    records = landed("sellers", ["s,1,x,y"], name="[a]*sellers_dataset.csv")
+    others = landed("sellers", ["t,1,x,y"], name="a_sellers_dataset.csv") + landed("orders", ["x"])
+    landing = open_landing(spark, write_files(tmp_path, records + others), prefix="[a]*")
+    assert len(landing.scan(spark.read, landing.file_name("sellers")).inputFiles()) == 1
+    assert rows_of(landing.records("sellers")) == records
+    assert landing.records("customers").isEmpty()
 
 
 def test_a_quote_that_never_closes_is_rejected_in_pieces(spark, tmp_path, lake, monkeypatch):
     monkeypatch.setattr(csv_files, "RECORD_PIECE_LINES", 4)
     texts = ["s1,1,x,y", 's2,"open,x,y', *(f"s{n},1,x,y" for n in range(3, 10))]
-    load_tables(Landing(spark, write_files(tmp_path / "in", landed("sellers", texts))), lake, ["sellers"])
+    load_tables(open_landing(spark, write_files(tmp_path / "in", landed("sellers", texts))), lake, ["sellers"])
     assert lake.read("sellers").count() == 1
     rejects = rows_of(rejected_records(lake, ["sellers"]).select("reason", "record_text"))
     assert rejects == [("quoting", "\n".join(texts[1:5])), ("quoting", "\n".join(texts[5:]))]
 
 
 def test_loading_again_adds_nothing_and_every_record_is_accounted_for(spark, awkward, lake):
-    landing = Landing(spark, f"{awkward}/csv_records.parquet")
+    landing = open_landing(spark, f"{awkward}/csv_records.parquet")
     for _ in range(2):
         load_tables(landing, lake, ["products", "order_items"])
         for table in ("products", "order_items"):
@@ -122,8 +133,8 @@ def test_loading_again_adds_nothing_and_every_record_is_accounted_for(spark, awk
 def test_files_load_like_their_record_table(spark, awkward, tmp_path, lake, warehouse):
     records = awkward_market(seed=1)["csv_records"]
     renamed = [(drop, name.replace("shop_", "store_"), *rest) for drop, name, *rest in records]
-    load_tables(Landing(spark, write_files(tmp_path / "in", renamed), prefix="store_"), lake)
-    load_tables(Landing(spark, f"{awkward}/csv_records.parquet"), warehouse)
+    load_tables(open_landing(spark, write_files(tmp_path / "in", renamed), prefix="store_"), lake)
+    load_tables(open_landing(spark, f"{awkward}/csv_records.parquet"), warehouse)
     for table in ("order_reviews", "customers", "products", "orders"):
         assert rows_of(lake.read(table)) == rows_of(warehouse.read(table))
     assert rejected_records(lake).count() == rejected_records(warehouse).count()

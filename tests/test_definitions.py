@@ -3,10 +3,11 @@
 import pytest
 
 from marketlake.definitions import definition
-from marketlake.jobs import build, etl, export, history, load, publish, refresh
-from marketlake.quality import checks, keys, landed_files, orders, profiles, published, readiness
+from marketlake.jobs import build, etl, export, history, load, publish, refresh, sql_publish
+from marketlake.operators import reach
+from marketlake.quality import checks, keys, landed_files, orders, profiles, published, readiness, sources
 from marketlake.reports import baskets, customers, delivery, reviews, sales, sellers
-from tests.compare import assert_matches
+from tests.compare import assert_matches, assert_matches_everywhere
 
 # These order rows within groups, and take another path when a group is hot.
 ORDERING = [
@@ -28,6 +29,7 @@ OTHERS = [
     load.load_product_file,
     load.load_review_text,
     load.load_rejected_records,
+    load.load_lookup_files,
     build.build_paid_orders,
     build.build_paid_orders_strict,
     build.build_sellers_performance,
@@ -36,17 +38,22 @@ OTHERS = [
     build.build_customer_experience_by_person,
     build.build_order_items_detailed,
     publish.publish_warehouse,
+    sql_publish.publish_to_sql_database,
     export.reviews_csv_export,
     refresh.orders_upsert,
     refresh.sellers_performance_refresh,
+    refresh.customer_experience_refresh,
     refresh.order_items_month_backfill,
     history.reviews_latest_per_order,
     checks.validate_sellers_performance,
     landed_files.landing_file_routing,
+    landed_files.landed_file_health,
     landed_files.csv_type_inference,
     readiness.input_files_ready,
     profiles.lake_column_profile,
     profiles.product_measure_audit,
+    sources.source_quality_report,
+    sources.daily_order_anomalies,
     keys.orphan_key_report,
     keys.repeated_key_report,
     orders.order_timeline_violations,
@@ -61,8 +68,10 @@ OTHERS = [
     sales.payment_mix,
     sellers.seller_category_rank,
     sellers.canceled_orders_histogram,
+    sellers.seller_monthly_activity,
     customers.top_customers_by_orders,
     customers.customer_cohort_retention,
+    customers.repeat_purchase_survival,
     customers.linked_customer_groups,
     delivery.order_funnel,
     delivery.delivery_by_state,
@@ -73,6 +82,7 @@ OTHERS = [
     baskets.product_pairs,
     baskets.product_copurchase_rank,
     baskets.frequent_category_sets,
+    baskets.category_association_rules,
 ]
 
 
@@ -81,12 +91,16 @@ def name_of(job) -> str:
 
 
 @pytest.mark.parametrize("job", ORDERING + OTHERS, ids=name_of)
-@pytest.mark.parametrize("extract", ["small", "awkward", "empty"])
-def test_result_equals_definition(spark, request, extract, job):
-    location = request.getfixturevalue(extract)
-    assert_matches(job(spark, location), location, definition(name_of(job)))
+def test_result_equals_definition(spark, extracts, job):
+    assert_matches_everywhere(spark, job, extracts, definition(name_of(job)))
 
 
 @pytest.mark.parametrize("job", ORDERING, ids=name_of)
 def test_result_is_the_same_when_groups_are_split(spark, awkward, split_groups, job):
     assert_matches(job(spark, awkward), awkward, definition(name_of(job)))
+
+
+@pytest.mark.parametrize("job", [build.build_sellers_performance, build.build_sellers_performance_exact], ids=name_of)
+def test_result_is_the_same_when_orders_count_as_crowded(spark, awkward, monkeypatch, job):
+    monkeypatch.setattr(reach, "CROWD", 2)
+    assert_matches(job(spark, awkward), awkward, definition(name_of(job)))

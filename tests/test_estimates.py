@@ -34,7 +34,8 @@ def test_seller_reach(spark, request, extract):
 def test_buyer_rollups_come_from_the_stored_sketches(spark, request, extract, lake):
     location = request.getfixturevalue(extract)
     result = estimates.approx_buyer_rollups(spark, location, lake.root)
-    assert all(path.startswith(lake.path(estimates.BUYER_SKETCHES).replace(":/", ":///")) for path in result.inputFiles())
+    stored = lake.path(estimates.BUYER_SKETCHES).replace(":/", ":///")
+    assert all(path.startswith(stored) for path in result.inputFiles())
     exact = sql_rows(
         location,
         """
@@ -60,7 +61,8 @@ def test_delivery_quantiles(spark, request, extract):
         SELECT order_count, p50_hours, p90_hours, p99_hours, hours
         FROM result FULL JOIN (
             SELECT seller_state, customer_state,
-                list_sort(list((epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) / 3.6e9)) AS hours
+                list_sort(list((epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) / 3.6e9))
+                    AS hours
             FROM (SELECT DISTINCT order_id, seller_state FROM order_items JOIN sellers USING (seller_id))
             JOIN order_headers USING (order_id) JOIN customers USING (customer_id)
             WHERE order_delivered_customer_date >= order_purchase_timestamp
@@ -104,6 +106,6 @@ def test_frequent_keys(spark, request, extract):
 def test_frequent_keys_among_far_more_keys_than_are_tracked(spark, tmp_path):
     number = F.col("id")
     product = F.when(number % 2 == 0, F.floor(F.sqrt(number / 2 % 500_000))).otherwise(number + 1000)
-    items = spark.range(0, 1_000_000, 1, 6).select(product.cast("string").alias("product_id"), number.cast("string").alias("seller_id"))
-    items.write.parquet(str(tmp_path / "order_items.parquet"))
+    items = spark.range(0, 1_000_000, 1, 6).select(product.cast("string"), number.cast("string"))
+    items.toDF("product_id", "seller_id").write.parquet(str(tmp_path / "order_items.parquet"))
     assert assert_frequent_keys(spark, str(tmp_path)) > 200

@@ -16,21 +16,10 @@ from marketlake.sources.market import read_market
 from marketlake.sources.schemas import LANDED_TABLES
 from marketlake.steps import Retry, StepFailed
 from tests.compare import assert_matches, rows_of
-from tests.markets import landed, write_files
+from tests.markets import SHOP, landed, write_files
 
 AT_ONCE = Retry(delay_seconds=0)
 
-# A made-up shop with one order: three items in three categories, two reviews and one payment.
-SHOP = {
-    "orders": ["o1,c1,delivered,2023-01-05 10:00:00,2023-01-05 11:00:00,,,"],
-    "order_items": ["o1,1,p1,s1,,10.00,1.00", "o1,2,p2,s1,,20.00,1.00", "o1,3,p3,s1,,30.00,1.00"],
-    "order_payments": ["o1,1,voucher,1,63.00"],
-    "order_reviews": ["r1,o1,5,,,,", 'r2,o1,2,,"two\nlines",,'],
-    "customers": ["c1,u1,01037,city,AA"],
-    "sellers": ["s1,00007,town,BB"],
-    "products": ["p1,beds,1,1,1,1,1,1,1", "p2,toys,,,,,,,", "p3,,NA,1,1,1,1,1,1"],
-}
-
 
 class Killed(BaseException):
     """Stands for the end of the process."""
@@ -82,7 +71,8 @@ def test_a_stopped_run_is_finished_without_redoing_tables(spark, awkward, lake,
 
     result = run_etl(spark, landing, lake.root, warehouse.root)
     assert result.stopped_by is None
-    assert {entry.table for entry in result.written if entry.layer == "lake" and not entry.reused} == {"customer_experience"}
+    redone = {entry.table for entry in result.written if entry.layer == "lake" and not entry.reused}
+    assert redone == {"customer_experience"}
     assert all(lake.version_number(table) == 1 for table in [*LANDED_TABLES, *ANALYTICAL_TABLES])
     assert_matches(result.report().drop("reused"), awkward, "{{etl_full_run}}")
 
@@ -116,7 +106,8 @@ def test_new_files_start_a_new_run_after_a_gate(spark, land, lake, warehouse):
 def test_a_failed_check_alerts_and_publishes_nothing(spark, land, lake, warehouse):
     alerts = []
     result = run_etl(spark, land(order_reviews=["r1,o1,10,,,,"]), lake, warehouse, alert=alerts.append)
-    assert [(alert.check_name, alert.observed) for alert in alerts] == [("score_max_in_range", 10), ("score_min_in_range", 10)]
+    raised = [(alert.check_name, alert.observed) for alert in alerts]
+    assert raised == [("score_max_in_range", 10), ("score_min_in_range", 10)]
     assert result.stopped_by and not warehouse.tables()
     assert main(["publish", "--lake", lake.root, "--warehouse", warehouse.root]) == 1
 
@@ -130,11 +121,3 @@ def test_building_keeps_existing_tables_unless_told_to_replace(spark, awkward, l
     assert set(build_tables(market, lake, replace=True).values()) == {"replaced"}
     with pytest.raises(NotReady):
         build_tables(market.replacing(sellers=market.sellers.where(F.lit(False))), lake)
-
-
-def test_the_command_line_stores_reports_and_runs_jobs(spark, awkward, lake, capsys):
-    assert main(["report", "order_funnel", "--source", awkward, "--store", lake.root]) == 0
-    assert main(["job", "orders_upsert", "--source", awkward, "--target", lake.root]) == 0
-    assert main(["inspect", "ready", "--landing", f"{awkward}/csv_records.parquet"]) == 0
-    assert lake.tables() == ["order_funnel", "orders_current"]
-    assert "missing_tables" in capsys.readouterr().out

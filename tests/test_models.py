@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -37,8 +37,8 @@ def test_late_delivery_is_foreseen_and_the_stored_model_agrees(spark, large, lak
     result = delivery.late_delivery_model(spark, large, lake.root)
     assert area_under_curve(result, "is_late", "late_probability") > 0.75
     facts = delivery.checkout_facts(read_market(spark, large)).join(result, "order_id", "semi")
-    again = delivery.DeliveryModel.load(lake, delivery.LATE_MODEL).score(facts).select("order_id", positive_probability())
-    assert_same_rows(rows_of(again), rows_of(result.drop("is_late")))
+    again = delivery.DeliveryModel.load(lake, delivery.LATE_MODEL).score(facts)
+    assert_same_rows(rows_of(again.select("order_id", positive_probability())), rows_of(result.drop("is_late")))
 
 
 def test_delivery_days_beat_the_median(spark, large):
@@ -70,7 +70,8 @@ def test_delivery_models_cover_every_later_order_and_ignore_its_fate(spark, awkw
 
 
 def test_unhappy_customers_are_recognised_from_text(spark, large, lake):
-    assert area_under_curve(review_text.low_score_text_model(spark, large, lake.root), "is_low", "low_probability") > 0.9
+    result = review_text.low_score_text_model(spark, large, lake.root)
+    assert area_under_curve(result, "is_low", "low_probability") > 0.9
     # Made-up comments. The last two differ only after a long stretch of words that no one has used.
     texts = ["😀", "zzyzx " * 5000 + "merece nota máxima", "zzyzx " * 5000 + "veio com trinca e cheira a mofo"]
     comments = small_frame(spark, enumerate(texts), f"n int, {review_text.MESSAGE} string")
@@ -80,13 +81,19 @@ def test_unhappy_customers_are_recognised_from_text(spark, large, lake):
 
 def test_topics_tell_apart_comments_on_different_things(spark, tmp_path, lake):
     rng = random.Random(2)
-    themes = [["entrega", "atraso", "correio", "prazo"], ["tecido", "costura", "tamanho", "manga"], ["cobrança", "cartão", "estorno", "valor"]]
+    # Made-up comments, each drawn from the words of one theme.
+    themes = [
+        ["entrega", "atraso", "correio", "prazo"],
+        ["tecido", "costura", "tamanho", "manga"],
+        ["cobrança", "cartão", "estorno", "valor"],
+    ]
     reviews = [
         {"review_id": f"{n % 3}-{n}", "order_id": "o", review_text.MESSAGE: " ".join(rng.choices(themes[n % 3], k=8))}
         for n in range(300)
     ]
     reviews.append({"review_id": "wordless", "order_id": "o", review_text.MESSAGE: "ok!"})
-    mix = review_text.review_topics(spark, write_extract(tmp_path / "extract", order_reviews=reviews), lake.root, topics=3).toPandas()
+    location = write_extract(tmp_path / "extract", order_reviews=reviews)
+    mix = review_text.review_topics(spark, location, lake.root, topics=3).toPandas()
     assert np.allclose(mix.groupby("review_id").weight.sum(), 1) and len(mix) == 3 * 301
     main = mix[mix.weight > 0.8]
     assert len(main) == 300 and main.groupby(main.review_id.str[0]).topic.nunique().tolist() == [1, 1, 1]
@@ -154,12 +161,43 @@ def test_recommendations_are_new_to_the_person_and_fill_every_place(spark, reque
         assert max(Counter(map(frozenset, lists.values())).values()) < len(lists) / 4
 
 
+def test_recommendations_are_the_best_of_all_products(spark, awkward):
+    """Scores every product for every person, which the model's reading of only the charts' heads must equal."""
+    purchases = recommendations.purchases_before(read_market(spark, awkward), "2023-07-01")
+    history = sorted(rows_of(purchases), key=lambda row: (*row[:3], row[3] is not None, row[3] or ""))
+    charts, last, owned = defaultdict(Counter), {}, defaultdict(set)
+    for person, _, product, seller in history:
+        charts["market", ""][product] += 1
+        charts["seller", seller][product] += seller is not None
+        if person in last:
+            charts["product", last[person][0]][product] += 1
+            charts["product", product][last[person][0]] += 1
+        last[person] = (product, seller)
+        owned[person].add(product)
+
+    def bonus(kind: str, subject: str, product: str) -> float:
+        chart = charts[kind, subject]
+        return recommendations.CHART_WEIGHTS[kind] * chart[product] / (chart.total() + recommendations.CHART_SHRINKAGE)
+
+    expected = []
+    for person, (last_product, last_seller) in last.items():
+        scores = {
+            new: sold / len(history) + max(bonus("product", last_product, new), bonus("seller", last_seller, new))
+            for new, sold in charts["market", ""].items()
+            if new not in owned[person]
+        }
+        best = sorted((-score, product) for product, score in scores.items())[:10]
+        expected += [(person, place, product) for place, (_, product) in enumerate(best, start=1)]
+    assert_same_rows(rows_of(recommendations.recommend(purchases)), expected)
+
+
 def test_the_forecast_beats_recent_demand(spark, large):
     [(rows, wrong_actuals, error_ratio)] = sql_rows(
         large,
         """
         WITH weeks AS (
-            SELECT product_category_name, date_trunc('week', order_purchase_timestamp)::DATE AS week_start, count(*) AS n
+            SELECT product_category_name, date_trunc('week', order_purchase_timestamp)::DATE AS week_start,
+                count(*) AS n
             FROM {{sales}} JOIN products USING (product_id) GROUP BY ALL
         )
         SELECT count(*), count(*) FILTER (actual_units <> coalesce(n, 0)),

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.operators import baskets, running
+from marketlake.operators import baskets, reach, running
 from marketlake.operators.centrality import basket_pagerank
 from marketlake.operators.components import connected_components
 from marketlake.operators.frames import small_frame
@@ -52,7 +52,8 @@ def test_running_measures(spark, either_path, by):
         earlier = [v for _, m, v in group if m > n and v is not None]
         sums = [sum(values) if values else None for values in (seen, everything)]
         counts = (sum(m >= n for _, m, _ in group), len(group))
-        expected.append((key, n, value, *counts, *sums, min(seen, default=None), max(seen, default=None), *(earlier or [None])[:1]))
+        extremes = (min(seen, default=None), max(seen, default=None))
+        expected.append((key, n, value, *counts, *sums, *extremes, next(iter(earlier), None)))
     assert_same_rows(rows_of(result), expected)
 
 
@@ -69,14 +70,16 @@ def test_medians(spark, either_path):
     for key, _, value in rows:
         groups[key] += [] if value is None else [value]
     expected = [(key, len(values), float(statistics.median(values))) for key, values in groups.items() if values]
-    assert_same_rows(rows_of(medians(small_frame(spark, rows, "key string, n int, value int"), ["key"], "value")), expected)
+    found = medians(small_frame(spark, rows, "key string, n int, value int"), ["key"], "value")
+    assert_same_rows(rows_of(found), expected)
 
 
 def test_components_of_chains_stars_and_cycles(spark):
     rng = random.Random(3)
     names = rng.sample(range(1000), 700)
     chain, star, rest = names[:300], names[300:500], names[500:]
-    links = [*zip(chain, chain[1:]), *((max(star), leaf) for leaf in star), *(rng.choices(rest, k=2) for _ in range(130))]
+    links = [*zip(chain, chain[1:]), *((max(star), leaf) for leaf in star)]
+    links += [rng.choices(rest, k=2) for _ in range(130)]
     smallest = {node: node for link in links for node in link}
     while any(smallest[a] != smallest[b] for a, b in links):
         for a, b in links:
@@ -89,7 +92,7 @@ def test_components_of_chains_stars_and_cycles(spark):
 @pytest.fixture
 def basket_data(spark, monkeypatch):
     """Baskets of all sizes, most of them counting as large, with the pairs spelled out."""
-    monkeypatch.setattr(baskets, "SMALL_BASKET", 3)
+    monkeypatch.setattr(reach, "CROWD", 3)
     rng = random.Random(4)
     contents = [set(rng.sample(range(60), size)) for size in [55, 30, 30, 12, *rng.choices(range(1, 8), k=70)]]
     members = [(f"b{number}", f"p{product:02}") for number, basket in enumerate(contents) for product in basket]
@@ -104,10 +107,29 @@ def test_frequent_pairs(basket_data, min_baskets):
     assert_same_rows(rows_of(baskets.frequent_pairs(members, min_baskets)), expected)
 
 
-def test_partner_counts_and_pagerank(basket_data):
+@pytest.mark.parametrize("crowd", [3, 1000])
+def test_targets_reached(spark, monkeypatch, crowd):
+    monkeypatch.setattr(reach, "CROWD", crowd)
+    rng = random.Random(5)
+    middles = ["hot"] * 12 + ["warm"] * 4 + [None, *(f"m{n}" for n in range(20))]
+    starts = {(rng.choice([None, *range(25)]), rng.choice(middles)) for _ in range(120)}
+    ends = [(rng.choice(middles), rng.choice([None, *range(40)])) for _ in range(150)]
+    reached = {(a, c) for a, b in starts for via, c in ends if b == via and None not in (a, b, c)}
+    found = reach.count_reached(
+        small_frame(spark, starts, "a int, b string"), small_frame(spark, ends, "b string, c int"), "a", "b", "c"
+    )
+    assert dict(rows_of(found)) == Counter(a for a, _ in reached)
+
+
+def partner_counts(sized):
+    met = reach.count_reached(sized, sized.withColumnRenamed("product", "partner"), "product", "basket", "partner")
+    return met.select("product", (F.col("reached") - 1).alias("partners"))
+
+
+def test_partner_counts_and_pagerank(basket_data, either_path):
     members, pairs = basket_data
     sized = baskets.with_basket_sizes(members)
-    assert dict(rows_of(baskets.partner_counts(sized))) == Counter(a for a, _ in pairs)
+    assert dict(rows_of(partner_counts(sized))) == Counter(a for a, _ in pairs)
 
     weights = Counter()
     for (product, _), shared in pairs.items():
@@ -126,5 +148,5 @@ def test_a_giant_basket_is_never_paired_up(spark):
     small = spark.range(200_000).select((F.col("id") / 2).cast("long").alias("basket"), F.col("id").alias("product"))
     members = giant.union(small)
     assert rows_of(baskets.frequent_pairs(members, 2).groupBy("shared").count()) == [(2, 100_000)]
-    partners = baskets.partner_counts(baskets.with_basket_sizes(members))
+    partners = partner_counts(baskets.with_basket_sizes(members))
     assert rows_of(partners.groupBy("partners").count()) == [(199_999, 200_000)]

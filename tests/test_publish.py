@@ -1,14 +1,15 @@
 """Publishing: table by table, only after validation, and to a SQL database."""
 
-import uuid
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 
-from marketlake.jobs.publish import publish, publish_if_valid, publish_report
+from marketlake.jobs.publish import publish, publish_if_valid, publish_report, register_in_catalog
 from marketlake.jobs.sql_publish import SqlWarehouse
 from marketlake.operators.frames import small_frame
 from marketlake.quality.checks import validate_scorecard
+from marketlake.quality.copies import reconcile
 from tests.compare import rows_of
 from tests.markets import at
 
@@ -56,14 +57,35 @@ def test_a_bad_load_leaves_the_last_good_warehouse(lake, warehouse):
         assert rows_of(warehouse.read("sellers_performance")) == [("a", 4.0)]
 
 
+def test_the_catalog_follows_each_publication(spark, lake, warehouse):
+    for rows in (spark.range(3), small_frame(spark, [], "price decimal(12,2), time timestamp_ntz")):
+        lake.write("things", rows)
+        publish(lake, warehouse, ["things"])
+        register_in_catalog(warehouse, "published", ["things"])
+        seen = spark.newSession().table("published.things")
+        assert (seen.dtypes, rows_of(seen)) == (rows.dtypes, rows_of(rows))
+
+
+def test_reconciling_counts_repeats_and_minds_where_a_null_stands(spark, lake, warehouse):
+    def pairs(*rows):
+        return small_frame(spark, rows, "a string, b string")
+
+    lake.write("drifted", pairs(("x", None), ("y", ""), ("y", ""), ("z", "z")))
+    warehouse.write("drifted", pairs((None, "x"), ("y", ""), ("z", "z")))
+    lake.write("copied", pairs(("x", None), ("x", None)))
+    publish(lake, warehouse, ["copied"])
+    lake.write("unpublished", pairs())
+    assert rows_of(reconcile(lake, warehouse, ["drifted", "copied", "unpublished"])) == [
+        ("copied", 2, 2, 0, 0, True),
+        ("drifted", 4, 3, 2, 1, False),
+        ("unpublished", 0, 0, 0, 0, False),
+    ]
+
+
 @pytest.fixture
 def sql_warehouse(spark):
     """Derby, embedded in memory, stands in for a database server."""
-    catalog = f"db{uuid.uuid4().hex}"
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    spark.conf.set(f"spark.sql.catalog.{catalog}", "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
-    spark.conf.set(f"spark.sql.catalog.{catalog}.url", f"jdbc:derby:memory:{catalog};create=true")
-    return SqlWarehouse(spark, catalog, "APP", connections_per_table=2, upper_case=True)
+    return replace(SqlWarehouse.embedded(spark), connections_per_table=2)
 
 
 def test_a_sql_table_is_replaced_with_equal_rows(spark, lake, sql_warehouse):
@@ -74,11 +96,13 @@ def test_a_sql_table_is_replaced_with_equal_rows(spark, lake, sql_warehouse):
     sql_warehouse.publish(lake, ["things"])
     lake.write("things", small_frame(spark, [*rows, (None, None, float("inf"), 1, None)], columns).repartition(4))
     outcomes = sql_warehouse.publish(lake, ["absent", "things"])
-    assert rows_of(sql_warehouse.report(outcomes).drop("error")) == [("absent", "failed", None, None), ("things", "published", 4, 5)]
+    report = rows_of(sql_warehouse.report(outcomes).drop("error"))
+    assert report == [("absent", "failed", None, None), ("things", "published", 4, 5)]
     assert rows_of(sql_warehouse.read("things").drop("time")) == rows_of(
         small_frame(spark, [*rows, (None, None, None, 1, None)], columns).drop("time")
     )
-    assert [table.name for table in spark.catalog.listTables(f"{sql_warehouse.catalog}.APP") if not table.isTemporary] == ["THINGS"]
+    listed = spark.catalog.listTables(f"{sql_warehouse.catalog}.APP")
+    assert [table.name for table in listed if not table.isTemporary] == ["THINGS"]
 
 
 def test_a_sql_table_stays_when_its_replacement_fails(spark, lake, sql_warehouse):

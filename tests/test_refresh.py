@@ -4,6 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from marketlake.functions.times import time_of
 from marketlake.jobs import refresh
 from marketlake.jobs.sample import draw_orders, order_sample
 from marketlake.operators.frames import small_frame
@@ -26,7 +27,8 @@ def test_a_refresh_recomputes_only_touched_sellers(spark, small, lake):
     assert rows_of(refresh.sellers_performance_refresh(spark, small, lake.root)) == fresh
     lake.write(refresh.SCORECARD, lake.read(refresh.SCORECARD).withColumn("seller_city", F.lit("stale")))
     again = refresh.sellers_performance_refresh(spark, small, lake.root)
-    assert rows_of(again.select("refreshed", F.col("seller_city").eqNullSafe("stale")).distinct()) == [(False, True), (True, False)]
+    still_stale = F.col("seller_city").eqNullSafe("stale")
+    assert rows_of(again.select("refreshed", still_stale).distinct()) == [(False, True), (True, False)]
 
 
 def test_a_backfill_rewrites_only_touched_months_and_drops_an_emptied_one(spark, awkward, lake):
@@ -35,7 +37,7 @@ def test_a_backfill_rewrites_only_touched_months_and_drops_an_emptied_one(spark,
     before = {partition_value(folder): folder for folder in lake.folders(refresh.ITEMS_BY_MONTH)}
     files = {path: path.stat().st_mtime_ns for path in Path(lake.root.removeprefix("file:")).rglob("*.parquet")}
     moved = market.orders.where(F.col("order_purchase_timestamp").cast("string").startswith("2022-09")).withColumns(
-        {"order_purchase_timestamp": F.lit("2030-01-01").cast("timestamp_ntz"), "update_id": F.lit(1), "exported_at": F.lit(1)}
+        {"order_purchase_timestamp": time_of("2030-01-01"), "update_id": F.lit(1), "exported_at": F.lit(1)}
     )
 
     assert refresh.backfill_months(lake, market, moved) == {"2022-09", "2030-01"}
@@ -55,9 +57,13 @@ def test_a_backfill_equals_a_rebuild_row_for_row(spark, awkward, lake):
 def test_a_sample_has_exact_strata_and_all_related_rows(spark, awkward, lake):
     sample = order_sample(spark, awkward, lake.root, share=0.3)
     strata = sample.groupBy("stratum", "stratum_size").agg(F.count("*").alias("drawn"))
-    expected = "SELECT lower(order_status) stratum, count(*) stratum_size, (3 * count(*) + 9) // 10 drawn FROM order_headers GROUP BY 1"
+    expected = """
+        SELECT lower(order_status) stratum, count(*) stratum_size, (3 * count(*) + 9) // 10 drawn
+        FROM order_headers GROUP BY 1
+    """
     assert_matches(strata, awkward, expected)
-    for table, counter in (("order_items", "item_rows"), ("order_payments", "payment_rows"), ("order_reviews", "review_rows")):
+    counters = {"order_items": "item_rows", "order_payments": "payment_rows", "order_reviews": "review_rows"}
+    for table, counter in counters.items():
         stored = lake.read(f"sample_{table}")
         wrong = f"""
             SELECT count(*) FROM drawn s

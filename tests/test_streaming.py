@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.jobs.load import rejects_table
+from marketlake.sources.landing import RecordTable
 from marketlake.sources.market import read_market
 from marketlake.sources.schemas import INT, ORDER_REVIEWS, TEXT, schema_of
 from marketlake.streaming.feed import Pace, arrivals
@@ -49,7 +50,7 @@ def play(tmp_path, lake):
 
 
 def test_item_records_are_loaded_exactly_once(awkward, lake, play):
-    play(LANDED_ITEMS, lambda inbox: follow_item_files(inbox, lake, ONE_BY_ONE), "csv_records")
+    play(LANDED_ITEMS, lambda inbox: follow_item_files(RecordTable(spark, inbox), lake, ONE_BY_ONE), "csv_records")
     assert_matches(lake.read(LANDED_ITEMS), awkward, "{{landed_order_items}}")
     rejected = "SELECT * EXCLUDE (table_name) FROM {{load_rejected_records}} WHERE table_name = 'order_items'"
     assert_matches(lake.read(rejects_table(LANDED_ITEMS)), awkward, rejected)
@@ -61,7 +62,8 @@ def test_order_status_is_that_of_the_latest_export(awkward, lake, play):
 
 
 def test_items_and_payments_meet_in_any_order(awkward, lake, play):
-    play(PAID_ORDERS.name, lambda *inboxes: follow_paid_orders(*inboxes, lake, ONE_BY_ONE), "order_items", "order_payments")
+    tables = ("order_items", "order_payments")
+    play(PAID_ORDERS.name, lambda *inboxes: follow_paid_orders(*inboxes, lake, ONE_BY_ONE), *tables)
     assert_matches(PAID_ORDERS.read(lake), awkward, "{{paid_orders_live}}")
 
 
@@ -97,7 +99,8 @@ def test_batches_are_folded_into_a_live_table(spark, tmp_path, lake):
     for number in range(7):
         write_table(tmp_path / "inbox" / f"{number}.parquet", schema, [(None, 1), (f"k{number}", 1), ("k0", -1)])
     table = LiveTable("totals", ("key",), fold_every=2)
-    totals = arrivals(spark, str(tmp_path / "inbox"), schema, ONE_BY_ONE).groupBy("key").agg(F.sum("step").alias("total"))
+    steps = arrivals(spark, str(tmp_path / "inbox"), schema, ONE_BY_ONE)
+    totals = steps.groupBy("key").agg(F.sum("step").alias("total"))
     table.follow(totals, lake, ONE_BY_ONE, keep=F.col("total") >= 0).awaitTermination()
     assert rows_of(table.read(lake)) == [(None, 7), *((f"k{number}", 1) for number in range(1, 7))]
     assert len(lake.folders("totals")) <= 2
