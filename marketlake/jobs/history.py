@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.frames import union_all
 from marketlake.operators.ranking import greatest_per_key
-from marketlake.operators.running import group_count, previous, running_count, with_running
+from marketlake.operators.running import Running, group_count, per_group, previous, running_count
 from marketlake.plans.order_changes import UPDATE_ORDER
 from marketlake.sources.database import open_database
 from marketlake.sources.market import Market, read_market
@@ -31,11 +31,14 @@ def status_periods(market: Market) -> DataFrame:
     states = union_all(
         [market.orders.select("order_id", status), market.updates.select("order_id", status, *UPDATE_ORDER).distinct()]
     )
-    compared = with_running(states, ["order_id"], UPDATE_ORDER, before=previous(F.struct("order_status")))
+    return per_group(states, ["order_id"], _periods)
+
+
+def _periods(states: DataFrame, running: Running) -> DataFrame:
+    compared = running(states, UPDATE_ORDER, before=previous(F.struct("order_status")))
     changes = compared.where(F.col("before").isNull() | ~F.col("before.order_status").eqNullSafe(F.col("order_status")))
-    newest_first = with_running(
+    newest_first = running(
         changes.drop("before"),
-        ["order_id"],
         [F.desc_nulls_last(name) for name in UPDATE_ORDER],
         age=running_count(),
         versions=group_count(),

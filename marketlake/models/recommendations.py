@@ -2,7 +2,8 @@
 
 Each person is served from three charts: the best sellers of the whole market, those of the seller
 they last bought from, and what others bought right before or after their last product. A product
-scores its share of all purchases, plus a bonus for its share of the personal chart it does best in.
+scores its sales against those of the ten best sellers together, plus a bonus for its share of the
+personal chart it does best in. So the two stay in proportion however long the catalogue's tail is.
 
 No products are paired up, and the result is the exact best under that score: a chart is read to as
 many places as are wanted plus as many as the person could already own.
@@ -14,14 +15,14 @@ from pyspark.sql import functions as F
 from marketlake.functions.times import time_of
 from marketlake.models.training import CUTOFF
 from marketlake.operators.joins import join_groups
-from marketlake.operators.lineage import materialize, materialize_counting
+from marketlake.operators.lineage import materialize
 from marketlake.operators.ranking import top_per_key
 from marketlake.operators.running import group_count, previous, running_count, with_running
 from marketlake.plans.sales import PERSON, PURCHASED_AT, with_person
 from marketlake.sources.market import Market, read_market
 
 # The bonus for holding all of a chart of each kind, chosen on the half year before the cutoff.
-CHART_WEIGHTS = {"market": 0.0, "seller": 0.03, "product": 0.05}
+CHART_WEIGHTS = {"market": 0.0, "seller": 0.5, "product": 0.9}
 
 # A chart counts as if it held this many more purchases, so that thin evidence weighs little.
 CHART_SHRINKAGE = 20
@@ -40,7 +41,7 @@ def purchases_before(market: Market, cutoff: str) -> DataFrame:
 
 def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
     """For each person, the best `places` products that they lack; fewer only if no more exist."""
-    history, purchase_count = materialize_counting(
+    history = materialize(
         with_running(
             purchases,
             [PERSON],
@@ -52,7 +53,7 @@ def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
     )
     last_purchases = history.where(F.col("purchase_no") == F.col("purchases"))
     candidates = (
-        _offers(last_purchases, _charts(history, purchase_count), places)
+        _offers(last_purchases, _charts(history), places)
         .unionByName(history.select(PERSON, "product_id"), allowMissingColumns=True)
         .groupBy(PERSON, "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("owned"))
@@ -66,7 +67,7 @@ def _chart(kind: str, subject: Column, *more: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), subject.alias("subject"), *more)
 
 
-def _charts(history: DataFrame, purchase_count: int) -> DataFrame:
+def _charts(history: DataFrame) -> DataFrame:
     """Every chart in full, with the `score` and `chart_place` of each product in it."""
     product, before = F.col("product_id"), F.col("product_before")
     votes = F.array(
@@ -80,8 +81,9 @@ def _charts(history: DataFrame, purchase_count: int) -> DataFrame:
     )
     totals = counts.groupBy(*_CHART).agg(F.sum("votes").alias("chart_votes"))
     popularity = counts.where(F.col("kind") == "market").select("product_id", F.col("votes").alias("sold"))
+    best_sold = popularity.orderBy(F.desc("sold")).limit(10).agg(F.sum("sold")).scalar()
     weight = F.coalesce(*(F.when(F.col("kind") == kind, value) for kind, value in CHART_WEIGHTS.items()))
-    score = F.col("sold") / max(purchase_count, 1) + weight * F.col("votes") / (F.col("chart_votes") + CHART_SHRINKAGE)
+    score = F.col("sold") / best_sold + weight * F.col("votes") / (F.col("chart_votes") + CHART_SHRINKAGE)
     scored = join_groups(counts, totals, _CHART).join(popularity, "product_id")
     return materialize(
         with_running(

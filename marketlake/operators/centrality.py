@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize, materialize_counting
-from marketlake.operators.skew import has_hot_key
+from marketlake.operators.skew import hot_keys
+from marketlake.session import shuffle_partitions
 
 # Iterations between two cuts of the lineage.
 _STRETCH = 5
 
+# With up to this many rows per partition, a join hashes instead of sorting in every iteration.
+_HASHED_ROWS = 2_000_000
+
 
 def basket_pagerank(sized: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each `product` with its `link_weight` and `score`. Takes `with_basket_sizes`."""
@@ -50,6 +54,8 @@ def _stakes(sized: DataFrame, products: DataFrame) -> DataFrame:
 
 def _joiner(stakes: DataFrame, stake_count: int, key: str) -> Callable[[DataFrame], DataFrame]:
     """A join of `stakes` to totals per `key`. Without a hot key, the totals stay where they were added up."""
-    if has_hot_key(stakes, stake_count, [key]):
-        return lambda totals: join_groups(stakes, totals.hint("shuffle_hash"), key, "inner")
-    return lambda totals: stakes.join(totals.hint("shuffle_hash"), key)
+    fits_in_memory = stake_count <= _HASHED_ROWS * shuffle_partitions(stakes.sparkSession)
+    strategy = "shuffle_hash" if fits_in_memory else "merge"
+    if hot_keys(stakes, stake_count, [key]) is None:
+        return lambda totals: stakes.join(totals.hint(strategy), key)
+    return lambda totals: join_groups(stakes, totals.hint(strategy), key, "inner")

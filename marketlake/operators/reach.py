@@ -21,12 +21,12 @@ def count_reached(starts: DataFrame, ends: DataFrame, source: str, via: str, tar
     `starts` holds each pair of `source` and `via` once. `ends` leads on from `via` to `target`.
     """
     starts, ends = starts.select(source, via).dropna(), ends.select(via, target).dropna()
-    if _crowds(ends, via).isEmpty():
+    if crowded_keys(ends, via).isEmpty():
         return join_groups(starts, ends, via, "inner").groupBy(source).agg(F.count_distinct(target).alias("reached"))
 
     ends = materialize(ends.distinct())
-    crowds = materialize(_crowds(ends, via))
-    aside = materialize(greatest_per_key(starts.join(crowds, via), [source], ["size", via]))
+    crowds = materialize(crowded_keys(ends, via))
+    aside = set_aside(starts, crowds, source, via)
     searched = starts.join(aside, [source, via], "anti").join(crowds, via, "left")
     elsewhere = (
         join_in_slices(searched, ends.join(crowds, via, "left"), via, target)
@@ -43,6 +43,16 @@ def count_reached(starts: DataFrame, ends: DataFrame, source: str, via: str, tar
     )
 
 
+def crowded_keys(ends: DataFrame, via: str) -> DataFrame:
+    """Each `via` with more than `CROWD` rows, and its `size`."""
+    return ends.groupBy(via).agg(F.count("*").alias("size")).where(F.col("size") > CROWD)
+
+
+def set_aside(starts: DataFrame, crowds: DataFrame, source: str, via: str) -> DataFrame:
+    """The largest of `crowded_keys` that each source leads to, stored for use in several joins."""
+    return materialize(greatest_per_key(starts.join(crowds, via), [source], ["size", via]))
+
+
 def join_in_slices(starts: DataFrame, ends: DataFrame, via: str, target: str) -> DataFrame:
     """Join on `via`, with the work of a crowded key spread over tasks.
 
@@ -53,7 +63,3 @@ def join_in_slices(starts: DataFrame, ends: DataFrame, via: str, target: str) ->
     left = starts.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1))).drop("size")
     right = ends.withColumn("_slice", F.pmod(F.xxhash64(target), slices)).drop("size")
     return left.join(right, [via, "_slice"]).drop("_slice")
-
-
-def _crowds(ends: DataFrame, via: str) -> DataFrame:
-    return ends.groupBy(via).agg(F.count("*").alias("size")).where(F.col("size") > CROWD)

@@ -1,12 +1,14 @@
 """Running totals and look-backs within groups of any size.
 
-A window function puts each group in one task. Here, if a group is too large for that, all rows are
+A window function puts each group in one task. Here a group that is too large for that is
 cut into ranges of the sort order. Each range is windowed on its own, and then corrected by what
 the same group holds in the other ranges. The results equal those of the plain window.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,7 +16,9 @@ from pyspark.sql import functions as F
 from marketlake.functions.numbers import as_column
 from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize, materialize_counting
-from marketlake.operators.skew import has_hot_key
+from marketlake.operators.skew import hot_keys
+
+Order = Sequence[Column | str]
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -70,21 +74,42 @@ def previous(value: Column | str) -> Measure:
     )
 
 
-def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **measures: Measure) -> DataFrame:
+class Running(Protocol):
+    """Adds `measures` to rows, taken within each of their groups in the given order."""
+
+    def __call__(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame: ...
+
+
+def with_running(rows: DataFrame, by: Sequence[str], order: Order, **measures: Measure) -> DataFrame:
     """Add `measures`, taken within each group of `by` in the given order. Runs a job when called.
 
     `order` should tell the rows of a group apart: rows that tie stay in one range.
     """
+    return per_group(rows, by, lambda part, running: running(part, order, **measures))
+
+
+def per_group(rows: DataFrame, by: Sequence[str], compute: Callable[[DataFrame, Running], DataFrame]) -> DataFrame:
+    """`with_running` for work that takes several passes, which then share one shuffle of the ordinary groups.
+
+    `compute` is given whole groups and the way to take measures on them, which differs for the hot ones.
+    """
     stored, row_count = materialize_counting(rows)
-    if has_hot_key(stored, row_count, by):
-        return _by_ranges(stored, by, order, measures)
+    hot = hot_keys(stored, row_count, by)
+    by_windows, by_ranges = partial(_by_windows, by), partial(_by_ranges, by)
+    if hot is None:
+        return compute(stored, by_windows)
+    if not by:
+        return compute(stored, by_ranges)
+    ordinary = compute(join_groups(stored, F.broadcast(hot), by, "anti"), by_windows)
+    return ordinary.unionByName(compute(join_groups(stored, F.broadcast(hot), by, "semi"), by_ranges))
+
+
+def _by_windows(by: Sequence[str], rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
     group = Window.partitionBy(*by).orderBy(*order)
-    return stored.withColumns({name: _over(measure, group) for name, measure in measures.items()})
+    return rows.withColumns({name: _over(measure, group) for name, measure in measures.items()})
 
 
-def _by_ranges(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], measures: dict[str, Measure]
-) -> DataFrame:
+def _by_ranges(by: Sequence[str], rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
     # Range bounds come from a sample, so they are stored: both readers below must see the same cut.
     ranged = materialize(
         rows.repartitionByRange(*by, *order)

@@ -1,10 +1,13 @@
-"""Telling whether a key holds too many rows for one task. The answer picks a plan, never the result."""
+"""Finding the keys that hold too many rows for one task. The answer picks a plan, never the result."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.lineage import materialize_counting
+from marketlake.session import shuffle_partitions
+
 # A group of up to this many rows is never hot.
 SMALL_GROUP_SETTING = "spark.marketlake.smallGroupRows"
 SMALL_GROUP_ROWS = 100_000
@@ -13,15 +16,17 @@ SMALL_GROUP_ROWS = 100_000
 _ROWS_SEEN = 200
 
 
-def has_hot_key(rows: DataFrame, row_count: int, by: Sequence[str]) -> bool:
-    """Whether a group of `by` would outweigh an average shuffle partition. May run a job."""
-    conf = rows.sparkSession.conf
-    small = int(conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
-    limit = max(small, row_count // int(conf.get("spark.sql.shuffle.partitions")))
+def hot_keys(rows: DataFrame, row_count: int, by: Sequence[str]) -> DataFrame | None:
+    """The groups of `by` that would outweigh an average shuffle partition, or None. May run a job.
+
+    There cannot be many more of them than there are partitions, so they are safe to broadcast.
+    """
+    spark = rows.sparkSession
+    small = int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
+    limit = max(small, row_count // shuffle_partitions(spark))
     if row_count <= limit:
-        return False
-    if not by:
-        return True
+        return None
     share = min(1.0, _ROWS_SEEN / limit)
     sizes = rows.select(*by).sample(share, seed=1).groupBy(*by).agg(F.count("*").alias("_seen"))
-    return not sizes.where(F.col("_seen") > limit * share).isEmpty()
+    hot, hot_count = materialize_counting(sizes.where(F.col("_seen") > limit * share))
+    return hot.drop("_seen") if hot_count else None

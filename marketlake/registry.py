@@ -6,7 +6,7 @@ from marketlake.jobs import build, export, history, refresh, sample
 from marketlake.models import categories, demand, recommendations, review_text, segments
 from marketlake.models import delivery as delivery_models
 from marketlake.quality import checks, keys, landed_files, orders, profiles, published, readiness, sources
-from marketlake.reports import baskets, customers, delivery, estimates, reviews, sales, sellers
+from marketlake.reports import baskets, customers, delivery, estimates, payouts, reputation, reviews, sales, sellers
 from marketlake.sources.market import read_market
 from marketlake.streaming.orders import ORDER_STATUS, PAID_ORDERS, follow_order_status, follow_paid_orders
 from marketlake.streaming.sellers import DAILY_SALES, REVIEW_ALERTS, follow_daily_sales, follow_review_alerts
@@ -37,8 +37,8 @@ REPORTS = _by_name(
     sellers.seller_revenue_classes,
     sellers.seller_monthly_activity,
     sellers.seller_dispatch_delays,
-    sellers.seller_score_at_purchase,
-    sellers.payment_allocation,
+    reputation.seller_score_at_purchase,
+    payouts.payment_allocation,
     customers.top_customers_by_orders,
     customers.customer_cohort_retention,
     customers.customer_rfm_scores,

@@ -12,6 +12,7 @@ from marketlake.operators.centrality import basket_pagerank
 from marketlake.operators.lineage import materialize, materialize_counting
 from marketlake.operators.reach import count_reached
 from marketlake.plans.sales import CATEGORY, categorized_products
+from marketlake.session import shuffle_partitions
 from marketlake.sources.market import Market, read_market
 
 
@@ -100,7 +101,7 @@ def _category_patterns(
     needed = max(min_orders, math.ceil(basket_count / one_in))
     # FP-growth takes the ceiling of support times baskets; half a basket less keeps float error out of that.
     support = min(1.0, (needed - 0.5) / max(basket_count, 1))
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(baskets.sparkSession)
     miner = FPGrowth(minSupport=support, minConfidence=min_confidence, numPartitions=partitions)
     return miner.fit(baskets), basket_count
 

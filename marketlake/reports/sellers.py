@@ -3,22 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.numbers import TOTAL, amount_charged, or_zero, ratio, total_or_zero
-from marketlake.functions.status import has_valid_score
+from marketlake.functions.numbers import TOTAL, ratio, total_or_zero
 from marketlake.functions.times import hours_between, month_of
-from marketlake.operators.frames import union_all
-from marketlake.operators.joins import join_groups
-from marketlake.operators.lineage import materialize
-from marketlake.operators.running import group_sum, running_count, running_max, running_sum, with_running
-from marketlake.plans.sales import (
-    PURCHASED_AT,
-    dated_orders,
-    distinct_items,
-    distinct_payments,
-    order_sellers,
-    sales,
-    standing_orders,
-)
+from marketlake.operators.running import group_sum, running_count, running_sum, with_running
+from marketlake.plans.sales import PURCHASED_AT, sales, standing_orders
 from marketlake.plans.seller_scorecard import category_counts, ranked_categories, sellers_performance
 from marketlake.sources.market import read_market
 
@@ -140,95 +128,3 @@ def seller_dispatch_delays(spark: SparkSession, location: str) -> DataFrame:
             F.max("late").alias("longest_late_run"),
         )
     )
-
-
-def seller_score_at_purchase(spark: SparkSession, location: str, days: int = 90) -> DataFrame:
-    """For each order and seller, the seller's reviews from the `days` before the purchase, and no later.
-
-    Rather than joining purchases to reviews by time range, each review enters a seller's timeline
-    when it is answered and leaves it `days` later. A purchase reads the running totals, and comes
-    before any entry or exit at the same instant.
-    """
-    market = read_market(spark, location)
-    sellers = order_sellers(market)
-    answered, count, score = F.col("review_answer_timestamp"), F.col("reviews"), F.col("score")
-    entry_and_exit = F.array(
-        F.struct(answered.alias("time"), count, score, answered.alias("answered")),
-        F.struct(
-            (answered + F.make_dt_interval(F.lit(days))).alias("time"),
-            (-count).alias("reviews"),
-            (-score).alias("score"),
-            F.lit(None).cast("timestamp_ntz").alias("answered"),
-        ),
-    )
-    review_events = (
-        market.reviews.where(has_valid_score() & answered.isNotNull())
-        .distinct()
-        .join(sellers, "order_id")
-        .groupBy("seller_id", answered)
-        .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("score"))
-        .select("seller_id", F.inline(entry_and_exit))
-    )
-    purchases = sellers.join(dated_orders(market), "order_id").select(
-        "seller_id", "order_id", F.col(PURCHASED_AT).alias("time")
-    )
-    timeline = with_running(
-        union_all([purchases, review_events]),
-        ["seller_id"],
-        ["time", F.asc_nulls_last("order_id")],
-        recent=running_sum("reviews"),
-        score_sum=running_sum("score"),
-        latest=running_max("answered"),
-    )
-    return timeline.where(F.col("order_id").isNotNull()).select(
-        "order_id",
-        "seller_id",
-        or_zero("recent").alias("recent_reviews"),
-        ratio("score_sum", "recent").alias("recent_score"),
-        F.when(F.col("recent") > 0, F.col("latest")).alias("last_review_at"),
-    )
-
-
-def payment_allocation(spark: SparkSession, location: str) -> DataFrame:
-    """Each order's payments split among its sellers in proportion to what they are due, to the cent.
-
-    Shares are rounded down, and the cents left over go to the sellers who lost most by that, so
-    each order adds up exactly. If no seller is due anything, they share equally.
-    """
-    market = read_market(spark, location)
-    dues = materialize(
-        distinct_items(market, "seller_id", "price", "freight_value")
-        .groupBy("order_id", "seller_id")
-        .agg(total_or_zero(amount_charged()).alias("seller_due"))
-    )
-    due_cents = F.greatest(F.col("seller_due") * 100, F.lit(0)).cast("long")
-    paid = distinct_payments(market, "payment_value").groupBy("order_id")
-    orders = (
-        dues.groupBy("order_id")
-        .agg(F.sum(due_cents).alias("order_cents"), F.count("*").alias("sellers"))
-        .join(paid.agg(total_or_zero("payment_value").alias("order_paid")), "order_id")
-    )
-
-    anything_due = F.col("order_cents") > 0
-    weight = F.when(anything_due, due_cents).otherwise(1).cast("decimal(19,0)")
-    weights = F.when(anything_due, F.col("order_cents")).otherwise(F.col("sellers")).cast("decimal(19,0)")
-    paid_cents = (F.col("order_paid") * 100).cast("decimal(18,0)")
-    lost = F.pmod(paid_cents * weight, weights)
-    shares = join_groups(dues, orders, "order_id", "inner").select(
-        "order_id",
-        "seller_id",
-        "seller_due",
-        "order_paid",
-        lost.alias("lost"),
-        F.call_function("div", paid_cents * weight - lost, weights).alias("cents"),
-    )
-    ranked = with_running(
-        shares,
-        ["order_id"],
-        [F.desc("lost"), F.asc_nulls_last("seller_id")],
-        place=running_count(),
-        handed_out=group_sum("cents"),
-    )
-    cents = F.col("cents") + (F.col("place") <= paid_cents - F.col("handed_out")).cast("long")
-    allocated = (cents.cast("decimal(20,0)") / 100).cast(TOTAL)
-    return ranked.select("order_id", "seller_id", "seller_due", "order_paid", allocated.alias("allocated"))

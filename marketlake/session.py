@@ -42,6 +42,12 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts out with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under `spark.checkpoint.dir`, which every executor can reach."""
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

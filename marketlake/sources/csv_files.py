@@ -2,19 +2,27 @@
 
 Spark's own `multiLine` option reads each file in a single task. Here files are read as lines, in
 as many splits as their size calls for, and only lines that belong together are joined again.
+
+Whether a line starts inside quotes depends on all lines before it. But a line can only keep that
+state, flip it, or settle it whatever it was, and the same goes for a whole split. So the state at
+the start of each split follows from one summary row per split, and splits are then walked apart.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketlake.functions.numbers import or_zero
 from marketlake.operators.lineage import materialize, materialize_counting
-from marketlake.operators.running import previous, running_count, running_max, running_sum, with_running
 
 # A quote that is never closed would turn the rest of its file into one value. Such a record is
 # handed on in pieces of this many lines, which the loads then reject for their quoting.
 RECORD_PIECE_LINES = 100_000
 
+# Facts about up to this many splits are broadcast, which spares the lines a shuffle.
+BROADCAST_SPLITS = 500_000
+
 _FILE = ["drop_folder", "file_name"]
+_SPLIT = [*_FILE, "split"]
 _INSIDE = r'[^"]*+(?:""[^"]*+)*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:"{_INSIDE}"|(?!"))[^,]*+,)*+"{_INSIDE}\z'
 
@@ -27,76 +35,113 @@ def records_of_lines(scanned: DataFrame) -> DataFrame:
     """
     marks = {"line_id": F.monotonically_increasing_id(), "opens": _ends_in_quotes(F.col("line"))}
     lines, openings = materialize_counting(scanned.withColumns(marks), F.col("opens"))
-    if not openings:
-        return _line_per_record(lines)
-    wrapping_files = materialize(lines.where("opens").select(*_FILE).distinct())
-    plain = _line_per_record(lines.join(wrapping_files, _FILE, "anti"))
-    return plain.unionByName(_rejoined(lines.join(wrapping_files, _FILE, "semi")))
+    if openings:
+        return _rejoined(_with_effects(lines))
+    numbered = lines.join(_per_split(_summaries(lines)), _SPLIT)
+    return _records(numbered.withColumn("record_no", F.col("line_id") + F.col("offset")))
 
 
-def _ends_in_quotes(line: Column) -> Column:
-    return F.when(line.contains('"'), line.rlike(_ENDS_IN_QUOTES)).otherwise(False)
+def _rejoined(lines: DataFrame) -> DataFrame:
+    splits = _per_split(_split_states(lines))
+    lines = lines.join(splits, _SPLIT).withColumn("line_no", F.col("line_id") + F.col("offset"))
+    within = Window.partitionBy(*_SPLIT).orderBy("line_id")
+    walked = materialize(
+        _with_state(lines.where("wraps"), within, F.col("entry")).select(
+            *_SPLIT, "line_no", "line", "opens", "inside", F.sum("inside").over(within).alias("continued")
+        )
+    )
+    # A record's number is that of its line, less all lines so far that only continue a record.
+    continued_before = _per_split(
+        splits.select(*_SPLIT, F.lit(0).alias("inside"))
+        .union(walked.select(*_SPLIT, "inside"))
+        .groupBy(*_SPLIT)
+        .agg(F.sum("inside").alias("lines"))
+        .select(*_SPLIT, _sum_before("lines", _across_splits()).alias("continued_before"))
+    )
 
+    def numbered(part: DataFrame) -> DataFrame:
+        record_no = F.col("line_no") - F.col("continued") - F.col("continued_before")
+        return part.join(continued_before, _SPLIT).withColumn("record_no", record_no)
 
-def _line_per_record(lines: DataFrame) -> DataFrame:
-    """Line ids are consecutive within a split, so one offset per split numbers the whole file."""
-    earlier = Window.partitionBy(*_FILE).orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        lines.groupBy(*_FILE, "split")
-        .agg(F.min("line_id").alias("first_id"), F.count("*").alias("lines"))
-        .withColumn("offset", F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first_id"))
+    wrapped = (F.col("inside") == 1) | F.col("opens")
+    unwalked = lines.where(~F.col("wraps")).withColumn("continued", F.lit(0))
+    return (
+        _records(numbered(unwalked))
+        .union(_records(numbered(walked.where(~wrapped))))
+        .union(_records(_joined(numbered(walked.where(wrapped)))))
     )
-    numbered = lines.join(offsets, [*_FILE, "split"])
-    return _records(numbered, F.col("line_id") + F.col("offset"), F.col("line"))
 
 
-def _rejoined(lines: DataFrame) -> DataFrame:
-    placed = materialize(lines.select("line_id", "line").join(_placed(lines), "line_id"))
-    wrapped = F.col("starts_inside") | F.col("opens")
-    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    joined = (
-        placed.where(wrapped)
-        .groupBy(*_FILE, "record_no", "piece")
-        .agg(F.array_join(in_order.getField("line"), "\n").alias("line"))
+def _with_effects(lines: DataFrame) -> DataFrame:
+    """Add what each line does to the quoting state: the state that it `settles` on, if any, or a `flip`."""
+    opens, stays_open = F.col("opens"), _ends_in_quotes(F.concat(F.lit('"'), "line"))
+    return lines.withColumns(
+        {"settles": F.when(opens == stays_open, opens.cast("int")), "flip": (opens & ~stays_open).cast("int")}
     )
-    whole = placed.where(~wrapped).select(joined.columns).unionByName(joined)
-    return _records(whole, F.col("record_no"), F.col("line"))
 
 
-def _placed(lines: DataFrame) -> DataFrame:
-    """Which record each line belongs to. The text itself stays out of these passes.
+def _split_states(lines: DataFrame) -> DataFrame:
+    """Per split: its `offset`, the state on `entry`, and whether any record in it `wraps` over lines."""
+    settling = F.when(F.col("settles").isNotNull(), F.col("line_id"))
+    summaries = _summaries(
+        lines,
+        F.bool_or("opens").alias("opens"),
+        F.max_by("settles", settling).alias("settles"),
+        F.coalesce(F.max(settling), F.lit(-1)).alias("settled_at"),
+        F.collect_list(F.when(F.col("flip") == 1, F.col("line_id"))).alias("flipped_at"),
+    )
+    flips_since = F.size(F.filter("flipped_at", lambda line_id: line_id > F.col("settled_at")))
+    return _with_state(summaries.withColumn("flip", flips_since), _across_splits(), F.lit(0)).select(
+        *_SPLIT, "offset", F.col("inside").alias("entry"), ((F.col("inside") == 1) | F.col("opens")).alias("wraps")
+    )
 
-    A line either keeps the quoting state, flips it, or settles it whatever it was. The state before
-    a line is therefore the last settled one, flipped once for each flip since.
-    """
-    order = ["split", "line_id"]
-    stays_open = _ends_in_quotes(F.concat(F.lit('"'), "line"))
-    effects = lines.select(
-        *_FILE,
-        *order,
-        "opens",
-        (F.col("opens") & ~stays_open).cast("int").alias("flip"),
-        F.when(F.col("opens") == stays_open, F.col("opens").cast("int")).alias("settles"),
+
+def _with_state(steps: DataFrame, order: WindowSpec, initial: Column) -> DataFrame:
+    """Add `inside`, 1 if a line or split starts in quotes: the state last settled, plus the flips since."""
+    flips = F.col("flips_before")
+    settled = F.last(F.col("settles") - flips, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    counted = steps.withColumn("flips_before", _sum_before("flip", order))
+    return counted.withColumn("inside", (F.coalesce(settled, initial) + flips) % 2)
+
+
+def _summaries(lines: DataFrame, *more: Column) -> DataFrame:
+    """Line ids are consecutive within a split, so adding the split's `offset` numbers them in the file."""
+    return (
+        lines.groupBy(*_SPLIT)
+        .agg(F.min("line_id").alias("first_id"), F.count("*").alias("lines"), *more)
+        .withColumn("offset", _sum_before("lines", _across_splits()) - F.col("first_id"))
     )
-    counted = with_running(effects, _FILE, order, line_no=running_count(), flips=running_sum("flip"))
-    settled = with_running(counted, _FILE, order, base=previous(F.col("settles") - F.col("flips")))
-    state = F.pmod(F.coalesce("base", F.lit(0)) + F.col("flips") - F.col("flip"), F.lit(2))
-    starts = ~F.col("starts_inside")
-    numbered = with_running(
-        settled.select(*_FILE, "line_id", "line_no", "opens", (state == 1).alias("starts_inside")),
-        _FILE,
-        ["line_no"],
-        started=running_sum(starts.cast("int")),
-        first_line=running_max(F.when(starts, F.col("line_no"))),
+
+
+def _per_split(facts: DataFrame) -> DataFrame:
+    stored, split_count = materialize_counting(facts)
+    return F.broadcast(stored) if split_count <= BROADCAST_SPLITS else stored
+
+
+def _joined(parts: DataFrame) -> DataFrame:
+    record = [*_FILE, "record_no"]
+    starts = parts.where(F.col("inside") == 0).select(*record, F.col("line_no").alias("first_line"))
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    return (
+        parts.join(starts, record)
+        .groupBy(*record, F.floor((F.col("line_no") - F.col("first_line")) / RECORD_PIECE_LINES))
+        .agg(F.array_join(in_order.getField("line"), "\n").alias("line"))
     )
-    return numbered.withColumns(
-        {
-            "record_no": F.col("started") - 1,
-            "piece": F.floor((F.col("line_no") - F.col("first_line")) / RECORD_PIECE_LINES),
-        }
-    ).drop("started", "first_line")
 
 
-def _records(rows: DataFrame, number: Column, text: Column) -> DataFrame:
-    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return rows.select(*_FILE, number.cast("int").alias("record_no"), without_line_end.alias("record_text"))
+def _records(rows: DataFrame) -> DataFrame:
+    line = F.col("line")
+    without_line_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return rows.select(*_FILE, F.col("record_no").cast("int"), without_line_end.alias("record_text"))
+
+
+def _ends_in_quotes(line: Column) -> Column:
+    return F.when(line.contains('"'), line.rlike(_ENDS_IN_QUOTES)).otherwise(False)
+
+
+def _across_splits() -> WindowSpec:
+    return Window.partitionBy(*_FILE).orderBy("split")
+
+
+def _sum_before(column: str, order: WindowSpec) -> Column:
+    return or_zero(F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, -1)))

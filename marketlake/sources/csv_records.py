@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from marketlake.sources.schemas import CSV_RECORDS, DEGREES, INT, MONEY, TEXT, TIME, schema_of
+from marketlake.sources.schemas import BIGINT, CSV_RECORDS, DEGREES, INT, MONEY, TEXT, TIME, schema_of
 
 # Standard CSV: a doubled quote is the only escape. Spark's default for the last option is NUL,
 # which it would drop from the text; a Unicode noncharacter takes its place.
@@ -17,6 +17,7 @@ CSV_OPTIONS = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": "\uffff
 # How a non-empty value of each type has to be written.
 VALUE_FORMS = {
     INT: r"-?[0-9]{1,9}",
+    BIGINT: r"-?[0-9]{1,18}",
     MONEY: r"-?[0-9]{1,10}(\.[0-9]{1,2})?",
     DEGREES: r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?",
     TIME: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",

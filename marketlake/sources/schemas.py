@@ -14,6 +14,7 @@ from pyspark.sql.types import (
 
 TEXT = StringType()
 INT = IntegerType()
+BIGINT = LongType()
 MONEY = DecimalType(12, 2)
 DEGREES = DoubleType()
 TIME = TimestampNTZType()
@@ -45,7 +46,7 @@ ORDERS = schema_of(
     order_delivered_customer_date=TIME,
     order_estimated_delivery_date=TIME,
 )
-ORDER_UPDATES = StructType(schema_of(update_id=LongType(), exported_at=TIME).fields + ORDERS.fields)
+ORDER_UPDATES = StructType(schema_of(update_id=BIGINT, exported_at=TIME).fields + ORDERS.fields)
 ORDER_ITEMS = schema_of(
     order_id=TEXT,
     order_item_id=INT,
@@ -104,7 +105,8 @@ LANDED_TABLES = {
 # These land as well, but only some reports need them, so the regular job leaves them alone.
 LOOKUP_TABLES = {"geolocation": GEOLOCATION, "category_translation": CATEGORY_TRANSLATION}
 
-LOADABLE_TABLES = LANDED_TABLES | LOOKUP_TABLES
+# All that can be loaded on request. The refresh jobs read `order_updates`.
+LOADABLE_TABLES = {**LANDED_TABLES, **LOOKUP_TABLES, "order_updates": ORDER_UPDATES}
 
 # The tables of a Parquet extract, by their file names. An extract calls the orders `order_headers`.
 EXTRACT_TABLES = {

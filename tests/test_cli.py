@@ -3,6 +3,7 @@
 import pytest
 
 from marketlake.cli import main
+from marketlake.sources.schemas import LOADABLE_TABLES
 from marketlake.streaming.item_files import LANDED_ITEMS
 from marketlake.streaming.orders import ORDER_STATUS
 from tests.compare import assert_matches, rows_of
@@ -13,10 +14,11 @@ def test_the_stages_one_by_one(spark, tmp_path, lake, warehouse, capsys):
     records = [record for table, texts in SHOP.items() for record in landed(table, texts)]
     for folder in ("drop", "again"):
         records += landed("category_translation", ["beds,furniture"], folder, "product_category_name_translation.csv")
+    records += landed("order_updates", ["12345678901,2024-01-01 00:00:00,o1,c1,canceled,,,,,"])
     landing = ["--landing", write_files(tmp_path / "landing", records)]
     in_lake, in_warehouse = ["--lake", lake.root], ["--warehouse", warehouse.root]
 
-    assert main(["load", *landing, *in_lake, "--tables", *SHOP, "category_translation", "geolocation"]) == 0
+    assert main(["load", *landing, *in_lake, "--tables", *LOADABLE_TABLES]) == 0
     assert main(["build", *in_lake]) == 0
     assert main(["validate", *in_lake]) == 0
     assert main(["reconcile", *in_lake, *in_warehouse]) == 1
@@ -30,6 +32,9 @@ def test_the_stages_one_by_one(spark, tmp_path, lake, warehouse, capsys):
     assert main(["tables", "--source", warehouse.root]) == 0
     assert "sales_cube" in capsys.readouterr().out
 
+    assert main(["job", "sellers_performance_refresh", "--source", lake.root, "--target", lake.root]) == 0
+    assert lake.read("sellers_performance").first().canceled_orders == 1
+
 
 def test_reports_are_stored_and_jobs_run(spark, awkward, lake, capsys):
     assert main(["report", "order_funnel", "--source", awkward, "--store", lake.root]) == 0

@@ -101,6 +101,16 @@ def test_files_are_cut_into_the_records_they_were_made_of(spark, tmp_path, split
     assert rows_of(landing.file_places()) == sorted({record[:2] for record in records})
 
 
+@pytest.mark.parametrize("value", ["plain", "\n".join(["a line, without quotes"] * 300)], ids=["plain", "wrapped"])
+def test_records_are_numbered_across_splits_too_many_to_broadcast(spark, tmp_path, monkeypatch, value):
+    """The wrapped value covers whole splits, which hold no sign of being inside quotes."""
+    monkeypatch.setattr(csv_files, "BROADCAST_SPLITS", 0)
+    records = landed("sellers", [csv_text((n, value if n == 300 else "x")) for n in range(900)])
+    tiny_splits = {"spark.sql.files.minPartitionNum": "12", "spark.sql.files.openCostInBytes": "10"}
+    with settings(spark, {**tiny_splits, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert sorted(rows_of(open_landing(spark, write_files(tmp_path, records)).records())) == records
+
+
 def test_a_load_opens_only_its_own_files(spark, tmp_path):
     records = landed("sellers", ["s,1,x,y"], name="[a]*sellers_dataset.csv")
     others = landed("sellers", ["t,1,x,y"], name="a_sellers_dataset.csv") + landed("orders", ["x"])

@@ -6,7 +6,7 @@ from marketlake.definitions import definition
 from marketlake.jobs import build, etl, export, history, load, publish, refresh, sql_publish
 from marketlake.operators import reach
 from marketlake.quality import checks, keys, landed_files, orders, profiles, published, readiness, sources
-from marketlake.reports import baskets, customers, delivery, reviews, sales, sellers
+from marketlake.reports import baskets, customers, delivery, payouts, reputation, reviews, sales, sellers
 from tests.compare import assert_matches, assert_matches_everywhere
 
 # These order rows within groups, and take another path when a group is hot.
@@ -15,8 +15,8 @@ ORDERING = [
     orders.price_outliers,
     sellers.seller_revenue_classes,
     sellers.seller_dispatch_delays,
-    sellers.seller_score_at_purchase,
-    sellers.payment_allocation,
+    reputation.seller_score_at_purchase,
+    payouts.payment_allocation,
     customers.customer_rfm_scores,
     customers.repeat_purchase_gaps,
     delivery.zip_centroids,
@@ -100,7 +100,11 @@ def test_result_is_the_same_when_groups_are_split(spark, awkward, split_groups,
     assert_matches(job(spark, awkward), awkward, definition(name_of(job)))
 
 
-@pytest.mark.parametrize("job", [build.build_sellers_performance, build.build_sellers_performance_exact], ids=name_of)
+@pytest.mark.parametrize(
+    "job",
+    [build.build_sellers_performance, build.build_sellers_performance_exact, reputation.seller_score_at_purchase],
+    ids=name_of,
+)
 def test_result_is_the_same_when_orders_count_as_crowded(spark, awkward, monkeypatch, job):
     monkeypatch.setattr(reach, "CROWD", 2)
     assert_matches(job(spark, awkward), awkward, definition(name_of(job)))

@@ -179,10 +179,11 @@ def test_recommendations_are_the_best_of_all_products(spark, awkward):
         chart = charts[kind, subject]
         return recommendations.CHART_WEIGHTS[kind] * chart[product] / (chart.total() + recommendations.CHART_SHRINKAGE)
 
+    best_sold = sum(sold for _, sold in charts["market", ""].most_common(10))
     expected = []
     for person, (last_product, last_seller) in last.items():
         scores = {
-            new: sold / len(history) + max(bonus("product", last_product, new), bonus("seller", last_seller, new))
+            new: sold / best_sold + max(bonus("product", last_product, new), bonus("seller", last_seller, new))
             for new, sold in charts["market", ""].items()
             if new not in owned[person]
         }
