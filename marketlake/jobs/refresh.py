@@ -76,7 +76,7 @@ def refresh_scorecard(lake: Database, market: Market, changed_orders: DataFrame)
     )
     theirs = market.replacing(
         sellers=market.sellers.join(touched, "seller_id", "semi"),
-        order_items=market.items.join(touched, "seller_id", "semi"),
+        order_items=materialize(market.items.join(touched, "seller_id", "semi")),
     )
     return replace_rows(lake, SCORECARD, touched, sellers_performance(theirs))
 

@@ -1,18 +1,18 @@
 """Cutting lineage in a way that survives the loss of executors."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.session import new_scratch_folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a table under `spark.checkpoint.dir` and read that instead.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a table under `spark.checkpoint.dir` and read that instead, in `spark` if given.
 
     Unlike an RDD checkpoint, the table has a known size and prunable columns, so later joins are
     planned on facts. It is removed when the application ends.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = f"{new_scratch_folder(spark)}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

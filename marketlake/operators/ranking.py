@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import join_groups
+from marketlake.operators.lineage import materialize_counting
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first `n` rows of each key, numbered in `place`.
@@ -20,3 +23,12 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str] | N
     """The row of each key that is greatest in the columns `by` (default: all others), null lowest."""
     by = by or [name for name in rows.columns if name not in keys]
     return top_per_key(rows, keys, [F.desc_nulls_last(name) for name in by], 1).drop("place")
+
+
+def without_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`greatest_per_key` for a table in which few keys repeat: only those are sorted. Runs a job when called."""
+    repeated, repeat_count = materialize_counting(rows.groupBy(*keys).count().where("count > 1").drop("count"))
+    if not repeat_count:
+        return rows
+    winners = greatest_per_key(join_groups(rows, repeated, keys, "semi"), keys)
+    return join_groups(rows, repeated, keys, "anti").unionByName(winners)

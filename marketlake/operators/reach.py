@@ -7,7 +7,6 @@ on it would pair them all, so each source sets its most crowded key aside and co
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize
 from marketlake.operators.ranking import greatest_per_key
 
@@ -22,7 +21,7 @@ def count_reached(starts: DataFrame, ends: DataFrame, source: str, via: str, tar
     """
     starts, ends = starts.select(source, via).dropna(), ends.select(via, target).dropna()
     if crowded_keys(ends, via).isEmpty():
-        return join_groups(starts, ends, via, "inner").groupBy(source).agg(F.count_distinct(target).alias("reached"))
+        return starts.join(ends, via).groupBy(source).agg(F.count_distinct(target).alias("reached"))
 
     ends = materialize(ends.distinct())
     crowds = materialize(crowded_keys(ends, via))

@@ -2,31 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.lineage import materialize_counting
 from marketlake.session import shuffle_partitions
 
-# A group of up to this many rows is never hot.
+# A group is hot if it has more rows than this, and more than an average shuffle partition.
 SMALL_GROUP_SETTING = "spark.marketlake.smallGroupRows"
 SMALL_GROUP_ROWS = 100_000
 
-# How many rows of a group that is just hot the estimate gets to see.
+# How many rows of a group that is just hot an estimate gets to see.
 _ROWS_SEEN = 200
 
 
-def hot_keys(rows: DataFrame, row_count: int, by: Sequence[str]) -> DataFrame | None:
-    """The groups of `by` that would outweigh an average shuffle partition, or None. May run a job.
-
-    There cannot be many more of them than there are partitions, so they are safe to broadcast.
-    """
+def has_hot_key(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Whether any group of `by` is hot, from one pass over those columns."""
     spark = rows.sparkSession
-    small = int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
-    limit = max(small, row_count // shuffle_partitions(spark))
+    largest, row_count = _estimated_sizes(rows, by, _limit(spark, 0)).agg(F.max("_size"), F.sum("_size")).first()
+    return largest is not None and largest > _limit(spark, row_count)
+
+
+def hot_keys(rows: DataFrame, row_count: int, by: Sequence[str]) -> DataFrame | None:
+    """The hot groups of `by`, or None. There are hardly more of them than partitions, so they can be broadcast."""
+    limit = _limit(rows.sparkSession, row_count)
     if row_count <= limit:
         return None
+    hot, hot_count = materialize_counting(_estimated_sizes(rows, by, limit).where(F.col("_size") > limit))
+    return hot.drop("_size") if hot_count else None
+
+
+def _limit(spark: SparkSession, row_count: float) -> float:
+    small = int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
+    return max(small, row_count / shuffle_partitions(spark))
+
+
+def _estimated_sizes(rows: DataFrame, by: Sequence[str], limit: float) -> DataFrame:
     share = min(1.0, _ROWS_SEEN / limit)
-    sizes = rows.select(*by).sample(share, seed=1).groupBy(*by).agg(F.count("*").alias("_seen"))
-    hot, hot_count = materialize_counting(sizes.where(F.col("_seen") > limit * share))
-    return hot.drop("_seen") if hot_count else None
+    return rows.select(*by).sample(share, seed=1).groupBy(*by).agg((F.count("*") / share).alias("_size"))

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import TOTAL, or_zero, ratio
-from marketlake.operators.joins import join_groups
-from marketlake.plans.order_totals import item_totals, review_totals
-from marketlake.plans.sales import PERSON, distinct_items, with_person
+from marketlake.operators.lineage import materialize
+from marketlake.plans.by_order import distinct_items, item_totals, review_totals
+from marketlake.plans.sales import PERSON, with_person
 from marketlake.sources.market import Market
 
 
@@ -17,40 +17,56 @@ def customer_experience(market: Market) -> DataFrame:
     order's reviews and the mean score is weighted by its items. The pairs are never built: their
     number becomes a weight on the order's totals. Repeated keys match every copy.
     """
-    orders = market.orders.groupBy("order_id", "customer_id").agg(
-        F.count("*").alias("order_copies"), F.max("order_approved_at").alias("order_approved_at")
-    )
     copies = F.col("order_copies")
     measures = _owner_measures(
-        orders,
+        _counted_orders(market),
         market.items,
         market.reviews,
         "customer_id",
         price_weight=copies * F.coalesce("review_rows", F.lit(1)),
         score_weight=copies * F.coalesce("item_rows", F.lit(1)),
     )
-    accounts = market.customers.groupBy("customer_id").agg(F.count("*").alias("account_copies"))
-    return accounts.join(measures, "customer_id", "left").select(
-        "customer_id", *_measure_columns(F.col("spent") * F.col("account_copies"))
+    return (
+        market.customers.groupBy("customer_id")
+        .agg(F.count("*").alias("account_copies"))
+        .join(measures, "customer_id", "left")
+        .join(_review_counts(market.orders, market.reviews, "customer_id"), "customer_id", "left")
+        .select("customer_id", *_measure_columns(F.col("spent") * F.col("account_copies")))
     )
 
 
 def customer_experience_by_person(market: Market) -> DataFrame:
     """One row per person, across their accounts, with every item and review counted once."""
     one = F.lit(1)
-    orders, items = with_person(market.orders, market), distinct_items(market, "price")
+    orders = materialize(with_person(market.orders, market).select("order_id", PERSON, "order_approved_at"))
+    items = distinct_items(market, "price")
     measures = _owner_measures(orders, items, market.reviews.distinct(), PERSON, price_weight=one, score_weight=one)
-    people = market.customers.dropna(subset=PERSON).groupBy(PERSON).agg(F.count("*").alias("qty_accounts"))
-    return people.join(measures, PERSON, "left").select(PERSON, "qty_accounts", *_measure_columns(F.col("spent")))
+    return (
+        market.customers.dropna(subset=PERSON)
+        .groupBy(PERSON)
+        .agg(F.count("*").alias("qty_accounts"))
+        .join(measures, PERSON, "left")
+        .join(_review_counts(orders, market.reviews, PERSON), PERSON, "left")
+        .select(PERSON, "qty_accounts", *_measure_columns(F.col("spent")))
+    )
+
+
+def _counted_orders(market: Market) -> DataFrame:
+    """One row per order and account, with the number of `order_copies` that it stands for."""
+    if market.has_unique_parents:
+        return market.orders.withColumn("order_copies", F.lit(1))
+    return market.orders.groupBy("order_id", "customer_id").agg(
+        F.count("*").alias("order_copies"), F.max("order_approved_at").alias("order_approved_at")
+    )
 
 
 def _owner_measures(
     orders: DataFrame, items: DataFrame, reviews: DataFrame, owner: str, price_weight: Column, score_weight: Column
 ) -> DataFrame:
     """The measures of each owner with orders. `orders` has one row per order and owner."""
-    totals = item_totals(items).join(review_totals(reviews), "order_id", "full")
-    by_order = (
-        join_groups(orders, totals, "order_id")
+    return (
+        orders.join(item_totals(items), "order_id", "left")
+        .join(review_totals(reviews), "order_id", "left")
         .groupBy(owner)
         .agg(
             ratio(F.sum(F.col("score_sum") * score_weight), F.sum(F.col("scored_rows") * score_weight)).alias("score"),
@@ -59,14 +75,16 @@ def _owner_measures(
             F.sum(F.col("price_sum") * price_weight).alias("spent"),
         )
     )
-    # One review id may span orders, so the totals per order cannot give the distinct count.
-    review_counts = orders.join(reviews, "order_id").groupBy(owner).agg(F.count_distinct("review_id").alias("reviews"))
-    return by_order.join(review_counts, owner, "left")
+
+
+def _review_counts(orders: DataFrame, reviews: DataFrame, owner: str) -> DataFrame:
+    """Distinct review ids per owner. One id may span orders, so the totals per order cannot give this."""
+    return orders.join(reviews, "order_id").groupBy(owner).agg(F.count_distinct("review_id").alias("qty_reviews"))
 
 
 def _measure_columns(ltv: Column) -> list[Column]:
     return [
-        or_zero("reviews").alias("qty_reviews"),
+        or_zero("qty_reviews").alias("qty_reviews"),
         F.col("score").alias("avg_review_score"),
         F.col("last_order_date"),
         or_zero("qty_orders").alias("qty_orders"),

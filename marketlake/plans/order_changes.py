@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize
 from marketlake.operators.ranking import greatest_per_key
 from marketlake.sources.market import Market
@@ -20,7 +21,7 @@ def updated_order_ids(updates: DataFrame) -> DataFrame:
 
 def with_updates_applied(market: Market) -> Market:
     """The market with each order in its latest state, new orders included."""
-    untouched = market.orders.join(updated_order_ids(market.updates), "order_id", "anti")
+    untouched = join_groups(market.orders, updated_order_ids(market.updates), "order_id", "anti")
     changed = latest_updates(market.updates).select(market.orders.columns)
     return market.replacing(order_headers=untouched.unionByName(changed))
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import total
 from marketlake.functions.status import is_standing
-from marketlake.plans.sales import distinct_items, with_customer
+from marketlake.operators.joins import join_groups
+from marketlake.plans.by_order import distinct_items, distinct_payments, gathered
+from marketlake.plans.sales import with_customer
 from marketlake.sources.market import Market
 from marketlake.sources.schemas import CUSTOMERS, ORDERS, SELLERS, TIME
 
@@ -44,10 +46,9 @@ def paid_orders(market: Market) -> DataFrame:
     orders = with_customer(market.orders, market).withColumn("known_order", F.col("order_id"))
     sellers = market.sellers.withColumn("known_seller", F.col("seller_id"))
     return (
-        order_seller_rollup(market.items)
-        .join(sellers, "seller_id", "left")
-        .join(market.payments, "order_id")
+        paid_parts(market, gathered(market, market.items), market.payments)
         .join(orders, "order_id", "left")
+        .join(sellers, "seller_id", "left")
         .withColumns({"order_id": F.col("known_order"), "seller_id": F.col("known_seller")})
         .select(COLUMNS)
     )
@@ -56,10 +57,17 @@ def paid_orders(market: Market) -> DataFrame:
 def paid_orders_strict(market: Market) -> DataFrame:
     """Paid and not cancelled, with repeated items and payments counted once."""
     items = distinct_items(market, "seller_id", "product_id", "price", "freight_value")
+    payments = distinct_payments(market, "payment_type", "payment_installments", "payment_value")
     return (
-        order_seller_rollup(items)
-        .join(market.sellers, "seller_id", "left")
-        .join(market.payments.distinct(), "order_id")
+        paid_parts(market, items, payments)
         .join(with_customer(market.orders.where(is_standing()), market), "order_id")
+        .join(market.sellers, "seller_id", "left")
         .select(COLUMNS)
     )
+
+
+def paid_parts(market: Market, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each seller's part of an order with each of the order's payments."""
+    if market.has_hot_order("order_payments"):
+        return join_groups(payments, order_seller_rollup(items), "order_id", "inner")
+    return order_seller_rollup(items).join(payments, "order_id")

@@ -1,4 +1,4 @@
-"""What the reports mean by an item, a sale and a buyer."""
+"""What the reports mean by a sale and a buyer."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from marketlake.functions.status import is_standing
 from marketlake.functions.text import is_filled
 from marketlake.functions.times import day_of
 from marketlake.operators.lineage import materialize
-from marketlake.sources.market import KEYS, Market
+from marketlake.plans.by_order import distinct_items
+from marketlake.sources.market import Market
 
 PERSON = "customer_unique_id"
 CATEGORY = "product_category_name"
@@ -17,16 +18,6 @@ DELIVERED_AT = "order_delivered_customer_date"
 PROMISED_FOR = "order_estimated_delivery_date"
 
 
-def distinct_items(market: Market, *columns: str) -> DataFrame:
-    """Each item once, with its key and `columns`. Rows that share a key are copies of each other."""
-    return market.items.select(*KEYS["order_items"], *columns).distinct()
-
-
-def distinct_payments(market: Market, *columns: str) -> DataFrame:
-    """Each payment once, with its key and `columns`."""
-    return market.payments.select(*KEYS["order_payments"], *columns).distinct()
-
-
 def dated_orders(market: Market) -> DataFrame:
     return market.orders.where(F.col(PURCHASED_AT).isNotNull())
 
@@ -88,4 +79,4 @@ def buyer_profiles(market: Market) -> DataFrame:
     )
     today = F.lit(buyers.agg(F.max("last_day")).first()[0]).cast("date")
     recency = F.datediff(today, "last_day").alias("recency_days")
-    return buyers.select("customer_unique_id", recency, "order_count", "spend")
+    return buyers.select(PERSON, recency, "order_count", "spend")

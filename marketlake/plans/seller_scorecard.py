@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import TOTAL, or_zero, ratio
 from marketlake.functions.status import is_canceled, is_delivered, is_standing
-from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize
 from marketlake.operators.reach import count_reached
-from marketlake.plans.order_totals import item_totals, review_totals
-from marketlake.plans.sales import CATEGORY, categorized_products, distinct_items, order_sellers
+from marketlake.plans.by_order import distinct_items, gathered, item_totals, join_order_totals, review_totals
+from marketlake.plans.sales import CATEGORY, categorized_products
 from marketlake.sources.market import Market
 
 _SELLER = ["seller_id", "seller_state", "seller_city"]
@@ -90,7 +89,7 @@ def _seller_measures(market: Market, price_weight: Column, score_weight: Column,
     facts = orders.join(review_totals(market.reviews), "order_id", "left")
     price, standing = F.col("price_sum"), F.col("standing_copies")
     by_order = (
-        join_groups(item_totals(market.items, "seller_id"), facts, "order_id")
+        join_order_totals(market, item_totals(gathered(market, market.items), "seller_id"), facts, "left")
         .groupBy("seller_id")
         .agg(
             F.count("order_copies").alias("qty_orders"),
@@ -112,7 +111,8 @@ def _distinct_products(market: Market) -> DataFrame:
 
 def _distinct_reviews(market: Market) -> DataFrame:
     """Review ids on each seller's known orders. One id may span orders, so totals cannot give this."""
-    known = join_groups(order_sellers(market), market.orders.select("order_id").distinct(), "order_id", "semi")
+    parts = gathered(market, market.items).select("order_id", "seller_id").distinct()
+    known = join_order_totals(market, parts, market.orders.select("order_id").distinct(), "inner")
     counts = count_reached(known, market.reviews, "seller_id", "order_id", "review_id")
     return counts.withColumnRenamed("reached", "qty_reviews")
 

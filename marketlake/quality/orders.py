@@ -9,7 +9,8 @@ from marketlake.functions.times import seconds_between
 from marketlake.operators.frames import union_all
 from marketlake.operators.joins import join_groups
 from marketlake.operators.medians import medians
-from marketlake.plans.sales import DELIVERED_AT, PURCHASED_AT, distinct_items, distinct_payments
+from marketlake.plans.by_order import distinct_items, distinct_payments
+from marketlake.plans.sales import DELIVERED_AT, PURCHASED_AT
 from marketlake.sources.market import read_market
 
 

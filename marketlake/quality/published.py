@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import TOTAL, or_zero, ratio, total_or_zero
 from marketlake.functions.status import is_standing
+from marketlake.plans.by_order import distinct_items
 from marketlake.plans.customer_experience import customer_experience
 from marketlake.plans.order_changes import of_accounts, touched_accounts, with_updates_applied
-from marketlake.plans.sales import distinct_items
 from marketlake.plans.seller_scorecard import sellers_performance
 from marketlake.sources.market import Market, read_market
 

@@ -8,13 +8,13 @@ from marketlake.functions.numbers import ratio, total_or_zero
 from marketlake.functions.status import is_canceled
 from marketlake.functions.text import state_code
 from marketlake.functions.times import calendar_days, day_of, hours_between, month_of
+from marketlake.plans.by_order import distinct_items
 from marketlake.plans.geography import centroids, located, zip_locations
 from marketlake.plans.sales import (
     DELIVERED_AT,
     PROMISED_FOR,
     PURCHASED_AT,
     delivered_orders,
-    distinct_items,
     standing_orders,
     with_customer,
 )
@@ -106,8 +106,8 @@ def freight_by_distance(spark: SparkSession, location: str, band_km: int = 250)
     destinations = market.orders.join(located(market.customers, "customer", places), "customer_id")
     return (
         distinct_items(market, "seller_id", "price", "freight_value")
-        .join(located(market.sellers, "seller", places), "seller_id", "left")
         .join(destinations, "order_id", "left")
+        .join(located(market.sellers, "seller", places), "seller_id", "left")
         .withColumn("km", great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
         .groupBy((F.floor(F.col("km") / band_km) * band_km).cast("int").alias("band_km"))
         .agg(

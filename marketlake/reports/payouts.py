@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.numbers import TOTAL, amount_charged, total_or_zero
 from marketlake.operators.frames import union_all
 from marketlake.operators.running import Running, group_sum, per_group, running_count
-from marketlake.plans.sales import distinct_items, distinct_payments
+from marketlake.plans.by_order import distinct_items, distinct_payments
 from marketlake.sources.market import read_market
 
 

@@ -11,34 +11,36 @@ from marketlake.functions.numbers import TOTAL, ratio, total_or_zero
 from marketlake.functions.text import folded, null_if_empty
 from marketlake.functions.times import day_of, month_of
 from marketlake.operators.ranking import top_per_key
+from marketlake.plans.by_order import distinct_items, distinct_payments, gathered
 from marketlake.plans.sales import (
     CATEGORY,
     PURCHASED_AT,
     categorized_products,
     dated_orders,
-    distinct_items,
-    distinct_payments,
     sales,
     sold_orders,
     standing_orders,
     with_customer,
 )
-from marketlake.sources.market import read_market
+from marketlake.sources.market import KEYS, read_market
 
 
 def monthly_sales_summary(spark: SparkSession, location: str) -> DataFrame:
     """Orders, sellers, revenue, mean order value and growth of each month with sales."""
     by_month = Window.orderBy("purchase_month")
     follows_directly = F.lag("purchase_month").over(by_month) == F.add_months("purchase_month", -1)
+    market, whole = read_market(spark, location), ~F.col("is_part")
+    items = distinct_items(market, "seller_id", "price", "freight_value")
     return (
-        sales(read_market(spark, location), "seller_id", "price", "freight_value")
+        _parts_and_wholes(items, "seller_id", "price", "freight_value")
+        .join(standing_orders(market), "order_id")
         .groupBy(month_of(PURCHASED_AT).alias("purchase_month"))
         .agg(
-            F.count_distinct("order_id").alias("order_count"),
-            F.count("*").alias("item_count"),
+            F.count_if(whole).alias("order_count"),
+            F.sum(F.when(whole, F.col("items"))).alias("item_count"),
             F.count_distinct("seller_id").alias("seller_count"),
-            total_or_zero("price").alias("revenue"),
-            total_or_zero("freight_value").alias("freight"),
+            total_or_zero(F.when(whole, F.col("price"))).alias("revenue"),
+            total_or_zero(F.when(whole, F.col("freight_value"))).alias("freight"),
         )
         .withColumns(
             {
@@ -50,6 +52,18 @@ def monthly_sales_summary(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _parts_and_wholes(items: DataFrame, part: str, *amounts: str) -> DataFrame:
+    """Each order's `items` and amounts, once per `part` (`is_part`) and once as a whole.
+
+    Counting such rows counts distinct orders. Unlike grouping sets, this keeps the items' partitioning.
+    """
+    return (
+        items.withColumn("is_part", F.explode(F.lit([True, False])))
+        .groupBy("order_id", "is_part", F.when(F.col("is_part"), F.col(part)).alias(part))
+        .agg(F.count("*").alias("items"), *(F.sum(amount).alias(amount) for amount in amounts))
+    )
+
+
 def daily_category_trend(spark: SparkSession, location: str) -> DataFrame:
     """Each category's daily revenue with its trailing 7-day and 28-day totals, and their ratio per day."""
     market = read_market(spark, location)
@@ -77,14 +91,12 @@ def sales_cube(spark: SparkSession, location: str) -> DataFrame:
     market = read_market(spark, location)
     name = F.coalesce("product_category_name_english", null_if_empty(CATEGORY)).alias("category")
     categories = market.products.join(market.translations, CATEGORY, "left").select("product_id", name)
-    order_parts = (
-        distinct_items(market, "product_id", "price")
-        .join(categories, "product_id", "left")
-        .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
-        .agg(_is_split_by("category").alias("by_category"), F.count("*").alias("items"), F.sum("price").alias("price"))
-    )
+    categorized = gathered(market, market.items.join(categories, "product_id", "left"))
+    items = categorized.select(*KEYS["order_items"], "category", "price").distinct()
     cells = (
-        order_parts.join(with_customer(standing_orders(market), market), "order_id")
+        _parts_and_wholes(items, "category", "price")
+        .withColumnRenamed("is_part", "by_category")
+        .join(with_customer(standing_orders(market), market), "order_id")
         .groupBy("by_category", "category", F.year(day_of(PURCHASED_AT)).alias("purchase_year"), "customer_state")
         .agg(F.sum("items").alias("items"), F.count("*").alias("orders"), F.sum("price").alias("price"))
     )

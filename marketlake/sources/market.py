@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators.ranking import greatest_per_key
+from marketlake.operators.ranking import without_repeated_keys
+from marketlake.operators.skew import has_hot_key
 from marketlake.sources.database import Database
 from marketlake.sources.schemas import EXTRACT_TABLES
 
@@ -22,16 +23,21 @@ PARENT_TABLES = ("order_headers", "customers", "sellers", "products", "category_
 
 
 class Market:
-    """Named access to the tables, each opened on first use."""
+    """Named access to the tables, each opened on first use.
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    `has_unique_parents` says that no key is repeated in any of `PARENT_TABLES`.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame], has_unique_parents: bool):
+        self.has_unique_parents = has_unique_parents
         self._open_table = open_table
         self._tables: dict[str, DataFrame] = {}
+        self._hot: dict[str, bool] = {}
 
     @classmethod
     def of_lake(cls, lake: Database) -> "Market":
         """The lake's tables exactly as they were loaded, repeated keys included."""
-        return cls(lambda name: lake.read("orders" if name == "order_headers" else name))
+        return cls(lambda name: lake.read("orders" if name == "order_headers" else name), has_unique_parents=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -40,16 +46,22 @@ class Market:
 
     def replacing(self, **tables: DataFrame) -> "Market":
         """The same market with some tables swapped, such as `order_headers=...`."""
-        return Market(lambda name: tables[name] if name in tables else self.table(name))
+        return Market(lambda name: tables[name] if name in tables else self.table(name), self.has_unique_parents)
 
     def with_unique_parents(self) -> "Market":
         """The same market with one row for each order, customer, seller, product and translation."""
 
         def open_table(name: str) -> DataFrame:
             rows = self.table(name)
-            return greatest_per_key(rows, KEYS[name]) if name in PARENT_TABLES else rows
+            return without_repeated_keys(rows, KEYS[name]) if name in PARENT_TABLES else rows
+
+        return Market(open_table, has_unique_parents=True)
 
-        return Market(open_table)
+    def has_hot_order(self, name: str) -> bool:
+        """Whether an order has too many rows in the table for one task. Runs a job when first asked."""
+        if name not in self._hot:
+            self._hot[name] = has_hot_key(self.table(name), ["order_id"])
+        return self._hot[name]
 
     orders = property(lambda self: self.table("order_headers"))
     items = property(lambda self: self.table("order_items"))
@@ -71,4 +83,8 @@ def read_market(spark: SparkSession, location: str) -> Market:
     lake = Database(spark, location)
     if lake.exists("orders"):
         return Market.of_lake(lake).with_unique_parents()
-    return Market(lambda name: spark.read.schema(EXTRACT_TABLES[name]).parquet(f"{location}/{name}.parquet"))
+
+    def open_table(name: str) -> DataFrame:
+        return spark.read.schema(EXTRACT_TABLES[name]).parquet(f"{location}/{name}.parquet")
+
+    return Market(open_table, has_unique_parents=True)

@@ -39,3 +39,16 @@ def start(
         .foreachBatch(store)
         .start()
     )
+
+
+def create_if_missing(lake: Database, table: str, schema: StructType) -> None:
+    """Let readers find a stream's table before its first batch."""
+    if not lake.exists(table):
+        lake.commit(table, schema, [], notes={"batch": -1})
+
+
+def add_batch(lake: Database, table: str, folders: list[str], batch_id: int) -> None:
+    """Add staged folders to a table. It notes the last batch it took, so one repeated after a stop counts once."""
+    stored = lake.current(table)
+    if stored.notes["batch"] < batch_id:
+        lake.commit(table, StructType.fromJson(stored.schema), stored.folders + folders, notes={"batch": batch_id})

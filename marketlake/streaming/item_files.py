@@ -9,7 +9,7 @@ from marketlake.sources.csv_records import REJECTED, parse_records
 from marketlake.sources.database import Database
 from marketlake.sources.landing import Landing, is_data_record
 from marketlake.sources.schemas import CSV_RECORDS, ORDER_ITEMS
-from marketlake.streaming.feed import Pace, paced_reader, start
+from marketlake.streaming.feed import Pace, add_batch, create_if_missing, paced_reader, start
 
 LANDED_ITEMS = "order_items_landed"
 
@@ -17,22 +17,15 @@ _SCHEMA = StructType([CSV_RECORDS["drop_folder"], *ORDER_ITEMS.fields])
 
 
 def follow_item_files(landing: Landing, lake: Database, pace: Pace = Pace()) -> StreamingQuery:
-    """Append the item records that land to `LANDED_ITEMS`, and the unreadable ones to its rejects.
-
-    Each table notes the last batch it took, so a batch repeated after a stop is not added again.
-    """
-    schemas = {rejects_table(LANDED_ITEMS): REJECTED, LANDED_ITEMS: _SCHEMA}
-    for table, schema in schemas.items():
-        if not lake.exists(table):
-            lake.commit(table, schema, [], notes={"batch": -1})
+    """Append the item records that land to `LANDED_ITEMS`, and the unreadable ones to its rejects."""
+    create_if_missing(lake, rejects_table(LANDED_ITEMS), REJECTED)
+    create_if_missing(lake, LANDED_ITEMS, _SCHEMA)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         records = landing.to_records(batch).where(is_data_record())
         accepted, rejected = stage_parsed(lake, LANDED_ITEMS, parse_records(records, ORDER_ITEMS))
-        for (table, schema), folders in zip(schemas.items(), (rejected, accepted), strict=True):
-            stored = lake.current(table)
-            if stored.notes["batch"] < batch_id:
-                lake.commit(table, schema, stored.folders + folders, notes={"batch": batch_id})
+        add_batch(lake, rejects_table(LANDED_ITEMS), rejected, batch_id)
+        add_batch(lake, LANDED_ITEMS, accepted, batch_id)
 
     arriving = landing.scan(paced_reader(lake.spark, pace), landing.file_name("order_items"))
     return start(arriving, lake, LANDED_ITEMS, append, pace)

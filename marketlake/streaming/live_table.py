@@ -1,48 +1,66 @@
 """A keyed lake table that a stream keeps current."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.operators.frames import small_frame
+from marketlake.operators.lineage import materialize
 from marketlake.operators.ranking import greatest_per_key
 from marketlake.sources.database import Database
-from marketlake.streaming.feed import Pace, start
+from marketlake.streaming.feed import Pace, add_batch, create_if_missing, start
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table of one row per `key`, upserted batch by batch.
+    """A table of one row per `key`, upserted batch by batch. Use `read` to see it.
 
-    Ids are random, so any batch touches every file of a large table and rewriting those would cost
-    the whole table each time. A batch is stored beside the table instead and overrides it on
-    reading; after `fold_every` batches they are folded in. Storing a batch twice changes nothing.
+    Ids are random, so any batch touches every file of a large table, and rewriting those would cost
+    the whole table each time. A batch is stored beside the table instead and merged on reading; after
+    `fold_every` batches they are folded in. A key's later row replaces its earlier one or, if the
+    table `adds_up`, is added to it. `view` turns the merged rows into what readers get.
     """
 
     name: str
     key: tuple[str, ...]
+    adds_up: bool = False
+    view: Transform | None = None
     fold_every: int = 16
 
-    def follow(self, changes: DataFrame, lake: Database, pace: Pace, keep: Column | None = None) -> StreamingQuery:
-        """Upsert a stream's changed rows. A row that does not meet `keep` removes its key."""
-        flagged = changes.withColumn("_kept", F.lit(True) if keep is None else keep)
-        if not lake.exists(self.name):
-            lake.commit(self.name, flagged.withColumn("_change", F.lit(0)).schema, [])
-        return start(flagged, lake, self.name, lambda batch, _: self._upsert(lake, batch), pace)
+    def follow(self, stream: DataFrame, lake: Database, pace: Pace, changes: Transform | None = None) -> StreamingQuery:
+        """Upsert each batch of the stream, or the `changes` that follow from it.
 
-    def read(self, lake: Database) -> DataFrame:
-        return self._current(lake).drop("_kept", "_change")
+        `changes` gets the batch as a stored table in the lake's own session. Unlike inside a stateful
+        stream, its joins are then planned by the batch's real size, and hot keys are split.
+        """
+        shape = changes(small_frame(lake.spark, [], stream.schema.toDDL())) if changes else stream
+        create_if_missing(lake, self.name, _numbered(shape, 0).schema)
 
-    def _upsert(self, lake: Database, batch: DataFrame) -> None:
-        numbered = batch.withColumn("_change", F.lit(lake.version_number(self.name)))
-        folders = lake.folders(self.name) + lake.stage(self.name, numbered)
-        lake.commit(self.name, numbered.schema, folders)
-        if len(folders) > self.fold_every:
-            lake.write(self.name, self._current(lake))
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            rows = changes(materialize(batch, lake.spark)) if changes else batch
+            add_batch(lake, self.name, lake.stage(self.name, _numbered(rows, batch_id)), batch_id)
+            if len(lake.folders(self.name)) > self.fold_every:
+                lake.write(self.name, self._merged(lake), notes=lake.notes(self.name))
 
-    def _current(self, lake: Database) -> DataFrame:
+        return start(stream, lake, self.name, upsert, pace)
+
+    def read(self, lake: Database) -> DataFrame:
+        rows = self._merged(lake).drop("_batch")
+        return self.view(rows) if self.view else rows
+
+    def _merged(self, lake: Database) -> DataFrame:
         rows = lake.read(self.name)
-        if len(lake.folders(self.name)) > 1:
-            rows = greatest_per_key(rows, self.key, ["_change"])
-        return rows.where("_kept")
+        if not self.adds_up:
+            return greatest_per_key(rows, self.key, ["_batch"])
+        amounts = [field for field in rows.schema if field.name not in (*self.key, "_batch")]
+        sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in amounts]
+        return rows.groupBy(*self.key).agg(*sums, F.max("_batch").alias("_batch"))
+
+
+def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("_batch", F.lit(batch_id).cast("long"))

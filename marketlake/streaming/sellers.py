@@ -1,21 +1,37 @@
-"""Live tables about sellers. Like those about orders, they drop nothing for lateness."""
+"""Live tables about sellers. Like those about orders, they drop nothing for lateness.
 
+The stream's state only recognises rows that came before. New rows are looked up in a large fixed
+table batch by batch, and what they add to the totals is stored.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.digests import row_digest
-from marketlake.functions.numbers import total_or_zero
+from marketlake.functions.numbers import ratio, total_or_zero
 from marketlake.functions.status import has_low_score, has_valid_score
 from marketlake.functions.times import day_of, week_of
-from marketlake.plans.sales import PURCHASED_AT, order_sellers, standing_orders
+from marketlake.operators.joins import join_groups
+from marketlake.plans.sales import PURCHASED_AT, standing_orders
 from marketlake.sources.database import Database
 from marketlake.sources.market import KEYS, Market
 from marketlake.sources.schemas import ORDER_ITEMS, ORDER_REVIEWS
 from marketlake.streaming.feed import Pace, arrivals
 from marketlake.streaming.live_table import LiveTable
 
-DAILY_SALES = LiveTable("seller_daily_sales", ("seller_id", "purchase_day"))
-REVIEW_ALERTS = LiveTable("seller_review_alerts", ("seller_id", "window_start"))
+# A window lasts this many weeks from a Monday, and needs this many reviews to raise an alert.
+ALERT_WEEKS = 4
+ALERT_MIN_REVIEWS = 3
+
+
+def _standing_alerts(windows: DataFrame) -> DataFrame:
+    alarming = (F.col("review_count") >= ALERT_MIN_REVIEWS) & (2 * F.col("low_count") >= F.col("review_count"))
+    return windows.where(alarming).withColumn("mean_score", ratio("score_sum", "review_count")).drop("score_sum")
+
+
+DAILY_SALES = LiveTable("seller_daily_sales", ("seller_id", "purchase_day"), adds_up=True)
+REVIEW_ALERTS = LiveTable("seller_review_alerts", ("seller_id", "window_start"), adds_up=True, view=_standing_alerts)
 
 
 def follow_daily_sales(inbox: str, market: Market, lake: Database, pace: Pace = Pace()) -> StreamingQuery:
@@ -23,47 +39,59 @@ def follow_daily_sales(inbox: str, market: Market, lake: Database, pace: Pace =
 
     Items arrive in `inbox` and count once each; their orders are looked up in `market`.
     """
-    orders = standing_orders(market).select("order_id", day_of(PURCHASED_AT).alias("purchase_day"))
-    changes = (
+
+    def added_sales(items: DataFrame) -> DataFrame:
+        return (
+            items.join(standing_orders(market), "order_id")
+            .groupBy("seller_id", day_of(PURCHASED_AT).alias("purchase_day"))
+            .agg(
+                F.count("*").alias("item_count"),
+                total_or_zero("price").alias("revenue"),
+                total_or_zero("freight_value").alias("freight"),
+            )
+        )
+
+    new_items = (
         arrivals(lake.spark, inbox, ORDER_ITEMS, pace)
         .dropna(subset="seller_id")
         .select(*KEYS["order_items"], "seller_id", "price", "freight_value")
         .dropDuplicates(KEYS["order_items"])
-        .join(orders, "order_id")
-        .groupBy(*DAILY_SALES.key)
-        .agg(
-            F.count("*").alias("item_count"),
-            total_or_zero("price").alias("revenue"),
-            total_or_zero("freight_value").alias("freight"),
-        )
     )
-    return DAILY_SALES.follow(changes, lake, pace)
+    return DAILY_SALES.follow(new_items, lake, pace, added_sales)
 
 
-def follow_review_alerts(
-    inbox: str, market: Market, lake: Database, pace: Pace = Pace(), weeks: int = 4, min_reviews: int = 3
-) -> StreamingQuery:
+def follow_review_alerts(inbox: str, market: Market, lake: Database, pace: Pace = Pace()) -> StreamingQuery:
     """Keep `REVIEW_ALERTS` at the windows in which half or more of a seller's reviews score 1 or 2.
 
-    A window lasts `weeks` from a Monday and needs `min_reviews`. A late review can withdraw an alert.
+    A late review can withdraw an alert. Reviews are added up per order and window before they go to
+    the order's sellers, so a crowded order pairs nothing up.
     """
-    monday = week_of("review_answer_timestamp")
-    window_starts = F.array(*(F.date_sub(monday, 7 * back) for back in range(weeks)))
+    window_starts = F.array(*(F.date_sub("monday", 7 * back) for back in range(ALERT_WEEKS)))
+
+    def added_reviews(reviews: DataFrame) -> DataFrame:
+        windows = (
+            reviews.withColumn("window_start", F.explode(window_starts))
+            .groupBy("order_id", "window_start")
+            .agg(
+                F.count("*").alias("review_count"),
+                F.count_if(has_low_score()).alias("low_count"),
+                F.sum("review_score").alias("score_sum"),
+            )
+        )
+        reviewed_items = join_groups(market.items, reviews.select("order_id").distinct(), "order_id", "semi")
+        return (
+            windows.join(reviewed_items.select("order_id", "seller_id").dropna().distinct(), "order_id")
+            .groupBy(*REVIEW_ALERTS.key)
+            .agg(*(F.sum(name).alias(name) for name in ("review_count", "low_count", "score_sum")))
+        )
+
     # Repeats are recognised by a digest of the row, which keeps the comments out of the state.
-    digest = row_digest(*ORDER_REVIEWS.names)
-    changes = (
+    digest, answered = row_digest(*ORDER_REVIEWS.names), F.col("review_answer_timestamp")
+    new_reviews = (
         arrivals(lake.spark, inbox, ORDER_REVIEWS, pace)
-        .where(has_valid_score() & F.col("review_answer_timestamp").isNotNull())
-        .select(digest.alias("digest"), "order_id", "review_score", "review_answer_timestamp")
+        .where(has_valid_score() & answered.isNotNull())
+        .select(digest.alias("digest"), "order_id", "review_score", week_of(answered).alias("monday"))
         .dropDuplicates(["digest"])
-        .join(order_sellers(market), "order_id")
-        .withColumn("window_start", F.explode(window_starts))
-        .groupBy(*REVIEW_ALERTS.key)
-        .agg(
-            F.count("*").alias("review_count"),
-            F.count_if(has_low_score()).alias("low_count"),
-            F.avg("review_score").alias("mean_score"),
-        )
+        .drop("digest")
     )
-    alarming = (F.col("review_count") >= min_reviews) & (2 * F.col("low_count") >= F.col("review_count"))
-    return REVIEW_ALERTS.follow(changes, lake, pace, keep=alarming)
+    return REVIEW_ALERTS.follow(new_reviews, lake, pace, added_reviews)

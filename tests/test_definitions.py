@@ -9,8 +9,12 @@ from marketlake.quality import checks, keys, landed_files, orders, profiles, pub
 from marketlake.reports import baskets, customers, delivery, payouts, reputation, reviews, sales, sellers
 from tests.compare import assert_matches, assert_matches_everywhere
 
-# These order rows within groups, and take another path when a group is hot.
-ORDERING = [
+# These take another path when an order or another group is hot.
+ADAPTING = [
+    build.build_paid_orders,
+    build.build_paid_orders_strict,
+    build.build_sellers_performance,
+    sales.sales_cube,
     history.order_status_history,
     orders.price_outliers,
     sellers.seller_revenue_classes,
@@ -30,9 +34,6 @@ OTHERS = [
     load.load_review_text,
     load.load_rejected_records,
     load.load_lookup_files,
-    build.build_paid_orders,
-    build.build_paid_orders_strict,
-    build.build_sellers_performance,
     build.build_sellers_performance_exact,
     build.build_customer_experience,
     build.build_customer_experience_by_person,
@@ -62,7 +63,6 @@ OTHERS = [
     published.customer_experience_changes,
     sales.monthly_sales_summary,
     sales.daily_category_trend,
-    sales.sales_cube,
     sales.category_top_products,
     sales.city_sales_folded,
     sales.payment_mix,
@@ -90,12 +90,12 @@ def name_of(job) -> str:
     return job.__name__.removeprefix("build_")
 
 
-@pytest.mark.parametrize("job", ORDERING + OTHERS, ids=name_of)
+@pytest.mark.parametrize("job", ADAPTING + OTHERS, ids=name_of)
 def test_result_equals_definition(spark, extracts, job):
     assert_matches_everywhere(spark, job, extracts, definition(name_of(job)))
 
 
-@pytest.mark.parametrize("job", ORDERING, ids=name_of)
+@pytest.mark.parametrize("job", ADAPTING, ids=name_of)
 def test_result_is_the_same_when_groups_are_split(spark, awkward, split_groups, job):
     assert_matches(job(spark, awkward), awkward, definition(name_of(job)))
 

@@ -14,6 +14,7 @@ from marketlake.operators.components import connected_components
 from marketlake.operators.frames import small_frame
 from marketlake.operators.lineage import materialize
 from marketlake.operators.medians import medians
+from marketlake.operators.ranking import without_repeated_keys
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -74,6 +75,13 @@ def test_medians(spark, either_path):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_of_a_repeated_key_the_greatest_row_stays(spark):
+    rows = [*keyed_values(200), ("alone", 0, None)]
+    greatest = {row[0]: row for row in sorted(rows, key=lambda row: row[1])}
+    unique = without_repeated_keys(small_frame(spark, rows + rows[:50], "key string, n int, value int"), ["key"])
+    assert_same_rows(rows_of(unique), list(greatest.values()))
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     rng = random.Random(3)
     names = rng.sample(range(1000), 700)

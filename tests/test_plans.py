@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from marketlake.jobs.build import ANALYTICAL_TABLES
 from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize
+from marketlake.operators.skew import SMALL_GROUP_SETTING
+from marketlake.plans.by_order import gathered
 from marketlake.plans.customer_experience import customer_experience
+from marketlake.plans.paid_orders import paid_parts
+from marketlake.plans.sales import sales, sold_orders, standing_orders
 from marketlake.plans.seller_scorecard import sellers_performance
 from marketlake.session import DEFAULTS, apply_defaults
 from marketlake.sources.market import read_market
@@ -40,6 +44,30 @@ def test_a_table_needs_no_broadcast_cross_join_expansion_or_python(spark, small,
     assert "ReadSchema" in plan and "review_comment" not in plan
 
 
+def test_sales_take_one_shuffle_per_table(spark, small, capsys):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(sold_orders(read_market(spark, small)), capsys)
+    assert len(re.findall(r"\) Exchange", plan)) == 2
+
+
+@pytest.mark.parametrize("table, line", [("order_items", "order_item_id"), ("order_payments", "payment_sequential")])
+def test_an_order_with_a_third_of_the_rows_is_spread_over_tasks(spark, small, table, line):
+    market = read_market(spark, small)
+    hot = standing_orders(market).join(market.items, "order_id", "semi").first().order_id
+    number = F.monotonically_increasing_id()
+    rows = market.table(table).withColumn(line, F.explode(F.sequence(F.lit(1), F.lit(12)))).coalesce(1)
+    order = F.when(number % 3 == 0, hot).otherwise(F.col("order_id"))
+    skewed = rows.withColumns({line: number.cast("int"), "order_id": order})
+    market = market.replacing(**{table: materialize(skewed.repartition(8))})
+    with settings(spark, {**AS_IF_LARGE, SMALL_GROUP_SETTING: "1000"}):
+        assert market.has_hot_order(table)
+        paid = paid_parts(market, gathered(market, market.items), market.payments)
+        joined = sales(market, "product_id") if table == "order_items" else paid
+        tasks = materialize(joined.withColumn("task", F.spark_partition_id())).where(F.col("order_id") == hot)
+        counts = [count for _, count in rows_of(tasks.groupBy("task").count())]
+    assert max(counts) < sum(counts) / 3
+
+
 def test_a_hot_key_joined_to_its_totals_is_spread_over_tasks(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 90_000, 1, 12).select(key, F.md5(F.col("id").cast("string")).alias("payload"))

@@ -1,6 +1,7 @@
 """Streams reach the batch result across shuffled deliveries, restarts and repeated batches."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -49,7 +50,7 @@ def play(tmp_path, lake):
     return run
 
 
-def test_item_records_are_loaded_exactly_once(awkward, lake, play):
+def test_item_records_are_loaded_exactly_once(spark, awkward, lake, play):
     play(LANDED_ITEMS, lambda inbox: follow_item_files(RecordTable(spark, inbox), lake, ONE_BY_ONE), "csv_records")
     assert_matches(lake.read(LANDED_ITEMS), awkward, "{{landed_order_items}}")
     rejected = "SELECT * EXCLUDE (table_name) FROM {{load_rejected_records}} WHERE table_name = 'order_items'"
@@ -98,9 +99,21 @@ def test_batches_are_folded_into_a_live_table(spark, tmp_path, lake):
     schema = schema_of(key=TEXT, step=INT)
     for number in range(7):
         write_table(tmp_path / "inbox" / f"{number}.parquet", schema, [(None, 1), (f"k{number}", 1), ("k0", -1)])
-    table = LiveTable("totals", ("key",), fold_every=2)
+    table = LiveTable("totals", ("key",), view=lambda rows: rows.where("total >= 0"), fold_every=2)
     steps = arrivals(spark, str(tmp_path / "inbox"), schema, ONE_BY_ONE)
     totals = steps.groupBy("key").agg(F.sum("step").alias("total"))
-    table.follow(totals, lake, ONE_BY_ONE, keep=F.col("total") >= 0).awaitTermination()
+    table.follow(totals, lake, ONE_BY_ONE).awaitTermination()
     assert rows_of(table.read(lake)) == [(None, 7), *((f"k{number}", 1) for number in range(1, 7))]
     assert len(lake.folders("totals")) <= 2
+
+
+def test_increments_count_once_when_a_folded_batch_is_repeated(spark, lake, play):
+    table = LiveTable("units", ("seller_id",), adds_up=True, fold_every=1)
+
+    def follow(inbox: str):
+        items = arrivals(spark, inbox, SCHEMAS["order_items"], ONE_BY_ONE)
+        return table.follow(items, lake, ONE_BY_ONE, lambda batch: batch.groupBy("seller_id").count())
+
+    play(table.name, follow, "order_items")
+    assert dict(rows_of(table.read(lake))) == Counter(item[3] for item in awkward_market(seed=1)["order_items"])
+    assert len(lake.folders(table.name)) == 1
