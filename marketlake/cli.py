@@ -56,7 +56,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
     if args.infer:
         _show(inferred_report(lake, load_inferred(landing, lake)), args)
     else:
-        load_tables(landing, lake, args.tables)
+        load_tables(landing, lake, args.tables, args.blank_as_null)
         _show(load_report(lake, args.tables), args)
     return True
 
@@ -149,6 +149,10 @@ def _parameters(function: Callable, assignments: Sequence[str]) -> dict:
     return {name: types[name](value) for name, value in given.items()}
 
 
+def _summaries(functions: dict[str, Callable]) -> str:
+    return "\n".join(f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in functions.items())
+
+
 def _show(rows: DataFrame, args: argparse.Namespace) -> None:
     rows.show(args.rows, truncate=60)
 
@@ -184,13 +188,15 @@ def _parser() -> argparse.ArgumentParser:
     what_to_load = load.add_mutually_exclusive_group()
     what_to_load.add_argument("--tables", nargs="+", choices=LOADABLE_TABLES, default=list(LANDED_TABLES))
     what_to_load.add_argument("--infer", action="store_true", help="take tables, columns and types from the files")
+    load.add_argument("--blank-as-null", action="store_true", help="store empty text in declared tables as null")
     build.add_argument("--replace", action="store_true", help="rebuild tables that exist, too")
     sql.add_argument("--connections", type=int, default=SqlWarehouse.connections_per_table, help="per table")
     sql.add_argument("--upper-case", action="store_true", help="the database folds names to upper case")
     report.add_argument("--store", help="a lake or warehouse to keep the result in")
-    for sub, names in ((report, REPORTS), (job, JOBS), (follow, STREAMS)):
-        sub.add_argument("name", choices=names, metavar="name", help=", ".join(names))
-    for sub in (report, job):
+    follow.add_argument("name", choices=STREAMS)
+    for sub, functions in ((report, REPORTS), (job, JOBS)):
+        sub.epilog, sub.formatter_class = _summaries(functions), argparse.RawDescriptionHelpFormatter
+        sub.add_argument("name", choices=functions, metavar="name", help="one of those below")
         sub.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a parameter")
     for sub in (run, look, load, follow_files):
         sub.add_argument("--prefix", default=FILE_PREFIX, help="what the file names start with")

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlake.functions.text import null_if_empty
 from marketlake.operators.frames import union_all
 from marketlake.plans.products import clean_products
 from marketlake.quality.measures import amount_of, empty_cells, null_cells
 from marketlake.sources.csv_records import REJECTED, parse_records
 from marketlake.sources.database import Database, open_database, partition_value
 from marketlake.sources.landing import Landing, landing_of_extract
-from marketlake.sources.schemas import LANDED_TABLES, LOADABLE_TABLES, LOOKUP_TABLES, TIME
+from marketlake.sources.schemas import LANDED_TABLES, LOADABLE_TABLES, LOOKUP_TABLES, TEXT, TIME
 from marketlake.steps import side_by_side
 
 log = logging.getLogger(__name__)
@@ -38,11 +39,14 @@ def stage_parsed(lake: Database, table: str, parsed: DataFrame) -> tuple[list[st
     )
 
 
-def load_table(landing: Landing, lake: Database, table: str, notes: dict | None = None) -> None:
+def load_table(
+    landing: Landing, lake: Database, table: str, notes: dict | None = None, blank_as_null: bool = False
+) -> None:
     """Replace a lake table, and the table of its rejects, with what its landed files hold.
 
     The type and non-null count of each column as it arrived are measured during the write, logged,
-    and kept in the table's notes. Product measures become numbers after that.
+    and kept in the table's notes. Product measures become numbers after that. Empty text stays '',
+    unless `blank_as_null` is set and it is not an id.
     """
     schema = LOADABLE_TABLES[table]
     accepted = F.col("reason").isNull()
@@ -52,6 +56,9 @@ def load_table(landing: Landing, lake: Database, table: str, notes: dict | None
     )
     if table == "products":
         parsed = clean_products(parsed)
+    if blank_as_null:
+        texts = [name for name in schema.names if parsed.schema[name].dataType == TEXT and not name.endswith("_id")]
+        parsed = parsed.withColumns({name: null_if_empty(name) for name in texts})
     good, bad = stage_parsed(lake, table, parsed)
 
     counts = arrived.get if good else dict.fromkeys(schema.names, 0)
@@ -62,9 +69,11 @@ def load_table(landing: Landing, lake: Database, table: str, notes: dict | None
     lake.commit(table, stored, good, notes={**(notes or {}), "arrived_as": profile})
 
 
-def load_tables(landing: Landing, lake: Database, tables: Iterable[str] = LANDED_TABLES) -> None:
+def load_tables(
+    landing: Landing, lake: Database, tables: Iterable[str] = LANDED_TABLES, blank_as_null: bool = False
+) -> None:
     """Load several tables side by side. Loading again replaces them, so nothing is doubled."""
-    side_by_side(lake.spark, tables, lambda table: load_table(landing, lake, table))
+    side_by_side(lake.spark, tables, lambda table: load_table(landing, lake, table, blank_as_null=blank_as_null))
 
 
 def rejected_records(lake: Database, tables: Iterable[str] = LANDED_TABLES) -> DataFrame:

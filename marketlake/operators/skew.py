@@ -10,10 +10,10 @@ from marketlake.session import shuffle_partitions
 
 # A group is hot if it has more rows than this, and more than an average shuffle partition.
 SMALL_GROUP_SETTING = "spark.marketlake.smallGroupRows"
-SMALL_GROUP_ROWS = 100_000
+SMALL_GROUP_ROWS = 20_000
 
 # How many rows of a group that is just hot an estimate gets to see.
-_ROWS_SEEN = 200
+_ROWS_SEEN = 50
 
 
 def has_hot_key(rows: DataFrame, by: Sequence[str]) -> bool:

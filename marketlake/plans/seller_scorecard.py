@@ -79,7 +79,10 @@ def sellers_performance_exact(market: Market) -> DataFrame:
 
 
 def _seller_measures(market: Market, price_weight: Column, score_weight: Column, sold_weight: Column) -> DataFrame:
-    """The measures of each seller with items. The weights say how often an order's totals count."""
+    """The measures of each seller with items.
+
+    The weights say how often an order's totals count in the mean price, the mean score and the amount sold.
+    """
     orders = market.orders.groupBy("order_id").agg(
         F.count("*").alias("order_copies"),
         F.count_if(is_standing()).alias("standing_copies"),

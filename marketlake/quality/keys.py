@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import or_zero
 from marketlake.operators.frames import union_all
+from marketlake.plans.by_order import gathered
 from marketlake.sources.market import Market, read_market
 
 # Child table, key column and parent table of every link.
@@ -53,10 +54,11 @@ def _link_report(market: Market, child: str, key: str, parent: str) -> DataFrame
 def repeated_key_report(spark: SparkSession, location: str) -> DataFrame:
     """Item, payment and review keys that occur more than once, and whether their rows differ."""
     market = read_market(spark, location)
-    return union_all(_repeats(market.table(table), table, line_key) for table, line_key in LINE_KEYS.items())
+    return union_all(_repeats(market, table, line_key) for table, line_key in LINE_KEYS.items())
 
 
-def _repeats(rows: DataFrame, table: str, line_key: str) -> DataFrame:
+def _repeats(market: Market, table: str, line_key: str) -> DataFrame:
+    rows = gathered(market, market.table(table), table)
     return (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("identical"))

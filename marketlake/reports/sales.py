@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.numbers import TOTAL, ratio, total_or_zero
 from marketlake.functions.text import folded, null_if_empty
 from marketlake.functions.times import day_of, month_of
+from marketlake.operators.lineage import materialize
 from marketlake.operators.ranking import top_per_key
 from marketlake.plans.by_order import distinct_items, distinct_payments, gathered
 from marketlake.plans.sales import (
@@ -122,7 +123,7 @@ def _is_split_by(dimension: str) -> Column:
 def category_top_products(spark: SparkSession, location: str, top: int = 5) -> DataFrame:
     """The best-earning products of each category, with their share of all its revenue."""
     market = read_market(spark, location)
-    products = (
+    products = materialize(
         sales(market, "product_id", "price")
         .groupBy("product_id")
         .agg(F.count("*").alias("item_count"), total_or_zero("price").alias("revenue"))

@@ -45,7 +45,7 @@ class Market:
         return self._tables[name]
 
     def replacing(self, **tables: DataFrame) -> "Market":
-        """The same market with some tables swapped, such as `order_headers=...`."""
+        """The same market with some tables swapped, such as `order_headers=...`, for ones with as unique keys."""
         return Market(lambda name: tables[name] if name in tables else self.table(name), self.has_unique_parents)
 
     def with_unique_parents(self) -> "Market":

@@ -87,7 +87,7 @@ def write_files(folder: Path, records: list[tuple], line_end: str = "\n") -> str
 
 
 def awkward_market(seed: int) -> dict[str, list]:
-    """Tables full of ties, nulls, repeats, dangling references and hot keys, yet true to their own keys."""
+    """Tables full of ties, nulls, repeats, dangling ids and hot keys, yet true to their own keys."""
     rng = random.Random(seed)
     tables = _tables(rng)
     return {**tables, "csv_records": _landing(rng, _tables(rng))}
@@ -95,7 +95,7 @@ def awkward_market(seed: int) -> dict[str, list]:
 
 def _tables(rng: random.Random) -> dict[str, list]:
     def key(prefix: str, count: int, nullable: bool = True) -> str | None:
-        """A third of the references go to one key, and a few to none that exists."""
+        """A third of the links go to one key, and a few to none that exists."""
         roll = rng.random()
         if roll < 0.03:
             return rng.choice([None, ""]) if nullable else ""

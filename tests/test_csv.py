@@ -140,6 +140,13 @@ def test_loading_again_adds_nothing_and_every_record_is_accounted_for(spark, awk
     assert profile["product_weight_g"] == {"type": "string", "non_null": lake.read("products").count()}
 
 
+@pytest.mark.parametrize("blank_as_null, blank", [(False, ""), (True, None)])
+def test_empty_text_becomes_null_only_on_request_and_never_in_an_id(spark, tmp_path, lake, blank_as_null, blank):
+    landing = open_landing(spark, write_files(tmp_path / "in", landed("sellers", [',01037,"",NA', "s,, ,AA"])))
+    load_tables(landing, lake, ["sellers"], blank_as_null)
+    assert rows_of(lake.read("sellers")) == [("", "01037", blank, "NA"), ("s", blank, " ", "AA")]
+
+
 def test_files_load_like_their_record_table(spark, awkward, tmp_path, lake, warehouse):
     records = awkward_market(seed=1)["csv_records"]
     renamed = [(drop, name.replace("shop_", "store_"), *rest) for drop, name, *rest in records]
