@@ -1,6 +1,7 @@
 """Loading landed CSV files into typed lake tables, with unreadable records kept apart."""
 
 import logging
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,7 +14,7 @@ from marketlake.plans.products import clean_products
 from marketlake.quality.measures import amount_of, empty_cells, null_cells
 from marketlake.sources.csv_records import REJECTED, parse_records
 from marketlake.sources.database import Database, open_database, partition_value
-from marketlake.sources.landing import Landing, landing_of_extract
+from marketlake.sources.landing import Landing, header_text, is_data_record, landing_of_extract
 from marketlake.sources.schemas import LANDED_TABLES, LOADABLE_TABLES, LOOKUP_TABLES, TEXT, TIME
 from marketlake.steps import side_by_side
 
@@ -48,12 +49,9 @@ def load_table(
     and kept in the table's notes. Product measures become numbers after that. Empty text stays '',
     unless `blank_as_null` is set and it is not an id.
     """
-    schema = LOADABLE_TABLES[table]
-    accepted = F.col("reason").isNull()
-    arrived = Observation()
-    parsed = parse_records(landing.data_records(table), schema).observe(
-        arrived, *(F.count_if(accepted & F.col(name).isNotNull()).alias(name) for name in schema.names)
-    )
+    schema, arrival = LOADABLE_TABLES[table], Observation()
+    records = parse_records(landing.records(table), schema).observe(arrival, *_arrival_counts(schema))
+    parsed = records.where(is_data_record())
     if table == "products":
         parsed = clean_products(parsed)
     if blank_as_null:
@@ -61,14 +59,22 @@ def load_table(
         parsed = parsed.withColumns({name: null_if_empty(name) for name in texts})
     good, bad = stage_parsed(lake, table, parsed)
 
-    counts = arrived.get if good else dict.fromkeys(schema.names, 0)
+    counts = Counter(arrival.get if good or bad else {})
     profile = {field.name: {"type": field.dataType.simpleString(), "non_null": counts[field.name]} for field in schema}
     log.info("%s arrived as %s", table, profile)
+    if odd_headers := counts["odd_headers"]:
+        log.warning("%d file(s) of %s have an unexpected header and were read by position", odd_headers, table)
     lake.commit(rejects_table(table), REJECTED, bad)
     stored = StructType([parsed.schema[name] for name in schema.names])
     lake.commit(table, stored, good, notes={**(notes or {}), "arrived_as": profile})
 
 
+def _arrival_counts(schema: StructType) -> list[Column]:
+    accepted = is_data_record() & F.col("reason").isNull()
+    filled = [F.count_if(accepted & F.col(name).isNotNull()).alias(name) for name in schema.names]
+    return [*filled, F.count_if(header_text() != ",".join(schema.names)).alias("odd_headers")]
+
+
 def load_tables(
     landing: Landing, lake: Database, tables: Iterable[str] = LANDED_TABLES, blank_as_null: bool = False
 ) -> None:

@@ -1,65 +1,18 @@
-"""Bringing stored tables up to date with later order exports, without building them again."""
+"""Bringing the seller and customer tables up to date with later order exports, without building them again."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.numbers import total_or_zero
-from marketlake.functions.status import is_delivered
-from marketlake.functions.times import day_of, time_of
-from marketlake.operators.frames import union_all
 from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize
 from marketlake.plans.customer_experience import customer_experience
-from marketlake.plans.item_details import order_items_detailed
-from marketlake.plans.order_changes import (
-    UPDATE_ORDER,
-    latest_updates,
-    of_accounts,
-    touched_accounts,
-    updated_order_ids,
-    with_updates_applied,
-)
-from marketlake.plans.sales import PURCHASED_AT
+from marketlake.plans.order_changes import of_accounts, touched_accounts, updated_order_ids, with_updates_applied
 from marketlake.plans.seller_scorecard import sellers_performance
 from marketlake.sources.database import Database, open_database
 from marketlake.sources.market import Market, read_market
-from marketlake.sources.schemas import ORDERS
 
-CURRENT_ORDERS = "orders_current"
 SCORECARD = "sellers_performance"
 CUSTOMER_TABLE = "customer_experience"
-ITEMS_BY_MONTH = "order_items_by_month"
-MONTH = "purchase_month"
-
-
-def merge_order_updates(lake: Database, updates: DataFrame, table: str = CURRENT_ORDERS) -> DataFrame:
-    """Merge a batch of exports into a stored orders table and return it.
-
-    Each row remembers the export it came from, so a batch that comes late or twice undoes nothing.
-    Only the orders named in the batch are compared; the others are copied through.
-    """
-    stored, named = lake.read(table), updated_order_ids(updates)
-    contested = union_all([stored.join(named, "order_id", "semi"), updates])
-    merged = union_all([stored.join(named, "order_id", "anti"), latest_updates(contested)])
-    return lake.write(table, merged.select(*ORDERS.names, *UPDATE_ORDER))
-
-
-def orders_upsert(spark: SparkSession, location: str, lake: str | None = None) -> DataFrame:
-    """Keep the stored orders current, and say of each whether it was inserted, updated or unchanged."""
-    market, database = read_market(spark, location), open_database(spark, lake)
-    if not database.exists(CURRENT_ORDERS):
-        database.write(CURRENT_ORDERS, market.orders)
-    current = merge_order_updates(database, market.updates)
-
-    row = F.struct(*ORDERS.names)
-    originals = market.orders.select("order_id", row.alias("original"))
-    outcome = (
-        F.when(F.col("original").isNull(), "inserted").when(F.col("original") == row, "unchanged").otherwise("updated")
-    )
-    updated = current.where(F.col("update_id").isNotNull()).join(originals, "order_id", "left")
-    columns = [*ORDERS.names, "update_id"]
-    untouched = current.where(F.col("update_id").isNull()).select(*columns, F.lit("unchanged").alias("outcome"))
-    return untouched.unionByName(updated.select(*columns, outcome.alias("outcome")))
 
 
 def replace_rows(lake: Database, table: str, keys: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -97,57 +50,3 @@ def customer_experience_refresh(spark: SparkSession, location: str, lake: str |
     touched = touched_accounts(market)
     fresh = customer_experience(of_accounts(with_updates_applied(market), touched))
     return replace_rows(database, CUSTOMER_TABLE, touched, fresh)
-
-
-def store_items_by_month(lake: Database, market: Market) -> None:
-    """Store the detailed items with one partition per purchase month."""
-    lake.write(ITEMS_BY_MONTH, _by_month(order_items_detailed(market, _purchase_month())), partition_by=MONTH)
-
-
-def backfill_months(lake: Database, market: Market, batch: DataFrame) -> set[str]:
-    """Apply a batch of order exports to the monthly table and return the months that were rewritten.
-
-    Only the items of the batch's orders are joined again. The months they leave or enter are
-    replaced in one step; the files of all other months are not touched.
-    """
-    named = updated_order_ids(batch)
-    theirs = market.replacing(
-        order_headers=latest_updates(batch), order_items=join_groups(market.items, named, "order_id", "semi")
-    )
-    rebuilt = materialize(order_items_detailed(theirs, _purchase_month()))
-    stored = lake.read(ITEMS_BY_MONTH)
-    left = join_groups(stored, named, "order_id", "semi")
-    months = {row[MONTH] for row in left.select(MONTH).union(rebuilt.select(MONTH)).distinct().collect()}
-    if months:
-        staying = join_groups(stored.where(F.col(MONTH).isin(months)), named, "order_id", "anti")
-        lake.replace_partitions(ITEMS_BY_MONTH, _by_month(staying.unionByName(rebuilt)), months)
-    return months
-
-
-def order_items_month_backfill(
-    spark: SparkSession, location: str, lake: str | None = None, since: str = "2024-01-01 00:00:00"
-) -> DataFrame:
-    """Store the monthly table if the lake has none, apply the exports made `since`, and sum up each month."""
-    market, database = read_market(spark, location), open_database(spark, lake)
-    if not database.exists(ITEMS_BY_MONTH):
-        store_items_by_month(database, market)
-    months = backfill_months(database, market, market.updates.where(F.col("exported_at") >= time_of(since)))
-    return (
-        database.read(ITEMS_BY_MONTH)
-        .groupBy(MONTH)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(is_delivered()).alias("delivered_rows"),
-            total_or_zero("price").alias("amount"),
-        )
-        .withColumn("rewritten", F.col(MONTH).isin(months))
-    )
-
-
-def _purchase_month() -> Column:
-    return F.coalesce(F.date_format(day_of(PURCHASED_AT), "yyyy-MM"), F.lit("unknown")).alias(MONTH)
-
-
-def _by_month(rows: DataFrame) -> DataFrame:
-    """Gather each month into files of even size, rather than a sliver of every month from every task."""
-    return rows.hint("rebalance", MONTH)

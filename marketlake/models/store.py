@@ -18,12 +18,19 @@ def store_model(lake: Database, name: str, model: Fitted, **notes) -> Fitted:
     through that, to the session, which cannot be sent to executors once it has observed a metric.
     """
     folder = f"fitted-{uuid.uuid4().hex}"
-    model.save(f"{lake.path(name)}/{folder}")
-    lake.commit(name, StructType(), [], notes={"folder": folder, **notes})
+    shelf = _shelf(lake)
+    model.save(f"{shelf.path(name)}/{folder}")
+    shelf.commit(name, StructType(), [], notes={"folder": folder, **notes})
     return load_model(lake, name, type(model))[0]
 
 
 def load_model(lake: Database, name: str, kind: type[Fitted]) -> tuple[Fitted, dict]:
     """The current model of that name, and its notes."""
-    notes = lake.current(name).notes
-    return kind.load(f"{lake.path(name)}/{notes['folder']}"), notes
+    shelf = _shelf(lake)
+    notes = shelf.current(name).notes
+    return kind.load(f"{shelf.path(name)}/{notes['folder']}"), notes
+
+
+def _shelf(lake: Database) -> Database:
+    """Models lie in a folder of their own, so that they are not listed as tables."""
+    return Database(lake.spark, f"{lake.root}/models")

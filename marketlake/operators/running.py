@@ -94,12 +94,12 @@ def per_group(rows: DataFrame, by: Sequence[str], compute: Callable[[DataFrame,
     `compute` is given whole groups and the way to take measures on them, which differs for the hot ones.
     """
     stored, row_count = materialize_counting(rows)
-    hot = hot_keys(stored, row_count, by)
     by_windows, by_ranges = partial(_by_windows, by), partial(_by_ranges, by)
-    if hot is None:
-        return compute(stored, by_windows)
     if not by:
         return compute(stored, by_ranges)
+    hot = hot_keys(stored, row_count, by)
+    if hot is None:
+        return compute(stored, by_windows)
     ordinary = compute(join_groups(stored, F.broadcast(hot), by, "anti"), by_windows)
     return ordinary.unionByName(compute(join_groups(stored, F.broadcast(hot), by, "semi"), by_ranges))
 

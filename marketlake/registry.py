@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from marketlake.jobs import build, export, history, refresh, sample
+from marketlake.jobs import build, export, history, monthly, refresh, sample
 from marketlake.models import categories, demand, recommendations, review_text, segments
 from marketlake.models import delivery as delivery_models
 from marketlake.quality import checks, keys, landed_files, orders, profiles, published, readiness, sources
@@ -85,10 +85,10 @@ JOBS = _by_name(
     build.build_customer_experience_by_person,
     build.build_order_items_detailed,
     checks.validate_sellers_performance,
-    refresh.orders_upsert,
+    monthly.orders_upsert,
     refresh.sellers_performance_refresh,
     refresh.customer_experience_refresh,
-    refresh.order_items_month_backfill,
+    monthly.order_items_month_backfill,
     history.order_status_history,
     sample.order_sample,
     export.reviews_csv_export,

@@ -50,5 +50,7 @@ def create_if_missing(lake: Database, table: str, schema: StructType) -> None:
 def add_batch(lake: Database, table: str, folders: list[str], batch_id: int) -> None:
     """Add staged folders to a table. It notes the last batch it took, so one repeated after a stop counts once."""
     stored = lake.current(table)
-    if stored.notes["batch"] < batch_id:
+    if batch_id < stored.notes["batch"]:
+        raise RuntimeError(f"{table} is ahead of its stream, whose progress must have been lost")
+    if batch_id > stored.notes["batch"]:
         lake.commit(table, StructType.fromJson(stored.schema), stored.folders + folders, notes={"batch": batch_id})

@@ -147,6 +147,14 @@ def test_empty_text_becomes_null_only_on_request_and_never_in_an_id(spark, tmp_p
     assert rows_of(lake.read("sellers")) == [("", "01037", blank, "NA"), ("s", blank, " ", "AA")]
 
 
+def test_an_unexpected_header_is_warned_of(spark, tmp_path, lake, caplog):
+    swapped = [("late", "shop_sellers_dataset.csv", 0, "seller_id,seller_zip_code_prefix,seller_state,seller_city")]
+    landing = open_landing(spark, write_files(tmp_path / "in", landed("sellers", ["s,1,x,y"]) + swapped))
+    load_tables(landing, lake, ["sellers"])
+    assert "1 file(s) of sellers have an unexpected header" in caplog.text
+    assert lake.notes("sellers")["arrived_as"]["seller_id"]["non_null"] == lake.read("sellers").count() == 1
+
+
 def test_files_load_like_their_record_table(spark, awkward, tmp_path, lake, warehouse):
     records = awkward_market(seed=1)["csv_records"]
     renamed = [(drop, name.replace("shop_", "store_"), *rest) for drop, name, *rest in records]

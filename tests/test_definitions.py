@@ -3,7 +3,7 @@
 import pytest
 
 from marketlake.definitions import definition
-from marketlake.jobs import build, etl, export, history, load, publish, refresh, sql_publish
+from marketlake.jobs import build, etl, export, history, load, monthly, publish, refresh, sql_publish
 from marketlake.operators import reach
 from marketlake.quality import checks, keys, landed_files, orders, profiles, published, readiness, sources
 from marketlake.reports import baskets, customers, delivery, payouts, reputation, reviews, sales, sellers
@@ -41,10 +41,10 @@ OTHERS = [
     publish.publish_warehouse,
     sql_publish.publish_to_sql_database,
     export.reviews_csv_export,
-    refresh.orders_upsert,
+    monthly.orders_upsert,
     refresh.sellers_performance_refresh,
     refresh.customer_experience_refresh,
-    refresh.order_items_month_backfill,
+    monthly.order_items_month_backfill,
     history.reviews_latest_per_order,
     checks.validate_sellers_performance,
     landed_files.landing_file_routing,

@@ -138,6 +138,7 @@ def test_segments_are_tight_and_the_stored_model_agrees(spark, small, lake):
     assert distances[np.arange(len(buyers)), buyers.segment].sum() < 0.4 * (points**2).to_numpy().sum()
     assert (distances.argmin(axis=1) == buyers.segment).mean() > 0.95
     assert rows_of(segments.Segments.load(lake).assign(result.drop("segment"))) == rows_of(result)
+    assert lake.tables() == []
 
 
 @pytest.mark.parametrize("extract", ["large", "awkward"])

@@ -5,21 +5,38 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import time_of
-from marketlake.jobs import refresh
+from marketlake.jobs import monthly, refresh
 from marketlake.jobs.sample import draw_orders, order_sample
 from marketlake.operators.frames import small_frame
 from marketlake.sources.database import partition_value
 from marketlake.sources.market import read_market
+from marketlake.sources.schemas import ORDER_UPDATES, ORDERS
 from tests.compare import assert_matches, rows_of, sql_rows
+from tests.markets import at
 
 
 def test_batches_merge_in_any_order_and_any_number_of_times(spark, awkward, lake):
     market = read_market(spark, awkward)
-    lake.write(refresh.CURRENT_ORDERS, market.orders)
+    monthly.store_orders(lake, market.orders)
     for exported in ("2024-02-01", "2023-12-31", "2024-01-01", "2023-12-31"):
-        merged = refresh.merge_order_updates(lake, market.updates.where(F.to_date("exported_at") == exported))
+        merged = monthly.merge_order_updates(lake, market.updates.where(F.to_date("exported_at") == exported))
     assert_matches(merged.select(market.orders.columns), awkward, "{{updated_orders}}")
-    assert_matches(refresh.orders_upsert(spark, awkward, lake.root), awkward, "{{orders_upsert}}")
+    assert_matches(monthly.orders_upsert(spark, awkward, lake.root), awkward, "{{orders_upsert}}")
+
+
+def test_a_merge_rewrites_only_touched_months_and_a_repeated_one_nothing(spark, lake):
+    def order(order_id: str, month: str) -> tuple:
+        return (order_id, "c", "created", at(f"2023-{month}-01"), None, None, None, None)
+
+    orders = [order("stays", "01"), order("moves", "02"), order("neighbour", "02")]
+    monthly.store_orders(lake, small_frame(spark, orders, ORDERS.toDDL()))
+    before = set(lake.folders(monthly.CURRENT_ORDERS))
+    updates = small_frame(spark, [(1, at("2024-01-01"), *order("moves", "03"))], ORDER_UPDATES.toDDL())
+    for _ in range(2):
+        merged = monthly.merge_order_updates(lake, updates)
+        assert lake.version_number(monthly.CURRENT_ORDERS) == 2
+    assert set(rows_of(merged.select(ORDERS.names))) == {orders[0], orders[2], order("moves", "03")}
+    assert [partition_value(folder) for folder in before & set(lake.folders(monthly.CURRENT_ORDERS))] == ["2023-01"]
 
 
 def test_a_refresh_recomputes_only_touched_sellers(spark, small, lake):
@@ -33,25 +50,25 @@ def test_a_refresh_recomputes_only_touched_sellers(spark, small, lake):
 
 def test_a_backfill_rewrites_only_touched_months_and_drops_an_emptied_one(spark, awkward, lake):
     market = read_market(spark, awkward)
-    refresh.store_items_by_month(lake, market)
-    before = {partition_value(folder): folder for folder in lake.folders(refresh.ITEMS_BY_MONTH)}
+    monthly.store_items_by_month(lake, market)
+    before = {partition_value(folder): folder for folder in lake.folders(monthly.ITEMS_BY_MONTH)}
     files = {path: path.stat().st_mtime_ns for path in Path(lake.root.removeprefix("file:")).rglob("*.parquet")}
     moved = market.orders.where(F.col("order_purchase_timestamp").cast("string").startswith("2022-09")).withColumns(
         {"order_purchase_timestamp": time_of("2030-01-01"), "update_id": F.lit(1), "exported_at": F.lit(1)}
     )
 
-    assert refresh.backfill_months(lake, market, moved) == {"2022-09", "2030-01"}
-    after = {partition_value(folder): folder for folder in lake.folders(refresh.ITEMS_BY_MONTH)}
+    assert monthly.backfill_months(lake, market, moved) == {"2022-09", "2030-01"}
+    after = {partition_value(folder): folder for folder in lake.folders(monthly.ITEMS_BY_MONTH)}
     assert set(before.items()) - set(after.items()) == {("2022-09", before["2022-09"])}
     assert all(path.stat().st_mtime_ns == written for path, written in files.items())
-    refresh.backfill_months(lake, market, moved)
-    assert_matches(lake.read(refresh.ITEMS_BY_MONTH).drop(refresh.MONTH), awkward, "{{order_items_detailed}}")
+    monthly.backfill_months(lake, market, moved)
+    assert_matches(lake.read(monthly.ITEMS_BY_MONTH).drop(monthly.MONTH), awkward, "{{order_items_detailed}}")
 
 
 def test_a_backfill_equals_a_rebuild_row_for_row(spark, awkward, lake):
-    refresh.order_items_month_backfill(spark, awkward, lake.root, since="2000-01-01")
+    monthly.order_items_month_backfill(spark, awkward, lake.root, since="2000-01-01")
     rebuilt = "WITH order_headers AS {{updated_orders}} SELECT * FROM {{order_items_detailed}}"
-    assert_matches(lake.read(refresh.ITEMS_BY_MONTH).drop(refresh.MONTH), awkward, rebuilt)
+    assert_matches(lake.read(monthly.ITEMS_BY_MONTH).drop(monthly.MONTH), awkward, rebuilt)
 
 
 def test_a_sample_has_exact_strata_and_all_related_rows(spark, awkward, lake):

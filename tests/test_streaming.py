@@ -11,7 +11,7 @@ from marketlake.jobs.load import rejects_table
 from marketlake.sources.landing import RecordTable
 from marketlake.sources.market import read_market
 from marketlake.sources.schemas import INT, ORDER_REVIEWS, TEXT, schema_of
-from marketlake.streaming.feed import Pace, arrivals
+from marketlake.streaming.feed import Pace, add_batch, arrivals, create_if_missing
 from marketlake.streaming.item_files import LANDED_ITEMS, follow_item_files
 from marketlake.streaming.live_table import LiveTable
 from marketlake.streaming.orders import ORDER_STATUS, PAID_ORDERS, follow_order_status, follow_paid_orders
@@ -117,3 +117,12 @@ def test_increments_count_once_when_a_folded_batch_is_repeated(spark, lake, play
     play(table.name, follow, "order_items")
     assert dict(rows_of(table.read(lake))) == Counter(item[3] for item in awkward_market(seed=1)["order_items"])
     assert len(lake.folders(table.name)) == 1
+
+
+def test_a_stream_that_lost_its_progress_is_refused(spark, lake):
+    create_if_missing(lake, "numbers", spark.range(0).schema)
+    for batch_id in (0, 1, 1):
+        add_batch(lake, "numbers", lake.stage("numbers", spark.range(3)), batch_id)
+    with pytest.raises(RuntimeError, match="ahead of its stream"):
+        add_batch(lake, "numbers", lake.stage("numbers", spark.range(3)), 0)
+    assert lake.read("numbers").count() == 6
