@@ -37,7 +37,8 @@ REVIEW_ALERTS = LiveTable("seller_review_alerts", ("seller_id", "window_start"),
 def follow_daily_sales(inbox: str, market: Market, lake: Database, pace: Pace = Pace()) -> StreamingQuery:
     """Keep `DAILY_SALES` at each seller's units, revenue and freight per purchase day.
 
-    Items arrive in `inbox` and count once each; their orders are looked up in `market`.
+    Items arrive in `inbox` and count once each. Their orders are looked up in `market` as it is when the
+    stream starts, so orders have to be loaded before their items arrive.
     """
 
     def added_sales(items: DataFrame) -> DataFrame:

@@ -55,6 +55,20 @@ def test_replacing_partitions_leaves_the_others_and_drops_the_emptied(spark, lak
         lake.replace_partitions("t", months((6, "007")), {"new"})
 
 
+def test_a_snapshot_is_superseded_only_once_no_table_reads_any_of_it(spark, lake):
+    def months(*names):
+        return small_frame(spark, [(1, name) for name in names], "n int, month string")
+
+    lake.write("t", months("a", "b"), partition_by="month")
+    lake.commit("borrower", lake.read("t").drop("month").schema, lake.folders("t")[:1])
+    for month in ("a", "b"):
+        lake.replace_partitions("t", months(month), {month})
+        assert lake.superseded_snapshots() == []
+    lake.write("borrower", spark.range(1))
+    [first] = lake.superseded_snapshots()
+    assert not any(local(first).name in path for table in lake.tables() for path in lake.read(table).inputFiles())
+
+
 def test_a_name_cannot_leave_the_database(lake):
     with pytest.raises(ValueError):
         lake.path("../elsewhere")
