@@ -1,10 +1,20 @@
 """Small file operations through Hadoop, so that they work on any file system Spark can read."""
 
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
+class ScratchFolder:
+    """A folder that this run has made, with the means to `release` it before the application ends."""
+
+    path: str
+    release: Callable[[], None]
+
+
 class Files:
     """The file system that holds `location`. Meant for markers and folder names, never for data."""
 
@@ -22,12 +32,17 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def make_scratch_folder(self, parent: str) -> str:
+    def make_scratch_folder(self, parent: str) -> ScratchFolder:
         """Make a new, empty folder in `parent`. That folder alone is removed when the application ends."""
         folder = f"{parent}/scratch-{uuid.uuid4().hex}"
         self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
-        return folder
+
+        def release() -> None:
+            self._system.delete(self._path(folder), True)
+            self._system.cancelDeleteOnExit(self._path(folder))
+
+        return ScratchFolder(folder, release)
 
     def matching(self, pattern: str) -> list[str]:
         """Qualified paths that match a glob pattern, sorted."""
@@ -45,11 +60,14 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode("utf-8"))
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a new file that appears whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, path)

@@ -1,26 +1,80 @@
 """Cutting lineage in a way that survives the loss of executors."""
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.session import new_scratch_folder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a table under `spark.checkpoint.dir` and read that instead, in `spark` if given.
 
     Unlike an RDD checkpoint, the table has a known size and prunable columns, so later joins are
-    planned on facts. It is removed when the application ends.
+    planned on facts. It is removed at the end of the enclosing `scratch_scope`, or of the application.
     """
     spark = spark or rows.sparkSession
-    folder = f"{new_scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = new_scratch_folder(spark)
+    if scope := _scope.get():
+        scope.callback(folder.release)
+    with _dropping_shuffle_files(rows.sparkSession):
+        rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """`materialize`, also counting on the way all rows, or those that meet `condition`."""
+    return materialize_measuring(rows, F.count("*") if condition is None else F.count_if(condition))
+
+
+def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple:
+    """`materialize`, also taking aggregates on the way. Returns the table, followed by their values."""
     observation = Observation()
-    counted = F.count("*") if condition is None else F.count_if(condition)
-    stored = materialize(rows.observe(observation, counted.alias("rows")))
-    return stored, observation.get["rows"]
+    names = [f"measure_{number}" for number in range(len(aggregates))]
+    stored = materialize(rows.observe(observation, *(value.alias(name) for value, name in zip(aggregates, names))))
+    return stored, *(observation.get[name] for name in names)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """The tables that this thread materializes inside the block are removed when it ends."""
+    with ExitStack() as scope, _within(scope):
+        yield
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and then remove the tables that it made on the way."""
+    outer = _scope.get()
+    with scratch_scope():
+        result = compute()
+        with _within(outer):
+            return materialize(result)
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads a stored step's shuffle files again, yet Spark would keep them until it collects garbage."""
+    if spark.conf.get(_DROP_SHUFFLE_FILES, None) is not None:
+        yield
+        return
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_DROP_SHUFFLE_FILES)
+
+
+@contextmanager
+def _within(scope: ExitStack | None) -> Iterator[None]:
+    token = _scope.set(scope)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
