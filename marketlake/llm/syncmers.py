@@ -51,9 +51,19 @@ class Syncmers:
         """Where two fingerprinted texts agree: an array of `left_start`, `right_start` and `length`, in bytes."""
         prepare_workers(SparkSession.active())
         passage = StructType.fromDDL("left_start long, right_start long, length long")
-        return for_each_value(lambda a, b: list(zip(*self.match(unpack(a), unpack(b)))), ArrayType(passage))(
-            left, right
-        )
+        passages = for_each_value(lambda a, b: list(zip(*self.match(unpack(a), unpack(b)))), ArrayType(passage))
+        return passages(left, right)
+
+    def against(self, text: Column, *others: Column) -> Column:
+        """For `text` and then each of `others`, its `fingerprint` and its `likeness` to `text`, in one pass."""
+        prepare_workers(SparkSession.active())
+
+        def compared(*texts: bytes | None) -> list[tuple[str, float]]:
+            prints = [self.pack(own) for own in texts]
+            return [(own, self.compare(prints[0], own)) for own in prints]
+
+        result = ArrayType(StructType.fromDDL("fingerprint string, likeness double"))
+        return for_each_value(compared, result)(*(own.cast("binary") for own in (text, *others)))
 
     def anchors(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Positions and hashes of the closed syncmers."""
