@@ -11,24 +11,25 @@ import json
 import math
 import re
 import struct
-from collections.abc import Callable, Iterator
-from itertools import count
+from collections.abc import Callable
+from functools import cached_property
+from itertools import count, islice
 
 import ahocorasick
 import numpy as np
-import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from marketlake.files import Files
+from marketlake.llm.corpus import with_fields
 from marketlake.llm.workers import for_each_value, prepare_workers, ranges
 
 ID_BYTES = 4
 
-# How many encoded words, and how many verdicts on pairs of tokens, a task remembers.
-MEMO_ENTRIES = 400_000
+# How many encoded words, and how many verdicts on pairs of tokens, a worker remembers. Each takes about 130 bytes.
+MEMO_ENTRIES = 650_000
 
 # Letters and numbers added after Unicode 16, which the tokenizer format still takes for symbols.
 _NEWER = (
@@ -66,13 +67,18 @@ class Tokenizer:
 
     def encode(self, text: Column) -> Column:
         tables = self._tables
+        return for_each_value(lambda own: tables.value.encoder.encode(own or b""), BinaryType())(text.cast("binary"))
 
-        def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(tables.value)
-            for texts in batches:
-                yield pa.array([encoder.encode(text.as_py() or b"") for text in texts], pa.binary())
+    def round_trip(self, text: Column) -> Column:
+        """The `token_ids` of the text and what is `decoded` from them, in one pass."""
+        tables = self._tables
+
+        def there_and_back(own: bytes | None) -> tuple[bytes, str]:
+            packed = tables.value.encoder.encode(own or b"")
+            return packed, tables.value.decode(packed)
 
-        return F.arrow_udf(encode_batches, BinaryType())(text.cast("binary"))
+        result = StructType.fromDDL("token_ids binary, decoded string")
+        return for_each_value(there_and_back, result)(text.cast("binary"))
 
     def decode(self, ids: Column) -> Column:
         """Unknown ids give nothing, and bytes that are not UTF-8 give the replacement character."""
@@ -80,9 +86,12 @@ class Tokenizer:
         return for_each_value(lambda packed: tables.value.decode(packed or b""), StringType())(ids)
 
 
-def with_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add, or replace, the `token_ids` and `n_tokens` of each row's `text`. Nothing is shuffled."""
-    encoded = docs.withColumn("token_ids", tokenizer.encode(F.col("text")))
+def with_tokens(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False) -> DataFrame:
+    """Add, or replace, each `text`'s `token_ids`, `n_tokens` and, if asked, what is `decoded`. Nothing is shuffled."""
+    if decode:
+        encoded = with_fields(docs, tokenizer.round_trip(F.col("text")), ["token_ids", "decoded"])
+    else:
+        encoded = docs.withColumn("token_ids", tokenizer.encode(F.col("text")))
     return encoded.withColumn("n_tokens", (F.length("token_ids") / ID_BYTES).cast("long"))
 
 
@@ -104,7 +113,7 @@ class Tables:
         for rank, merge in enumerate(description["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             pair, token = (ids[left], ids[right]), ids[left + right]
-            if token not in reachable and reachable.issuperset(pair) and self.compatible(pair):
+            if token not in reachable and reachable.issuperset(pair) and self.compatible(*pair):
                 reachable.add(token)
                 self.merge_rank[pair], self.parts[token], self.rank[token] = rank, pair, rank
 
@@ -121,9 +130,13 @@ class Tables:
         self.offsets = np.cumsum([0, *self.lengths, 0])
         self.contents = np.frombuffer(b"".join(contents), np.uint8)
 
-    def compatible(self, pair: tuple[int, int]) -> bool:
+    @cached_property
+    def encoder(self) -> "Encoder":
+        """Made where it is first used, so that what it has learned serves all tasks of a worker."""
+        return Encoder(self)
+
+    def compatible(self, left: int, right: int) -> bool:
         """Undo the merges at the seam of two tokens, latest first, looking for one across it that would come sooner."""
-        left, right = pair
         rank, limit = self.rank, math.inf
         while self.merge_rank.get((left, right), math.inf) >= limit:
             if rank[left] > rank[right]:
@@ -154,8 +167,8 @@ class Encoder:
 
     def __init__(self, tables: Tables):
         self._tables = tables
-        self._compatible = _Memo(tables.compatible)
-        self._after_space = _Memo(lambda word: self._encode_split(b" " + word))
+        self._compatible = _Memo(lambda pair: tables.compatible(*divmod(pair, len(tables.lengths))))
+        self._after_space = _Memo(self._encode_after_space, keep=lambda word: len(word) <= _LONGEST_REMEMBERED)
         longest_first = sorted(tables.special, key=len, reverse=True)
         self._special = re.compile(b"(%s)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
 
@@ -166,31 +179,32 @@ class Encoder:
                 packed.append(struct.pack("<I", self._tables.special[part]))
             else:
                 words = iter(_WORD_START.split(part))
-                packed.append(self._encode_split(next(words)))
+                packed.extend(map(self._backtrack, _pieces(next(words))))
                 packed.extend(map(self._after_space.__getitem__, words))
         return b"".join(packed)
 
-    def _encode_split(self, text: bytes) -> bytes:
-        tokens = []
-        for piece in _SPLIT.findall(text.decode("utf-8", "replace")):
-            tokens += self._backtrack(piece if piece.isascii() else piece.encode().decode("latin-1"))
-        return struct.pack(f"<{len(tokens)}I", *tokens)
+    def _encode_after_space(self, word: bytes) -> bytes:
+        """A word with punctuation is often new when its letters are not, so those are looked up in turn."""
+        if word.isalpha():
+            return self._backtrack(b" " + word)
+        first, *rest = _pieces(b" " + word)
+        return b"".join([self._after_space[first[1:]] if rest else self._backtrack(first), *map(self._backtrack, rest)])
 
-    def _backtrack(self, piece: str) -> list[int]:
-        """The tokens of a piece that has one character for each of its bytes."""
+    def _backtrack(self, piece: bytes) -> bytes:
+        """The packed tokens of one match of the split."""
         lengths, shorter, compatible = self._tables.lengths, self._tables.shorter, self._compatible
-        size = len(piece)
+        size, vocabulary = len(piece), len(lengths)
         longest = [0] * size
-        for last, (token, reach) in self._tables.automaton.iter(piece):
+        for last, (token, reach) in self._tables.automaton.iter(piece.decode("latin-1")):
             longest[last - reach] = token
         dead_end = bytearray(size + 1)
         tokens, position, token = [], 0, longest[0]
         while True:
             end = position + lengths[token]
-            if not dead_end[end] and (not tokens or compatible[tokens[-1], token]):
+            if not dead_end[end] and (not tokens or compatible[tokens[-1] * vocabulary + token]):
                 tokens.append(token)
                 if end == size:
-                    return tokens
+                    return struct.pack(f"<{len(tokens)}I", *tokens)
                 position, token = end, longest[end]
             elif shorter[token] is not None:
                 token = shorter[token]
@@ -201,20 +215,26 @@ class Encoder:
 
 
 class _Memo(dict):
-    """The results of a function for short arguments, forgotten whenever there are too many."""
+    """The results of a function. When full it forgets the later half, since frequent arguments came early."""
 
-    def __init__(self, function: Callable):
-        self._function = function
+    def __init__(self, function: Callable, keep: Callable = lambda key: True):
+        self._function, self._keep = function, keep
 
     def __missing__(self, key):
         if len(self) >= MEMO_ENTRIES:
+            earlier = dict(islice(self.items(), MEMO_ENTRIES // 2))
             self.clear()
+            self.update(earlier)
         value = self._function(key)
-        if len(key) <= _LONGEST_REMEMBERED:
+        if self._keep(key):
             self[key] = value
         return value
 
 
+def _pieces(text: bytes) -> list[bytes]:
+    return [piece.encode() for piece in _SPLIT.findall(text.decode("utf-8", "replace"))]
+
+
 def _byte_alphabet() -> dict[int, int]:
     """Vocabularies write a visible Latin-1 byte as itself, and the others, in order, as code points from 256."""
     hidden = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]

@@ -71,12 +71,12 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
-    tokenizer = bpe_tokenizer(spark, tokenizer_dir)
-    return bpe.with_tokens(read_table(spark, location, "documents"), tokenizer).select(
+    docs = read_table(spark, location, "documents")
+    return bpe.with_tokens(docs, bpe_tokenizer(spark, tokenizer_dir), decode=True).select(
         "doc_id",
         "n_tokens",
         _sha256(F.col("token_ids")).alias("ids_sha256"),
-        _sha256(tokenizer.decode(F.col("token_ids"))).alias("decoded_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
     )
 
 
