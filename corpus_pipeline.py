@@ -48,9 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text, null as empty, by its packed token ids, and say whether they decode to it."""
-    tokenizer = bpe_tokenizer(apply_defaults(spark))
-    round_trip = tokenizer.decode(F.col("token_ids")) == F.coalesce("text", F.lit(""))
-    encoded = bpe.with_tokens(docs, tokenizer)
+    encoded = bpe.with_tokens(docs, bpe_tokenizer(apply_defaults(spark)), decode=True)
+    round_trip = F.col("decoded") == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trip.alias("round_trip"))
 
 
