@@ -6,16 +6,14 @@ cumulative weights the t-th van der Corput point falls, and a source's n-th slot
 every stretch of the order, not only the whole, holds the sources in their proportions.
 """
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.corpus import KEY, WORD, document_key, whole_text, with_facts
 from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize, materialize_measuring
 from marketlake.operators.running import group_sum, running_count, running_sum, with_running
+from marketlake.session import shuffle_partitions
 
 _DOCUMENT = ["source", *KEY]
 
@@ -90,8 +88,8 @@ def schedule(sources: DataFrame) -> DataFrame:
     points = sources.sparkSession.range(2**bits).toDF("slot").withColumn("point", _reverse(F.col("slot"), bits))
     points = points.where(F.col("point") < (total or 0)).withColumn("cell", _divide(F.col("point"), _CELL_POINTS))
     slots = points.join(cells, "cell").where((F.col("point") >= start) & (F.col("point") < F.col("end")))
-    ranked = with_running(slots.select("source", "slot"), ["source"], ["slot"], rank=running_count())
-    return ranked.select("slot", "source", (F.col("rank") - 1).alias("block"))
+    ranked = _with_total_so_far(slots.select("source", "slot"), F.lit(1), [F.col("slot")], bits)
+    return ranked.select("slot", "source", (F.col("reached") - 1).alias("block"))
 
 
 def words_taken(sizes: DataFrame, order: DataFrame) -> DataFrame:
@@ -114,8 +112,9 @@ def _parts(sizes: DataFrame, quotas: DataFrame, block_words: int, seed: int) ->
     """Lay each source's shuffled passes end to end, up to its quota, and cut them at the borders of blocks."""
     epochs = F.explode(_covering(F.lit(0), F.col("quota"), F.col("source_size")))
     passes = join_groups(sizes.where("size > 0"), quotas, "source", "inner").withColumn("epoch", epochs)
-    shuffled = ["epoch", F.xxhash64(F.lit(seed), "epoch", *KEY), *KEY]
-    stream = with_running(passes.drop("source_size"), ["source"], shuffled, reached=running_sum("size"))
+    shuffled = [F.xxhash64(F.lit(seed), "epoch", *KEY), *KEY]
+    stream = _with_total_so_far(passes, F.col("size"), shuffled, 64, "epoch")
+    stream = stream.withColumn("reached", F.col("reached") + F.col("epoch") * F.col("source_size"))
     start, end = F.col("reached") - F.col("size"), F.least("reached", "quota")
     block_start = F.col("block") * block_words
     first, last = F.greatest(start, block_start), F.least(end, block_start + block_words)
@@ -135,6 +134,21 @@ def _parts(sizes: DataFrame, quotas: DataFrame, block_words: int, seed: int) ->
     )
 
 
+def _with_total_so_far(rows: DataFrame, value: Column, order: list, bits: int, *apart: str) -> DataFrame:
+    """Add `reached`, the running sum of `value` within each source and the columns `apart`.
+
+    The first key of `order` is spread evenly over `bits` bits. Its leading bits therefore cut a source of any size into
+    even buckets, each of which is summed on its own and then raised by the total of the buckets before it.
+    """
+    leading = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
+    rows = rows.withColumn("bucket", F.shiftright(order[0], max(0, bits - leading)))
+    group, bucket = ["source", *apart], ["source", *apart, "bucket"]
+    before = F.sum("total").over(Window.partitionBy(*group).orderBy("bucket")) - F.col("total")
+    offsets = rows.groupBy(*bucket).agg(F.sum(value).alias("total")).select(*bucket, before.alias("before"))
+    within = F.sum(value).over(Window.partitionBy(*bucket).orderBy(*order))
+    return join_groups(rows, offsets, bucket).withColumn("reached", F.col("before") + within).drop("bucket", "before")
+
+
 def _covering(start: Column, end: Column, width: Column | int) -> Column:
     """The numbers of the cells of `width` that the range from `start` up to `end` touches."""
     return F.sequence(_divide(start, width), _divide(end - 1, width))
@@ -145,5 +159,4 @@ def _divide(value: Column, by: Column | int) -> Column:
 
 
 def _reverse(value: Column, bits: int) -> Column:
-    moved = (F.shiftleft(F.shiftright(value, bit).bitwiseAND(1), bits - 1 - bit) for bit in range(bits))
-    return reduce(operator.add, moved)
+    return F.conv(F.reverse(F.lpad(F.bin(value), bits, "0")), 2, 10).cast("long")
