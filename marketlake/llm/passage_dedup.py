@@ -5,8 +5,8 @@ that match nothing. So the suffixes are first dealt into buckets that no long ma
 
 1. Every window of `min_bytes` gets an anchor, the least hash among its shorter substrings. Equal windows
    have equal anchors. Consecutive windows with one anchor form a segment.
-2. A segment whose anchor occurs only once holds no repeated window, and its text never moves. Of
-   identical segments only the first goes on, however many there are.
+2. Of identical segments only the first goes on, however many there are. One whose anchor then occurs
+   only once can match no other, and its text never moves.
 3. An anchor with too much text, as at the edge of a passage that many documents quote, is split by
    cutting its segments again with longer substrings, at last with the window itself.
 4. Each bucket of anchors gets its suffix array. The previous and next smaller positions in that order
@@ -74,16 +74,15 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, keep_first: bool, anchor_by
     spans = []
     for gram in sorted({math.ceil(min_bytes / 4), min_bytes - min_bytes // 16, min_bytes}):
         segments = materialize_result(partial(_segments_sharing_anchors, pieces, min_bytes, gram))
-        kinds = materialize(
-            segments.groupBy("anchor", "digest", "size").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        )
-        copied = kinds.where(F.col("first") != F.col("last")).select("digest", "first")
-        copies = segments.join(copied, "digest")
-        spans.append((copies.where(place != F.col("first")) if keep_first else copies).select(*KEY, "start", end))
-
-        distinct = _with_content(kinds.select("first.*", "size", "anchor"), pieces)
+        ends = F.min(place).alias("first"), F.max(place).alias("last")
+        kinds = materialize(segments.groupBy("anchor", "digest", "size").agg(*ends, F.max("recurs").alias("recurs")))
+        copies = segments.join(kinds.where(F.col("first") != F.col("last")).select("digest", "first"), "digest")
+        copies = copies.where(place != F.col("first")) if keep_first else copies
+        spans.append(materialize(copies.select(*KEY, "start", end)))
+
+        distinct = _with_content(_sharing_anchors(kinds).select("first.*", "size", "anchor"), pieces)
         distinct, total = materialize_measuring(distinct, F.sum("size"))
-        loads = kinds.groupBy("anchor").agg(F.sum("size").alias("size"))
+        loads = distinct.groupBy("anchor").agg(F.sum("size").alias("size"))
         crowded, crowded_count = materialize_counting(loads.where(F.col("size") > anchor_bytes).select("anchor"))
         search = partial(_search, math.ceil(2 * (total or 1) / anchor_bytes), min_bytes, keep_first)
         if not crowded_count or gram == min_bytes:
@@ -91,7 +90,8 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, keep_first: bool, anchor_by
             break
         spans.append(search(distinct.join(crowded, "anchor", "anti")))
         pieces = distinct.join(crowded, "anchor", "semi").select(*KEY, F.col("start").alias("origin"), "content")
-    return union_all(spans).groupBy(*KEY).agg(*(F.collect_list(name).alias(f"{name}s") for name in ("start", "end")))
+    listed = union_all(spans).groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return listed.select(*KEY, F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
 
 
 def _segments_sharing_anchors(pieces: DataFrame, window: int, gram: int) -> DataFrame:
@@ -110,7 +110,10 @@ def _segments_sharing_anchors(pieces: DataFrame, window: int, gram: int) -> Data
                 columns = [*owners.columns, starts, sizes, anchors, recurs, pa.array(digests, pa.binary())]
                 yield pa.record_batch(columns, [*_PIECE, "start", "size", "anchor", "recurs", "digest"])
 
-    segments = materialize(pieces.mapInArrow(cut, _SEGMENTS))
+    return _sharing_anchors(materialize(pieces.mapInArrow(cut, _SEGMENTS)))
+
+
+def _sharing_anchors(segments: DataFrame) -> DataFrame:
     uses = segments.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("uses"))
     shared = uses.where("uses > 1").select("anchor")
     return join_groups(segments, shared, "anchor", "semi")
@@ -142,7 +145,7 @@ def _with_content(segments: DataFrame, pieces: DataFrame) -> DataFrame:
         return segment.withField("content", part)
 
     parts = let(F.col("content"), lambda content: F.transform("segments", lambda segment: filled(content, segment)))
-    return pieces.join(wanted.hint("shuffle_hash"), _PIECE).select(*KEY, F.inline(parts))
+    return pieces.join(wanted.hint("shuffle_hash"), _PIECE).select(*_PIECE, F.inline(parts)).distinct()
 
 
 def _search(buckets: int, min_bytes: int, keep_first: bool, segments: DataFrame) -> DataFrame:
