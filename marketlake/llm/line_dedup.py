@@ -144,11 +144,11 @@ def _later_members(suffixes: DataFrame, min_lines: int) -> DataFrame:
     """
     depths = range(1, min_lines + 1)
     borders = {f"interval_{depth}": running_sum((F.col("lcp") < depth).cast("int")) for depth in depths}
-    numbered = with_running(suffixes, ["symbol"], SUFFIX_ORDER, **borders)
-    members = materialize(numbered.drop("ranks")).select(
-        "sequence", "offset", "symbol", "lcp", F.posexplode(F.array(*borders)).alias("below", "interval")
+    numbered = with_running(suffixes, [], SUFFIX_ORDER, **borders)
+    members = materialize(numbered.drop("ranks", "symbol")).select(
+        "sequence", "offset", "lcp", F.posexplode(F.array(*borders)).alias("below", "interval")
     )
-    interval, place = ["symbol", "below", "interval"], F.struct("sequence", "offset")
+    interval, place = ["below", "interval"], F.struct("sequence", "offset")
     runs = members.groupBy(*interval).agg(
         F.min(F.when(F.col("lcp") > F.col("below"), F.col("lcp"))).alias("lines"), F.min(place).alias("earliest")
     )

@@ -2,7 +2,7 @@
 
 A suffix is a `sequence` and an `offset` in it. It is sorted by prefix doubling (Manber and Myers,
 1993): its rank by its first 2w symbols follows from its own rank by w and that of the suffix w further on.
-Windows run over one sequence, or over the suffixes of one first symbol, which are cut into ranges if many.
+Windows run over one sequence or one range of the array, so a frequent symbol is spread like any other.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,7 +63,8 @@ def _with_lcp(suffixes: DataFrame, symbols: DataFrame) -> DataFrame:
     """
     along = Window.partitionBy("sequence").orderBy("offset")
     before = F.col("before")
-    rows = with_running(suffixes, ["symbol"], SUFFIX_ORDER, before=previous(F.struct(*_SUFFIX, "rest", "ranks")))
+    rows = with_running(suffixes, [], SUFFIX_ORDER, before=previous(F.struct(*_SUFFIX, "symbol", "rest", "ranks")))
+    rows = rows.withColumn("before", F.when(before["symbol"] == F.col("symbol"), before))
     diagonal = F.struct(before["sequence"].alias("sequence"), (before["offset"] - F.col("offset")).alias("shift"))
     reducible = before.isNotNull() & F.lag(diagonal).over(along).eqNullSafe(diagonal)
     sure, most = _shared_width(F.col("ranks"), before["ranks"]), F.least("rest", before["rest"])
