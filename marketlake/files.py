@@ -1,5 +1,6 @@
 """Small file operations through Hadoop, so that they work on any file system Spark can read."""
 
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -79,3 +80,8 @@ class Files:
 
     def _glob(self, pattern: str):
         return self._system.globStatus(self._path(pattern)) or []
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches just `path`."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

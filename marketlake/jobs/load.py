@@ -1,6 +1,7 @@
 """Loading landed CSV files into typed lake tables, with unreadable records kept apart."""
 
 import logging
+import uuid
 from collections import Counter
 from collections.abc import Iterable
 
@@ -12,10 +13,11 @@ from marketlake.functions.text import null_if_empty
 from marketlake.operators.frames import union_all
 from marketlake.plans.products import clean_products
 from marketlake.quality.measures import amount_of, empty_cells, null_cells
+from marketlake.quality.readiness import NotReady
 from marketlake.sources.csv_records import REJECTED, parse_records
 from marketlake.sources.database import Database, open_database, partition_value
 from marketlake.sources.landing import Landing, header_text, is_data_record, landing_of_extract
-from marketlake.sources.schemas import LANDED_TABLES, LOADABLE_TABLES, LOOKUP_TABLES, TEXT, TIME
+from marketlake.sources.schemas import FILES, LANDED_TABLES, LOADABLE_TABLES, LOOKUP_TABLES, TEXT, TIME
 from marketlake.steps import side_by_side
 
 log = logging.getLogger(__name__)
@@ -30,10 +32,13 @@ def rejects_table(table: str) -> str:
 
 
 def stage_parsed(lake: Database, table: str, parsed: DataFrame) -> tuple[list[str], list[str]]:
-    """Write parsed records in a single pass; return the folders of the accepted and of the rejected."""
+    """Write parsed records in a single pass; return the folders of the accepted and of the rejected.
+
+    Accepted records keep their text only in `order_updates`, where it settles ties between exports.
+    """
     rejected = F.col("reason").isNotNull()
-    sorted_out = parsed.withColumns({"record_text": F.when(rejected, F.col("record_text")), "rejected": rejected})
-    folders = lake.stage(table, sorted_out, partition_by="rejected")
+    text = F.when(rejected | F.lit(table == "order_updates"), F.col("record_text"))
+    folders = lake.stage(table, parsed.withColumns({"record_text": text, "rejected": rejected}), "rejected")
     return (
         [folder for folder in folders if partition_value(folder) == "false"],
         [folder for folder in folders if partition_value(folder) == "true"],
@@ -41,32 +46,56 @@ def stage_parsed(lake: Database, table: str, parsed: DataFrame) -> tuple[list[st
 
 
 def load_table(
-    landing: Landing, lake: Database, table: str, notes: dict | None = None, blank_as_null: bool = False
+    landing: Landing,
+    lake: Database,
+    table: str,
+    notes: dict | None = None,
+    blank_as_null: bool = False,
+    by_name: bool = False,
 ) -> None:
     """Replace a lake table, and the table of its rejects, with what its landed files hold.
 
-    The type and non-null count of each column as it arrived are measured during the write, logged,
-    and kept in the table's notes. Product measures become numbers after that. Empty text stays '',
-    unless `blank_as_null` is set and it is not an id.
+    Fields are taken by position, or `by_name` as each file's header says. The type and non-null count
+    of each column as it arrived are measured during the write, logged, and kept in the table's notes.
+    Product measures become numbers after that. Empty text stays '', unless `blank_as_null` is set and it
+    is not an id. The notes also say in which folders the names of the loaded `files` can be read.
     """
     schema, arrival = LOADABLE_TABLES[table], Observation()
-    records = parse_records(landing.records(table), schema).observe(arrival, *_arrival_counts(schema))
-    parsed = records.where(is_data_record())
-    if table == "products":
-        parsed = clean_products(parsed)
-    if blank_as_null:
-        texts = [name for name in schema.names if parsed.schema[name].dataType == TEXT and not name.endswith("_id")]
-        parsed = parsed.withColumns({name: null_if_empty(name) for name in texts})
+    records = parse_records(landing.records(table), schema, by_name).observe(arrival, *_arrival_counts(schema))
+    parsed = cleaned(table, records, blank_as_null)
     good, bad = stage_parsed(lake, table, parsed)
 
     counts = Counter(arrival.get if good or bad else {})
     profile = {field.name: {"type": field.dataType.simpleString(), "non_null": counts[field.name]} for field in schema}
     log.info("%s arrived as %s", table, profile)
-    if odd_headers := counts["odd_headers"]:
+    if (odd_headers := counts["odd_headers"]) and not by_name:
         log.warning("%d file(s) of %s have an unexpected header and were read by position", odd_headers, table)
-    lake.commit(rejects_table(table), REJECTED, bad)
-    stored = StructType([parsed.schema[name] for name in schema.names])
-    lake.commit(table, stored, good, notes={**(notes or {}), "arrived_as": profile})
+    load = {"load": uuid.uuid4().hex}
+    lake.commit(rejects_table(table), REJECTED, bad, notes=load)
+    hidden = ["record_text"] if table == "order_updates" else []
+    lake.commit(
+        table,
+        StructType([parsed.schema[name] for name in [*schema.names, *hidden]]),
+        good,
+        notes={**(notes or {}), **load, "arrived_as": profile, "files": good + bad, "blank_as_null": blank_as_null},
+        view=f"SELECT {', '.join(schema.names)} FROM {{rows}}" if hidden else None,
+    )
+
+
+def cleaned(table: str, records: DataFrame, blank_as_null: bool = False) -> DataFrame:
+    """The parsed records of a table as they are stored: without headers, and with product measures as numbers."""
+    parsed = records.where(is_data_record())
+    if table == "products":
+        parsed = clean_products(parsed)
+    names = [name for name in LOADABLE_TABLES[table].names if blank_as_null and not name.endswith("_id")]
+    return parsed.withColumns({name: null_if_empty(name) for name in names if parsed.schema[name].dataType == TEXT})
+
+
+def loaded_files(lake: Database, table: str) -> DataFrame:
+    """The `drop_folder` and `file_name` of each file whose records a loaded table has taken."""
+    if "files" not in (notes := lake.notes(table)):
+        raise NotReady(f"{table} was not loaded from files, so it is unknown which of them it holds")
+    return lake.read_staged(FILES, notes["files"]).distinct()
 
 
 def _arrival_counts(schema: StructType) -> list[Column]:
@@ -76,10 +105,14 @@ def _arrival_counts(schema: StructType) -> list[Column]:
 
 
 def load_tables(
-    landing: Landing, lake: Database, tables: Iterable[str] = LANDED_TABLES, blank_as_null: bool = False
+    landing: Landing,
+    lake: Database,
+    tables: Iterable[str] = LANDED_TABLES,
+    blank_as_null: bool = False,
+    by_name: bool = False,
 ) -> None:
     """Load several tables side by side. Loading again replaces them, so nothing is doubled."""
-    side_by_side(lake.spark, tables, lambda table: load_table(landing, lake, table, blank_as_null=blank_as_null))
+    side_by_side(lake.spark, tables, lambda table: load_table(landing, lake, table, None, blank_as_null, by_name))
 
 
 def rejected_records(lake: Database, tables: Iterable[str] = LANDED_TABLES) -> DataFrame:
@@ -150,6 +183,30 @@ def load_rejected_records(spark: SparkSession, location: str, lake: str | None =
     return database.write(QUARANTINE, rejected_records(database))
 
 
+def load_by_header_name(spark: SparkSession, location: str, lake: str | None = None) -> DataFrame:
+    """Load the seven tables from an extract's later drops, whose columns vary, and report on each stored column."""
+    database = open_database(spark, lake)
+    load_tables(landing_of_extract(spark, location, "csv_later_records"), database, by_name=True)
+
+    def columns(table: str) -> DataFrame:
+        rows = database.read(table)
+        counts = [
+            F.struct(F.lit(name).alias("name"), F.count(name).alias("filled"), F.count_distinct(name).alias("distinct"))
+            for name in rows.columns
+        ]
+        measured = rows.agg(F.count("*").alias("loaded_rows"), F.array(*counts).alias("counts"))
+        return measured.select("loaded_rows", F.inline("counts")).select(
+            F.lit(table).alias("table_name"),
+            F.col("name").alias("column_name"),
+            "loaded_rows",
+            database.read(rejects_table(table)).agg(F.count("*")).scalar().alias("rejected_rows"),
+            (F.col("loaded_rows") - F.col("filled")).alias("null_cells"),
+            F.col("distinct").alias("distinct_values"),
+        )
+
+    return union_all(map(columns, LANDED_TABLES))
+
+
 def _loaded(spark: SparkSession, location: str, lake: str | None, tables: Iterable[str]) -> Database:
     database = open_database(spark, lake)
     load_tables(landing_of_extract(spark, location), database, tables)

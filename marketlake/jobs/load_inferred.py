@@ -13,38 +13,43 @@ from pyspark.sql import functions as F
 
 from marketlake.jobs.load import rejects_table
 from marketlake.operators.frames import small_frame, union_all
-from marketlake.operators.lineage import materialize
-from marketlake.operators.ranking import greatest_per_key
+from marketlake.operators.lineage import materialize, scratch_scope
 from marketlake.quality.profiles import PROFILE_COLUMNS, column_profile
-from marketlake.sources.csv_records import REJECTED, shape_fault, with_cells
+from marketlake.sources.csv_records import REJECTED, file_headers, with_named_cells
 from marketlake.sources.database import Database, open_database
-from marketlake.sources.landing import Landing, header_text, is_data_record, landing_of_extract
-from marketlake.sources.schemas import TEXT, schema_of
+from marketlake.sources.landing import Landing, is_data_record, landing_of_extract
+from marketlake.sources.schemas import FILES
 from marketlake.steps import side_by_side
 
-_FILE = ["drop_folder", "file_name"]
+# Each table takes jobs of its own, so a landing area with more tables, or a table with more columns, is refused.
+MAX_TABLES = 500
+MAX_COLUMNS = 2000
 
 # The types that a column can get, narrowest first, with the form that all its cells must then have.
 _NUMERIC_FORMS = {"bigint": r"[+-]?[0-9]{1,18}", "double": r"[+-]?[0-9]{1,18}(\.[0-9]+)?"}
 
+# A date, perhaps with a time or a counter, at the end of a file's name.
+_DATE_STAMP = r"(?<=.)[-_. ][0-9]{4}-?[0-9]{2}-?[0-9]{2}[-_T0-9]*\z"
+
 
 def load_inferred(landing: Landing, lake: Database) -> list[str]:
     """Replace a lake table for every file name that belongs to a load task, and return their names.
 
-    A table has the header that most of its files have. The records of a file with another are rejected.
+    Names that differ only in a date at their end share a table. It has every column that any of its files
+    names, whatever the case, spacing and order; a repeated name means its first field, and a column is null
+    where a file lacks it. The records of a file whose header is missing or broken are rejected.
     """
-    table_name = F.regexp_replace(F.regexp_replace(landing.table_of_file(), r"\W", "_"), r"\A(?![A-Za-z])", "t")
-    records = landing.records().withColumn("table_name", table_name).dropna(subset="table_name")
-    headers = materialize(records.select(*_FILE, "table_name", header_text().alias("header")).dropna())
-    votes = headers.groupBy("table_name", "header").count()
-    usual = dict(greatest_per_key(votes, ["table_name"], ["count", "header"]).drop("count").collect())
-    data = records.where(is_data_record()).join(headers.drop("table_name"), _FILE, "left")
+    stem = F.regexp_replace(landing.table_of_file(), _DATE_STAMP, "")
+    table_name = F.regexp_replace(F.regexp_replace(stem, r"\W", "_"), r"\A(?![A-Za-z])", "t")
+    files = materialize(landing.file_places().distinct().withColumn("table_name", table_name).dropna())
+    tables = _at_most(MAX_TABLES, "tables", files.select("table_name").distinct().orderBy("table_name"))
 
-    def load(table: str) -> None:
-        _load(data.where(F.col("table_name") == table), usual[table], lake, table)
+    def load(table: str) -> bool:
+        places = files.where(F.col("table_name") == table).select(FILES.names).collect()
+        with scratch_scope():
+            return _load(landing.to_records(landing.scan_files(places)), lake, table)
 
-    side_by_side(lake.spark, usual, load)
-    return sorted(usual)
+    return [table for table, loaded in zip(tables, side_by_side(lake.spark, tables, load)) if loaded]
 
 
 def inferred_report(lake: Database, tables: list[str]) -> DataFrame:
@@ -59,25 +64,35 @@ def load_inferred_tables(spark: SparkSession, location: str, lake: str | None =
     return inferred_report(database, load_inferred(landing_of_extract(spark, location), database))
 
 
-def _load(records: DataFrame, header: str, lake: Database, table: str) -> None:
-    names = _column_names(header)
-    by_position = schema_of(**{f"cell_{position}": TEXT for position in range(len(names))})
-    reason = F.when(F.col("header") == header, shape_fault(len(names))).otherwise("header")
-    cells = materialize(
-        with_cells(records.withColumn("reason", reason), by_position).select(
-            *_FILE,
-            "record_no",
-            "reason",
-            F.lit(None).cast("string").alias("bad_column"),
-            F.when(F.col("reason").isNotNull(), F.col("record_text")).alias("record_text"),
-            *by_position.names,
-        )
-    )
-    accepted = cells.where(F.col("reason").isNull())
-    kinds = accepted.agg(*map(_narrowest_type, by_position.names)).first()
-    typed = [F.col(cell).cast(kind) for cell, kind in zip(by_position.names, kinds, strict=True)]
-    lake.write(rejects_table(table), cells.dropna(subset="reason").select(REJECTED.names))
-    lake.write(table, accepted.select(typed).toDF(*names))
+def load_inferred_later_tables(spark: SparkSession, location: str, lake: str | None = None) -> DataFrame:
+    """The same for an extract's later drops, which bring new tables and headers that differ from file to file."""
+    database = open_database(spark, lake)
+    return inferred_report(database, load_inferred(landing_of_extract(spark, location, "csv_later_records"), database))
+
+
+def _load(records: DataFrame, lake: Database, table: str) -> bool:
+    """Store the rejects and, unless no file has a readable header, the table."""
+    headers = file_headers(records)
+    places = headers.select(F.posexplode(F.array_distinct("header"))).groupBy("col").agg(F.avg("pos").alias("place"))
+    names = _at_most(MAX_COLUMNS, f"columns in {table}", places.orderBy("place", "col").select("col"))
+    columns = {f"cell_{place}": name for place, name in enumerate(names or [""])}
+    rejected = F.col("_fault").isNotNull()
+    cells = with_named_cells(records.where(is_data_record()), headers, columns)
+    cells = materialize(cells.withColumn("record_text", F.when(rejected, F.col("record_text"))))
+    rejects = cells.where(rejected).withColumns({"reason": F.col("_fault"), "bad_column": F.lit(None).cast("string")})
+    lake.write(rejects_table(table), rejects.select(REJECTED.names))
+    if names:
+        kinds = cells.where(~rejected).agg(*map(_narrowest_type, columns)).first()
+        typed = [F.col(cell).cast(kind) for cell, kind in zip(columns, kinds, strict=True)]
+        lake.write(table, cells.where(~rejected).select(typed).toDF(*_column_names(names)))
+    return bool(names)
+
+
+def _at_most(limit: int, what: str, names: DataFrame) -> list[str]:
+    found = [name for (name,) in names.limit(limit + 1).collect()]
+    if len(found) > limit:
+        raise ValueError(f"there are more than {limit} {what}")
+    return found
 
 
 def _narrowest_type(cell: str) -> Column:
@@ -85,8 +100,8 @@ def _narrowest_type(cell: str) -> Column:
     return F.coalesce(*fits, F.lit("string"))
 
 
-def _column_names(header: str) -> list[str]:
-    """The header's names made safe for SQL. One that is empty or not alone gets its position appended."""
-    names = [re.sub(r"\W", "_", name.strip()) for name in header.split(",")]
-    uses = Counter(name.lower() for name in names)
-    return [name if name and uses[name.lower()] == 1 else f"{name}__{place}" for place, name in enumerate(names, 1)]
+def _column_names(header: list[str]) -> list[str]:
+    """The header's names made safe for SQL. One that is then empty or not alone gets its position appended."""
+    names = [re.sub(r"\W", "_", name) for name in header]
+    uses = Counter(names)
+    return [name if name and uses[name] == 1 else f"{name}__{place}" for place, name in enumerate(names, 1)]

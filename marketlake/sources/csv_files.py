@@ -6,21 +6,20 @@ as many splits as their size calls for, and only lines that belong together are
 Whether a line starts inside quotes depends on all lines before it. But a line can only keep that
 state, flip it, or settle it whatever it was, and the same goes for a whole split. So the state at
 the start of each split follows from one summary row per split, and splits are then walked apart.
+Only those summaries are stored. A split in which no record wraps is read straight from its file.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import or_zero
-from marketlake.operators.lineage import materialize, materialize_counting
-
-# A quote that is never closed would turn the rest of its file into one value. Such a record is
-# handed on in pieces of this many lines, which the loads then reject for their quoting.
-RECORD_PIECE_LINES = 100_000
+from marketlake.operators.joins import join_groups
+from marketlake.operators.lineage import materialize, materialize_counting, materialize_measuring
 
 # Facts about up to this many splits are broadcast, which spares the lines a shuffle.
 BROADCAST_SPLITS = 500_000
 
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _FILE = ["drop_folder", "file_name"]
 _SPLIT = [*_FILE, "split"]
 _INSIDE = r'[^"]*+(?:""[^"]*+)*+'
@@ -31,19 +30,23 @@ def records_of_lines(scanned: DataFrame) -> DataFrame:
     """The records of whole files, numbered from 0 in each. Runs jobs when called.
 
     `scanned` comes straight from a text scan, in its order: `drop_folder`, `file_name`, the offset of
-    the file's `split`, and the `line`.
+    the file's `split`, and the `line`. A record may have any number of lines. If a quote is still open at the end
+    of a file, the line that opened it is a record by itself, and reading goes on from the next.
     """
+    spark = scanned.sparkSession
+    if spark.conf.get(_LEAST_SPLITS, None) is None:
+        # The files are scanned twice, and by default their splits would change with the number of executors.
+        spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
     marks = {"line_id": F.monotonically_increasing_id(), "opens": _ends_in_quotes(F.col("line"))}
-    lines, openings = materialize_counting(scanned.withColumns(marks), F.col("opens"))
-    if openings:
-        return _rejoined(_with_effects(lines))
-    numbered = lines.join(_per_split(_summaries(lines)), _SPLIT)
-    return _records(numbered.withColumn("record_no", F.col("line_id") + F.col("offset")))
+    lines = _with_effects(scanned.withColumns(marks))
+    splits, split_count, wraps = materialize_measuring(_split_states(lines), F.count("*"), F.bool_or("wraps"))
+    same_cut = F.col("line_id").between(F.col("first_id"), F.col("first_id") + F.col("lines") - 1)
+    line_no = F.when(same_cut, F.col("line_id") + F.col("offset")).otherwise(F.raise_error("the splits have changed"))
+    lines = lines.join(_hinted(splits, split_count), _SPLIT, "left").withColumn("line_no", line_no)
+    return _rejoined(lines, splits) if wraps else _records(lines.withColumnRenamed("line_no", "record_no"))
 
 
-def _rejoined(lines: DataFrame) -> DataFrame:
-    splits = _per_split(_split_states(lines))
-    lines = lines.join(splits, _SPLIT).withColumn("line_no", F.col("line_id") + F.col("offset"))
+def _rejoined(lines: DataFrame, splits: DataFrame) -> DataFrame:
     within = Window.partitionBy(*_SPLIT).orderBy("line_id")
     walked = materialize(
         _with_state(lines.where("wraps"), within, F.col("entry")).select(
@@ -64,7 +67,7 @@ def _rejoined(lines: DataFrame) -> DataFrame:
         return part.join(continued_before, _SPLIT).withColumn("record_no", record_no)
 
     wrapped = (F.col("inside") == 1) | F.col("opens")
-    unwalked = lines.where(~F.col("wraps")).withColumn("continued", F.lit(0))
+    unwalked = lines.where("wraps IS NOT TRUE").withColumn("continued", F.lit(0))
     return (
         _records(numbered(unwalked))
         .union(_records(numbered(walked.where(~wrapped))))
@@ -81,7 +84,7 @@ def _with_effects(lines: DataFrame) -> DataFrame:
 
 
 def _split_states(lines: DataFrame) -> DataFrame:
-    """Per split: its `offset`, the state on `entry`, and whether any record in it `wraps` over lines."""
+    """Per split: its lines and their `offset`, the state on `entry`, and whether any record in it `wraps`."""
     settling = F.when(F.col("settles").isNotNull(), F.col("line_id"))
     summaries = _summaries(
         lines,
@@ -91,9 +94,9 @@ def _split_states(lines: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("flip") == 1, F.col("line_id"))).alias("flipped_at"),
     )
     flips_since = F.size(F.filter("flipped_at", lambda line_id: line_id > F.col("settled_at")))
-    return _with_state(summaries.withColumn("flip", flips_since), _across_splits(), F.lit(0)).select(
-        *_SPLIT, "offset", F.col("inside").alias("entry"), ((F.col("inside") == 1) | F.col("opens")).alias("wraps")
-    )
+    states = _with_state(summaries.withColumn("flip", flips_since), _across_splits(), F.lit(0))
+    wraps = (F.col("inside") == 1) | F.col("opens")
+    return states.select(*_SPLIT, "first_id", "lines", "offset", F.col("inside").alias("entry"), wraps.alias("wraps"))
 
 
 def _with_state(steps: DataFrame, order: WindowSpec, initial: Column) -> DataFrame:
@@ -114,17 +117,26 @@ def _summaries(lines: DataFrame, *more: Column) -> DataFrame:
 
 
 def _per_split(facts: DataFrame) -> DataFrame:
-    stored, split_count = materialize_counting(facts)
-    return F.broadcast(stored) if split_count <= BROADCAST_SPLITS else stored
+    return _hinted(*materialize_counting(facts))
+
+
+def _hinted(facts: DataFrame, split_count: int) -> DataFrame:
+    return F.broadcast(facts) if split_count <= BROADCAST_SPLITS else facts
 
 
 def _joined(parts: DataFrame) -> DataFrame:
-    record = [*_FILE, "record_no"]
-    starts = parts.where(F.col("inside") == 0).select(*record, F.col("line_no").alias("first_line"))
-    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    """Join the lines of each record whose quotes close.
+
+    Once a quote stays open to the end of a file, so does any that opens after it: all those lines stand alone.
+    """
+    record, line = [*_FILE, "record_no"], F.col("line")
+    closes = (F.col("inside") == 1) & ~_ends_in_quotes(F.concat(F.lit('"'), line))
+    ends = parts.groupBy(*record).agg(F.min("line_no").alias("first_line"), F.bool_or(closes).alias("closed"))
+    alone = F.when(F.col("closed"), 0).otherwise(F.col("line_no") - F.col("first_line"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     return (
-        parts.join(starts, record)
-        .groupBy(*record, F.floor((F.col("line_no") - F.col("first_line")) / RECORD_PIECE_LINES))
+        join_groups(parts, ends, record)
+        .groupBy(*_FILE, (F.col("record_no") + alone).alias("record_no"))
         .agg(F.array_join(in_order.getField("line"), "\n").alias("line"))
     )
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from marketlake.sources.schemas import BIGINT, CSV_RECORDS, DEGREES, INT, MONEY, TEXT, TIME, schema_of
+from marketlake.operators.lineage import materialize
+from marketlake.sources.schemas import BIGINT, CSV_RECORDS, DEGREES, FILES, INT, MONEY, REQUIRED, TEXT, TIME, schema_of
 
 # Standard CSV: a doubled quote is the only escape. Spark's default for the last option is NUL,
 # which it would drop from the text; a Unicode noncharacter takes its place.
@@ -17,7 +18,7 @@ CSV_OPTIONS = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": "\uffff
 # How a non-empty value of each type has to be written.
 VALUE_FORMS = {
     INT: r"-?[0-9]{1,9}",
-    BIGINT: r"-?[0-9]{1,18}",
+    BIGINT: r"[0-9]{1,18}",
     MONEY: r"-?[0-9]{1,10}(\.[0-9]{1,2})?",
     DEGREES: r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?",
     TIME: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
@@ -34,41 +35,83 @@ def has_fields(count: int | None = None) -> Column:
     return F.col("record_text").rlike(rf"\A{_FIELD}(?:,{_FIELD}){more}\z")
 
 
-def shape_fault(field_count: int) -> Column:
-    """Why `record_text` is not a record of `field_count` fields: `quoting` or `field_count`; null if it is."""
-    return F.when(~has_fields(field_count), F.when(has_fields(), "field_count").otherwise("quoting"))
+def fields() -> Column:
+    """The fields of `record_text`, however many, with their quotes; null if it is not standard CSV."""
+    return F.when(has_fields(), F.regexp_extract_all(F.concat("record_text", F.lit(",")), F.lit(f"({_FIELD}),")))
 
 
-def with_cells(records: DataFrame, schema: StructType) -> DataFrame:
-    """Add the schema's columns as text, exactly as written. An empty field is '', never null."""
+def unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def with_cells(records: DataFrame, schema: StructType, well_shaped: Column | None = None) -> DataFrame:
+    """Add the schema's columns as text, exactly as written. An empty field is '', never null.
+
+    Only `well_shaped` records reach the parser, which would fail on one with very many fields.
+    """
     # An empty field in front keeps the reader from taking the first character for a byte order mark.
     as_text = ", ".join(f"{name} string" for name in ["_lead", *schema.names])
-    cells = F.from_csv(F.concat(F.lit(","), "record_text"), as_text, CSV_OPTIONS)
+    text = F.concat(F.lit(","), "record_text")
+    cells = F.from_csv(text if well_shaped is None else F.when(well_shaped, text), as_text, CSV_OPTIONS)
     return records.withColumn("_cells", cells).select(
         *records.columns, *(F.coalesce(F.col("_cells")[name], F.lit("")).alias(name) for name in schema.names)
     )
 
 
-def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
-    """Every record with the schema's typed columns, plus `reason` and `bad_column` if it is rejected.
+def file_headers(records: DataFrame) -> DataFrame:
+    """Each file's `header`: its names in lower case without outer spaces; null if its quoting is broken. Runs a job."""
+    without_mark = F.regexp_replace("record_text", r"\A\x{FEFF}", "")
+    firsts = records.where(F.col("record_no") == 0).withColumn("record_text", without_mark)
+    names = F.transform(fields(), lambda field: F.lower(F.trim(unquoted(field))))
+    return materialize(firsts.select(*FILES.names, names.alias("header")))
+
+
+def with_named_cells(records: DataFrame, headers: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add each of `columns` as text, from the first field of the given name in its file's header; null if none.
 
-    The reason is `quoting`, `field_count` or `value`, whichever applies first. Empty numbers and
-    times are null.
+    `_fault` is `header` in a file without one in `headers`, else `quoting` or `field_count` if either applies.
     """
-    typed = [field for field in schema if field.dataType != TEXT]
-    cells = with_cells(records, schema).select(
-        "*",
-        shape_fault(len(schema)).alias("_fault"),
-        *(_value(F.col(field.name), field.dataType).alias(f"_{field.name}") for field in typed),
+    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns.values()))
+    layout = F.struct(places.alias("places"), F.size("header").alias("width"))
+    layouts = headers.dropna(subset="header").select(*FILES.names, layout.alias("_layout"))
+    fault = (
+        F.when(F.col("_layout").isNull(), "header")
+        .when(F.col("_fields").isNull(), "quoting")
+        .when(F.size("_fields") != F.col("_layout.width"), "field_count")
     )
-    unreadable = [F.when((F.col(f.name) != "") & F.col(f"_{f.name}").isNull(), f.name) for f in typed]
+    cells = F.transform("_layout.places", lambda place: unquoted(F.get("_fields", place)))
+    return (
+        records.join(layouts, FILES.names, "left")
+        .withColumn("_fields", fields())
+        .withColumns({"_fault": fault, "_cells": cells})
+        .select(*records.columns, "_fault", *(F.col("_cells")[n].alias(name) for n, name in enumerate(columns)))
+    )
+
+
+def parse_records(records: DataFrame, schema: StructType, by_name: bool = False) -> DataFrame:
+    """Every record with the schema's typed columns, plus `reason` and `bad_column` if it is rejected.
+
+    Fields are taken by position or, `by_name`, as each file's own header says; a file whose header is missing,
+    broken or short of a column is then rejected whole. The reason is `header`, `quoting`, `field_count` or
+    `value`, whichever applies first. Empty numbers and times are null, unless they are `REQUIRED`.
+    """
+    if by_name:
+        complete = file_headers(records).where(F.size(F.array_except(F.lit(schema.names), "header")) == 0)
+        cells = with_named_cells(records, complete, {name: name for name in schema.names})
+    else:
+        fault = F.when(~has_fields(len(schema)), F.when(has_fields(), "field_count").otherwise("quoting"))
+        cells = with_cells(records.withColumn("_fault", fault), schema, F.col("_fault").isNull())
+    typed = [field.name for field in schema if field.dataType != TEXT]
+    cells = cells.withColumns({f"_{name}": _value(F.col(name), schema[name].dataType) for name in typed})
+    unreadable = [F.when(F.col(f"_{n}").isNull() & ((F.col(n) != "") | F.lit(n in REQUIRED)), n) for n in typed]
     bad_column = F.when(F.col("_fault").isNull(), F.coalesce(*unreadable, F.lit(None).cast("string")))
     reason = F.coalesce("_fault", F.when(bad_column.isNotNull(), "value"))
     return cells.select(
         *CSV_RECORDS.names,
         reason.alias("reason"),
         bad_column.alias("bad_column"),
-        *(F.col(f"_{field.name}" if field in typed else field.name).alias(field.name) for field in schema),
+        *(F.col(f"_{name}" if name in typed else name).alias(name) for name in schema.names),
     )
 
 

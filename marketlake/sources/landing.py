@@ -5,12 +5,13 @@ A record has a `drop_folder`, a `file_name`, a `record_no` (0 is the header) and
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from marketlake.files import Files
+from marketlake.files import Files, escape_glob
 from marketlake.session import apply_defaults
 from marketlake.sources.csv_files import records_of_lines
 from marketlake.sources.schemas import CSV_RECORDS
@@ -22,6 +23,9 @@ TRANSLATION_FILE = "product_category_name_translation.csv"
 
 Reader = DataFrameReader | DataStreamReader
 
+# A file's drop folder and name.
+Place = tuple[str, str]
+
 
 class Landing(ABC):
     """The files that have landed at `location`, in any number of drop folders."""
@@ -36,6 +40,10 @@ class Landing(ABC):
     def scan(self, reader: Reader, file_name: str | None = None) -> DataFrame:
         """Read all files, or those of one name, as a batch or as a stream."""
 
+    @abstractmethod
+    def scan_files(self, places: Sequence[Place]) -> DataFrame:
+        """Read just the given files, of which there is at least one."""
+
     @abstractmethod
     def to_records(self, scanned: DataFrame) -> DataFrame:
         """The records in the result of `scan`, or in one batch of it. May run jobs."""
@@ -92,10 +100,11 @@ class FileTree(Landing):
     """A folder tree of the CSV files themselves."""
 
     def scan(self, reader: Reader, file_name: str | None = None) -> DataFrame:
-        pattern = "*" if file_name is None else re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file_name)
-        text = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern, lineSep="\n").text(self.location)
-        split = F.col("_metadata.file_block_start")
-        return text.select(*self._place(), split.alias("split"), F.col("value").alias("line"))
+        pattern = "*" if file_name is None else escape_glob(file_name)
+        return self._lines(reader.options(recursiveFileLookup=True, pathGlobFilter=pattern), self.location)
+
+    def scan_files(self, places: Sequence[Place]) -> DataFrame:
+        return self._lines(self.spark.read, [escape_glob("/".join([self.location, *place])) for place in places])
 
     def to_records(self, scanned: DataFrame) -> DataFrame:
         return records_of_lines(scanned)
@@ -103,6 +112,10 @@ class FileTree(Landing):
     def file_places(self) -> DataFrame:
         return self._listing().select(*self._place())
 
+    def _lines(self, reader: Reader, paths: str | list[str]) -> DataFrame:
+        split = F.col("_metadata.file_block_start").alias("split")
+        return reader.option("lineSep", "\n").text(paths).select(*self._place(), split, F.col("value").alias("line"))
+
     def _place(self) -> tuple[Column, Column]:
         """A scanned file's folder, relative to the location, and its name."""
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
@@ -118,6 +131,12 @@ class RecordTable(Landing):
         records = reader.schema(CSV_RECORDS).option("recursiveFileLookup", True).parquet(self.location)
         return records if file_name is None else records.where(F.col("file_name") == file_name)
 
+    def scan_files(self, places: Sequence[Place]) -> DataFrame:
+        """The lists of folders and of names reach the scan, which then skips what holds none of them."""
+        folders, names = map(set, zip(*places))
+        listed = F.concat_ws("/", "drop_folder", "file_name").isin({"/".join(place) for place in places})
+        return self.records().where(F.col("drop_folder").isin(folders) & F.col("file_name").isin(names) & listed)
+
     def to_records(self, scanned: DataFrame) -> DataFrame:
         return scanned
 
@@ -133,9 +152,9 @@ def open_landing(spark: SparkSession, location: Landing | str, prefix: str = FIL
     return kind(spark, location, prefix)
 
 
-def landing_of_extract(spark: SparkSession, location: str) -> Landing:
-    """The landing area that an extract holds as its `csv_records` table."""
-    return RecordTable(spark, f"{location}/csv_records.parquet")
+def landing_of_extract(spark: SparkSession, location: str, table: str = "csv_records") -> Landing:
+    """A landing area that an extract holds as a table: `csv_records`, or `csv_later_records` for the later drops."""
+    return RecordTable(spark, f"{location}/{table}.parquet")
 
 
 def is_csv_name() -> Column:

@@ -90,6 +90,10 @@ GEOLOCATION = schema_of(
 )
 CATEGORY_TRANSLATION = schema_of(product_category_name=TEXT, product_category_name_english=TEXT)
 CSV_RECORDS = schema_of(drop_folder=TEXT, file_name=TEXT, record_no=INT, record_text=TEXT)
+FILES = schema_of(drop_folder=TEXT, file_name=TEXT)
+
+# Columns that a landed record may not leave empty: without them an export has no place among the others.
+REQUIRED = ("update_id", "exported_at")
 
 # The tables that arrive as CSV files, by their names in the lake.
 LANDED_TABLES = {

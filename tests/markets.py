@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from marketlake.sources.schemas import CSV_RECORDS, EXTRACT_TABLES, LANDED_TABLES, LOADABLE_TABLES
 
-SCHEMAS = {**EXTRACT_TABLES, "csv_records": CSV_RECORDS}
+SCHEMAS = {**EXTRACT_TABLES, "csv_records": CSV_RECORDS, "csv_later_records": CSV_RECORDS}
 
 STATUSES = ["delivered"] * 8 + ["Delivered", "delivered ", "shipped"]
 STATUSES += ["canceled", "CANCELLED", "cancel_requested", "", None]
@@ -90,7 +90,7 @@ def awkward_market(seed: int) -> dict[str, list]:
     """Tables full of ties, nulls, repeats, dangling ids and hot keys, yet true to their own keys."""
     rng = random.Random(seed)
     tables = _tables(rng)
-    return {**tables, "csv_records": _landing(rng, _tables(rng))}
+    return {**tables, "csv_records": _landing(rng, _tables(rng)), "csv_later_records": _later(rng, _tables(rng))}
 
 
 def _tables(rng: random.Random) -> dict[str, list]:
@@ -164,6 +164,22 @@ def _tables(rng: random.Random) -> dict[str, list]:
     }
 
 
+def _later(rng: random.Random, tables: dict[str, list]) -> list[tuple]:
+    """The tables and order exports as files whose columns are shuffled, added to, repeated, short or unreadable."""
+    records = []
+    for table in [*LANDED_TABLES, "order_updates"]:
+        names, rows = LOADABLE_TABLES[table].names, tables["order_headers" if table == "orders" else table]
+        for part, folder in enumerate(["shuffled", "marked", "short", "broken", "headless"]):
+            places = rng.sample(range(len(names)), len(names) - (folder == "short"))
+            header = [*(f" {names[place].upper()}" for place in places), 'a "b", c', names[places[0]]]
+            cells = [header, *([*(row[place] for place in places), "x", "y"] for row in rows[part::5])]
+            texts = [csv_text(row, quote_all=folder == "marked") for row in cells] + ["a,b", 'a"b', "," * 21_000]
+            texts[0] = {"marked": chr(0xFEFF), "broken": 'a"b,'}.get(folder, "") + texts[0]
+            file = [(folder, f"shop_{table}_dataset.csv", *record) for record in enumerate(texts)]
+            records += file[folder == "headless" :]
+    return records
+
+
 def _landing(rng: random.Random, tables: dict[str, list]) -> list[tuple]:
     """The tables as files in two folders, with keys repeated in all of them and some records broken."""
     breakages = [

@@ -3,19 +3,28 @@
 import csv
 import random
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.jobs.export import export_csv, latest_export, read_export
+from marketlake.jobs.export import export_csv, read_export
 from marketlake.jobs.load import load_tables, rejected_records
 from marketlake.operators.frames import small_frame
 from marketlake.plans.products import clean_products
 from marketlake.sources import csv_files
 from marketlake.sources.csv_records import parse_records
 from marketlake.sources.landing import open_landing
-from marketlake.sources.schemas import CSV_RECORDS, INT, MONEY, PRODUCT_MEASURES, PRODUCTS, TEXT, TIME, schema_of
+from marketlake.sources.schemas import (
+    CSV_RECORDS,
+    INT,
+    MONEY,
+    PRODUCT_MEASURES,
+    PRODUCTS,
+    SELLERS,
+    TEXT,
+    TIME,
+    schema_of,
+)
 from tests.compare import rows_of
 from tests.conftest import settings
 from tests.markets import at, awkward_market, csv_text, landed, write_files
@@ -120,13 +129,38 @@ def test_a_load_opens_only_its_own_files(spark, tmp_path):
     assert landing.records("customers").isEmpty()
 
 
-def test_a_quote_that_never_closes_is_rejected_in_pieces(spark, tmp_path, lake, monkeypatch):
-    monkeypatch.setattr(csv_files, "RECORD_PIECE_LINES", 4)
-    texts = ["s1,1,x,y", 's2,"open,x,y', *(f"s{n},1,x,y" for n in range(3, 10))]
-    load_tables(open_landing(spark, write_files(tmp_path / "in", landed("sellers", texts))), lake, ["sellers"])
-    assert lake.read("sellers").count() == 1
-    rejects = rows_of(rejected_records(lake, ["sellers"]).select("reason", "record_text"))
-    assert rejects == [("quoting", "\n".join(texts[1:5])), ("quoting", "\n".join(texts[5:]))]
+@pytest.mark.parametrize("good_lines", [1_000, 100_000, 250_000])
+def test_a_quote_that_never_closes_costs_only_its_own_line(spark, tmp_path, lake, good_lines):
+    texts = [",".join(SELLERS.names), 's,1,"x\ny",z', 's,"open,x,y', *["s,1,x,y"] * good_lines, 'a","b', "s,1,x,y"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "shop_sellers_dataset.csv").write_text("\n".join(texts))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300k"}):
+        load_tables(open_landing(spark, tmp_path / "in"), lake, ["sellers"])
+    assert lake.read("sellers").count() == good_lines + 2
+    rejects = rows_of(rejected_records(lake, ["sellers"]).select("record_no", "reason", "record_text"))
+    assert sorted(rejects) == [(2, "quoting", texts[2]), (good_lines + 3, "quoting", texts[-2])]
+
+
+@pytest.mark.parametrize("by_name", [False, True])
+def test_a_very_long_record_loads_whole_and_a_very_wide_one_is_rejected(spark, tmp_path, lake, by_name):
+    city = "a line\n" * 150_000
+    records = landed("sellers", [csv_text(("s", "1", city, "AA")), "x," * 21_000])
+    load_tables(open_landing(spark, write_files(tmp_path / "in", records)), lake, ["sellers"], by_name=by_name)
+    assert rows_of(lake.read("sellers")) == [("s", "1", city, "AA")]
+    assert rows_of(rejected_records(lake, ["sellers"]).select("record_no", "reason")) == [(2, "field_count")]
+
+
+def test_files_without_wrapped_records_are_not_copied_to_scratch(spark, tmp_path):
+    records = open_landing(spark, write_files(tmp_path, landed("sellers", ['s,1,"x",y'] * 50))).records()
+    stored = [path for path in records.inputFiles() if path.endswith(".parquet")]
+    assert spark.read.parquet(*stored).count() == 1 and records.count() == 51
+
+
+def test_swapped_columns_land_in_the_right_ones_when_matched_by_name(spark, tmp_path, lake):
+    texts = ["seller_id, SELLER_STATE ,seller_city,note,seller_zip_code_prefix,seller_city", "s,AA,town,x,007,other"]
+    records = [("drop", "shop_sellers_dataset.csv", *record) for record in enumerate(texts)]
+    load_tables(open_landing(spark, write_files(tmp_path / "in", records)), lake, ["sellers"], by_name=True)
+    assert rows_of(lake.read("sellers")) == [("s", "007", "town", "AA")]
 
 
 def test_loading_again_adds_nothing_and_every_record_is_accounted_for(spark, awkward, lake):
@@ -168,12 +202,15 @@ def test_files_load_like_their_record_table(spark, awkward, tmp_path, lake, ware
 def test_an_export_reads_back_in_spark_and_elsewhere(spark, tmp_path):
     rows = [("id", *row[1:]) for row in tricky_rows(2000)]
     frame = small_frame(spark, rows, THREE_TEXTS.toDDL()).repartition(3)
-    export_csv(frame.withColumn("a", F.lit("earlier")), str(tmp_path))
-    export_csv(frame, str(tmp_path))
-    assert sorted(rows_of(read_export(spark, str(tmp_path), THREE_TEXTS))) == sorted(rows)
+    folder = tmp_path / "export"
+    export_csv(frame.withColumn("a", F.lit("earlier")), str(folder))
+    export_csv(frame, str(folder))
+    assert sorted(rows_of(read_export(spark, str(folder), THREE_TEXTS))) == sorted(rows)
+    with pytest.raises(FileExistsError):
+        export_csv(frame, str(tmp_path))
 
     seen = []
-    for part in Path(latest_export(spark, str(tmp_path)).removeprefix("file:")).glob("*.csv"):
+    for part in folder.rglob("*.csv"):
         with open(part, encoding="utf-8", newline="") as file:
             header, *body = csv.reader(file)
         assert header == THREE_TEXTS.names

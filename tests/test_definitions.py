@@ -34,6 +34,7 @@ OTHERS = [
     load.load_review_text,
     load.load_rejected_records,
     load.load_lookup_files,
+    load.load_by_header_name,
     build.build_sellers_performance_exact,
     build.build_customer_experience,
     build.build_customer_experience_by_person,

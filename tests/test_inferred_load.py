@@ -1,12 +1,13 @@
 """Loading without declared schemas. All records here are made up."""
 
 import io
+import re
 
 import pandas as pd
 
 from marketlake.jobs.load import rejected_records
 from marketlake.jobs.load_inferred import load_inferred, load_inferred_tables
-from marketlake.sources.landing import open_landing
+from marketlake.sources.landing import landing_of_extract, open_landing
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.markets import write_files
 
@@ -17,22 +18,29 @@ def file_of(folder: str, name: str, *texts: str) -> list[tuple]:
 
 def test_names_columns_and_types_come_from_the_files(spark, tmp_path, lake):
     coupons = ["code,uses,worth,zip,note", "A,3,1.50,01037,7", '"B,1", -4 ,2,00007,', "NA,+5,-0.25,99999,NA"]
+    notes = ['reason,"a, b",,A  B,Reason', "x,12345678901234567890,1,2,y"]
     records = [
         *file_of("first", "shop_coupons_dataset.csv", *coupons[:3], "C,1"),
         *file_of("second", "shop_coupons_dataset.csv", '\ufeff"code","uses","worth","zip","note"', coupons[3]),
-        *file_of("third", "shop_coupons_dataset.csv", "uses,code,worth,zip,note", "9,D,1,1,"),
-        *file_of("first", "2024 notes.csv", "reason,a b,,A B", "x,12345678901234567890,1,2"),
+        *file_of("third", "coupons_2024-01-31.csv", " USES ,code,worth,zip,note", "9,D,1,1,"),
+        *file_of("third", "coupons_20240201.csv", 'code,us"es', "E,1"),
+        *file_of("first", "2024 notes.csv", *notes),
         *file_of("first", "shop_geolocation_dataset.csv", "lat", "1"),
     ]
     assert load_inferred(open_landing(spark, write_files(tmp_path / "in", records)), lake) == ["coupons", "t2024_notes"]
 
-    whole = pd.read_csv(io.StringIO("\n".join(coupons)), na_filter=False)
+    whole = pd.read_csv(io.StringIO("\n".join([*coupons, "D,9,1,1,"])), na_filter=False)
     assert_same_rows(rows_of(lake.read("coupons")), list(whole.itertuples(index=False)))
     assert [kind for _, kind in lake.read("coupons").dtypes] == ["string", "bigint", "double", "bigint", "string"]
     rejects = rejected_records(lake, ["coupons"]).select("reason", "record_text")
-    assert rows_of(rejects) == [("field_count", "C,1"), ("header", "9,D,1,1,")]
-    notes = {"reason": "x", "a_b__2": "12345678901234567890", "__3": 1, "A_B__4": 2}
-    assert lake.read("t2024_notes").first().asDict() == notes
+    assert rows_of(rejects) == [("field_count", "C,1"), ("header", "E,1")]
+    named = {"reason": "x", "a__b__2": "12345678901234567890", "__3": 1, "a__b__4": 2}
+    assert lake.read("t2024_notes").first().asDict() == named
+
+
+def test_the_files_of_one_table_are_picked_out_by_the_scan(spark, small, capsys):
+    landing_of_extract(spark, small).scan_files([("a", "x.csv"), ("b", "y.csv")]).explain("formatted")
+    assert re.search(r"PushedFilters: \[In\(drop_folder.*In\(file_name", capsys.readouterr().out)
 
 
 def test_an_extract_gets_the_types_that_its_audit_foresees(spark, small):
