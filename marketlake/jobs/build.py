@@ -12,6 +12,7 @@ from marketlake.plans.paid_orders import paid_orders, paid_orders_strict
 from marketlake.plans.seller_scorecard import sellers_performance, sellers_performance_exact
 from marketlake.quality.measures import amount_of
 from marketlake.quality.readiness import NotReady
+from marketlake.sources.catalog import Catalog
 from marketlake.sources.database import Database, open_database
 from marketlake.sources.market import Market, read_market
 from marketlake.steps import side_by_side
@@ -25,6 +26,14 @@ ANALYTICAL_TABLES: dict[str, Plan] = {
     "order_items_detailed": order_items_detailed,
 }
 
+# The lake tables that each of them is built from.
+INPUTS = {
+    "paid_orders": ("order_items", "orders", "sellers", "customers", "order_payments"),
+    "sellers_performance": ("sellers", "order_items", "products", "orders", "order_reviews"),
+    "customer_experience": ("customers", "orders", "order_items", "order_reviews"),
+    "order_items_detailed": ("order_items", "products", "sellers", "orders", "customers"),
+}
+
 # The id in each table that the build report counts the nulls of.
 _WATCHED_KEYS = {
     "paid_orders": "order_id",
@@ -34,7 +43,7 @@ _WATCHED_KEYS = {
 }
 
 
-def build_tables(market: Market, lake: Database, replace: bool = False) -> dict[str, str]:
+def build_tables(market: Market, lake: Database | Catalog, replace: bool = False) -> dict[str, str]:
     """Write the four tables and say of each whether it was `created`, `replaced` or `kept`.
 
     Unless `replace` is set, a table that exists is left as it is, however stale.
@@ -102,4 +111,5 @@ def build_order_items_detailed(spark: SparkSession, location: str, lake: str | N
 
 
 def _stored(spark: SparkSession, location: str, lake: str | None, table: str, plan: Plan) -> DataFrame:
-    return open_database(spark, lake).write(table, plan(read_market(spark, location)))
+    market = read_market(spark, location, every_copy=table in ANALYTICAL_TABLES)
+    return open_database(spark, lake).write(table, plan(market))

@@ -20,8 +20,9 @@ from marketlake.jobs.load import load_table
 from marketlake.jobs.publish import CONSUMER_TABLES, publish
 from marketlake.operators.frames import small_frame, union_all
 from marketlake.quality.checks import Alert, log_failure, validate_scorecard
-from marketlake.quality.measures import amount_of
+from marketlake.quality.measures import amount_of, null_cells
 from marketlake.quality.readiness import table_is_ready
+from marketlake.sources.catalog import Catalog
 from marketlake.sources.database import Database, open_database
 from marketlake.sources.landing import Landing, landing_of_extract, open_landing
 from marketlake.sources.market import Market
@@ -30,6 +31,8 @@ from marketlake.steps import Retry, side_by_side
 
 log = logging.getLogger(__name__)
 
+_REPORT = "layer string, table_name string, row_count long, amount decimal(22,2), null_cells long, reused boolean"
+
 
 class Written(NamedTuple):
     """A table that the run has finished. It is `reused` if an earlier attempt wrote it."""
@@ -43,23 +46,24 @@ class Written(NamedTuple):
 class RunResult:
     """What a run wrote and, if it did not reach the end, what stopped it."""
 
-    lake: Database
-    warehouse: Database
+    lake: Database | Catalog
+    warehouse: Database | Catalog
     written: list[Written] = field(default_factory=list)
     stopped_by: str | None = None
 
     def report(self) -> DataFrame:
-        """Row count and money total of every finished table, read back from storage."""
-        columns = "layer string, table_name string, row_count bigint, amount decimal(22,2), reused boolean"
-        return union_all([small_frame(self.lake.spark, [], columns), *map(self._measured, self.written)])
+        """Row count, money total and null cells of every finished table, read back from storage."""
+        return union_all([small_frame(self.lake.spark, [], _REPORT), *map(self._measured, self.written)])
 
     def _measured(self, entry: Written) -> DataFrame:
         database = self.lake if entry.layer == "lake" else self.warehouse
-        return database.read(entry.table).agg(
+        rows = database.read(entry.table)
+        return rows.agg(
             F.lit(entry.layer).alias("layer"),
             F.lit(entry.table).alias("table_name"),
             F.count("*").alias("row_count"),
             amount_of(entry.table).alias("amount"),
+            null_cells(rows).alias("null_cells"),
             F.lit(entry.reused).alias("reused"),
         )
 
@@ -149,4 +153,4 @@ def etl_full_run(
     spark: SparkSession, location: str, lake: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Run the whole job on an extract's landed records and report on every table it wrote."""
-    return run_etl(spark, landing_of_extract(spark, location), lake, warehouse).report().drop("reused")
+    return run_etl(spark, landing_of_extract(spark, location), lake, warehouse).report().drop("null_cells", "reused")

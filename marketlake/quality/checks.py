@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.frames import small_frame
 from marketlake.plans.seller_scorecard import sellers_performance
+from marketlake.sources.catalog import Catalog
 from marketlake.sources.database import Database, open_database
 from marketlake.sources.market import read_market
 
@@ -66,7 +67,7 @@ def run_checks(rows: DataFrame, checks: Sequence[Check], alert: Alert = log_fail
     return results
 
 
-def validate_scorecard(lake: Database, alert: Alert = log_failure) -> list[CheckResult]:
+def validate_scorecard(lake: Database | Catalog, alert: Alert = log_failure) -> list[CheckResult]:
     """Check the stored scorecard: no null seller ids, and mean scores within 0 to 5."""
     return run_checks(lake.read("sellers_performance"), SCORECARD_CHECKS, alert)
 
@@ -86,5 +87,5 @@ def validate_sellers_performance(
     """Report on the checks of the lake's scorecard, which is built first if the lake has none."""
     database = open_database(spark, lake)
     if not database.exists("sellers_performance"):
-        database.write("sellers_performance", sellers_performance(read_market(spark, location)))
+        database.write("sellers_performance", sellers_performance(read_market(spark, location, every_copy=True)))
     return check_report(spark, validate_scorecard(database, alert))

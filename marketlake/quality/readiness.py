@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.frames import small_frame
+from marketlake.sources.catalog import Catalog
 from marketlake.sources.database import Database
 from marketlake.sources.landing import Landing, is_csv_name, landing_of_extract
 from marketlake.sources.schemas import LANDED_TABLES
@@ -43,7 +44,7 @@ def input_files_ready(spark: SparkSession, location: str) -> DataFrame:
     return folder_readiness(landing_of_extract(spark, location))
 
 
-def table_is_ready(lake: Database, table: str) -> bool:
+def table_is_ready(lake: Database | Catalog, table: str) -> bool:
     """Whether the table exists, can be read and has a row. Never raises, and reads one row at most."""
     try:
         return lake.exists(table) and not lake.read(table).isEmpty()

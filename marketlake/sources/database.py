@@ -13,16 +13,21 @@ writer at a time.
 import json
 import re
 import uuid
+from bisect import bisect
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from marketlake.files import Files
 from marketlake.session import apply_defaults, new_work_folder
 
+# This many appended folders of one size are rewritten as one, so n appends leave about log n folders.
+COMPACTION_FAN_IN = 6
+
 
 class MissingTable(LookupError):
     """The database has no finished table of that name."""
@@ -30,12 +35,18 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One finished state of a table. Folders are relative to the database's root."""
+    """One finished state of a table. Folders are relative to the database's root.
+
+    `view` is a query over `{rows}`, the stored rows, if readers get something other than those.
+    `appends` says how many appends each of the last folders holds.
+    """
 
     schema: dict
     folders: list[str]
     partition_by: str | None = None
     notes: dict = field(default_factory=dict)
+    view: str | None = None
+    appends: list[int] = field(default_factory=list)
 
 
 class Database:
@@ -61,11 +72,14 @@ class Database:
         return [path.split("/")[-3] for path in self.files.matching(f"{self.root}/*/_versions/1.json")]
 
     def version_number(self, name: str) -> int:
-        """How many writes of the table have finished."""
-        return self.files.count(f"{self.path(name)}/_versions/*.json")
+        """How many writes of the table have finished. Found by bisection, since a stream makes very many."""
+        missing = 1
+        while not self._lacks_version(name, missing):
+            missing *= 2
+        return bisect(range(missing), False, missing // 2 + 1, key=partial(self._lacks_version, name)) - 1
 
     def exists(self, name: str) -> bool:
-        return self.version_number(name) > 0
+        return not self._lacks_version(name, 1)
 
     def current(self, name: str) -> Version:
         number = self.version_number(name)
@@ -80,11 +94,16 @@ class Database:
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned frame."""
         version = self.current(name)
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema)
-        if version.partition_by:
-            reader = reader.option("basePath", self.path(name))
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in version.folders)).select(schema.names)
+        rows = self._rows(name, version)
+        return self.spark.sql(version.view, rows=rows) if version.view else rows
+
+    def read_stored(self, name: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows that lie behind the table's view, or those in some of its folders. Meant for its writer."""
+        version = self.current(name)
+        return self._rows(name, version if folders is None else replace(version, folders=list(folders)))
+
+    def read_staged(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
 
     def write(
         self, name: str, rows: DataFrame, partition_by: str | None = None, notes: dict | None = None
@@ -93,7 +112,19 @@ class Database:
         self.commit(name, rows.schema, self.stage(name, rows, partition_by), partition_by, notes)
         return self.read(name)
 
-    def replace_partitions(self, name: str, rows: DataFrame, values: Collection[str]) -> None:
+    def append(self, name: str, folders: Sequence[str], notes: dict) -> None:
+        """Add staged folders to a table and change some of its notes, in one step."""
+        version = self.current(name)
+        folders, appends = [*version.folders, *folders], [*version.appends, *[1] * len(folders)]
+        last = slice(-COMPACTION_FAN_IN, None)
+        while appends and appends[last] == appends[-1:] * COMPACTION_FAN_IN:
+            folders[last] = self.stage(name, self.read_stored(name, folders[last]))
+            appends[last] = [sum(appends[last])]
+        self._commit(name, replace(version, folders=folders, appends=appends, notes=version.notes | notes))
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, values: Collection[str], notes: dict | None = None
+    ) -> None:
         """Replace the partitions `values` with `rows`, in one step. One that gets no rows disappears."""
         version = self.current(name)
         if not version.partition_by:
@@ -103,7 +134,7 @@ class Database:
         if strays:
             raise ValueError(f"rows lie outside the partitions being replaced: {sorted(strays)}")
         kept = [folder for folder in version.folders if partition_value(folder) not in values]
-        self.commit(name, rows.schema, kept + staged, version.partition_by, version.notes)
+        self._commit(name, replace(version, folders=kept + staged, notes=version.notes | (notes or {})))
 
     def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> list[str]:
         """Write files that no reader sees yet, and return their folders, one per partition."""
@@ -119,10 +150,10 @@ class Database:
         folders: Sequence[str],
         partition_by: str | None = None,
         notes: dict | None = None,
+        view: str | None = None,
     ) -> None:
         """Make staged folders the whole content of a table."""
-        version = Version(schema.jsonValue(), list(folders), partition_by, notes or {})
-        self.files.create_text(self._version_file(name, self.version_number(name) + 1), json.dumps(asdict(version)))
+        self._commit(name, Version(schema.jsonValue(), list(folders), partition_by, notes or {}, view))
 
     def folders(self, name: str) -> list[str]:
         """The table's current folders, or none if it does not exist."""
@@ -130,7 +161,9 @@ class Database:
 
     def superseded_snapshots(self) -> list[str]:
         """Snapshots that no table uses now. An operator may expire them while no job is running."""
-        used = {"/".join(folder.split("/")[:2]) for name in self.tables() for folder in self.folders(name)}
+        versions = map(self.current, self.tables())
+        folders = [folder for version in versions for folder in [*version.folders, *version.notes.get("files", [])]]
+        used = {"/".join(folder.split("/")[:2]) for folder in folders}
         snapshots = self.files.matching(f"{self.root}/*/snapshot=*")
         return [path for path in snapshots if path.removeprefix(f"{self.root}/") not in used]
 
@@ -139,10 +172,58 @@ class Database:
         for name in self.tables():
             self.read(name).createOrReplaceTempView(prefix + name)
 
+    def register(self, catalog_database: str, tables: Sequence[str] | None = None) -> None:
+        """Give the tables, by default all, names in a database of Spark's catalog, which is created if missing.
+
+        A name is a view of the table's files, so no row is copied. From now on every write to the table,
+        by any job that uses the same catalog, moves the view along in one step.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(catalog_database)}")
+        for name in self.tables() if tables is None else tables:
+            self._point_view(catalog_database, name, self.current(name))
+            self.files.make_folder(f"{self.path(name)}/_registered/{catalog_database}")
+
+    def _commit(self, name: str, version: Version) -> None:
+        self.files.create_text(self._version_file(name, self.version_number(name) + 1), json.dumps(asdict(version)))
+        for marker in self.files.matching(f"{self.path(name)}/_registered/*"):
+            if self.spark.catalog.databaseExists(quoted(catalog_database := marker.rsplit("/", 1)[1])):
+                self._point_view(catalog_database, name, version)
+
+    def _point_view(self, catalog_database: str, name: str, version: Version) -> None:
+        schema = StructType.fromJson(version.schema)
+
+        def column(of: StructField, folder: str | None) -> str:
+            value = quoted(of.name) if folder else "NULL"
+            if folder and of.name == version.partition_by:
+                value = f"CAST(X'{partition_value(folder).encode().hex()}' AS STRING)"
+            return f"CAST({value} AS {of.dataType.simpleString()}) AS {quoted(of.name)}"
+
+        def select(folder: str | None) -> str:
+            source = f"FROM parquet.{quoted(f'{self.root}/{folder}')}" if folder else "WHERE false"
+            return f"SELECT {', '.join(column(of, folder) for of in schema)} {source}"
+
+        rows = " UNION ALL ".join(map(select, version.folders or [None]))
+        query = version.view.format(rows=f"({rows})") if version.view else rows
+        self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(catalog_database)}.{quoted(name)} AS {query}")
+
+    def _rows(self, name: str, version: Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        reader = self.spark.read.schema(schema)
+        if version.partition_by:
+            reader = reader.option("basePath", self.path(name))
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in version.folders)).select(schema.names)
+
+    def _lacks_version(self, name: str, number: int) -> bool:
+        return not self.files.exists(self._version_file(name, number))
+
     def _version_file(self, name: str, number: int) -> str:
         return f"{self.path(name)}/_versions/{number}.json"
 
 
+def quoted(identifier: str) -> str:
+    return f"`{identifier.replace('`', '``')}`"
+
+
 def partition_value(folder: str) -> str:
     """The value in a folder name of the form `column=value`."""
     return unquote(folder.rsplit("=", 1)[1])

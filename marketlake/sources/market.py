@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.ranking import without_repeated_keys
 from marketlake.operators.skew import has_hot_key
+from marketlake.sources.catalog import Catalog
 from marketlake.sources.database import Database
 from marketlake.sources.schemas import EXTRACT_TABLES
 
@@ -35,9 +36,15 @@ class Market:
         self._hot: dict[str, bool] = {}
 
     @classmethod
-    def of_lake(cls, lake: Database) -> "Market":
-        """The lake's tables exactly as they were loaded, repeated keys included."""
-        return cls(lambda name: lake.read("orders" if name == "order_headers" else name), has_unique_parents=False)
+    def of_lake(cls, lake: Database | Catalog) -> "Market":
+        """The lake's tables exactly as they are stored, repeated keys included."""
+
+        def open_table(name: str) -> DataFrame:
+            if name == "order_updates" and isinstance(lake, Database):
+                return lake.read_stored(name)
+            return lake.read("orders" if name == "order_headers" else name)
+
+        return cls(open_table, has_unique_parents=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -75,14 +82,15 @@ class Market:
     translations = property(lambda self: self.table("category_translation"))
 
 
-def read_market(spark: SparkSession, location: str) -> Market:
+def read_market(spark: SparkSession, location: str, every_copy: bool = False) -> Market:
     """Open the tables at `location`: a folder of `<table>.parquet` extracts, or a loaded lake.
 
-    Either way each order, customer, seller and product has one row, which the reports rely on.
+    Either way each order, customer, seller and product has one row, which the reports rely on. The
+    four classic tables are defined over `every_copy` of a key that a lake repeats.
     """
     lake = Database(spark, location)
     if lake.exists("orders"):
-        return Market.of_lake(lake).with_unique_parents()
+        return Market.of_lake(lake) if every_copy else Market.of_lake(lake).with_unique_parents()
 
     def open_table(name: str) -> DataFrame:
         return spark.read.schema(EXTRACT_TABLES[name]).parquet(f"{location}/{name}.parquet")

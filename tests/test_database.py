@@ -80,6 +80,31 @@ def test_tables_can_be_queried_in_sql(spark, lake):
     assert spark.sql("SELECT sum(id) FROM lake_numbers").first()[0] == 6
 
 
+def test_a_registered_name_follows_appends_merges_and_rewrites_by_any_job(spark, lake):
+    def months(*rows):
+        return small_frame(spark, rows, "n int, month string")
+
+    def seen() -> list[tuple]:
+        return rows_of(spark.newSession().sql("SELECT * FROM following.t"))
+
+    lake.write("t", months((1, "a")))
+    lake.register("following")
+    other = Database(spark, lake.root)
+    other.append("t", other.stage("t", months((2, "b"))), {})
+    assert seen() == [(1, "a"), (2, "b")]
+    other.write("t", months((3, "007"), (4, "it's")), partition_by="month")
+    other.replace_partitions("t", months((5, "007")), {"007"})
+    assert seen() == [(4, "it's"), (5, "007")]
+    other.write("t", months(), partition_by="month")
+    assert seen() == []
+
+
+def test_the_current_version_is_found_among_many(spark, lake):
+    for number in range(20):
+        assert lake.version_number("t") == number
+        lake.commit("t", spark.range(0).schema, [])
+
+
 def test_only_a_readable_table_with_a_row_is_ready(spark, lake):
     lake.write("nulls", small_frame(spark, [(None,)], "id int"))
     lake.write("no_rows", spark.range(0))

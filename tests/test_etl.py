@@ -74,7 +74,7 @@ def test_a_stopped_run_is_finished_without_redoing_tables(spark, awkward, lake,
     redone = {entry.table for entry in result.written if entry.layer == "lake" and not entry.reused}
     assert redone == {"customer_experience"}
     assert all(lake.version_number(table) == 1 for table in [*LANDED_TABLES, *ANALYTICAL_TABLES])
-    assert_matches(result.report().drop("reused"), awkward, "{{etl_full_run}}")
+    assert_matches(result.report().drop("null_cells", "reused"), awkward, "{{etl_full_run}}")
 
 
 def test_a_failing_step_is_tried_three_times(spark, land, lake, warehouse):

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from marketlake.jobs.publish import publish, publish_if_valid, publish_report, register_in_catalog
+from marketlake.jobs.publish import publish, publish_if_valid, publish_report
 from marketlake.jobs.sql_publish import SqlWarehouse
 from marketlake.operators.frames import small_frame
 from marketlake.quality.checks import validate_scorecard
@@ -61,7 +61,7 @@ def test_the_catalog_follows_each_publication(spark, lake, warehouse):
     for rows in (spark.range(3), small_frame(spark, [], "price decimal(12,2), time timestamp_ntz")):
         lake.write("things", rows)
         publish(lake, warehouse, ["things"])
-        register_in_catalog(warehouse, "published", ["things"])
+        warehouse.register("published", ["things"])
         seen = spark.newSession().table("published.things")
         assert (seen.dtypes, rows_of(seen)) == (rows.dtypes, rows_of(rows))
 
