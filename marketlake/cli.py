@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.jobs.build import build_report, build_tables
 from marketlake.jobs.etl import run_etl
+from marketlake.jobs.from_catalog import run_in_catalog
+from marketlake.jobs.incremental import run_incremental
 from marketlake.jobs.load import load_report, load_tables
 from marketlake.jobs.load_inferred import inferred_report, load_inferred
-from marketlake.jobs.publish import CONSUMER_TABLES, publish_if_valid, publish_report, register_in_catalog
+from marketlake.jobs.publish import CONSUMER_TABLES, publish_if_valid, publish_report
 from marketlake.jobs.sql_publish import SqlWarehouse
 from marketlake.quality.checks import check_report, validate_scorecard
 from marketlake.quality.copies import reconcile
@@ -37,13 +39,27 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run the whole job, or finish an interrupted run."""
     landing = open_landing(spark, args.landing, args.prefix)
-    result = run_etl(spark, landing, args.lake, args.warehouse, Retry(args.retries, args.retry_delay))
+    job = run_incremental if args.incremental else run_etl
+    result = job(spark, landing, args.lake, args.warehouse, Retry(args.retries, args.retry_delay))
     if args.register_as and not result.stopped_by:
-        register_in_catalog(result.warehouse, args.register_as)
+        result.warehouse.register(args.register_as, CONSUMER_TABLES)
     _show(result.report(), args)
     return not result.stopped_by
 
 
+def _run_in_catalog(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Build, validate and publish between two databases of Spark's catalog."""
+    result = run_in_catalog(spark, args.source, args.target)
+    _show(result.report(), args)
+    return not result.stopped_by
+
+
+def _register(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Give the tables of a lake or warehouse names in Spark's catalog, which then follow every write."""
+    Database(spark, args.source).register(args.database, args.tables)
+    return True
+
+
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Look at the landed files without loading them."""
     _show(INSPECTIONS[args.what](open_landing(spark, args.landing, args.prefix)), args)
@@ -56,7 +72,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
     if args.infer:
         _show(inferred_report(lake, load_inferred(landing, lake)), args)
     else:
-        load_tables(landing, lake, args.tables, args.blank_as_null)
+        load_tables(landing, lake, args.tables, args.blank_as_null, args.by_name)
         _show(load_report(lake, args.tables), args)
     return True
 
@@ -81,7 +97,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> bool:
     outcomes = publish_if_valid(Database(spark, args.lake), warehouse, args.tables)
     published = [outcome.table for outcome in outcomes if outcome.status == "published"]
     if args.register_as:
-        register_in_catalog(warehouse, args.register_as, published)
+        warehouse.register(args.register_as, published)
     _show(publish_report(warehouse, outcomes), args)
     return len(published) == len(outcomes)
 
@@ -171,6 +187,8 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     run = command("run", _run, "landing", "lake", "warehouse")
+    command("run-in-catalog", _run_in_catalog, "source", "target")
+    register = command("register", _register, "source", "database")
     look = command("inspect", _inspect, "landing")
     load = command("load", _load, "landing", "lake")
     build = command("build", _build, "lake")
@@ -184,11 +202,14 @@ def _parser() -> argparse.ArgumentParser:
     follow_files = command("follow-files", _follow_files, "landing", "lake")
     follow = command("follow", _follow, "inbox", "lake")
 
+    run.add_argument("--incremental", action="store_true", help="take only new files and merge their order exports")
+    register.add_argument("--tables", nargs="+", help="all, if left out")
     look.add_argument("what", choices=INSPECTIONS)
     what_to_load = load.add_mutually_exclusive_group()
     what_to_load.add_argument("--tables", nargs="+", choices=LOADABLE_TABLES, default=list(LANDED_TABLES))
     what_to_load.add_argument("--infer", action="store_true", help="take tables, columns and types from the files")
     load.add_argument("--blank-as-null", action="store_true", help="store empty text in declared tables as null")
+    load.add_argument("--by-name", action="store_true", help="match fields by each file's header, not by position")
     build.add_argument("--replace", action="store_true", help="rebuild tables that exist, too")
     sql.add_argument("--connections", type=int, default=SqlWarehouse.connections_per_table, help="per table")
     sql.add_argument("--upper-case", action="store_true", help="the database folds names to upper case")

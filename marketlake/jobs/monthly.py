@@ -11,49 +11,65 @@ from marketlake.functions.status import is_delivered
 from marketlake.functions.times import day_of, time_of
 from marketlake.operators.frames import union_all
 from marketlake.operators.joins import join_groups
-from marketlake.operators.lineage import materialize
+from marketlake.operators.lineage import materialize, scratch_scope
 from marketlake.operators.ranking import greatest_per_key
 from marketlake.plans.item_details import order_items_detailed
 from marketlake.plans.order_changes import UPDATE_ORDER, latest_updates, updated_order_ids
 from marketlake.plans.sales import PURCHASED_AT
 from marketlake.sources.database import Database, open_database
 from marketlake.sources.market import Market, read_market
-from marketlake.sources.schemas import ORDER_UPDATES, ORDERS
+from marketlake.sources.schemas import BIGINT, ORDERS, TEXT, TIME
 
-CURRENT_ORDERS = "orders_current"
 ITEMS_BY_MONTH = "order_items_by_month"
 MONTH = "purchase_month"
 
+# What a merged order remembers, hidden from readers: the export that it came from, whether it was `inserted`
+# by one, and the accounts that it belonged to before.
+_EXPORT = [*UPDATE_ORDER, "record_text"]
+_MEMORY = dict(zip(_EXPORT, (TIME, BIGINT, TEXT))) | {"inserted": "boolean", "former_owners": "array<string>"}
 
-def store_orders(lake: Database, orders: DataFrame) -> None:
-    """Start `CURRENT_ORDERS` from orders that no export has changed yet."""
-    unexported = {name: F.lit(None).cast(ORDER_UPDATES[name].dataType) for name in UPDATE_ORDER}
-    rows = orders.withColumns(unexported).select("*", _purchase_month())
-    lake.write(CURRENT_ORDERS, _by_month(rows), partition_by=MONTH)
 
+def merge_orders(
+    lake: Database, updates: DataFrame, arrivals: DataFrame | None = None, notes: dict | None = None
+) -> None:
+    """Add newly landed orders, the `arrivals`, to the lake's `orders` and merge exports into it, in one step.
 
-def merge_order_updates(lake: Database, updates: DataFrame) -> DataFrame:
-    """Merge a batch of exports into `CURRENT_ORDERS` and return the table.
-
-    Each row remembers the export it came from, so a batch that comes late or twice writes nothing.
+    An order's latest export overwrites all its copies, or stands in for it until one arrives. Each row
+    remembers its export, so exports and orders may come in any order, and a repeated batch writes nothing. The
+    first merge lays the table out by month. A full load starts it afresh, after which exports are merged again.
     """
-    stored = lake.read(CURRENT_ORDERS)
-    holders = stored.join(updated_order_ids(updates), "order_id", "semi").withColumn("is_stored", F.lit(True))
-    contenders = updates.select("*", _purchase_month(), F.lit(False).alias("is_stored"))
-    latest = greatest_per_key(union_all([holders, contenders]), ["order_id"], [*UPDATE_ORDER, "is_stored"])
-    replace_orders(lake, CURRENT_ORDERS, latest.where(~F.col("is_stored")).select(stored.columns))
-    return lake.read(CURRENT_ORDERS)
+    version = lake.current("orders")
+    stored = _remembering(lake.read_stored("orders"))
+    updates, arrivals = _remembering(updates), _remembering(stored.limit(0) if arrivals is None else arrivals)
+    with scratch_scope():
+        holders = materialize(stored.join(updated_order_ids(updates.union(arrivals)), "order_id", "semi"))
+        fresh = materialize(_merged(holders, updates, arrivals))
+        if version.partition_by:
+            _swap_orders(lake, "orders", holders, fresh, notes)
+            return
+        rows = join_groups(stored, updated_order_ids(fresh), "order_id", "anti").unionByName(fresh)
+        view = f"SELECT {', '.join(ORDERS.names)} FROM {{rows}}"
+        folders = lake.stage("orders", _by_month(rows), MONTH)
+        lake.commit("orders", rows.schema, folders, MONTH, version.notes | (notes or {}), view)
+
+
+def order_owners(lake: Database) -> DataFrame:
+    """Each `order_id` of the lake with every `customer_id` that it has had there."""
+    owners = F.array_append(F.coalesce("former_owners", F.array()), F.col("customer_id"))
+    return _remembering(lake.read_stored("orders")).select("order_id", F.explode(owners).alias("customer_id"))
 
 
 def orders_upsert(spark: SparkSession, location: str, lake: str | None = None) -> DataFrame:
-    """Keep the stored orders current, and say of each whether it was inserted, updated or unchanged."""
+    """Keep the lake's orders current, and say of each whether it was inserted, updated or unchanged."""
     market, database = read_market(spark, location), open_database(spark, lake)
-    if not database.exists(CURRENT_ORDERS):
-        store_orders(database, market.orders)
-    current = merge_order_updates(database, market.updates)
+    orders = market.orders
+    if not database.exists("orders"):
+        database.write("orders", orders)
+    merge_orders(database, market.updates)
+    current = database.read_stored("orders")
 
     row = F.struct(*ORDERS.names)
-    originals = market.orders.select("order_id", row.alias("original"))
+    originals = orders.select("order_id", row.alias("original"))
     outcome = (
         F.when(F.col("original").isNull(), "inserted").when(F.col("original") == row, "unchanged").otherwise("updated")
     )
@@ -72,7 +88,8 @@ def backfill_months(lake: Database, market: Market, batch: DataFrame) -> set[str
     """Join the items of a batch's orders again, and return the months of `ITEMS_BY_MONTH` that this rewrote."""
     items = join_groups(market.items, updated_order_ids(batch), "order_id", "semi")
     theirs = market.replacing(order_headers=materialize(latest_updates(batch)), order_items=items)
-    return replace_orders(lake, ITEMS_BY_MONTH, order_items_detailed(theirs, _purchase_month()))
+    fresh = materialize(order_items_detailed(theirs, _purchase_month()))
+    return _swap_orders(lake, ITEMS_BY_MONTH, lake.read(ITEMS_BY_MONTH), fresh)
 
 
 def order_items_month_backfill(
@@ -95,18 +112,44 @@ def order_items_month_backfill(
     )
 
 
-def replace_orders(lake: Database, table: str, fresh: DataFrame) -> set[str]:
-    """Swap all stored rows of the orders in `fresh` for those, and return the months that were rewritten.
+def _merged(holders: DataFrame, updates: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """All rows, as they should be, of the orders that change. `holders` are the stored rows of those that may."""
+    exported = holders.dropna(subset="update_id").withColumn("is_stored", F.lit(True))
+    latest = greatest_per_key(union_all([exported, updates]), ["order_id"], [*_EXPORT, "is_stored"])
+    latest = latest.select("order_id", "is_stored", F.struct(*holders.columns).alias("export"))
+    facts = (
+        union_all([holders, arrivals.withColumn("arrives", F.lit(True))])
+        .groupBy("order_id")
+        .agg(F.bool_or("arrives").alias("arrives"), F.bool_or(F.col("inserted").isNull()).alias("has_landed"))
+    )
+    orders = materialize(facts.join(latest, "order_id", "full").where(F.col("arrives") | F.col("is_stored").isNull()))
+
+    copies = holders.union(arrivals).join(orders, "order_id").where(F.col("inserted").isNull() | ~F.col("has_landed"))
+    owners = F.array_union(F.coalesce("former_owners", F.array()), F.array("customer_id"))
+    overwritten = F.col("export").withField("inserted", F.col("inserted")).withField("former_owners", owners)
+    new = orders.where(F.col("has_landed").isNull()).select(F.col("export").withField("inserted", F.lit(True)))
+    return copies.select(F.coalesce(overwritten, F.struct(*holders.columns)).alias("row")).union(new).select("row.*")
+
+
+def _remembering(orders: DataFrame) -> DataFrame:
+    """Orders or exports with the columns of the merged table."""
+    missing = {name: F.lit(None).cast(kind) for name, kind in _MEMORY.items() if name not in orders.columns}
+    return orders.withColumns(missing).select(*ORDERS.names, *_MEMORY, _purchase_month())
+
+
+def _swap_orders(
+    lake: Database, table: str, holders: DataFrame, fresh: DataFrame, notes: dict | None = None
+) -> set[str]:
+    """Swap the stored rows of the orders in `fresh`, all among `holders`, and return the months that this rewrote.
 
     The months that the orders leave or enter are replaced in one step; no other month's files are touched.
     """
-    stored, fresh = lake.read(table), materialize(fresh)
     orders = updated_order_ids(fresh)
-    leaving = join_groups(stored, orders, "order_id", "semi")
+    leaving = join_groups(holders, orders, "order_id", "semi")
     months = {row[MONTH] for row in leaving.select(MONTH).union(fresh.select(MONTH)).distinct().collect()}
-    if months:
-        staying = join_groups(stored.where(F.col(MONTH).isin(months)), orders, "order_id", "anti")
-        lake.replace_partitions(table, _by_month(staying.unionByName(fresh)), months)
+    if months or notes:
+        staying = join_groups(lake.read_stored(table).where(F.col(MONTH).isin(months)), orders, "order_id", "anti")
+        lake.replace_partitions(table, _by_month(staying.unionByName(fresh)), months, notes)
     return months
 
 

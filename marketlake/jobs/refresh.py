@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.jobs.monthly import order_owners
 from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize
 from marketlake.plans.customer_experience import customer_experience
@@ -36,7 +37,7 @@ def refresh_scorecard(lake: Database, market: Market, changed_orders: DataFrame)
 
 def sellers_performance_refresh(spark: SparkSession, location: str, lake: str | None = None) -> DataFrame:
     """Store the scorecard if the lake has none, then bring it up to date with the order exports."""
-    market, database = read_market(spark, location), open_database(spark, lake)
+    market, database = read_market(spark, location, every_copy=True), open_database(spark, lake)
     if not database.exists(SCORECARD):
         database.write(SCORECARD, sellers_performance(market))
     return refresh_scorecard(database, with_updates_applied(market), market.updates)
@@ -44,9 +45,10 @@ def sellers_performance_refresh(spark: SparkSession, location: str, lake: str |
 
 def customer_experience_refresh(spark: SparkSession, location: str, lake: str | None = None) -> DataFrame:
     """Store the customer table if the lake has none, then recompute the accounts that order exports touch."""
-    market, database = read_market(spark, location), open_database(spark, lake)
+    market, database = read_market(spark, location, every_copy=True), open_database(spark, lake)
     if not database.exists(CUSTOMER_TABLE):
         database.write(CUSTOMER_TABLE, customer_experience(market))
-    touched = touched_accounts(market)
+    owners = market.orders if market.has_unique_parents else order_owners(Database(spark, location))
+    touched = touched_accounts(owners, market.updates)
     fresh = customer_experience(of_accounts(with_updates_applied(market), touched))
     return replace_rows(database, CUSTOMER_TABLE, touched, fresh)

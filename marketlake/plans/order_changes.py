@@ -12,7 +12,8 @@ UPDATE_ORDER = ["exported_at", "update_id"]
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
-    return greatest_per_key(updates, ["order_id"], UPDATE_ORDER)
+    """Each order's latest export. Landed exports that tie go by their record text."""
+    return greatest_per_key(updates, ["order_id"], [*UPDATE_ORDER, *{"record_text"} & {*updates.columns}])
 
 
 def updated_order_ids(updates: DataFrame) -> DataFrame:
@@ -20,16 +21,19 @@ def updated_order_ids(updates: DataFrame) -> DataFrame:
 
 
 def with_updates_applied(market: Market) -> Market:
-    """The market with each order in its latest state, new orders included."""
+    """The market with every copy of each order in its latest state, and each new order once."""
     untouched = join_groups(market.orders, updated_order_ids(market.updates), "order_id", "anti")
     changed = latest_updates(market.updates).select(market.orders.columns)
+    if not market.has_unique_parents:
+        copies = market.orders.select("order_id")
+        changed = join_groups(copies, changed, "order_id", "inner").union(changed.join(copies, "order_id", "anti"))
     return market.replacing(order_headers=untouched.unionByName(changed))
 
 
-def touched_accounts(market: Market) -> DataFrame:
-    """Each account that an exported order has belonged to at any time, stored for use in several joins."""
-    former_owners = market.orders.join(updated_order_ids(market.updates), "order_id", "semi").select("customer_id")
-    return materialize(former_owners.union(market.updates.select("customer_id")).distinct())
+def touched_accounts(owners: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each account that an exported order has belonged to, by the updates or by `owners`, stored for several joins."""
+    former_owners = owners.join(updated_order_ids(updates), "order_id", "semi").select("customer_id")
+    return materialize(former_owners.union(updates.select("customer_id")).distinct())
 
 
 def of_accounts(market: Market, accounts: DataFrame) -> Market:

@@ -40,7 +40,7 @@ def test_reports_are_stored_and_jobs_run(spark, awkward, lake, capsys):
     assert main(["report", "order_funnel", "--source", awkward, "--store", lake.root]) == 0
     assert main(["job", "orders_upsert", "--source", awkward, "--target", lake.root]) == 0
     assert main(["inspect", "ready", "--landing", f"{awkward}/csv_records.parquet"]) == 0
-    assert lake.tables() == ["order_funnel", "orders_current"]
+    assert lake.tables() == ["order_funnel", "orders"]
     assert "missing_tables" in capsys.readouterr().out
 
 
@@ -56,7 +56,7 @@ def test_streams_catch_up_and_end(spark, awkward, tmp_path, lake):
     updates = awkward_market(seed=1)["order_updates"]
     write_table(tmp_path / "inbox" / "order_updates" / "all.parquet", SCHEMAS["order_updates"], updates)
     assert main(["follow", ORDER_STATUS.name, "--inbox", str(tmp_path / "inbox"), "--lake", lake.root]) == 0
-    assert_matches(ORDER_STATUS.read(lake), awkward, "{{order_status_live}}")
+    assert_matches(lake.read(ORDER_STATUS.name), awkward, "{{order_status_live}}")
 
     for drop in ("monday", "tuesday"):
         records = landed("order_items", SHOP["order_items"], drop) + landed("sellers", SHOP["sellers"], drop)

@@ -6,21 +6,25 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.times import time_of
 from marketlake.jobs import monthly, refresh
+from marketlake.jobs.build import ANALYTICAL_TABLES, build_tables
+from marketlake.jobs.load import load_tables
 from marketlake.jobs.sample import draw_orders, order_sample
 from marketlake.operators.frames import small_frame
+from marketlake.plans.order_changes import latest_updates
 from marketlake.sources.database import partition_value
-from marketlake.sources.market import read_market
+from marketlake.sources.landing import landing_of_extract
+from marketlake.sources.market import Market, read_market
 from marketlake.sources.schemas import ORDER_UPDATES, ORDERS
-from tests.compare import assert_matches, rows_of, sql_rows
+from tests.compare import assert_matches, assert_same_rows, rows_of, sql_rows
 from tests.markets import at
 
 
 def test_batches_merge_in_any_order_and_any_number_of_times(spark, awkward, lake):
     market = read_market(spark, awkward)
-    monthly.store_orders(lake, market.orders)
+    lake.write("orders", market.orders)
     for exported in ("2024-02-01", "2023-12-31", "2024-01-01", "2023-12-31"):
-        merged = monthly.merge_order_updates(lake, market.updates.where(F.to_date("exported_at") == exported))
-    assert_matches(merged.select(market.orders.columns), awkward, "{{updated_orders}}")
+        monthly.merge_orders(lake, market.updates.where(F.to_date("exported_at") == exported))
+    assert_matches(lake.read("orders"), awkward, "{{updated_orders}}")
     assert_matches(monthly.orders_upsert(spark, awkward, lake.root), awkward, "{{orders_upsert}}")
 
 
@@ -29,14 +33,32 @@ def test_a_merge_rewrites_only_touched_months_and_a_repeated_one_nothing(spark,
         return (order_id, "c", "created", at(f"2023-{month}-01"), None, None, None, None)
 
     orders = [order("stays", "01"), order("moves", "02"), order("neighbour", "02")]
-    monthly.store_orders(lake, small_frame(spark, orders, ORDERS.toDDL()))
-    before = set(lake.folders(monthly.CURRENT_ORDERS))
+    lake.write("orders", small_frame(spark, orders, ORDERS.toDDL()))
+    monthly.merge_orders(lake, small_frame(spark, [], ORDER_UPDATES.toDDL()))
+    before = set(lake.folders("orders"))
     updates = small_frame(spark, [(1, at("2024-01-01"), *order("moves", "03"))], ORDER_UPDATES.toDDL())
     for _ in range(2):
-        merged = monthly.merge_order_updates(lake, updates)
-        assert lake.version_number(monthly.CURRENT_ORDERS) == 2
-    assert set(rows_of(merged.select(ORDERS.names))) == {orders[0], orders[2], order("moves", "03")}
-    assert [partition_value(folder) for folder in before & set(lake.folders(monthly.CURRENT_ORDERS))] == ["2023-01"]
+        monthly.merge_orders(lake, updates)
+        assert lake.version_number("orders") == 3
+    assert set(rows_of(lake.read("orders"))) == {orders[0], orders[2], order("moves", "03")}
+    assert [partition_value(folder) for folder in before & set(lake.folders("orders"))] == ["2023-01"]
+
+
+def test_merges_and_refreshes_of_a_lake_with_repeated_keys_equal_a_rebuild(spark, awkward, lake):
+    load_tables(landing_of_extract(spark, awkward), lake)
+    build_tables(Market.of_lake(lake), lake)
+    copies = lake.read("orders").groupBy("order_id").count()
+    updates = lake.write("order_updates", read_market(spark, awkward).updates.where("update_id % 4 = 0"))
+    assert not copies.where("count > 1").join(updates, "order_id", "semi").isEmpty()
+
+    monthly.orders_upsert(spark, lake.root, lake.root)
+    refresh.sellers_performance_refresh(spark, lake.root, lake.root)
+    refresh.customer_experience_refresh(spark, lake.root, lake.root)
+    for table in (refresh.SCORECARD, refresh.CUSTOMER_TABLE):
+        assert_same_rows(rows_of(lake.read(table)), rows_of(ANALYTICAL_TABLES[table](Market.of_lake(lake))))
+    assert set(rows_of(copies)) <= set(rows_of(lake.read("orders").groupBy("order_id").count()))
+    reported = read_market(spark, lake.root).orders.join(updates, "order_id", "semi")
+    assert rows_of(reported) == rows_of(latest_updates(updates).select(ORDERS.names))
 
 
 def test_a_refresh_recomputes_only_touched_sellers(spark, small, lake):
