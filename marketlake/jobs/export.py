@@ -5,7 +5,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marketlake.files import Files
+from marketlake.files import Files, escape_glob
 from marketlake.session import new_work_folder
 from marketlake.sources.csv_records import CSV_OPTIONS
 from marketlake.sources.market import read_market
@@ -17,10 +17,20 @@ _FORMAT = {"header": True, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH
 # A file with line breaks in its values is read by one task, so no file may grow without bound.
 ROWS_PER_FILE = 1_000_000
 
+_MARKER = "_EXPORT"
 
-def export_csv(rows: DataFrame, folder: str) -> str:
-    """Write a new export under `folder` and return its path. It supersedes the earlier ones once complete."""
-    path = f"{folder}/export-{time.time_ns()}"
+
+def export_csv(rows: DataFrame, folder: str) -> None:
+    """Make `folder` hold just these rows, as CSV files.
+
+    They are written beside it, under `<folder>.versions`, and take its place only when complete. The earlier
+    export is kept there. A folder that holds anything but an export is refused.
+    """
+    files = Files(rows.sparkSession, folder)
+    folder, stamp = files.qualified(folder), time.time_ns()
+    if files.count(f"{escape_glob(folder)}/*") and not files.exists(f"{folder}/{_MARKER}"):
+        raise FileExistsError(f"{folder} holds files that are not an earlier export")
+    path = f"{folder}.versions/draft-{stamp}"
     rows.write.options(
         **_FORMAT,
         escape='"',
@@ -29,22 +39,16 @@ def export_csv(rows: DataFrame, folder: str) -> str:
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_FILE,
     ).csv(path)
-    Files(rows.sparkSession, folder).create_text(f"{path}/_COMPLETE", "")
-    return path
-
-
-def latest_export(spark: SparkSession, folder: str) -> str:
-    """The path of the newest complete export under `folder`."""
-    markers = Files(spark, folder).matching(f"{folder}/export-*/_COMPLETE")
-    if not markers:
-        raise FileNotFoundError(f"no complete export in {folder}")
-    return markers[-1].removesuffix("/_COMPLETE")
+    files.create_text(f"{path}/{_MARKER}", "")
+    if files.exists(folder):
+        files.rename(folder, f"{folder}.versions/until-{stamp}")
+    files.rename(path, folder)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The newest export. CSV cannot tell null text from empty text, so both come back as ''."""
+    """The exported rows. CSV cannot tell null text from empty text, so both come back as ''."""
     reader = spark.read.schema(schema).options(**_FORMAT, **CSV_OPTIONS, multiLine=True, mode="FAILFAST")
-    return reader.csv(latest_export(spark, folder)).fillna("")
+    return reader.csv(folder).fillna("")
 
 
 def reviews_csv_export(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
