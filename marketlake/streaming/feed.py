@@ -4,9 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from marketlake.operators.lineage import scratch_scope
+from marketlake.session import new_scratch_folder, shuffle_partitions
 from marketlake.sources.database import Database
 
 
@@ -18,6 +21,22 @@ class Pace:
     interval: str | None = None
 
 
+class Lookup:
+    """A fixed table, stored once in buckets of its key, of which a batch reads only those that its own keys fall in."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        spark = rows.sparkSession
+        self._key = key
+        self._bucket = F.pmod(F.xxhash64(key), F.lit(shuffle_partitions(spark)))
+        rows, folder = rows.withColumn("_bucket", self._bucket), f"{new_scratch_folder(spark).path}/rows"
+        rows.hint("rebalance", "_bucket").write.parquet(folder, partitionBy="_bucket")
+        self._stored = spark.read.schema(rows.schema).parquet(folder)
+
+    def join(self, batch: DataFrame) -> DataFrame:
+        buckets = [bucket for (bucket,) in batch.select(self._bucket).distinct().collect()]
+        return batch.join(self._stored.where(F.col("_bucket").isin(buckets)).drop("_bucket"), self._key)
+
+
 def paced_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     return spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
 
@@ -30,27 +49,32 @@ def arrivals(spark: SparkSession, inbox: str, schema: StructType, pace: Pace) ->
 def start(
     rows: DataFrame, lake: Database, table: str, store: Callable[[DataFrame, int], None], pace: Pace
 ) -> StreamingQuery:
-    """Hand each batch to `store`. Starting again for the same table resumes where it left off."""
+    """Hand each batch to `store`, and then release its scratch tables. A restart resumes where it left off."""
+
+    def store_and_release(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            store(batch, batch_id)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{lake.path(table)}/_progress")
         .trigger(**trigger)
-        .foreachBatch(store)
+        .foreachBatch(store_and_release)
         .start()
     )
 
 
-def create_if_missing(lake: Database, table: str, schema: StructType) -> None:
+def create_if_missing(lake: Database, table: str, schema: StructType, view: str | None = None) -> None:
     """Let readers find a stream's table before its first batch."""
     if not lake.exists(table):
-        lake.commit(table, schema, [], notes={"batch": -1})
+        lake.commit(table, schema, [], notes={"batch": -1}, view=view)
 
 
 def add_batch(lake: Database, table: str, folders: list[str], batch_id: int) -> None:
     """Add staged folders to a table. It notes the last batch it took, so one repeated after a stop counts once."""
-    stored = lake.current(table)
-    if batch_id < stored.notes["batch"]:
+    last = lake.notes(table)["batch"]
+    if batch_id < last:
         raise RuntimeError(f"{table} is ahead of its stream, whose progress must have been lost")
-    if batch_id > stored.notes["batch"]:
-        lake.commit(table, StructType.fromJson(stored.schema), stored.folders + folders, notes={"batch": batch_id})
+    if batch_id > last:
+        lake.append(table, folders, {"batch": batch_id})

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from marketlake.operators.frames import small_frame
 from marketlake.operators.lineage import materialize
-from marketlake.operators.ranking import greatest_per_key
 from marketlake.sources.database import Database
 from marketlake.streaming.feed import Pace, add_batch, create_if_missing, start
 
@@ -18,18 +18,18 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table of one row per `key`, upserted batch by batch. Use `read` to see it.
+    """A table of one row per `key`, upserted batch by batch. Every reader of its name gets the current rows.
 
     Ids are random, so any batch touches every file of a large table, and rewriting those would cost
-    the whole table each time. A batch is stored beside the table instead and merged on reading; after
+    the whole table each time. A batch is stored beside the table instead and merged by the table's view; after
     `fold_every` batches they are folded in. A key's later row replaces its earlier one or, if the
-    table `adds_up`, is added to it. `view` turns the merged rows into what readers get.
+    table `adds_up`, is added to it. `view` is a query that turns the `{merged}` rows into what readers get.
     """
 
     name: str
     key: tuple[str, ...]
     adds_up: bool = False
-    view: Transform | None = None
+    view: str = "SELECT * FROM {merged}"
     fold_every: int = 16
 
     def follow(self, stream: DataFrame, lake: Database, pace: Pace, changes: Transform | None = None) -> StreamingQuery:
@@ -39,27 +39,28 @@ class LiveTable:
         stream, its joins are then planned by the batch's real size, and hot keys are split.
         """
         shape = changes(small_frame(lake.spark, [], stream.schema.toDDL())) if changes else stream
-        create_if_missing(lake, self.name, _numbered(shape, 0).schema)
+        merge = self._merge(shape.schema)
+        view, schema = self.view.format(merged=f"({merge})"), _numbered(shape, 0).schema
+        create_if_missing(lake, self.name, schema, view)
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
             rows = changes(materialize(batch, lake.spark)) if changes else batch
             add_batch(lake, self.name, lake.stage(self.name, _numbered(rows, batch_id)), batch_id)
-            if len(lake.folders(self.name)) > self.fold_every:
-                lake.write(self.name, self._merged(lake), notes=lake.notes(self.name))
+            if sum(lake.current(self.name).appends) >= self.fold_every:
+                folded = _numbered(lake.spark.sql(merge, rows=lake.read_stored(self.name)), batch_id)
+                lake.commit(self.name, schema, lake.stage(self.name, folded), notes=lake.notes(self.name), view=view)
 
         return start(stream, lake, self.name, upsert, pace)
 
-    def read(self, lake: Database) -> DataFrame:
-        rows = self._merged(lake).drop("_batch")
-        return self.view(rows) if self.view else rows
-
-    def _merged(self, lake: Database) -> DataFrame:
-        rows = lake.read(self.name)
+    def _merge(self, schema: StructType) -> str:
+        """The query for one row per key from the stored `{rows}` of all batches."""
+        key = ", ".join(self.key)
         if not self.adds_up:
-            return greatest_per_key(rows, self.key, ["_batch"])
-        amounts = [field for field in rows.schema if field.name not in (*self.key, "_batch")]
-        sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in amounts]
-        return rows.groupBy(*self.key).agg(*sums, F.max("_batch").alias("_batch"))
+            ranked = f"SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _batch DESC) AS _age FROM {{rows}}"
+            return f"SELECT {', '.join(schema.names)} FROM ({ranked}) WHERE _age = 1"
+        amounts = [field for field in schema if field.name not in self.key]
+        sums = [f"CAST(sum({field.name}) AS {field.dataType.simpleString()}) AS {field.name}" for field in amounts]
+        return f"SELECT {key}, {', '.join(sums)} FROM {{rows}} GROUP BY {key}"
 
 
 def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:

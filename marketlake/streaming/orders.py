@@ -4,7 +4,6 @@ No row may be dropped for lateness, so these streams have no watermark: Spark ke
 and the running aggregates in its state store, and each batch emits only the keys that it changed.
 """
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,13 +14,10 @@ from marketlake.sources.schemas import ORDER_ITEMS, ORDER_PAYMENTS, ORDER_UPDATE
 from marketlake.streaming.feed import Pace, arrivals
 from marketlake.streaming.live_table import LiveTable
 
-
-def _matched(ledger: DataFrame) -> DataFrame:
-    return ledger.where((F.col("item_count") > 0) & (F.col("payment_count") > 0))
-
-
 ORDER_STATUS = LiveTable("order_status_live", ("order_id",))
-PAID_ORDERS = LiveTable("paid_orders_live", ("order_id",), view=_matched)
+PAID_ORDERS = LiveTable(
+    "paid_orders_live", ("order_id",), view="SELECT * FROM {merged} WHERE item_count > 0 AND payment_count > 0"
+)
 
 
 def follow_order_status(inbox: str, lake: Database, pace: Pace = Pace()) -> StreamingQuery:

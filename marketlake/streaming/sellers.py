@@ -1,7 +1,7 @@
 """Live tables about sellers. Like those about orders, they drop nothing for lateness.
 
-The stream's state only recognises rows that came before. New rows are looked up in a large fixed
-table batch by batch, and what they add to the totals is stored.
+The stream's state only recognises rows that came before. New rows are looked up, batch by batch,
+in a narrow copy of a large fixed table, made when the stream starts. What they add to the totals is stored.
 """
 
 from pyspark.sql import DataFrame
@@ -12,26 +12,25 @@ from marketlake.functions.digests import row_digest
 from marketlake.functions.numbers import ratio, total_or_zero
 from marketlake.functions.status import has_low_score, has_valid_score
 from marketlake.functions.times import day_of, week_of
-from marketlake.operators.joins import join_groups
 from marketlake.plans.sales import PURCHASED_AT, standing_orders
 from marketlake.sources.database import Database
 from marketlake.sources.market import KEYS, Market
 from marketlake.sources.schemas import ORDER_ITEMS, ORDER_REVIEWS
-from marketlake.streaming.feed import Pace, arrivals
+from marketlake.streaming.feed import Lookup, Pace, arrivals
 from marketlake.streaming.live_table import LiveTable
 
 # A window lasts this many weeks from a Monday, and needs this many reviews to raise an alert.
 ALERT_WEEKS = 4
 ALERT_MIN_REVIEWS = 3
 
-
-def _standing_alerts(windows: DataFrame) -> DataFrame:
-    alarming = (F.col("review_count") >= ALERT_MIN_REVIEWS) & (2 * F.col("low_count") >= F.col("review_count"))
-    return windows.where(alarming).withColumn("mean_score", ratio("score_sum", "review_count")).drop("score_sum")
-
+_STANDING_ALERTS = f"""
+    SELECT seller_id, window_start, review_count, low_count, score_sum / review_count AS mean_score
+    FROM {{merged}}
+    WHERE review_count >= {ALERT_MIN_REVIEWS} AND 2 * low_count >= review_count
+"""
 
 DAILY_SALES = LiveTable("seller_daily_sales", ("seller_id", "purchase_day"), adds_up=True)
-REVIEW_ALERTS = LiveTable("seller_review_alerts", ("seller_id", "window_start"), adds_up=True, view=_standing_alerts)
+REVIEW_ALERTS = LiveTable("seller_review_alerts", ("seller_id", "window_start"), adds_up=True, view=_STANDING_ALERTS)
 
 
 def follow_daily_sales(inbox: str, market: Market, lake: Database, pace: Pace = Pace()) -> StreamingQuery:
@@ -40,11 +39,12 @@ def follow_daily_sales(inbox: str, market: Market, lake: Database, pace: Pace =
     Items arrive in `inbox` and count once each. Their orders are looked up in `market` as it is when the
     stream starts, so orders have to be loaded before their items arrive.
     """
+    days = Lookup(standing_orders(market).select("order_id", day_of(PURCHASED_AT).alias("purchase_day")), "order_id")
 
     def added_sales(items: DataFrame) -> DataFrame:
         return (
-            items.join(standing_orders(market), "order_id")
-            .groupBy("seller_id", day_of(PURCHASED_AT).alias("purchase_day"))
+            days.join(items)
+            .groupBy(*DAILY_SALES.key)
             .agg(
                 F.count("*").alias("item_count"),
                 total_or_zero("price").alias("revenue"),
@@ -68,6 +68,7 @@ def follow_review_alerts(inbox: str, market: Market, lake: Database, pace: Pace
     the order's sellers, so a crowded order pairs nothing up.
     """
     window_starts = F.array(*(F.date_sub("monday", 7 * back) for back in range(ALERT_WEEKS)))
+    sellers = Lookup(market.items.select("order_id", "seller_id").dropna().distinct(), "order_id")
 
     def added_reviews(reviews: DataFrame) -> DataFrame:
         windows = (
@@ -79,9 +80,8 @@ def follow_review_alerts(inbox: str, market: Market, lake: Database, pace: Pace
                 F.sum("review_score").alias("score_sum"),
             )
         )
-        reviewed_items = join_groups(market.items, reviews.select("order_id").distinct(), "order_id", "semi")
         return (
-            windows.join(reviewed_items.select("order_id", "seller_id").dropna().distinct(), "order_id")
+            sellers.join(windows)
             .groupBy(*REVIEW_ALERTS.key)
             .agg(*(F.sum(name).alias(name) for name in ("review_count", "low_count", "score_sum")))
         )

@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.definitions import definition
 from marketlake.jobs.load import rejects_table
-from marketlake.sources.landing import RecordTable
+from marketlake.jobs.publish import publish
+from marketlake.sources.landing import FileTree, RecordTable
 from marketlake.sources.market import read_market
 from marketlake.sources.schemas import INT, ORDER_REVIEWS, TEXT, schema_of
 from marketlake.streaming.feed import Pace, add_batch, arrivals, create_if_missing
@@ -18,7 +20,7 @@ from marketlake.streaming.orders import ORDER_STATUS, PAID_ORDERS, follow_order_
 from marketlake.streaming.sellers import DAILY_SALES, REVIEW_ALERTS, follow_daily_sales, follow_review_alerts
 from tests.compare import assert_matches, rows_of, sql_rows
 from tests.conftest import settings
-from tests.markets import SCHEMAS, at, awkward_market, write_extract, write_table
+from tests.markets import SCHEMAS, SHOP, at, awkward_market, landed, write_extract, write_files, write_table
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 
@@ -50,6 +52,28 @@ def play(tmp_path, lake):
     return run
 
 
+@pytest.fixture
+def assert_every_reader_gets(spark, awkward, lake, warehouse):
+    """A live table equals its definition in the lake, in a published copy and under a catalog name."""
+
+    def check(table: LiveTable) -> None:
+        publish(lake, warehouse, [table.name])
+        lake.register("live", [table.name])
+        for rows in (lake.read(table.name), warehouse.read(table.name), spark.table(f"live.{table.name}")):
+            assert_matches(rows, awkward, definition(table.name))
+
+    return check
+
+
+def test_fifty_batches_leave_few_folders_and_no_scratch(spark, tmp_path, lake):
+    records = [record for drop in range(50) for record in landed("order_items", SHOP["order_items"], f"drop {drop}")]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.glob("scratch-*"))
+    follow_item_files(FileTree(spark, write_files(tmp_path / "in", records)), lake, ONE_BY_ONE).awaitTermination()
+    assert lake.read(LANDED_ITEMS).distinct().count() == lake.read(LANDED_ITEMS).count() == 150
+    assert len(lake.folders(LANDED_ITEMS)) <= 5 and set(shared.glob("scratch-*")) == scratch
+
+
 def test_item_records_are_loaded_exactly_once(spark, awkward, lake, play):
     play(LANDED_ITEMS, lambda inbox: follow_item_files(RecordTable(spark, inbox), lake, ONE_BY_ONE), "csv_records")
     assert_matches(lake.read(LANDED_ITEMS), awkward, "{{landed_order_items}}")
@@ -57,28 +81,28 @@ def test_item_records_are_loaded_exactly_once(spark, awkward, lake, play):
     assert_matches(lake.read(rejects_table(LANDED_ITEMS)), awkward, rejected)
 
 
-def test_order_status_is_that_of_the_latest_export(awkward, lake, play):
+def test_order_status_is_that_of_the_latest_export(lake, play, assert_every_reader_gets):
     play(ORDER_STATUS.name, lambda inbox: follow_order_status(inbox, lake, ONE_BY_ONE), "order_updates")
-    assert_matches(ORDER_STATUS.read(lake), awkward, "{{order_status_live}}")
+    assert_every_reader_gets(ORDER_STATUS)
 
 
-def test_items_and_payments_meet_in_any_order(awkward, lake, play):
+def test_items_and_payments_meet_in_any_order(lake, play, assert_every_reader_gets):
     tables = ("order_items", "order_payments")
     play(PAID_ORDERS.name, lambda *inboxes: follow_paid_orders(*inboxes, lake, ONE_BY_ONE), *tables)
-    assert_matches(PAID_ORDERS.read(lake), awkward, "{{paid_orders_live}}")
+    assert_every_reader_gets(PAID_ORDERS)
 
 
-def test_daily_sales_count_each_item_once(spark, awkward, lake, play):
+def test_daily_sales_count_each_item_once(spark, awkward, lake, play, assert_every_reader_gets):
     market = read_market(spark, awkward)
     play(DAILY_SALES.name, lambda inbox: follow_daily_sales(inbox, market, lake, ONE_BY_ONE), "order_items")
-    assert_matches(DAILY_SALES.read(lake), awkward, "{{seller_daily_sales}}")
+    assert_every_reader_gets(DAILY_SALES)
 
 
-def test_alerts_stand_where_reviews_are_bad(spark, awkward, lake, play):
+def test_alerts_stand_where_reviews_are_bad(spark, awkward, lake, play, assert_every_reader_gets):
     market = read_market(spark, awkward)
     play(REVIEW_ALERTS.name, lambda inbox: follow_review_alerts(inbox, market, lake, ONE_BY_ONE), "order_reviews")
     assert sql_rows(awkward, "SELECT count(*) > 0 FROM {{seller_review_alerts}}") == [(True,)]
-    assert_matches(REVIEW_ALERTS.read(lake), awkward, "{{seller_review_alerts}}")
+    assert_every_reader_gets(REVIEW_ALERTS)
 
 
 def test_a_late_review_withdraws_an_alert(spark, tmp_path, lake):
@@ -90,7 +114,7 @@ def test_a_late_review_withdraws_an_alert(spark, tmp_path, lake):
         reviews = [(f"{name}{n}", "o", score, None, None, None, answered) for n, score in enumerate(scores)]
         write_table(tmp_path / "inbox" / f"{name}.parquet", ORDER_REVIEWS, reviews)
         follow_review_alerts(str(tmp_path / "inbox"), market, lake).awaitTermination()
-        return REVIEW_ALERTS.read(lake).count()
+        return lake.read(REVIEW_ALERTS.name).count()
 
     assert [alerts_after("a", 1, 2), alerts_after("b", 5, 5), alerts_after("c", 4)] == [0, 4, 0]
 
@@ -99,11 +123,11 @@ def test_batches_are_folded_into_a_live_table(spark, tmp_path, lake):
     schema = schema_of(key=TEXT, step=INT)
     for number in range(7):
         write_table(tmp_path / "inbox" / f"{number}.parquet", schema, [(None, 1), (f"k{number}", 1), ("k0", -1)])
-    table = LiveTable("totals", ("key",), view=lambda rows: rows.where("total >= 0"), fold_every=2)
+    table = LiveTable("totals", ("key",), view="SELECT * FROM {merged} WHERE total >= 0", fold_every=2)
     steps = arrivals(spark, str(tmp_path / "inbox"), schema, ONE_BY_ONE)
     totals = steps.groupBy("key").agg(F.sum("step").alias("total"))
     table.follow(totals, lake, ONE_BY_ONE).awaitTermination()
-    assert rows_of(table.read(lake)) == [(None, 7), *((f"k{number}", 1) for number in range(1, 7))]
+    assert rows_of(lake.read(table.name)) == [(None, 7), *((f"k{number}", 1) for number in range(1, 7))]
     assert len(lake.folders("totals")) <= 2
 
 
@@ -115,7 +139,7 @@ def test_increments_count_once_when_a_folded_batch_is_repeated(spark, lake, play
         return table.follow(items, lake, ONE_BY_ONE, lambda batch: batch.groupBy("seller_id").count())
 
     play(table.name, follow, "order_items")
-    assert dict(rows_of(table.read(lake))) == Counter(item[3] for item in awkward_market(seed=1)["order_items"])
+    assert dict(rows_of(lake.read(table.name))) == Counter(item[3] for item in awkward_market(seed=1)["order_items"])
     assert len(lake.folders(table.name)) == 1
 
 
