@@ -4,9 +4,10 @@ Dropping copies, adding up and joining each need an order's rows together. Ordin
 order serves them all. Where an order is hot, each step aggregates or splits it by itself instead.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.digests import row_digest
 from marketlake.operators.joins import join_groups
 from marketlake.sources.market import KEYS, Market
 
@@ -33,6 +34,11 @@ def distinct_payments(market: Market, *columns: str) -> DataFrame:
     return gathered(market, market.payments, "order_payments").select(*KEYS["order_payments"], *columns).distinct()
 
 
+def distinct_reviews(reviews: DataFrame, *columns: Column | str) -> DataFrame:
+    """`columns` of each review, identical rows counting once. A digest stands in for the long comments."""
+    return reviews.select(*columns, row_digest(*reviews.columns).alias("_digest")).distinct().drop("_digest")
+
+
 def item_totals(items: DataFrame, *keys: str) -> DataFrame:
     """`item_rows`, `priced_rows` and `price_sum` per order and further `keys`."""
     return items.groupBy("order_id", *keys).agg(
@@ -40,10 +46,11 @@ def item_totals(items: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def review_totals(reviews: DataFrame) -> DataFrame:
-    """`review_rows`, `scored_rows` and `score_sum` per order."""
+def review_totals(reviews: DataFrame, *more: Column) -> DataFrame:
+    """`review_rows`, `scored_rows` and `score_sum` per order, and any `more` aggregates."""
     return reviews.groupBy("order_id").agg(
         F.count("*").alias("review_rows"),
         F.count("review_score").alias("scored_rows"),
         F.sum("review_score").alias("score_sum"),
+        *more,
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import TOTAL, or_zero, ratio
 from marketlake.operators.lineage import materialize
-from marketlake.plans.by_order import distinct_items, item_totals, review_totals
+from marketlake.plans.by_order import distinct_items, distinct_reviews, item_totals, review_totals
 from marketlake.plans.sales import PERSON, with_person
 from marketlake.sources.market import Market
 
@@ -39,8 +39,8 @@ def customer_experience_by_person(market: Market) -> DataFrame:
     """One row per person, across their accounts, with every item and review counted once."""
     one = F.lit(1)
     orders = materialize(with_person(market.orders, market).select("order_id", PERSON, "order_approved_at"))
-    items = distinct_items(market, "price")
-    measures = _owner_measures(orders, items, market.reviews.distinct(), PERSON, price_weight=one, score_weight=one)
+    items, reviews = distinct_items(market, "price"), distinct_reviews(market.reviews, "order_id", "review_score")
+    measures = _owner_measures(orders, items, reviews, PERSON, price_weight=one, score_weight=one)
     return (
         market.customers.dropna(subset=PERSON)
         .groupBy(PERSON)

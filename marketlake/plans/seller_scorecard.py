@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 from marketlake.functions.numbers import TOTAL, or_zero, ratio
 from marketlake.functions.status import is_canceled, is_delivered, is_standing
 from marketlake.operators.lineage import materialize
-from marketlake.operators.reach import count_reached
-from marketlake.plans.by_order import distinct_items, gathered, item_totals, join_order_totals, review_totals
+from marketlake.operators.reach import count_reached, crowded_keys
+from marketlake.plans.by_order import (
+    distinct_items,
+    distinct_reviews,
+    gathered,
+    item_totals,
+    join_order_totals,
+    review_totals,
+)
 from marketlake.plans.sales import CATEGORY, categorized_products
 from marketlake.sources.market import Market
 
@@ -66,7 +73,7 @@ def sellers_performance(market: Market) -> DataFrame:
 def sellers_performance_exact(market: Market) -> DataFrame:
     """One row per seller, with every item and review counted once and a blank category never on top."""
     items = materialize(distinct_items(market, "seller_id", "product_id", "price"))
-    reviews = materialize(market.reviews.distinct().select("order_id", "review_id", "review_score"))
+    reviews = materialize(distinct_reviews(market.reviews, "order_id", "review_id", "review_score"))
     once = market.replacing(order_items=items, order_reviews=reviews)
     top_category = (
         ranked_categories(category_counts(items, categorized_products(market)).dropna(subset=CATEGORY))
@@ -82,6 +89,8 @@ def _seller_measures(market: Market, price_weight: Column, score_weight: Column,
     """The measures of each seller with items.
 
     The weights say how often an order's totals count in the mean price, the mean score and the amount sold.
+    One review id may span orders, so totals cannot count them. Unless some order is crowded with reviews,
+    their ids ride along with its totals, and items, orders and reviews each take one shuffle by order.
     """
     orders = market.orders.groupBy("order_id").agg(
         F.count("*").alias("order_copies"),
@@ -89,21 +98,45 @@ def _seller_measures(market: Market, price_weight: Column, score_weight: Column,
         F.bool_or(is_delivered()).alias("delivered"),
         F.bool_or(is_canceled()).alias("canceled"),
     )
-    facts = orders.join(review_totals(market.reviews), "order_id", "left")
-    price, standing = F.col("price_sum"), F.col("standing_copies")
-    by_order = (
-        join_order_totals(market, item_totals(gathered(market, market.items), "seller_id"), facts, "left")
+    crowded = not crowded_keys(market.reviews, "order_id").isEmpty()
+    ids = [] if crowded else [F.collect_set("review_id").alias("review_ids")]
+    facts = orders.join(review_totals(market.reviews, *ids), "order_id", "left")
+    parts = join_order_totals(market, item_totals(gathered(market, market.items), "seller_id"), facts, "left")
+    standing = F.col("standing_copies")
+    terms = {
+        "qty_orders": F.col("order_copies").isNotNull().cast("long"),
+        "delivered_orders": F.col("delivered").cast("long"),
+        "canceled_orders": F.col("canceled").cast("long"),
+        "prices": F.col("price_sum") * price_weight,
+        "priced": F.col("priced_rows") * price_weight,
+        "scores": F.col("score_sum") * score_weight,
+        "scored": F.col("scored_rows") * score_weight,
+        "sold": F.when(standing > 0, F.col("price_sum") * (standing * sold_weight)),
+    }
+    sums = _sums_with_crowds(parts, terms, market.reviews) if crowded else _sums_with_review_ids(parts, terms)
+    means = {"avg_item_sold_price": ratio("prices", "priced"), "avg_review_score": ratio("scores", "scored")}
+    return sums.withColumns(means).join(_distinct_products(market), "seller_id")
+
+
+def _sums_with_review_ids(parts: DataFrame, terms: dict[str, Column]) -> DataFrame:
+    """Per seller, the sum of each term and `qty_reviews`. An order's terms go with its first review id, if any."""
+    once = F.coalesce("pos", F.lit(0)) == 0
+    return (
+        parts.select("*", F.posexplode_outer("review_ids"))
         .groupBy("seller_id")
         .agg(
-            F.count("order_copies").alias("qty_orders"),
-            F.count_if("delivered").alias("delivered_orders"),
-            F.count_if("canceled").alias("canceled_orders"),
-            _weighted_mean("price_sum", "priced_rows", price_weight).alias("avg_item_sold_price"),
-            _weighted_mean("score_sum", "scored_rows", score_weight).alias("avg_review_score"),
-            F.sum(F.when(standing > 0, price * (standing * sold_weight))).alias("sold"),
+            F.count_distinct("col").alias("qty_reviews"),
+            *(F.sum(F.when(once, term)).alias(name) for name, term in terms.items()),
         )
     )
-    return by_order.join(_distinct_products(market), "seller_id").join(_distinct_reviews(market), "seller_id", "left")
+
+
+def _sums_with_crowds(parts: DataFrame, terms: dict[str, Column], reviews: DataFrame) -> DataFrame:
+    """The same without pairing a crowded order's reviews with its sellers. The parts are stored to feed both."""
+    parts = materialize(parts)
+    reached = count_reached(parts.dropna(subset="order_copies"), reviews, "seller_id", "order_id", "review_id")
+    sums = parts.groupBy("seller_id").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    return sums.join(reached.withColumnRenamed("reached", "qty_reviews"), "seller_id", "left")
 
 
 def _distinct_products(market: Market) -> DataFrame:
@@ -112,18 +145,6 @@ def _distinct_products(market: Market) -> DataFrame:
     return product_counts(market.items).groupBy("seller_id").agg(F.count(sold).alias("qty_distinct_items_sold"))
 
 
-def _distinct_reviews(market: Market) -> DataFrame:
-    """Review ids on each seller's known orders. One id may span orders, so totals cannot give this."""
-    parts = gathered(market, market.items).select("order_id", "seller_id").distinct()
-    known = join_order_totals(market, parts, market.orders.select("order_id").distinct(), "inner")
-    counts = count_reached(known, market.reviews, "seller_id", "order_id", "review_id")
-    return counts.withColumnRenamed("reached", "qty_reviews")
-
-
-def _weighted_mean(value_sum: str, value_count: str, weight: Column) -> Column:
-    return ratio(F.sum(F.col(value_sum) * weight), F.sum(F.col(value_count) * weight))
-
-
 def _scorecard(sellers: DataFrame, measures: DataFrame, categories: DataFrame, amount: Column) -> DataFrame:
     def count(name: str) -> Column:
         return or_zero(name).alias(name)

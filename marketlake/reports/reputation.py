@@ -9,6 +9,7 @@ from marketlake.operators.frames import union_all
 from marketlake.operators.lineage import materialize_counting
 from marketlake.operators.reach import crowded_keys, set_aside
 from marketlake.operators.running import running_max, running_sum, with_running
+from marketlake.plans.by_order import distinct_reviews
 from marketlake.plans.sales import PURCHASED_AT, dated_orders, order_sellers
 from marketlake.sources.market import read_market
 
@@ -25,7 +26,7 @@ def seller_score_at_purchase(spark: SparkSession, location: str, days: int = 90)
     sellers = order_sellers(market)
     purchases = sellers.join(dated_orders(market), "order_id").select("order_id", "seller_id", PURCHASED_AT)
     usable = market.reviews.where(has_valid_score()).dropna(subset=ANSWERED_AT)
-    reviews = usable.distinct()
+    reviews = distinct_reviews(usable, "order_id", "review_score", ANSWERED_AT)
 
     crowds, crowd_count = materialize_counting(crowded_keys(usable, "order_id"))
     if crowd_count:

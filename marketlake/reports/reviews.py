@@ -8,6 +8,7 @@ from marketlake.functions.status import has_low_score, has_valid_score
 from marketlake.functions.text import is_filled, words
 from marketlake.functions.times import calendar_days
 from marketlake.operators.ranking import top_per_key
+from marketlake.plans.by_order import distinct_reviews
 from marketlake.plans.sales import DELIVERED_AT, PROMISED_FOR
 from marketlake.sources.market import read_market
 
@@ -26,10 +27,9 @@ def review_score_by_delay(spark: SparkSession, location: str) -> DataFrame:
         .when(delay <= 7, "late_4_7")
         .otherwise("late_8_plus")
     )
+    commented = is_filled(MESSAGE).alias("commented")
     return (
-        market.reviews.where(has_valid_score())
-        .distinct()
-        .select("order_id", "review_score", is_filled(MESSAGE).alias("commented"))
+        distinct_reviews(market.reviews.where(has_valid_score()), "order_id", "review_score", commented)
         .join(market.orders.select("order_id", band.alias("delay_band")), "order_id")
         .groupBy("delay_band")
         .agg(

@@ -1,6 +1,7 @@
 """What Spark actually runs for the analytical tables: the properties that small results cannot show."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 
 from marketlake.jobs.build import ANALYTICAL_TABLES
 from marketlake.operators.joins import join_groups
-from marketlake.operators.lineage import materialize
+from marketlake.operators.lineage import materialize, materialize_result
 from marketlake.operators.skew import SMALL_GROUP_SETTING
 from marketlake.plans.by_order import gathered
-from marketlake.plans.customer_experience import customer_experience
+from marketlake.plans.customer_experience import customer_experience, customer_experience_by_person
 from marketlake.plans.paid_orders import paid_parts
 from marketlake.plans.sales import sales, sold_orders, standing_orders
 from marketlake.plans.seller_scorecard import sellers_performance
+from marketlake.reports.reviews import review_score_by_delay
 from marketlake.session import DEFAULTS, apply_defaults
 from marketlake.sources.market import read_market
 from tests.compare import rows_of
@@ -44,6 +46,29 @@ def test_a_table_needs_no_broadcast_cross_join_expansion_or_python(spark, small,
     assert "ReadSchema" in plan and "review_comment" not in plan
 
 
+def test_the_scorecard_shuffles_items_orders_and_reviews_by_order_once_each(spark, small, capsys):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(sellers_performance(read_market(spark, small)), capsys)
+    assert plan.count("hashpartitioning(order_id") == 3
+
+
+def test_comments_stay_out_of_the_shuffle_that_drops_repeated_reviews(spark, small, capsys):
+    for rows in (review_score_by_delay(spark, small), customer_experience_by_person(read_market(spark, small))):
+        shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(rows, capsys))
+        assert shuffled and not any("review_comment" in columns for columns in shuffled)
+
+
+def test_scratch_tables_go_with_their_scope_but_its_result_stays(spark):
+    steps = []
+
+    def compute() -> DataFrame:
+        steps.append(materialize(spark.range(5)))
+        return steps[0].where("id > 2")
+
+    assert rows_of(materialize_result(compute)) == [(3,), (4,)]
+    assert not any(Path(path.removeprefix("file:")).exists() for path in steps[0].inputFiles())
+
+
 def test_sales_take_one_shuffle_per_table(spark, small, capsys):
     with settings(spark, AS_IF_LARGE):
         plan = plan_of(sold_orders(read_market(spark, small)), capsys)
