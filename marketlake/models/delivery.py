@@ -1,10 +1,11 @@
 """Predicting at purchase time how long an order will take, and whether it will be late.
 
-Both models are linear in what is known at checkout, plus the track record of the order's seller,
-route and calendar day. Sellers are too many for the model's own coefficients, so the records are a
-lake table beside it.
+Both models are linear in what is known at checkout, plus the worst track record among the order's sellers
+and routes, and that of its calendar day. Sellers are too many for the model's own coefficients, so the
+records are a lake table beside it.
 """
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
@@ -20,6 +21,7 @@ from marketlake.functions.times import calendar_days, day_of, days_between, time
 from marketlake.models.store import load_model, store_model
 from marketlake.models.training import CUTOFF, feature_vector, positive_probability, with_neutral_examples
 from marketlake.operators.lineage import materialize
+from marketlake.plans.by_order import distinct_items
 from marketlake.plans.geography import located, zip_locations
 from marketlake.plans.sales import DELIVERED_AT, PROMISED_FOR, PURCHASED_AT, dated_orders
 from marketlake.sources.database import Database, open_database
@@ -32,13 +34,13 @@ DAYS_MODEL = "delivery_days_model"
 RECORD_KEYS = ("seller", "route", "calendar_day")
 RECORD_SHRINKAGE = 20
 
-MAX_DAYS = 365
+_ORDER = ["order_id", PURCHASED_AT, PROMISED_FOR, DELIVERED_AT]
 
 
 def checkout_facts(market: Market, with_distance: bool = False) -> DataFrame:
-    """One row per dated order with what was known at checkout, plus its delivery time as the outcome.
+    """What was known at checkout about each seller's part of each dated order, plus its delivery time as the outcome.
 
-    An order is described by its first item's seller. Repeated item rows change nothing.
+    An order without items has one row. Repeated item rows change nothing.
     """
     sellers, customers = market.sellers, market.customers
     km = F.lit(None).cast("double")
@@ -47,9 +49,9 @@ def checkout_facts(market: Market, with_distance: bool = False) -> DataFrame:
         sellers, customers = located(sellers, "seller", places), located(customers, "customer", places)
         km = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
     origins = (
-        market.items.groupBy("order_id")
-        .agg(F.min(F.struct("order_item_id", "seller_id", "freight_value")).alias("first"))
-        .select("order_id", "first.seller_id", "first.freight_value")
+        distinct_items(market, "seller_id", "freight_value")
+        .groupBy("order_id", "seller_id")
+        .agg(F.count("*").alias("items"), F.sum("freight_value").alias("freight_value"))
         .join(sellers, "seller_id", "left")
     )
     origin, destination = state_code("seller_state"), state_code("customer_state")
@@ -68,6 +70,7 @@ def checkout_facts(market: Market, with_distance: bool = False) -> DataFrame:
             (origin == destination).alias("same_state"),
             F.col("freight_value").cast("double").alias("freight"),
             km.alias("km"),
+            "items",
         )
     )
 
@@ -88,12 +91,13 @@ class DeliveryModel:
         An example's own outcome is taken out of the records it sees, or the model would learn to
         trust them far too much.
         """
-        mean = examples.agg(F.avg("label")).first()[0] or 0.0
+        mean = examples.select("order_id", "label").distinct().agg(F.avg("label")).first()[0] or 0.0
         examples = examples.withColumn("surprise", F.col("label") - mean)
         records = lake.write(
             f"{name}_records",
-            examples.unpivot("surprise", list(RECORD_KEYS), "kind", "key")
+            examples.unpivot(["order_id", "surprise"], list(RECORD_KEYS), "kind", "key")
             .dropna(subset="key")
+            .distinct()
             .groupBy("kind", "key")
             .agg(F.sum("surprise").alias("surprises"), F.count("*").alias("orders")),
         )
@@ -107,18 +111,19 @@ class DeliveryModel:
         return cls(load_model(lake, name, kind)[0], lake.read(f"{name}_records"))
 
     def score(self, facts: DataFrame) -> DataFrame:
-        """Add the model's output to `checkout_facts`."""
+        """One row per order of `checkout_facts`, with its times and the model's output."""
         return self.fitted.transform(_with_features(facts, self.records, own_surprise=F.lit(0.0), own_orders=0))
 
 
 def _checkout_features() -> list[Column]:
-    """Each amount is kept within sane bounds and comes with a flag for its being unknown."""
+    """Aggregates over an order's parts. Each comes with a flag for its being unknown, or impossible."""
     promised = days_between(PURCHASED_AT, PROMISED_FOR)
     amounts = [
-        F.when(promised.between(0, MAX_DAYS), F.log1p(promised)),
-        F.when(F.col("freight") > 0, F.log1p("freight")),
-        F.sqrt("km"),
-        F.col("same_state").cast("double"),
+        F.when(promised >= 0, F.log1p(promised)),
+        F.when(F.sum("freight") > 0, F.log1p(F.sum("freight"))),
+        F.log(F.sum("items")),
+        F.sqrt(F.max("km")),
+        F.bool_and("same_state").cast("double"),
     ]
     return [feature for amount in amounts for feature in (amount, amount.isNull())]
 
@@ -131,13 +136,14 @@ def _with_features(facts: DataFrame, records: DataFrame, own_surprise: Column, o
         )
         facts = facts.join(record, kind, "left")
         surprises, orders = F.col(f"{kind}_record.surprises"), F.col(f"{kind}_record.orders")
-        effects.append(or_zero((surprises - own_surprise) / (orders - own_orders + RECORD_SHRINKAGE)))
-    return facts.withColumn("features", feature_vector(*_checkout_features(), *effects))
+        effects.append(F.max(or_zero((surprises - own_surprise) / (orders - own_orders + RECORD_SHRINKAGE))))
+    by_order = facts.groupBy(*_ORDER, *{"label"} & {*facts.columns})
+    return by_order.agg(feature_vector(*_checkout_features(), *effects).alias("features"))
 
 
 def predicted_days() -> Column:
-    """The days model's output, which is fitted on logarithms, as days."""
-    return F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(float(MAX_DAYS)))
+    """The days model's output, which is fitted on logarithms, as days: never negative and never infinite."""
+    return F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(sys.float_info.max))
 
 
 def late_delivery_model(spark: SparkSession, location: str, lake: str | None = None, cutoff: str = CUTOFF) -> DataFrame:

@@ -18,21 +18,25 @@ from marketlake.operators.lineage import materialize
 from marketlake.plans.sales import CATEGORY, PURCHASED_AT, categorized_products, sales
 from marketlake.sources.market import read_market
 
-# How much history the trend is fitted on, and the age at which a sale counts half towards a share.
-TREND_DAYS = 730
+# The ages at which a day counts half towards the trend, and a sale half towards its category's share.
+TREND_HALF_LIFE_DAYS = 365
 SHARE_HALF_LIFE_DAYS = 270
 
 # A date is special if last year it sold at least this many times what its weekday and trend explain.
 PEAK_FACTOR = 1.75
 
+# After this many days without a sale the market counts as closed, not as selling nothing.
+CLOSED_AFTER_DAYS = 28
+
 
 def forecast_days(units: pd.Series, days: pd.DatetimeIndex) -> pd.Series:
     """Forecast `days` from the daily `units` before them, as trend x weekday x last year's peaks.
 
-    Dates without an entry sold nothing.
+    Dates without an entry sold nothing. Every entry counts, the older ones less.
     """
-    start = max(units.index.min(), days[0] - pd.Timedelta(days=TREND_DAYS))
-    history = units.reindex(pd.date_range(start, days[0], inclusive="left"), fill_value=0).astype(float)
+    open_days = np.unique(units.index.to_numpy("datetime64[D]")[:, None] + np.arange(CLOSED_AFTER_DAYS + 1))
+    days = days.as_unit("s")
+    history = units.reindex(pd.DatetimeIndex(open_days[open_days < days[0].to_numpy()]), fill_value=0).astype(float)
     usual = _usual_units(history, history.index)
     peaks = (history >= PEAK_FACTOR * usual) & (history - usual >= 3 * np.sqrt(usual)) & (usual > 0)
     usual = _usual_units(history[~peaks], history.index.append(days))
@@ -45,9 +49,11 @@ def _usual_units(history: pd.Series, days: pd.DatetimeIndex) -> pd.Series:
     """A straight trend times each weekday's usual deviation from it. Under eight weeks, just the mean."""
     if len(history) < 56 or not history.any():
         return pd.Series(history.mean(), days)
-    slope, level = np.polyfit((history.index - days[0]).days, history, 1)
+    last = history.index[-1]
+    ages = (last - history.index).days.to_numpy()
+    slope, level = np.polyfit(-ages, history, 1, w=np.sqrt(0.5 ** (ages / TREND_HALF_LIFE_DAYS)) + 1e-9)
     weekdays = history.groupby(history.index.dayofweek).mean() / history.mean()
-    trend = np.maximum(level + slope * (days - days[0]).days.to_numpy(), 0)
+    trend = np.maximum(level + slope * (days - last).days.to_numpy(), 0)
     return pd.Series(trend * weekdays.reindex(days.dayofweek).fillna(1.0).to_numpy(), days)
 
 
@@ -69,8 +75,8 @@ def category_demand_forecast(
         .agg(F.count("*").alias("units"))
     )
     past = daily.where(F.col("day") < monday).withColumn("age", F.datediff(F.lit(monday), "day"))
-    totals = dict(past.groupBy(F.least("age", F.lit(TREND_DAYS + 1))).agg(F.sum("units")).collect())
-    units = pd.Series(list(totals.values()), pd.Timestamp(monday) - pd.to_timedelta(list(totals), unit="D"))
+    totals = dict(past.groupBy("age").agg(F.sum("units")).collect())
+    units = pd.Series(list(totals.values()), pd.DatetimeIndex(np.datetime64(monday) - np.array(list(totals), int)))
     days = pd.date_range(monday, periods=7 * weeks)
     weekly = forecast_days(units, days).to_numpy().reshape(weeks, 7).sum(axis=1) if totals else np.zeros(weeks)
 

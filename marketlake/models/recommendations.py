@@ -6,7 +6,7 @@ scores its sales against those of the ten best sellers together, plus a bonus fo
 personal chart it does best in. So the two stay in proportion however long the catalogue's tail is.
 
 No products are paired up, and the result is the exact best under that score: a chart is read to as
-many places as are wanted plus as many as the person could already own.
+many places as are wanted plus as many as the person already owns, and never past its end.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,7 +51,8 @@ def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
             purchases=group_count(),
         )
     )
-    last_purchases = history.where(F.col("purchase_no") == F.col("purchases"))
+    owned = history.groupBy(PERSON).agg(F.count_distinct("product_id").alias("products_owned"))
+    last_purchases = history.where(F.col("purchase_no") == F.col("purchases")).join(owned, PERSON)
     candidates = (
         _offers(last_purchases, _charts(history), places)
         .unionByName(history.select(PERSON, "product_id"), allowMissingColumns=True)
@@ -95,15 +96,22 @@ def _charts(history: DataFrame) -> DataFrame:
     )
 
 
-def _offers(last_purchases: DataFrame, charts: DataFrame, places: int) -> DataFrame:
-    """The head of each person's three charts."""
+def pages_to_read(last_purchases: DataFrame, charts: DataFrame, places: int) -> DataFrame:
+    """Each `page` of their three charts that a person needs in order to read them to `depth`."""
     theirs = F.array(
         _chart("market", F.lit("")), _chart("seller", F.col("seller_id")), _chart("product", F.col("product_id"))
     )
-    depth = F.col("purchases") + places
-    readers = last_purchases.select(PERSON, depth.alias("depth"), F.inline(theirs)).withColumn(
-        "page", F.explode(F.sequence(F.lit(1), F.ceil(F.col("depth") / _PAGE)))
+    readers = last_purchases.select(PERSON, (F.col("products_owned") + places).alias("depth"), F.inline(theirs))
+    long_charts = charts.where(F.col("chart_place") > _PAGE).groupBy(*_CHART).agg(F.max("chart_place").alias("length"))
+    further = join_groups(readers.where(F.col("depth") > _PAGE), long_charts, _CHART, "inner").select(
+        *readers.columns, F.explode(F.sequence(F.lit(2), F.ceil(F.least("depth", "length") / _PAGE))).alias("page")
     )
+    return readers.withColumn("page", F.lit(1)).union(further)
+
+
+def _offers(last_purchases: DataFrame, charts: DataFrame, places: int) -> DataFrame:
+    """The head of each person's three charts."""
+    readers = pages_to_read(last_purchases, charts, places)
     pages = charts.withColumn("page", F.ceil(F.col("chart_place") / _PAGE))
 
     # Everyone reads the market's first page, which has `_PAGE` rows at most.

@@ -1,9 +1,10 @@
 """Models of review comments: which customers are unhappy, and what they write about."""
 
-from pyspark.ml import PipelineModel
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.clustering import LDA, LocalLDAModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from marketlake.models.store import load_model, store_model
 from marketlake.models.training import CUTOFF, positive_probability
 from marketlake.operators.frames import small_frame, union_all
 from marketlake.operators.lineage import materialize, materialize_counting
-from marketlake.operators.ranking import greatest_per_key
+from marketlake.operators.ranking import greatest_per_key, top_per_key
 from marketlake.sources.database import Database, open_database
 from marketlake.sources.market import read_market
 
@@ -23,12 +24,14 @@ LOW_SCORE_MODEL = "low_score_text_model"
 TOPIC_MODEL = "review_topics_model"
 MESSAGE = "review_comment_message"
 
-# Both sizes are fixed, so neither model grows with the number of reviews.
+# Terms are hashed into this many slots, so every word counts and neither model grows with the number of reviews.
 HASHED_TERMS = 1 << 16
-TOPIC_VOCABULARY = 5000
+TOPIC_SLOTS = 1 << 14
 
-# Reviews seen in each step of fitting the topics, or all of them if there are fewer.
-TOPIC_BATCH = 2000
+# The uses that each topic is assumed to make of each slot. Many slots stay empty, so more would drown the words.
+SLOT_PRIOR = 0.01
+
+LABEL_TERMS = 6
 
 
 def latest_comments(reviews: DataFrame) -> DataFrame:
@@ -73,34 +76,52 @@ def low_score_text_model(
 
 
 def review_topics(
-    spark: SparkSession, location: str, lake: str | None = None, topics: int = 8, steps: int = 20, seed: int = 1
+    spark: SparkSession, location: str, lake: str | None = None, topics: int = 8, passes: int = 20, seed: int = 1
 ) -> DataFrame:
     """Find recurring topics in the comments and give each review its mix of them.
 
     There is a row per review and topic, whose `weight`s add up to 1; `topic_terms` are the words
-    that mark the topic. Short words, and words in over half of the reviews, are left out.
+    that mark the topic. Each of the `passes` of the fit reads every word of every review.
     """
-    documents, document_count = materialize_counting(
-        latest_comments(read_market(spark, location).reviews).select("review_id", words(MESSAGE, 4).alias("terms"))
-    )
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=TOPIC_VOCABULARY, maxDF=0.5)
-    counter = vocabulary.fit(documents) if document_count > 1 else None
-    if counter is None or not counter.vocabulary:
+    comments = latest_comments(read_market(spark, location).reviews)
+    documents = _with_slots(comments.select("review_id", words(MESSAGE).alias("terms")))
+    documents, worded = materialize_counting(documents, F.size("terms") > 0)
+    if not worded:
         only_topic = {"topic": F.lit(0), "topic_terms": F.lit(""), "weight": F.lit(1.0)}
         return documents.select("review_id").withColumns(only_topic)
+    lda = LDA(k=topics, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
+    model = lda.setTopicConcentration(SLOT_PRIOR).fit(documents)
+    labels = _topic_labels(model, documents)
+    return _mixed(store_model(open_database(spark, lake), TOPIC_MODEL, model, labels=labels), labels, documents)
+
+
+def topic_mix(lake: Database, comments: DataFrame) -> DataFrame:
+    """Each new comment's weight on each topic of the stored model. One without a word has an even mix."""
+    model, notes = load_model(lake, TOPIC_MODEL, LocalLDAModel)
+    return _mixed(model, notes["labels"], _with_slots(comments.withColumn("terms", words(MESSAGE))))
+
+
+def _with_slots(documents: DataFrame) -> DataFrame:
+    """Add `features`, the count in each slot. Terms go in as numbers, which MLlib and SQL hash alike."""
+    numbered = documents.withColumn("numbers", F.transform("terms", lambda term: F.xxhash64(term)))
+    hasher = HashingTF(inputCol="numbers", outputCol="features", numFeatures=TOPIC_SLOTS)
+    return hasher.transform(numbered).drop("numbers")
+
 
-    batch_share = min(1.0, max(0.05, TOPIC_BATCH / document_count))
-    lda = LDA(k=topics, maxIter=steps, seed=seed, subsamplingRate=batch_share, learningOffset=1.0)
-    model = PipelineModel([counter, lda.fit(materialize(counter.transform(documents).select("features")))])
-    store_model(open_database(spark, lake), TOPIC_MODEL, model)
-    return topic_mix(model, documents)
+def _topic_labels(model: LocalLDAModel, documents: DataFrame) -> list[str]:
+    """For each topic, the words that it uses often and other topics seldom."""
+    strengths = model.topicsMatrix().toArray()
+    shares = (strengths / strengths.sum(axis=1, keepdims=True)).tolist()
+    slots = documents.sparkSession.createDataFrame(pa.table({"slot": np.arange(TOPIC_SLOTS), "shares": shares}))
+    counts = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
+    slotted = counts.join(F.broadcast(slots), F.pmod(F.hash(F.xxhash64("term")), F.lit(TOPIC_SLOTS)) == F.col("slot"))
+    uses = slotted.select("term", "count", F.posexplode("shares").alias("topic", "share"))
+    best = top_per_key(uses, ["topic"], [F.desc(F.col("count") * F.col("share") ** 3), "term"], LABEL_TERMS)
+    rows = sorted(best.select("topic", "place", "term").collect())
+    return [" ".join(row.term for row in rows if row.topic == topic) for topic in range(strengths.shape[1])]
 
 
-def topic_mix(model: PipelineModel, documents: DataFrame) -> DataFrame:
-    """Each document's weight on each topic. One without a known word has an even mix."""
-    counter, lda = model.stages
-    vocabulary, strengths = counter.vocabulary, lda.topicsMatrix().toArray()
-    labels = [" ".join(vocabulary[i] for i in topic.argsort()[::-1][:6]) for topic in strengths.T]
+def _mixed(model: LocalLDAModel, labels: list[str], documents: DataFrame) -> DataFrame:
     mix = F.col("mix")
     return (
         model.transform(documents)

@@ -3,16 +3,14 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from marketlake.functions.text import words
 from marketlake.models import categories, delivery, demand, recommendations, review_text, segments
-from marketlake.models.store import load_model
 from marketlake.models.training import positive_probability
 from marketlake.operators.frames import small_frame
 from marketlake.sources.market import read_market
@@ -69,6 +67,27 @@ def test_delivery_models_cover_every_later_order_and_ignore_its_fate(spark, awkw
     assert all(math.isfinite(value) and value >= 0 for _, value in predictions[0])
 
 
+def test_an_orders_second_seller_counts(spark, tmp_path):
+    def order(order_id: str, bought: str, days: int) -> tuple:
+        start = at(bought)
+        return order_id, "c", "delivered", start, None, None, start + timedelta(days), start + timedelta(10)
+
+    past = [(f"{seller}{n}", seller, days) for seller, days in (("quick", 2), ("slow", 30)) for n in range(60)]
+    location = write_extract(
+        tmp_path,
+        order_headers=[order(name, "2023-01-05", days) for name, _, days in past]
+        + [order(name, "2023-08-01", 5) for name in ("mixed", "plain")],
+        order_items=[
+            {"order_id": name, "order_item_id": line, "seller_id": seller}
+            for name, seller, line in [(name, seller, 1) for name, seller, _ in past]
+            + [("mixed", "quick", 1), ("mixed", "slow", 2), ("plain", "quick", 1), ("plain", "quick", 2)]
+        ],
+    )
+    for model in (delivery.late_delivery_model, delivery.delivery_days_model):
+        (_, _, mixed), (_, _, plain) = rows_of(model(spark, location))
+        assert mixed > 2 * plain
+
+
 def test_unhappy_customers_are_recognised_from_text(spark, large, lake):
     result = review_text.low_score_text_model(spark, large, lake.root)
     assert area_under_curve(result, "is_low", "low_probability") > 0.9
@@ -91,7 +110,8 @@ def test_topics_tell_apart_comments_on_different_things(spark, tmp_path, lake):
         {"review_id": f"{n % 3}-{n}", "order_id": "o", review_text.MESSAGE: " ".join(rng.choices(themes[n % 3], k=8))}
         for n in range(300)
     ]
-    reviews.append({"review_id": "wordless", "order_id": "o", review_text.MESSAGE: "ok!"})
+    reviews[1][review_text.MESSAGE] += " zíper"
+    reviews.append({"review_id": "wordless", "order_id": "o", review_text.MESSAGE: "10!"})
     location = write_extract(tmp_path / "extract", order_reviews=reviews)
     mix = review_text.review_topics(spark, location, lake.root, topics=3).toPandas()
     assert np.allclose(mix.groupby("review_id").weight.sum(), 1) and len(mix) == 3 * 301
@@ -99,10 +119,10 @@ def test_topics_tell_apart_comments_on_different_things(spark, tmp_path, lake):
     assert len(main) == 300 and main.groupby(main.review_id.str[0]).topic.nunique().tolist() == [1, 1, 1]
     assert main.topic.nunique() == 3
 
-    model, _ = load_model(lake, review_text.TOPIC_MODEL, PipelineModel)
-    fresh = small_frame(spark, [("new", "Atraso do correio")], "review_id string, text string")
-    best = review_text.topic_mix(model, fresh.withColumn("terms", words("text"))).orderBy(F.desc("weight")).first()
-    assert "correio" in best.topic_terms.split()[:4]
+    fresh = [("common", "Atraso do correio"), ("rare", "zíper")]
+    fresh = review_text.topic_mix(lake, small_frame(spark, fresh, f"review_id string, {review_text.MESSAGE} string"))
+    best = dict(rows_of(fresh.groupBy("review_id").agg(F.max_by("topic_terms", "weight"))))
+    assert "correio" in best["common"].split()[:4] and "costura" in best["rare"].split()[:4]
 
 
 def test_categories_are_recovered_and_the_stored_model_agrees(spark, large, lake):
@@ -222,6 +242,21 @@ def test_a_daily_forecast_carries_on_trend_weekdays_and_peaks():
     assert np.allclose(forecast, truth["2023-10-02":], rtol=0.03)
 
 
+def test_old_sales_count_for_the_trend_but_the_closed_years_after_a_stray_date_do_not():
+    steady, ahead = pd.Series(100, pd.date_range("2020-01-01", "2023-10-01")), pd.date_range("2023-10-02", periods=7)
+    boom = steady.where(steady.index >= "2021-01-01", 900)
+    stray = pd.concat([pd.Series(1, pd.to_datetime(["1900-01-01"])), steady["2023":]])
+    assert demand.forecast_days(boom, ahead).sum() < 0.9 * demand.forecast_days(steady, ahead).sum()
+    assert demand.forecast_days(stray, ahead).sum() == pytest.approx(700, rel=0.01)
+
+
+def test_a_heavy_buyer_reads_no_page_past_the_end_of_a_chart(spark):
+    columns = "customer_unique_id string, product_id string, seller_id string, products_owned long"
+    charts = spark.range(1, 71).selectExpr("'market' AS kind", "'' AS subject", "id AS chart_place")
+    pages = recommendations.pages_to_read(small_frame(spark, [("u", "p", "s", 10**9)], columns), charts, 10)
+    assert rows_of(pages.groupBy("kind").count()) == [("market", 3), ("product", 1), ("seller", 1)]
+
+
 def test_a_forecast_ignores_later_purchases(spark, awkward, tmp_path):
     tables = awkward_market(seed=1)
     earlier = [order for order in tables["order_headers"] if order[3] and order[3] < at("2023-10-02")]
