@@ -55,6 +55,7 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         likelihoods = self.log_likelihoods(texts)
+        pa.default_memory_pool().release_unused()
         odds = np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True))
         best = likelihoods[:, : max(1, len(self.languages))].argmax(axis=1)
         known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(self.languages)
@@ -154,6 +155,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.table({"language": batch["language"].take(owners), "word": words})
         counted = table.group_by(["language", "word"], use_threads=False).aggregate([([], "count_all")])
         yield from counted.rename_columns({"count_all": "count"}).to_batches()
+    pa.default_memory_pool().release_unused()
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, pa.Array]:

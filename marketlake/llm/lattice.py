@@ -3,6 +3,7 @@
 import base64
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,31 @@ from marketlake.llm.workers import ranges
 LONGEST_WORD = 1024
 
 # How many bytes times models a lattice holds at once.
-_LATTICE_CELLS = 1 << 20
+_LATTICE_CELLS = 1 << 19
+
+
+class Trie:
+    """A trie of a few megabytes. Nodes are numbered level by level from the root, 0, so siblings are consecutive.
+
+    A node has four words of bits that say which bytes lead on from it, and a child is found by counting those bits.
+    """
+
+    def __init__(self, pieces: Sequence[bytes]):
+        prefixes = {piece[:size] for piece in pieces for size in range(len(piece) + 1)}
+        nodes = {text: node for node, text in enumerate(sorted(prefixes, key=lambda text: (len(text), text)))}
+        edges = np.array([nodes[text[:-1]] << 8 | text[-1] for text in nodes if text], np.uint64)
+        self._bits = np.zeros(4 * len(nodes), np.uint64)
+        np.bitwise_or.at(self._bits, edges >> 6, 1 << (edges & 63))
+        counts = np.bitwise_count(self._bits)
+        self._first_child = 1 + np.cumsum(counts, dtype=np.int32) - counts
+        self.piece_of = np.full(len(nodes), -1, np.int32)
+        self.piece_of[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
+
+    def children(self, nodes: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """Each node's child for the byte that follows, or 0 if it has none."""
+        word, bit = 4 * nodes + (following >> 6), np.uint64(1) << (following & 63)
+        bits = self._bits.take(word)
+        return (self._first_child.take(word) + np.bitwise_count(bits & (bit - 1))) * (bits & bit != 0)
 
 
 class Vocabulary:
@@ -22,7 +47,6 @@ class Vocabulary:
 
     def __init__(self, pieces: Sequence[bytes]):
         self.pieces = list(dict.fromkeys([*filter(None, pieces), *(bytes([byte]) for byte in range(256))]))
-        self._trie: tuple[np.ndarray, np.ndarray] | None = None
 
     @classmethod
     def from_ranks(cls, content: str) -> "Vocabulary":
@@ -35,22 +59,9 @@ class Vocabulary:
     def __reduce__(self):
         return Vocabulary, (self.pieces,)
 
-    @property
-    def trie(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each inner node's child for each byte, or 0, and the piece that each node spells, or -1.
-
-        The root is node 0, and nodes with children come before the leaves.
-        """
-        if self._trie is None:
-            inner = dict.fromkeys(piece[:size] for piece in self.pieces for size in range(len(piece)))
-            nodes = {text: node for node, text in enumerate({**inner, **dict.fromkeys(self.pieces)})}
-            children, spelled = np.zeros((len(inner), 256), np.int32), np.full(len(nodes), -1, np.int32)
-            for text, node in nodes.items():
-                if text:
-                    children[nodes[text[:-1]], text[-1]] = node
-            spelled[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
-            self._trie = children, spelled
-        return self._trie
+    @cached_property
+    def trie(self) -> Trie:
+        return Trie(self.pieces)
 
 
 @dataclass(frozen=True)
@@ -92,8 +103,8 @@ class Lattice:
 def lattices(words: pa.Array, vocabulary: Vocabulary, models: int = 1) -> Iterator[Lattice]:
     """Lattices of bounded size for all words that are not empty, each word with a space in front."""
     filled = np.flatnonzero(pc.binary_length(words).to_numpy())
-    spaced = [b" " + word for word in words.take(filled).cast(pa.binary()).to_pylist()]
-    data, sizes = np.frombuffer(b"".join(spaced), np.uint8), np.fromiter(map(len, spaced), np.int64, len(spaced))
+    spaced = pc.binary_replace_slice(words.take(filled), 0, 0, " ")
+    data, sizes = np.frombuffer(spaced.buffers()[2] or b"", np.uint8), pc.binary_length(spaced).to_numpy()
     parts = -(-sizes // LONGEST_WORD)
     skipped = LONGEST_WORD * ranges(np.zeros_like(parts), parts)
     starts = np.repeat(np.cumsum(sizes) - sizes, parts) + skipped
@@ -109,7 +120,7 @@ def _build(
     data: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary
 ) -> Lattice:
     """Walk the trie from each offset in turn, for all words at once."""
-    children, spelled = vocabulary.trie
+    trie = vocabulary.trie
     last_cells = np.cumsum(sizes + 1) - 1
     first_cells = last_cells - sizes
     byte_at, has_byte = np.zeros(last_cells[-1] + 1, np.uint8), np.ones(last_cells[-1] + 1, bool)
@@ -120,10 +131,10 @@ def _build(
         cells = first_cells[sizes > offset] + offset
         nodes, length = np.zeros(len(cells), np.int32), 0
         while len(cells):
-            nodes, cells, length = children[nodes, byte_at[cells]], cells + 1, length + 1
-            pieces = spelled[nodes]
+            nodes, cells, length = trie.children(nodes, byte_at[cells]), cells + 1, length + 1
+            pieces = trie.piece_of[nodes]
             ends = cells[pieces >= 0]
             edges.append((ends - length, ends, pieces[pieces >= 0]))
-            going = (nodes > 0) & (nodes < len(children)) & has_byte[cells]
+            going = (nodes > 0) & has_byte[cells]
             nodes, cells = nodes[going], cells[going]
     return Lattice(words, first_cells, last_cells, edges)
