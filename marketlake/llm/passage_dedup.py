@@ -35,6 +35,9 @@ from marketlake.operators.lineage import materialize, materialize_counting, mate
 # The most text that one anchor brings to a suffix array, which takes about 100 bytes for each of its own.
 ANCHOR_BYTES = 1 << 19
 
+# Sorting suffixes is slow for its bytes, so Spark's usual task size would make for long and uneven tasks.
+_BUCKETS_PER_TASK = 8
+
 _PIECE = [*KEY, "origin"]
 _SEGMENTS = "doc long, version long, origin int, start int, size int, anchor long, recurs boolean, digest binary"
 _SPANS = "doc long, version long, start int, end int"
@@ -150,6 +153,7 @@ def _with_content(segments: DataFrame, pieces: DataFrame) -> DataFrame:
 
 def _search(buckets: int, min_bytes: int, keep_first: bool, segments: DataFrame) -> DataFrame:
     dealt = segments.select(*KEY, "start", "content", F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
+    dealt = dealt.repartition(math.ceil(buckets / _BUCKETS_PER_TASK), "bucket")
     return dealt.groupBy("bucket").applyInArrow(lambda bucket: _matches(bucket, min_bytes, keep_first), _SPANS)
 
 
