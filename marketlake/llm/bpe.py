@@ -11,9 +11,10 @@ import json
 import math
 import re
 import struct
+from array import array
 from collections.abc import Callable
 from functools import cached_property
-from itertools import count, islice
+from itertools import count
 
 import ahocorasick
 import numpy as np
@@ -28,8 +29,9 @@ from marketlake.llm.workers import for_each_value, prepare_workers, ranges
 
 ID_BYTES = 4
 
-# How many encoded words, and how many verdicts on pairs of tokens, a worker remembers. Each takes about 130 bytes.
-MEMO_ENTRIES = 650_000
+# How many encoded words a worker remembers, at about 140 bytes each, and the slots of its table of pairs, a prime.
+MEMO_WORDS = 600_000
+PAIR_SLOTS = 2_097_143
 
 # Letters and numbers added after Unicode 16, which the tokenizer format still takes for symbols.
 _NEWER = (
@@ -167,8 +169,8 @@ class Encoder:
 
     def __init__(self, tables: Tables):
         self._tables = tables
-        self._compatible = _Memo(lambda pair: tables.compatible(*divmod(pair, len(tables.lengths))))
-        self._after_space = _Memo(self._encode_after_space, keep=lambda word: len(word) <= _LONGEST_REMEMBERED)
+        self._verdicts = array("q", [-1]) * PAIR_SLOTS
+        self._after_space = _Memo(self._encode_after_space)
         longest_first = sorted(tables.special, key=len, reverse=True)
         self._special = re.compile(b"(%s)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
 
@@ -193,7 +195,7 @@ class Encoder:
     def _backtrack(self, piece: bytes) -> bytes:
         """The packed tokens of one match of the split."""
         lengths, shorter, compatible = self._tables.lengths, self._tables.shorter, self._compatible
-        size, vocabulary = len(piece), len(lengths)
+        size = len(piece)
         longest = [0] * size
         for last, (token, reach) in self._tables.automaton.iter(piece.decode("latin-1")):
             longest[last - reach] = token
@@ -201,7 +203,7 @@ class Encoder:
         tokens, position, token = [], 0, longest[0]
         while True:
             end = position + lengths[token]
-            if not dead_end[end] and (not tokens or compatible[tokens[-1] * vocabulary + token]):
+            if not dead_end[end] and (not tokens or compatible(tokens[-1], token)):
                 tokens.append(token)
                 if end == size:
                     return struct.pack(f"<{len(tokens)}I", *tokens)
@@ -213,22 +215,29 @@ class Encoder:
                 token = tokens.pop()
                 position -= lengths[token]
 
+    def _compatible(self, left: int, right: int) -> int:
+        """Look a pair up in the table. A slot holds the last pair that fell into it, and one bit for its verdict."""
+        pair = left << 31 | right
+        entry = self._verdicts[pair % PAIR_SLOTS]
+        if entry >> 1 != pair:
+            entry = self._verdicts[pair % PAIR_SLOTS] = pair << 1 | self._tables.compatible(left, right)
+        return entry & 1
+
 
 class _Memo(dict):
-    """The results of a function. When full it forgets the later half, since frequent arguments came early."""
-
-    def __init__(self, function: Callable, keep: Callable = lambda key: True):
-        self._function, self._keep = function, keep
-
-    def __missing__(self, key):
-        if len(self) >= MEMO_ENTRIES:
-            earlier = dict(islice(self.items(), MEMO_ENTRIES // 2))
-            self.clear()
-            self.update(earlier)
-        value = self._function(key)
-        if self._keep(key):
-            self[key] = value
-        return value
+    """The encodings of short words. When full it forgets the later half, since the frequent words came early."""
+
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        self._encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= MEMO_WORDS:
+            for _ in range(MEMO_WORDS // 2):
+                self.popitem()
+        packed = self._encode(word)
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = packed
+        return packed
 
 
 def _pieces(text: bytes) -> list[bytes]:

@@ -32,6 +32,9 @@ MAX_LANGUAGES = 500
 # The share of each language's probability that is spread evenly, so that an unseen piece rules no language out.
 SMOOTHING = 0.01
 
+# Texts are gathered up to these sizes before they are scored, since a word then has to be scored less often.
+_BYTES_AT_ONCE, _TEXTS_AT_ONCE = 15_000_000, 20_000
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -121,8 +124,15 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    def predict(texts: pa.Array) -> pa.Array:
-        return shared.value.predict(texts)
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        waiting = []
+        for texts in batches:
+            waiting.append(texts)
+            if sum(some.nbytes for some in waiting) >= _BYTES_AT_ONCE or sum(map(len, waiting)) >= _TEXTS_AT_ONCE:
+                texts, waiting = pa.concat_arrays(waiting), []
+                yield shared.value.predict(texts)
+        if waiting:
+            yield shared.value.predict(pa.concat_arrays(waiting))
 
     return F.arrow_udf(predict, StructType.fromDDL("lang_pred string, score double"))(_valid_text())
 

@@ -19,7 +19,7 @@ _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = "marketlake-for-workers.zip"
 
 # A task's memory follows the size of its Arrow batches. Applied unless the session has a value of its own.
-_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -47,6 +47,7 @@ def for_each_value(function: Callable, result: DataType) -> Callable[..., Column
     arrow_type = to_arrow_type(result)
 
     def apply(*columns: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         return pa.array([function(*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
 
     return F.arrow_udf(apply, result)

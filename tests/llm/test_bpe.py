@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marketlake.llm.bpe import Encoder, Tables, with_tokens
+from marketlake.llm.bpe import Tables, with_tokens
 from marketlake.llm.queries import BPE_FILE, bpe_tokenizer, token_round_trip
 from tests.compare import rows_of, sql_rows
 from tests.llm.corpora import documents, kept_clashing_columns, odd_rows, with_clashing_columns
@@ -47,19 +47,19 @@ def expected(library: tokenizers.Tokenizer, text: str | None) -> bytes:
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.sampled_from([*TRICKY, "<|endoftext|>"]) | st.text(max_size=6)).map("".join))
 def test_any_text_is_encoded_as_by_the_library(tables, library, text):
-    assert Encoder(tables).encode(text.encode()) == expected(library, text)
+    assert tables.encoder.encode(text.encode()) == expected(library, text)
 
 
 def test_every_character_is_classed_as_by_the_library(tables, library):
     codes = [*range(0xD800), *range(0xF900, 0x20000), *range(0x20000, 0x40000, 7), *range(0xE0000, 0xE0200)]
     text = "".join(f"{chr(code)}'s" for code in codes)
-    assert Encoder(tables).encode(text.encode()) == expected(library, text)
+    assert tables.encoder.encode(text.encode()) == expected(library, text)
 
 
 def test_long_runs_without_a_break(tables, library):
     noise = "".join(random.Random(1).choices("etaoinsh", k=50_000))
     for text in (noise, "a" * 30_001, "=" * 9_999, "0" * 5_003, " " * 3_000 + "x"):
-        assert Encoder(tables).encode(text.encode()) == expected(library, text)
+        assert tables.encoder.encode(text.encode()) == expected(library, text)
 
 
 @settings(deadline=None, database=None)
