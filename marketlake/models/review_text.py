@@ -1,12 +1,12 @@
 """Models of review comments: which customers are unhappy, and what they write about."""
 
-import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.status import has_low_score, has_valid_score
@@ -26,10 +26,6 @@ MESSAGE = "review_comment_message"
 
 # Terms are hashed into this many slots, so every word counts and neither model grows with the number of reviews.
 HASHED_TERMS = 1 << 16
-TOPIC_SLOTS = 1 << 14
-
-# The uses that each topic is assumed to make of each slot. Many slots stay empty, so more would drown the words.
-SLOT_PRIOR = 0.01
 
 LABEL_TERMS = 6
 
@@ -89,39 +85,43 @@ def review_topics(
     if not worded:
         only_topic = {"topic": F.lit(0), "topic_terms": F.lit(""), "weight": F.lit(1.0)}
         return documents.select("review_id").withColumns(only_topic)
+    # Slots that no word falls into are left out, or the prior on them would drown a small set of reviews.
+    counter = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=HASHED_TERMS).fit(documents)
     lda = LDA(k=topics, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
-    model = lda.setTopicConcentration(SLOT_PRIOR).fit(documents)
+    model = PipelineModel([counter, lda.fit(materialize(counter.transform(documents).select("features")))])
     labels = _topic_labels(model, documents)
     return _mixed(store_model(open_database(spark, lake), TOPIC_MODEL, model, labels=labels), labels, documents)
 
 
 def topic_mix(lake: Database, comments: DataFrame) -> DataFrame:
     """Each new comment's weight on each topic of the stored model. One without a word has an even mix."""
-    model, notes = load_model(lake, TOPIC_MODEL, LocalLDAModel)
+    model, notes = load_model(lake, TOPIC_MODEL, PipelineModel)
     return _mixed(model, notes["labels"], _with_slots(comments.withColumn("terms", words(MESSAGE))))
 
 
 def _with_slots(documents: DataFrame) -> DataFrame:
-    """Add `features`, the count in each slot. Terms go in as numbers, which MLlib and SQL hash alike."""
-    numbered = documents.withColumn("numbers", F.transform("terms", lambda term: F.xxhash64(term)))
-    hasher = HashingTF(inputCol="numbers", outputCol="features", numFeatures=TOPIC_SLOTS)
-    return hasher.transform(numbered).drop("numbers")
+    return documents.withColumn("slots", F.transform("terms", _slot))
+
+
+def _slot(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(HASHED_TERMS)).cast("string")
 
 
-def _topic_labels(model: LocalLDAModel, documents: DataFrame) -> list[str]:
+def _topic_labels(model: PipelineModel, documents: DataFrame) -> list[str]:
     """For each topic, the words that it uses often and other topics seldom."""
-    strengths = model.topicsMatrix().toArray()
+    counter, lda = model.stages
+    strengths = lda.topicsMatrix().toArray()
     shares = (strengths / strengths.sum(axis=1, keepdims=True)).tolist()
-    slots = documents.sparkSession.createDataFrame(pa.table({"slot": np.arange(TOPIC_SLOTS), "shares": shares}))
+    slots = documents.sparkSession.createDataFrame(pa.table({"slot": counter.vocabulary, "shares": shares}))
     counts = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
-    slotted = counts.join(F.broadcast(slots), F.pmod(F.hash(F.xxhash64("term")), F.lit(TOPIC_SLOTS)) == F.col("slot"))
+    slotted = counts.join(F.broadcast(slots), _slot(F.col("term")) == F.col("slot"))
     uses = slotted.select("term", "count", F.posexplode("shares").alias("topic", "share"))
     best = top_per_key(uses, ["topic"], [F.desc(F.col("count") * F.col("share") ** 3), "term"], LABEL_TERMS)
     rows = sorted(best.select("topic", "place", "term").collect())
     return [" ".join(row.term for row in rows if row.topic == topic) for topic in range(strengths.shape[1])]
 
 
-def _mixed(model: LocalLDAModel, labels: list[str], documents: DataFrame) -> DataFrame:
+def _mixed(model: PipelineModel, labels: list[str], documents: DataFrame) -> DataFrame:
     mix = F.col("mix")
     return (
         model.transform(documents)
