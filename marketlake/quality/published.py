@@ -45,7 +45,7 @@ def customer_experience_changes(spark: SparkSession, location: str) -> DataFrame
     Only accounts that an exported order belonged to, before or after, are computed at all.
     """
     market = read_market(spark, location)
-    touched = touched_accounts(market)
+    touched = touched_accounts(market.orders, market.updates)
 
     def table(state: Market, label: str) -> DataFrame:
         columns = [F.col(name).alias(f"{label}_{name}") for name in COMPARED_COLUMNS]
