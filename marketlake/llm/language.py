@@ -138,7 +138,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
 
 
 def _expected_counts(words: DataFrame, vocabulary: Broadcast, log_probabilities: np.ndarray) -> np.ndarray:
-    """One expectation step over all words. What reaches the driver has the size of the model."""
+    """One expectation step over all words. What is collected has the size of the model."""
     shared = words.sparkSession.sparkContext.broadcast(log_probabilities)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
