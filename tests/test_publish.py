@@ -88,7 +88,7 @@ def sql_warehouse(spark):
     return replace(SqlWarehouse.embedded(spark), connections_per_table=2)
 
 
-def test_a_sql_table_is_replaced_with_equal_rows(spark, lake, sql_warehouse):
+def test_a_sql_table_is_replaced_with_equal_rows(spark, lake, sql_warehouse, caplog):
     columns = "note string, price decimal(22,2), size double, n int, time timestamp_ntz"
     first = ('"😀",\n' * 20_000, Decimal("-0.01"), 1.5, 3, at("2023-05-01 10:00:00.000250"))
     rows = [first, ("", None, None, None, None), ("", None, None, None, None)]
@@ -101,6 +101,7 @@ def test_a_sql_table_is_replaced_with_equal_rows(spark, lake, sql_warehouse):
     assert rows_of(sql_warehouse.read("things").drop("time")) == rows_of(
         small_frame(spark, [*rows, (None, None, None, 1, None)], columns).drop("time")
     )
+    assert "infinite values stored as null: {'size': 1}" in caplog.text
     listed = spark.catalog.listTables(f"{sql_warehouse.catalog}.APP")
     assert [table.name for table in listed if not table.isTemporary] == ["THINGS"]
 
