@@ -144,17 +144,20 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _follow_files(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Append item files to the lake as they land."""
     landing, lake = open_landing(spark, args.landing, args.prefix), open_database(spark, args.lake)
-    follow_item_files(landing, lake, Pace(args.files_per_batch, args.every)).awaitTermination()
+    follow_item_files(landing, lake, _pace(args)).awaitTermination()
     return True
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Keep a live table current from the Parquet files that arrive in <inbox>/<table>."""
-    pace = Pace(args.files_per_batch, args.every)
-    STREAMS[args.name](args.inbox, open_database(spark, args.lake), pace).awaitTermination()
+    STREAMS[args.name](args.inbox, open_database(spark, args.lake), _pace(args)).awaitTermination()
     return True
 
 
+def _pace(args: argparse.Namespace) -> Pace:
+    return Pace(args.files_per_batch, args.every, args.kept_versions)
+
+
 def _parameters(function: Callable, assignments: Sequence[str]) -> dict:
     """Read `name=value` texts as keyword arguments, each of the type that its default has."""
     defaults = {name: parameter.default for name, parameter in inspect.signature(function).parameters.items()}
@@ -231,4 +234,5 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (follow_files, follow):
         sub.add_argument("--every", help="such as '5 minutes'; without it, the stream ends once it has caught up")
         sub.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
+        sub.add_argument("--kept-versions", type=int, default=Pace.kept_versions, help="for queries still reading them")
     return parser

@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
-class ScratchFolder:
-    """A folder that this run has made, with the means to `release` it before the application ends."""
+class OwnFolder:
+    """A folder that this run has made, with the means to `release` it."""
 
     path: str
     release: Callable[[], None]
@@ -33,17 +33,22 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def make_scratch_folder(self, parent: str) -> ScratchFolder:
-        """Make a new, empty folder in `parent`. That folder alone is removed when the application ends."""
-        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    def make_new_folder(self, parent: str, prefix: str) -> OwnFolder:
+        """Make an empty folder with an unused name in `parent`. Releasing it removes that folder alone."""
+        folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
         self.make_folder(folder)
-        self._system.deleteOnExit(self._path(folder))
 
         def release() -> None:
             self._system.delete(self._path(folder), True)
             self._system.cancelDeleteOnExit(self._path(folder))
 
-        return ScratchFolder(folder, release)
+        return OwnFolder(folder, release)
+
+    def make_scratch_folder(self, parent: str) -> OwnFolder:
+        """A new folder in `parent` that is released, at the latest, when the application ends."""
+        folder = self.make_new_folder(parent, "scratch-")
+        self._system.deleteOnExit(self._path(folder.path))
+        return folder
 
     def matching(self, pattern: str) -> list[str]:
         """Qualified paths that match a glob pattern, sorted."""
@@ -54,9 +59,12 @@ class Files:
         return len(self._glob(pattern))
 
     def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode("utf-8")
+
+    def read_bytes(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from marketlake.files import Files, ScratchFolder
+from marketlake.files import Files, OwnFolder
 
 # Applied only where the session has no value of its own.
 DEFAULTS = {
@@ -53,7 +53,7 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def new_scratch_folder(spark: SparkSession) -> ScratchFolder:
+def new_scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
     parent = _shared_folder(spark)
     return Files(spark, parent).make_scratch_folder(parent)

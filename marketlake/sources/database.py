@@ -6,23 +6,23 @@ to a new `snapshot=...` folder, and only then a small version file names it as c
     <root>/<table>/snapshot=<id>/part-*.parquet
     <root>/<table>/_versions/<n>.json
 
-Readers see the old table or the new one, never a mix, and nothing is ever deleted. A table has one
-writer at a time.
+Readers see the old table or the new one, never a mix. A table has one writer at a time, who may
+release the snapshots that it wrote itself; nothing else is ever deleted.
 """
 
 import json
 import re
-import uuid
 from bisect import bisect
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from marketlake.files import Files
+from marketlake.files import Files, OwnFolder
 from marketlake.session import apply_defaults, new_work_folder
 
 # This many appended folders of one size are rewritten as one, so n appends leave about log n folders.
@@ -48,6 +48,10 @@ class Version:
     view: str | None = None
     appends: list[int] = field(default_factory=list)
 
+    def snapshots(self) -> set[str]:
+        """The snapshots that hold its rows, or the list of `files` in its notes."""
+        return {"/".join(folder.split("/")[:2]) for folder in [*self.folders, *self.notes.get("files", [])]}
+
 
 class Database:
     """The tables under `root`."""
@@ -56,6 +60,9 @@ class Database:
         self.spark = apply_defaults(spark)
         self.files = Files(spark, str(root))
         self.root = self.files.qualified(str(root))
+        self._staged: dict[str, OwnFolder] = {}
+        # For each table, the snapshots that each commit of this writer has used.
+        self._used: dict[str, list[set[str]]] = {}
 
     def create(self) -> "Database":
         """Create the database if it is missing."""
@@ -116,11 +123,9 @@ class Database:
         """Add staged folders to a table and change some of its notes, in one step."""
         version = self.current(name)
         folders, appends = [*version.folders, *folders], [*version.appends, *[1] * len(folders)]
-        last = slice(-COMPACTION_FAN_IN, None)
-        while appends and appends[last] == appends[-1:] * COMPACTION_FAN_IN:
-            folders[last] = self.stage(name, self.read_stored(name, folders[last]))
-            appends[last] = [sum(appends[last])]
-        self._commit(name, replace(version, folders=folders, appends=appends, notes=version.notes | notes))
+        grown = replace(version, folders=folders, appends=appends, notes=version.notes | notes)
+        self._commit(name, self._compacted(name, grown))
+        self._used[name][-1] |= grown.snapshots()
 
     def replace_partitions(
         self, name: str, rows: DataFrame, values: Collection[str], notes: dict | None = None
@@ -138,9 +143,12 @@ class Database:
 
     def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> list[str]:
         """Write files that no reader sees yet, and return their folders, one per partition."""
-        snapshot = f"{self.path(name)}/snapshot=s{uuid.uuid4().hex}"
-        rows.write.parquet(snapshot, partitionBy=partition_by)
-        paths = self.files.matching(f"{snapshot}/{partition_by}=*") if partition_by else [snapshot]
+        snapshot = self.files.make_new_folder(self.path(name), "snapshot=s")
+        self._staged[snapshot.path.removeprefix(f"{self.root}/")] = snapshot
+        rows.write.parquet(snapshot.path, mode="append", partitionBy=partition_by)
+        paths = self.files.matching(f"{snapshot.path}/{partition_by}=*") if partition_by else [snapshot.path]
+        if not paths:
+            snapshot.release()
         return [path.removeprefix(f"{self.root}/") for path in paths]
 
     def commit(
@@ -159,11 +167,22 @@ class Database:
         """The table's current folders, or none if it does not exist."""
         return self.current(name).folders if self.exists(name) else []
 
+    def release_superseded(self, name: str, kept_versions: int) -> None:
+        """Remove the snapshots that this writer staged and that the table's last `kept_versions` no longer use.
+
+        Snapshots of other writers and of earlier runs stay, as do those that another table shares.
+        """
+        commits = self._used.get(name, [])
+        old = max(0, len(commits) - max(1, kept_versions))
+        self._used[name] = commits[old:]
+        in_use = set().union(*chain(*self._used.values()))
+        for snapshot in set().union(*commits[:old]) - in_use:
+            if own := self._staged.pop(snapshot, None):
+                own.release()
+
     def superseded_snapshots(self) -> list[str]:
         """Snapshots that no table uses now. An operator may expire them while no job is running."""
-        versions = map(self.current, self.tables())
-        folders = [folder for version in versions for folder in [*version.folders, *version.notes.get("files", [])]]
-        used = {"/".join(folder.split("/")[:2]) for folder in folders}
+        used = set().union(*(self.current(name).snapshots() for name in self.tables()))
         snapshots = self.files.matching(f"{self.root}/*/snapshot=*")
         return [path for path in snapshots if path.removeprefix(f"{self.root}/") not in used]
 
@@ -185,10 +204,21 @@ class Database:
 
     def _commit(self, name: str, version: Version) -> None:
         self.files.create_text(self._version_file(name, self.version_number(name) + 1), json.dumps(asdict(version)))
+        self._used.setdefault(name, []).append(version.snapshots())
         for marker in self.files.matching(f"{self.path(name)}/_registered/*"):
             if self.spark.catalog.databaseExists(quoted(catalog_database := marker.rsplit("/", 1)[1])):
                 self._point_view(catalog_database, name, version)
 
+    def _compacted(self, name: str, version: Version) -> Version:
+        appends, last = list(version.appends), slice(-COMPACTION_FAN_IN, None)
+        while appends and appends[last] == appends[-1:] * COMPACTION_FAN_IN:
+            appends[last] = [sum(appends[last])]
+        if appends == version.appends:
+            return version
+        count = len(version.appends) - len(appends) + 1
+        merged = self.stage(name, self.read_stored(name, version.folders[-count:]))
+        return replace(version, folders=version.folders[:-count] + merged, appends=appends)
+
     def _point_view(self, catalog_database: str, name: str, version: Version) -> None:
         schema = StructType.fromJson(version.schema)
 

@@ -15,10 +15,14 @@ from marketlake.sources.database import Database
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes its input. Without an `interval` it ends once it has caught up."""
+    """How a stream takes its input. Without an `interval` it ends once it has caught up.
+
+    Each batch makes a version of the table, and a query has until `kept_versions` more to finish reading one.
+    """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    kept_versions: int = 16
 
 
 class Lookup:
@@ -71,10 +75,11 @@ def create_if_missing(lake: Database, table: str, schema: StructType, view: str
         lake.commit(table, schema, [], notes={"batch": -1}, view=view)
 
 
-def add_batch(lake: Database, table: str, folders: list[str], batch_id: int) -> None:
+def add_batch(lake: Database, table: str, folders: list[str], batch_id: int, pace: Pace = Pace()) -> None:
     """Add staged folders to a table. It notes the last batch it took, so one repeated after a stop counts once."""
     last = lake.notes(table)["batch"]
     if batch_id < last:
         raise RuntimeError(f"{table} is ahead of its stream, whose progress must have been lost")
     if batch_id > last:
         lake.append(table, folders, {"batch": batch_id})
+        lake.release_superseded(table, pace.kept_versions)

@@ -24,8 +24,8 @@ def follow_item_files(landing: Landing, lake: Database, pace: Pace = Pace()) ->
     def append(batch: DataFrame, batch_id: int) -> None:
         records = landing.to_records(batch).where(is_data_record())
         accepted, rejected = stage_parsed(lake, LANDED_ITEMS, parse_records(records, ORDER_ITEMS))
-        add_batch(lake, rejects_table(LANDED_ITEMS), rejected, batch_id)
-        add_batch(lake, LANDED_ITEMS, accepted, batch_id)
+        add_batch(lake, rejects_table(LANDED_ITEMS), rejected, batch_id, pace)
+        add_batch(lake, LANDED_ITEMS, accepted, batch_id, pace)
 
     arriving = landing.scan(paced_reader(lake.spark, pace), landing.file_name("order_items"))
     return start(arriving, lake, LANDED_ITEMS, append, pace)

@@ -45,7 +45,7 @@ class LiveTable:
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
             rows = changes(materialize(batch, lake.spark)) if changes else batch
-            add_batch(lake, self.name, lake.stage(self.name, _numbered(rows, batch_id)), batch_id)
+            add_batch(lake, self.name, lake.stage(self.name, _numbered(rows, batch_id)), batch_id, pace)
             if sum(lake.current(self.name).appends) >= self.fold_every:
                 folded = _numbered(lake.spark.sql(merge, rows=lake.read_stored(self.name)), batch_id)
                 lake.commit(self.name, schema, lake.stage(self.name, folded), notes=lake.notes(self.name), view=view)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.definitions import definition
 from marketlake.jobs.load import rejects_table
 from marketlake.jobs.publish import publish
+from marketlake.sources.database import Database
 from marketlake.sources.landing import FileTree, RecordTable
 from marketlake.sources.market import read_market
 from marketlake.sources.schemas import INT, ORDER_REVIEWS, TEXT, schema_of
@@ -72,6 +73,25 @@ def test_fifty_batches_leave_few_folders_and_no_scratch(spark, tmp_path, lake):
     follow_item_files(FileTree(spark, write_files(tmp_path / "in", records)), lake, ONE_BY_ONE).awaitTermination()
     assert lake.read(LANDED_ITEMS).distinct().count() == lake.read(LANDED_ITEMS).count() == 150
     assert len(lake.folders(LANDED_ITEMS)) <= 5 and set(shared.glob("scratch-*")) == scratch
+    assert lake.files.count(f"{lake.path(LANDED_ITEMS)}/snapshot=*") <= 30
+
+
+def test_a_stream_releases_only_its_own_snapshots_and_only_after_a_while(spark, lake):
+    def add(writer: Database, batch_id: int) -> list[str]:
+        folders = writer.stage("numbers", spark.range(1, numPartitions=1))
+        add_batch(writer, "numbers", folders, batch_id, Pace(kept_versions=2))
+        return folders
+
+    earlier_run = Database(spark, lake.root)
+    create_if_missing(earlier_run, "numbers", spark.range(0).schema)
+    [inherited] = add(earlier_run, 0)
+    lake.commit("sharing", spark.range(0).schema, add(lake, 1))
+    for batch_id in range(2, 8):
+        being_read = lake.read("numbers")
+        add(lake, batch_id)
+        assert being_read.count() == batch_id
+    assert lake.superseded_snapshots() == [f"{lake.root}/{inherited}"]
+    assert (lake.read("numbers").count(), lake.read("sharing").count()) == (8, 1)
 
 
 def test_item_records_are_loaded_exactly_once(spark, awkward, lake, play):
