@@ -97,7 +97,7 @@ def test_a_sql_table_is_replaced_with_equal_rows(spark, lake, sql_warehouse, cap
     lake.write("things", small_frame(spark, [*rows, (None, None, float("inf"), 1, None)], columns).repartition(4))
     outcomes = sql_warehouse.publish(lake, ["absent", "things"])
     report = rows_of(sql_warehouse.report(outcomes).drop("error"))
-    assert report == [("absent", "failed", None, None), ("things", "published", 4, 5)]
+    assert report == [("absent", "failed", None, None, 0), ("things", "published", 4, 5, 1)]
     assert rows_of(sql_warehouse.read("things").drop("time")) == rows_of(
         small_frame(spark, [*rows, (None, None, None, 1, None)], columns).drop("time")
     )
