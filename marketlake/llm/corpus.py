@@ -17,6 +17,7 @@ KEY = ["doc", "version"]
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+SPACES = r"[\x20\x09-\x0D]*"
 
 NO_ID = 2**63 - 1
 

@@ -9,7 +9,7 @@ every stretch of the order, not only the whole, holds the sources in their propo
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.corpus import KEY, WORD, document_key, whole_text, with_facts
+from marketlake.llm.corpus import KEY, SPACES, WORD, document_key, let, whole_text, with_facts
 from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize, materialize_measuring
 from marketlake.operators.running import group_sum, running_count, running_sum, with_running
@@ -43,11 +43,12 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max
 
     The sources divide `share` of all words by their `weight`; one without a positive weight gets none. No
     target exceeds `max_passes` times its source's size: the excess goes to the others, by weight, until none does.
+    A source that is listed twice has the sum of its weights.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weight, limit = F.greatest(F.col("weight").cast("double"), F.lit(0.0)), max_passes * F.col("source_size")
     sources = with_running(
-        join_groups(totals, weights.select("source", "weight"), "source"),
+        join_groups(totals, weights.groupBy("source").agg(F.sum("weight").alias("weight")), "source"),
         [],
         [F.try_divide(limit, weight), "source"],
         words=group_sum("source_size"),
@@ -108,6 +109,30 @@ def mixed_documents(docs: DataFrame, order: DataFrame) -> DataFrame:
     return with_facts(docs, taken, lambda rows, found: rows.where(F.col("source").eqNullSafe(found["source"])), "inner")
 
 
+def mixed_blocks(docs: DataFrame, order: DataFrame) -> DataFrame:
+    """The training order with its texts: each block's `slot`, `source`, number of `words` and `parts`.
+
+    A part is the `text` of one document from its `first_word`, each word with the white space after it, so the
+    parts of one pass spell the document from its first word on. Repeated rows give their parts once. A block
+    is as large whatever its source, and no other columns than `doc_id`, `text` and `source` are read.
+    """
+    places = F.collect_list(F.struct("slot", "offset", "first_word", "words")).alias("places")
+    spaced_words = F.regexp_extract_all(whole_text(), F.lit(WORD + SPACES), 0)
+
+    def filled(place: Column, words: Column) -> Column:
+        first, count = (place[name].cast("int") for name in ("first_word", "words"))
+        return place.withField("text", F.array_join(F.slice(words, first + 1, count), ""))
+
+    def cut(rows: DataFrame, found: Column) -> DataFrame:
+        parts = let(spaced_words, lambda words: F.transform(found["places"], lambda place: filled(place, words)))
+        return rows.where(F.col("source").eqNullSafe(found["source"])).select("doc_id", "source", F.inline(parts))
+
+    parts = with_facts(docs.select("doc_id", "text", "source"), order.groupBy(*_DOCUMENT).agg(places), cut, "inner")
+    in_order = F.sort_array(F.collect_set(F.struct("offset", "doc_id", "first_word", "words", "text")))
+    words = F.aggregate("parts.words", F.lit(0).cast("long"), lambda total, more: total + more).alias("words")
+    return parts.groupBy("slot", "source").agg(in_order.alias("parts")).select("slot", "source", words, "parts")
+
+
 def _parts(sizes: DataFrame, quotas: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Lay each source's shuffled passes end to end, up to its quota, and cut them at the borders of blocks."""
     epochs = F.explode(_covering(F.lit(0), F.col("quota"), F.col("source_size")))

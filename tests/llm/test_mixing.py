@@ -71,8 +71,26 @@ def test_blocks_are_full_reruns_agree_and_odd_rows_are_mixed_whole(spark):
     assert {(row.doc_id, row.text) for row in mixed} <= {row[:2] for row in rows} and kept_clashing_columns(mixed)
 
 
+def test_the_blocks_spell_out_the_documents(spark):
+    chance = random.Random(3)
+    rows = [(n, f" {prose(chance, 9 * n)}\r\n\né\xa0é ", None, "ab"[n % 2]) for n in range(20)] + odd_rows(chance)
+    docs = with_clashing_columns(documents(spark, rows), "slot", "offset", "parts", "words")
+    sizes = mixing.document_sizes(docs)
+    twice = mixing.source_targets(sizes, mixing.cyclic_weights(sizes), share=2.0, max_passes=2)
+    blocks = mixing.mixed_blocks(docs, mixing.mix(sizes, twice, block_words=50)).orderBy("source", "slot").collect()
+    spelled = []
+    for block in blocks:
+        assert block.words == sum(len(part.text.encode().split()) for part in block.parts) <= 50
+        for part in block.parts:
+            beginning = spelled.pop()[1] if part.first_word else ""
+            spelled.append((part.doc_id, beginning + part.text))
+    assert Counter(spelled) == {(row[0], row[1].lstrip()): 2 for row in rows if (row[1] or "").strip()}
+    assert sum(block.words < 50 for block in blocks) <= 3
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_a_corpus_without_words(spark, rows):
     sizes = mixing.document_sizes(documents(spark, rows))
     order = mixing.mix(sizes, mixing.source_targets(sizes, mixing.cyclic_weights(sizes)))
     assert [row.taken for row in mixing.words_taken(sizes, order).collect()] == [0] * len(rows)
+    assert mixing.mixed_blocks(documents(spark, rows), order).collect() == []
