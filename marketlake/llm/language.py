@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from marketlake.files import Files
 from marketlake.llm.corpus import unused_name, whole_text, with_fields
 from marketlake.llm.lattice import Vocabulary, lattices
+from marketlake.llm.model_files import read_arrays, write_arrays
 from marketlake.llm.workers import prepare_workers
 from marketlake.operators.frames import small_frame
 from marketlake.operators.lineage import materialize, scratch_scope
@@ -35,6 +36,8 @@ SMOOTHING = 0.01
 # Texts are gathered up to these sizes before they are scored, since a word then has to be scored less often.
 _BYTES_AT_ONCE, _TEXTS_AT_ONCE = 15_000_000, 20_000
 
+_KIND = "language model"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -44,6 +47,18 @@ class LanguageModel:
     languages: list[str]
     log_probabilities: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        stored = read_arrays(spark, path, _KIND)
+        vocabulary = Vocabulary([bytes.fromhex(piece) for piece in stored["pieces"].item().split()])
+        return cls(vocabulary, stored["languages"].tolist(), stored["log_probabilities"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new file that holds the vocabulary too."""
+        pieces = " ".join(piece.hex() for piece in self.vocabulary.pieces)
+        learned = {"languages": self.languages, "log_probabilities": self.log_probabilities}
+        write_arrays(spark, path, _KIND, pieces=pieces, **learned)
+
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row per text, with a column per language and a last one for noise, where all pieces are equally likely."""
         noise = np.full((len(self.vocabulary), 1), -np.log(len(self.vocabulary)))

@@ -24,6 +24,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from marketlake.llm import license_notices as notices
 from marketlake.llm.corpus import text_bytes, whole_text
+from marketlake.llm.model_files import read_arrays, write_arrays
 from marketlake.llm.workers import prepare_workers, run_heads
 
 UNKNOWN = "unknown"
@@ -40,16 +41,22 @@ _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in rang
 
 _EXAMPLES_PER_FAMILY = 160
 _BACKGROUND_CHARS = 2000
+_KIND = f"model of the licences {', '.join(FAMILIES)}"
 
 
+@dataclass(frozen=True)
 class Features:
     """Which of a fixed set of words and word pairs each paragraph holds."""
 
-    def __init__(self, texts: Sequence[bytes]):
+    words: pa.Array
+    pairs: np.ndarray
+
+    @classmethod
+    def found_in(cls, texts: Sequence[bytes]) -> "Features":
         sentences = [fold(text).split() for text in texts]
         numbers = {word: n for n, word in enumerate(sorted({word for words in sentences for word in words}))}
         pairs = {numbers[a] * len(numbers) + numbers[b] for words in sentences for a, b in pairwise(words)}
-        self.words, self.pairs = pa.array(list(numbers), pa.binary()), np.array(sorted(pairs))
+        return cls(pa.array(list(numbers), pa.binary()), np.array(sorted(pairs)))
 
     def __len__(self) -> int:
         return len(self.words) + len(self.pairs)
@@ -78,6 +85,17 @@ class LicenseModel:
     intercepts: np.ndarray
     templates: dict[str, list[set]]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LicenseModel":
+        """A model that was saved for other `FAMILIES` is refused."""
+        stored = read_arrays(spark, path, _KIND)
+        features = Features(pa.array(stored["words"].tolist(), pa.binary()), stored["pairs"])
+        return cls(features, stored["weights"], stored["intercepts"], _templates())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        features = {"words": self.features.words.to_pylist(), "pairs": self.features.pairs}
+        write_arrays(spark, path, _KIND, weights=self.weights, intercepts=self.intercepts, **features)
+
     def logits(self, folded: Sequence[bytes]) -> np.ndarray:
         rows, columns = self.features.of(folded)
         return np.stack([np.bincount(rows, own[columns], len(folded)) for own in self.weights], 1) + self.intercepts
@@ -113,13 +131,7 @@ def train_license_model(docs: DataFrame, background_paragraphs: int = 1500, seed
 
     Paragraphs that hold a template are not taken as ordinary. With no documents, only the notices are learned from.
     """
-    templates = {
-        family: [
-            set(pairwise(fold(text.encode()).split()))
-            for text in (*notices.NAMES.get(family, ()), *notices.NOTICES.get(family, ()))
-        ]
-        for family in FAMILIES
-    }
+    templates = _templates()
     every_template = [template for of_family in templates.values() for template in of_family]
     background = [
         paragraph
@@ -128,7 +140,7 @@ def train_license_model(docs: DataFrame, background_paragraphs: int = 1500, seed
     ]
     chance = random.Random(seed)
     worded = list(_worded_examples(chance))
-    features = Features([text.encode() for text, _ in worded])
+    features = Features.found_in([text.encode() for text, _ in worded])
     examples = [(_in_context(text, background, chance), label) for text, label in worded]
     examples += [(paragraph, 0) for paragraph in background]
     chance.shuffle(examples)
@@ -177,6 +189,17 @@ def closest_template(words: list[bytes], templates: list[set]) -> tuple[float, s
     return len(template & pairs) / len(template), template
 
 
+def _templates() -> dict[str, list[set]]:
+    """For each family, the word pairs of each of its names and notices."""
+    return {
+        family: [
+            set(pairwise(fold(text.encode()).split()))
+            for text in (*notices.NAMES.get(family, ()), *notices.NOTICES.get(family, ()))
+        ]
+        for family in FAMILIES
+    }
+
+
 def _blanked(words: list[bytes], template: set) -> bytes:
     matched = {place + side for place, pair in enumerate(pairwise(words)) if pair in template for side in (0, 1)}
     return b" ".join(b"_" if place in matched else word for place, word in enumerate(words))

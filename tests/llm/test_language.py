@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marketlake.llm.language import identify_languages, keep_identified, train_language_model
+from marketlake.llm.language import LanguageModel, identify_languages, keep_identified, train_language_model
 from marketlake.llm.lattice import Vocabulary, lattices
 from marketlake.llm.queries import document_languages, piece_vocabulary
-from tests.compare import sql_rows
+from tests.compare import rows_of, sql_rows
 from tests.llm.corpora import SYLLABLES, documents, kept_clashing_columns, odd_rows, prose, with_clashing_columns
 
 
@@ -67,6 +67,15 @@ def test_noise_and_letterless_texts_are_rejected(spark, model):
     assert [row.doc_id for row in keep_identified(docs, model).collect()] == [1]
 
 
+def test_a_saved_model_predicts_alike_and_is_not_overwritten(spark, model, tmp_path):
+    docs, path = documents(spark, odd_rows(random.Random(4))), f"{tmp_path}/languages.npz"
+    model.save(spark, path)
+    loaded = LanguageModel.load(spark, path)
+    assert rows_of(identify_languages(docs, loaded)) == rows_of(identify_languages(docs, model))
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
+
+
 def test_without_labelled_rows_every_text_is_undetermined(spark):
     nothing = train_language_model(documents(spark, []), Vocabulary([]))
     assert identify_languages(documents(spark, [(1, "kalo")]), nothing).first().lang_pred == "und"

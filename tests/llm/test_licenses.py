@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from marketlake.llm.licenses import scan_licenses, train_license_model
+from marketlake.llm.language import LanguageModel
+from marketlake.llm.licenses import LicenseModel, scan_licenses, train_license_model
 from marketlake.llm.queries import document_licenses
 from tests.compare import sql_rows
 from tests.llm.corpora import documents, kept_clashing_columns, odd_rows, prose, with_clashing_columns
@@ -54,6 +55,14 @@ def test_a_notice_at_the_end_of_a_long_text_is_placed_and_odd_rows_are_unknown(s
     assert kept_clashing_columns(rows)
 
 
+def test_a_saved_model_finds_the_same_and_passes_for_no_other(spark, model, tmp_path):
+    texts, path = [text.encode() for text in HELD_OUT], f"{tmp_path}/licenses.npz"
+    model.save(spark, path)
+    assert LicenseModel.load(spark, path).findings(texts, 0.5, 0.7) == model.findings(texts, 0.5, 0.7)
+    with pytest.raises(ValueError, match="holds no language model"):
+        LanguageModel.load(spark, path)
+
+
 def test_an_empty_table_still_gives_a_model(spark):
     model = train_license_model(documents(spark, []))
     assert scan_licenses(documents(spark, []), model).collect() == []
