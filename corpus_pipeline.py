@@ -2,9 +2,11 @@
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <corpus folder> <output folder>
 
-Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
+Each stage takes a session, the documents that the stage before it kept, and the corpus folder. The output folder
+gets a table for each stage, and the same command takes up a run that was stopped.
 """
 
+import hashlib
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +15,10 @@ from pyspark.sql import functions as F
 from marketlake.llm import bpe, language, line_dedup, mixing, simhash
 from marketlake.llm.corpus import read_table
 from marketlake.llm.queries import bpe_tokenizer, piece_vocabulary
-from marketlake.operators.lineage import materialize_result
+from marketlake.operators.frames import small_frame
+from marketlake.operators.lineage import materialize_result, scratch_scope
 from marketlake.session import apply_defaults, build_session
+from marketlake.sources.database import open_database
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,6 +78,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return after(len(STAGES))
 
 
+def run_stored(spark: SparkSession, corpus: str, output: str) -> DataFrame:
+    """Like `run`, but keep each stage's result as a table under `output`, and report its rows and folder.
+
+    A table that was made from the same input files is `reused`, so a stop costs only the stage that it
+    fell in. Files are known by their paths: one that is rewritten under its name does not count as new.
+    """
+    tables, docs, report = open_database(spark, output), read_table(spark, corpus, "documents"), []
+    for name, stage in STAGES:
+        notes = {"input": hashlib.sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()}
+        if not (reused := tables.notes(name) == notes):
+            with scratch_scope():
+                tables.write(name, stage(spark, docs, corpus), notes=notes)
+        rows_in, docs = docs.count(), tables.read(name)
+        report.append((name, reused, rows_in, docs.count(), f"{tables.root}/{tables.folders(name)[0]}"))
+    return small_frame(spark, report, "stage string, reused boolean, rows_in long, rows_out long, folder string")
+
+
 if __name__ == "__main__":
-    corpus, output = sys.argv[1:]
-    run(build_session(), corpus).write.parquet(output)
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run_stored(build_session(), *sys.argv[1:]).show(truncate=False)

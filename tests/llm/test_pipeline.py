@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from marketlake.operators.lineage import materialize
 from tests.llm.corpora import documents, kept_clashing_columns, odd_rows, prose, with_clashing_columns
@@ -32,6 +34,27 @@ def test_each_stage_takes_effect(spark):
     assert all(row.round_trip and row.n_tokens for row in tokens)
 
 
+def test_a_stopped_run_is_taken_up_and_new_files_start_it_afresh(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def run_with(last) -> list:
+        first = "filled", lambda spark, docs, corpus: docs.dropna(subset="text")
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("tokens", last)])
+        return corpus_pipeline.run_stored(spark, str(tmp_path), f"{tmp_path}/out").collect()
+
+    documents(spark, [(1, "kalo mi"), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(InterruptedError):
+        run_with(stop)
+    assert [row[:4] for row in run_with(corpus_pipeline.tokenize)] == [("filled", True, 2, 1), ("tokens", False, 1, 1)]
+    assert all(row.reused for row in run_with(stop))
+
+    documents(spark, [(3, "tune")]).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    report = run_with(corpus_pipeline.tokenize)
+    assert not any(row.reused for row in report)
+    assert {row.doc_id for row in spark.read.parquet(report[-1].folder).collect()} == {1, 3}
+
+
 def test_a_whole_run_on_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
