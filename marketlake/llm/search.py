@@ -6,11 +6,14 @@ as segments get shorter, so pairs are tried coarse to fine against the query's k
 and only the survivors are scored exactly. Since `2 q.x = |q|^2 + |x|^2 - |q - x|^2`, the same bound caps
 the inner product.
 
-Queries and candidates meet in blocks of bounded size, and nothing is broadcast or collected.
+Queries and candidates meet in blocks of bounded size, and nothing is broadcast or collected. The candidate
+blocks are searched in growing waves, and each query takes its k-th best score into the next wave. So the
+larger the table, the greater the share of pairs that the bounds rule out.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 import numpy as np
@@ -20,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.workers import prepare_workers, ranges
-from marketlake.operators.frames import union_all
-from marketlake.operators.lineage import materialize
+from marketlake.operators.frames import small_frame, union_all
+from marketlake.operators.lineage import materialize, materialize_result
 from marketlake.operators.ranking import top_per_key, without_repeated_keys
 
 Metric = Literal["inner_product", "euclidean"]
@@ -29,9 +32,13 @@ Metric = Literal["inner_product", "euclidean"]
 # How many components a block of queries, or of candidates, holds on average.
 BLOCK_COMPONENTS = 1 << 19
 
-# Candidates are shuffled once for each block of queries, so only this many blocks are searched at a time.
-QUERY_BLOCKS_PER_PASS = 2
+# Each wave multiplies the number of candidate blocks searched so far by this.
+WAVE_GROWTH = 4
 
+# Candidates are shuffled once for each block of queries. No job shuffles more than this many times their table.
+CANDIDATE_COPIES = 2
+
+_FOUND = "query_id long, vec_id long, score long"
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 _QUERY_TILE, _CANDIDATE_TILE, _PAIR_COMPONENTS = 128, 4096, 1 << 20
 
@@ -70,21 +77,24 @@ def top_k(
     query_blocks, candidate_blocks = (_block_count(side, block_components) for side in (queries, candidates))
     queries = queries.select("vec_id", "vector", _block(query_blocks).alias("query_block"))
     candidates = candidates.select("vec_id", "vector", _block(candidate_blocks).alias("candidate_block"))
-    cell = ["query_block", "candidate_block"]
-
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_cell(asked, offered, k, metric)
-
-    results = []
-    for first in range(0, query_blocks, QUERY_BLOCKS_PER_PASS):
-        last = min(first + QUERY_BLOCKS_PER_PASS, query_blocks) - 1
-        asking = queries.where(F.col("query_block").between(first, last))
-        asking = asking.withColumn("candidate_block", _each(0, candidate_blocks - 1))
-        offering = candidates.withColumn("query_block", _each(first, last))
-        cells = _renamed(asking).groupBy(*cell).cogroup(_renamed(offering).groupBy(*cell))
-        found = cells.applyInArrow(search, "query_id long, vec_id long, score long")
-        results.append(materialize(top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k)))
-    return union_all(results).select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    ranked = partial(top_per_key, keys=["query_id"], order=[F.desc("score"), "vec_id"], n=k)
+    nothing = ranked(small_frame(queries.sparkSession, [], _FOUND))
+
+    def best_before(end: int) -> DataFrame:
+        start = end // WAVE_GROWTH
+        results = [materialize_result(partial(best_before, start)) if start else nothing]
+        asking = _with_floor(queries, results[0], k).withColumn("candidate_block", _each(start, end - 1))
+        wave = candidates.where(F.col("candidate_block").between(start, end - 1))
+        at_once = CANDIDATE_COPIES * candidate_blocks // (end - start)
+        for first in range(0, query_blocks, at_once):
+            last = min(first + at_once, query_blocks) - 1
+            some = asking.where(F.col("query_block").between(first, last))
+            found = _search_cells(some, wave.withColumn("query_block", _each(first, last)), k, metric)
+            results.append(materialize(ranked(found)))
+        return ranked(union_all(results))
+
+    best = materialize_result(partial(best_before, candidate_blocks))
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
 @dataclass(frozen=True)
@@ -121,24 +131,40 @@ def survivors(queries: Vectors, candidates: Vectors, to_beat: np.ndarray, metric
     return rows[row], columns[column]
 
 
+def _with_floor(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Add `floor`, the score below which a candidate cannot be among a query's best any more."""
+    floors = best.where(F.col("place") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+    return queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(_LOWEST)))
+
+
+def _search_cells(asking: DataFrame, offering: DataFrame, k: int, metric: Metric) -> DataFrame:
+    """Each query's best candidates in each cell, where one block of queries meets one of candidates."""
+    cell = ["query_block", "candidate_block"]
+    cells = _renamed(asking).groupBy(*cell).cogroup(_renamed(offering).groupBy(*cell))
+    return cells.applyInArrow(lambda asked, offered: _search_cell(asked, offered, k, metric), _FOUND)
+
+
 def _search_cell(asked: pa.Table, offered: pa.Table, k: int, metric: Metric) -> pa.Table:
     found = [(np.empty(0, np.int64),) * 3]
     if len(asked) and len(offered):
         sides = asked, offered.sort_by("vec_id")
         width = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in sides))
         queries, candidates = (Vectors.of(side["vec_id"].to_numpy(), _matrix(side["vector"], width)) for side in sides)
+        floors = asked["floor"].to_numpy()
         for start in range(0, len(asked), _QUERY_TILE):
-            found.append(_best(queries[start : start + _QUERY_TILE], candidates, k, metric))
+            tile = slice(start, start + _QUERY_TILE)
+            found.append(_best(queries[tile], floors[tile], candidates, k, metric))
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
 
-def _best(queries: Vectors, candidates: Vectors, k: int, metric: Metric) -> tuple[np.ndarray, ...]:
+def _best(queries: Vectors, floors: np.ndarray, candidates: Vectors, k: int, metric: Metric) -> tuple[np.ndarray, ...]:
     """Go through the candidates by rising id, so that a later one has to beat the k-th score, not just equal it.
 
-    The first tiles are small, since nothing can be pruned before a query has k scores.
+    Equalling the floor is enough, since that may have come with a greater id. The first tiles are small,
+    since without a floor nothing can be pruned before a query has k scores.
     """
     rows = ids = scores = np.empty(0, np.int64)
-    to_beat = np.full(len(queries.ids), -np.inf)
+    to_beat = np.where(floors > _LOWEST, floors - 1.0, -np.inf)
     start, size = 0, 2 * k
     while start < len(candidates.ids):
         tile = candidates[start : start + size]

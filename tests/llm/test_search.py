@@ -41,6 +41,15 @@ def test_results_equal_brute_force_with_ties_and_odd_vectors(spark, metric, bloc
     assert sorted(rows_of(found)) == brute_force(quantized, 7, metric)
 
 
+@pytest.mark.parametrize("metric", ["inner_product", "euclidean"])
+def test_a_later_wave_still_wins_ties_by_its_smaller_ids(spark, metric):
+    rows = [(n, [float(n % 2), 1.0]) for n in range(100)] + [(100, [-1e16, -1e16])]
+    vectors = quantize(small_frame(spark, rows, EMBEDDINGS), scale=900)
+    found = top_k(vectors.where("vec_id % 5 = 0"), vectors, 3, metric, block_components=40)
+    quantized = {vec_id: [math.floor(900 * x) for x in row] for vec_id, row in rows}
+    assert sorted(rows_of(found)) == brute_force(quantized, 3, metric)
+
+
 def test_the_bounds_rule_out_most_pairs_but_no_better_one():
     values = (np.random.default_rng(2).normal(size=(2000, 64)) * 128).astype(np.int64)
     vectors = Vectors.of(np.arange(2000), values)
