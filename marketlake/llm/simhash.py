@@ -55,9 +55,13 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, radius: int = 4, bucket_variants: int = BUCKET_VARIANTS
 ) -> DataFrame:
-    """One row of each component of `near_duplicates`, that with the smallest id, with all its columns."""
+    """One row of each component of `near_duplicates`, that with the smallest id, with all its columns.
+
+    The texts are sorted only if a document that stays has several rows, of which one has to be chosen.
+    """
     grouped = _grouped(docs, shingle_words, radius, bucket_variants)
-    firsts = grouped.where(F.struct(*KEY) == F.col("first")).select(*KEY).distinct()
+    firsts = grouped.where(F.struct(*KEY) == F.col("first")).groupBy(*KEY).count()
+    firsts, repeated = materialize_counting(firsts, F.col("count") > 1)
     copy = unused_name(docs, "copy")
 
     def one_row_each(rows: DataFrame, first: Column) -> DataFrame:
@@ -65,7 +69,7 @@ def drop_near_duplicates(
         same_document = Window.partitionBy(*(first[name] for name in KEY)).orderBy(F.to_json(F.struct(*others)))
         return rows.withColumn(copy, F.row_number().over(same_document)).where(F.col(copy) == 1).drop(copy)
 
-    return with_facts(docs, firsts, one_row_each, "inner")
+    return with_facts(docs, firsts.select(*KEY), one_row_each if repeated else lambda rows, _: rows, "inner")
 
 
 def fingerprint(text: bytes, shingle_words: int = 4) -> int:

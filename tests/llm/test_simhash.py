@@ -76,6 +76,12 @@ def test_components_of_odd_rows_and_one_row_kept_of_each(spark):
     assert kept_clashing_columns(kept) and {row.fingerprint for row in kept} == {"mine"}
 
 
+def test_texts_are_not_sorted_where_no_row_is_repeated(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, "kalo mi"), (2, "KALO  mi"), (3, "tune rapo")]))
+    assert rows_of(kept.select("doc_id")) == [(1,), (3,)]
+    assert "Sort" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_corpus_equals_brute_force(spark, small):
     found = Counter((a, int(value, 16), b) for a, value, b in rows_of(simhash_components(spark, small)))
     assert found == brute_force(sql_rows(small, "SELECT doc_id, text FROM documents"))
@@ -83,3 +89,4 @@ def test_a_corpus_equals_brute_force(spark, small):
 
 def test_an_empty_table(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
