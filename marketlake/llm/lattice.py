@@ -4,12 +4,13 @@ import base64
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marketlake.llm.workers import ranges
+from marketlake.llm.workers import ranges, run_heads
 
 # A longer run without white space counts as several words, since the forward pass takes one step per byte.
 LONGEST_WORD = 1024
@@ -92,6 +93,8 @@ class Lattice:
         return np.bincount(pieces, posteriors, len(log_probabilities))
 
     def _sweep(self, origins: np.ndarray, edges: list, log_probabilities: np.ndarray) -> np.ndarray:
+        # From an array in any other layout, each `take` would first copy the whole model.
+        log_probabilities = np.ascontiguousarray(log_probabilities)
         sums = np.full((self.last_cells[-1] + 1, *log_probabilities.shape[1:]), -np.inf)
         sums[origins] = 0
         for starts, ends, pieces in edges:
@@ -119,22 +122,25 @@ def lattices(words: pa.Array, vocabulary: Vocabulary, models: int = 1) -> Iterat
 def _build(
     data: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary
 ) -> Lattice:
-    """Walk the trie from each offset in turn, for all words at once."""
+    """Walk the trie from all bytes of the words, which come longest first, at once. Edges go by their offset."""
     trie = vocabulary.trie
     last_cells = np.cumsum(sizes + 1) - 1
     first_cells = last_cells - sizes
     byte_at, has_byte = np.zeros(last_cells[-1] + 1, np.uint8), np.ones(last_cells[-1] + 1, bool)
     has_byte[last_cells] = False
     byte_at[has_byte] = data[ranges(starts, sizes)]
-    edges = []
-    for offset in range(sizes.max()):
-        cells = first_cells[sizes > offset] + offset
-        nodes, length = np.zeros(len(cells), np.int32), 0
-        while len(cells):
-            nodes, cells, length = trie.children(nodes, byte_at[cells]), cells + 1, length + 1
-            pieces = trie.piece_of[nodes]
-            ends = cells[pieces >= 0]
-            edges.append((ends - length, ends, pieces[pieces >= 0]))
-            going = (nodes > 0) & has_byte[cells]
-            nodes, cells = nodes[going], cells[going]
-    return Lattice(words, first_cells, last_cells, edges)
+    reaching = np.searchsorted(-sizes, -np.arange(sizes[0]))
+    offsets = np.repeat(np.arange(sizes[0], dtype=np.int16), reaching)
+    cells = first_cells[ranges(np.zeros_like(reaching), reaching)] + offsets
+    nodes, length, edges_from = np.zeros(len(cells), np.int32), 0, [[] for _ in reaching]
+    while len(cells):
+        nodes, cells, length = trie.children(nodes, byte_at[cells]), cells + 1, length + 1
+        pieces = trie.piece_of[nodes]
+        found = np.flatnonzero(pieces >= 0)
+        ends, pieces, at = cells[found], pieces[found], offsets[found]
+        origins = ends - length
+        for first, last in pairwise([*np.flatnonzero(run_heads(at)).tolist(), len(at)]):
+            edges_from[at[first]].append((origins[first:last], ends[first:last], pieces[first:last]))
+        going = np.flatnonzero((nodes > 0) & has_byte[cells])
+        nodes, cells, offsets = nodes[going], cells[going], offsets[going]
+    return Lattice(words, first_cells, last_cells, list(chain.from_iterable(edges_from)))

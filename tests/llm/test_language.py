@@ -61,6 +61,13 @@ def test_odd_rows(spark, model):
     assert all(0 <= row.score <= 1 and (row.lang_pred != "und" or row.score == 0) for row in found)
 
 
+def test_languages_written_without_spaces(spark):
+    chance, signs = random.Random(5), {"dd": "的一是不了人我在", "ee": "のにはをた人一る"}
+    rows = [(n, "".join(chance.choices(signs[lang], k=20 + 90 * n)), lang) for n, lang in enumerate(list(signs) * 10)]
+    model = train_language_model(documents(spark, rows[4:8]), piece_vocabulary(spark))
+    assert all(row.lang_pred == row.lang for row in identify_languages(documents(spark, rows), model).collect())
+
+
 def test_noise_and_letterless_texts_are_rejected(spark, model):
     chance = random.Random(3)
     docs = documents(spark, [(1, prose(chance, 9, "bb")), (2, chance.randbytes(200).hex()), (3, "?!"), (4, None)])
