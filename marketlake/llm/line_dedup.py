@@ -4,6 +4,10 @@ Every line that occurs more than once gets an id. A line that occurs once is in
 it cuts its document into stretches of ids, and identical stretches are taken once. Over these
 a suffix array is built. Each interval of it whose LCP values reach some depth lists all places where one run
 starts, and the least of those values is that run's maximal length. All places but the first are later copies.
+
+A long stretch is cut into pieces that overlap by just under `min_lines`. Every line of a run that counts is then
+in such a run within one piece, so the result is the same for any `piece_lines`, while that number bounds
+the rounds of doubling and the suffixes that have to meet in one task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,11 +19,13 @@ from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize, materialize_result
 from marketlake.operators.running import running_sum, with_running
 
+PIECE_LINES = 250
+
 _WHITE_SPACE = " \t\x0b\x0c\r"
 _LINE_HASH = ["hash", "second_hash"]
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 50) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 50, piece_lines: int = PIECE_LINES) -> DataFrame:
     """Delete from each `text` every run of lines that also starts earlier in the corpus. Runs jobs when called.
 
     A run counts if it has `min_lines` lines or `min_chars` characters, so a lone `}` or `Yes.` stays.
@@ -37,7 +43,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 50) -> Dat
         count = F.aggregate(runs, F.lit(0), lambda total, run: total + run["last"] - run["first"] + 1)
         return rows.withColumns({"text": _without(found["runs"]), "removed_runs": runs, "lines_removed": count})
 
-    return with_facts(docs, later_runs(docs, min_lines, min_chars), shortened)
+    return with_facts(docs, later_runs(docs, min_lines, min_chars, piece_lines), shortened)
 
 
 def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 50) -> DataFrame:
@@ -50,38 +56,45 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 50
     return with_facts(docs, later_runs(docs, min_lines, min_chars), shortened)
 
 
-def later_runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def later_runs(docs: DataFrame, min_lines: int, min_chars: int, piece_lines: int = PIECE_LINES) -> DataFrame:
     """Per document with any, the maximal `runs` of lines to delete, in order."""
 
     def find() -> DataFrame:
-        stretches = materialize_result(lambda: _stretches(docs))
+        pieces = materialize_result(lambda: _pieces(_repeated_lines(docs), piece_lines, min_lines - 1))
         place = F.struct(*KEY, F.col("numbers")[0].alias("number"))
         # Numbered in corpus order, so that of two suffixes the one with the smaller numbers is the earlier.
         sequences = materialize(
-            stretches.groupBy("symbols", "chars_before")
+            pieces.groupBy("symbols", "chars_before")
             .agg(F.min(place).alias("place"))
             .orderBy("place")
             .withColumn("sequence", F.monotonically_increasing_id())
         )
-        spans = _later_spans(sequences, min_lines, min_chars)
+        spans = _later_spans(sequences, min_lines, min_chars, piece_lines)
         known = sequences.join(spans, "sequence", "left").select("symbols", "place", "spans")
         size = F.size("symbols")
         long_enough = (size >= min_lines) | (F.element_at("chars_before", -1) >= min_chars)
         everything = F.array(F.struct(F.lit(0).alias("start"), size.alias("end")))
         deleted = F.when(place == F.col("place"), F.col("spans")).when(long_enough, everything)
-        numbers = F.col("numbers")
-        runs = F.transform(
-            deleted,
-            lambda span: F.struct(numbers[span["start"]].alias("first"), numbers[span["end"] - 1].alias("last")),
-        )
-        found = stretches.join(known, "symbols").select(*KEY, F.explode(runs).alias("run"))
-        return found.groupBy(*KEY).agg(F.sort_array(F.collect_list("run")).alias("runs"))
+        found = pieces.join(known, "symbols").select(*KEY, F.explode(F.transform(deleted, _in_document)).alias("span"))
+        listed = found.groupBy(*KEY).agg(F.collect_list("span").alias("spans"))
+        return listed.select(*KEY, _union(F.col("spans"), "first", "last").alias("runs"))
 
     return materialize_result(find)
 
 
-def _stretches(docs: DataFrame) -> DataFrame:
-    """Each maximal stretch of repeated lines: their ids as `symbols`, their line `numbers`, and `chars_before` each."""
+def _in_document(span: Column) -> Column:
+    """A span of a piece by its `start` and `end` among the lines that are not blank, and its `first` and `last` line."""
+    start, end, numbers = span["start"], span["end"], F.col("numbers")
+    return F.struct(
+        (F.col("position") + start).alias("start"),
+        (F.col("position") + end).alias("end"),
+        numbers[start].alias("first"),
+        numbers[end - 1].alias("last"),
+    )
+
+
+def _repeated_lines(docs: DataFrame) -> DataFrame:
+    """Each line that recurs: its id as `symbol`, its `number`, its `position` among those not blank, its `chars`."""
     line = F.col("line")
     numbered = F.transform(
         F.split(whole_text(), "\n"),
@@ -103,19 +116,31 @@ def _stretches(docs: DataFrame) -> DataFrame:
     )
     repeated = lines.groupBy(*_LINE_HASH).count().where("count > 1")
     ids = materialize(repeated.select(*_LINE_HASH, F.monotonically_increasing_id().alias("symbol")))
+    return lines.join(ids, _LINE_HASH).drop(*_LINE_HASH).repartition(*KEY).distinct()
+
+
+def _pieces(lines: DataFrame, piece_lines: int, overlap: int) -> DataFrame:
+    """Cut each stretch of consecutive lines into pieces, each of which also gets the `overlap` lines after it.
+
+    A piece has the `position` of its first line, and the `symbols`, `numbers` and `chars_before` of all.
+    """
     stretch = F.col("position") - F.row_number().over(Window.partitionBy(*KEY).orderBy("position"))
-    chars_so_far = F.sum("chars").over(Window.partitionBy(*KEY, "stretch").orderBy("position"))
+    in_stretch = F.row_number().over(Window.partitionBy(*KEY, "stretch").orderBy("position")) - 1
+    earliest, own = (F.floor(F.greatest(F.col("index") - back, F.lit(0)) / piece_lines) for back in (overlap, 0))
+    piece = [*KEY, "stretch", "piece"]
     return (
-        lines.join(ids, _LINE_HASH)
-        .drop(*_LINE_HASH)
-        .repartition(*KEY)
-        .distinct()
-        .withColumn("stretch", stretch)
-        .withColumn("chars", chars_so_far)
-        .groupBy(*KEY, "stretch")
-        .agg(F.sort_array(F.collect_list(F.struct("number", "symbol", "chars"))).alias("lines"))
+        lines.withColumn("stretch", stretch)
+        .withColumn("index", in_stretch)
+        .withColumn("piece", F.explode(F.sequence(earliest, own)))
+        .withColumn("chars", F.sum("chars").over(Window.partitionBy(*piece).orderBy("position")))
+        .groupBy(*piece)
+        .agg(
+            F.min("position").alias("position"),
+            F.sort_array(F.collect_list(F.struct("number", "symbol", "chars"))).alias("lines"),
+        )
         .select(
             *KEY,
+            "position",
             F.col("lines.symbol").alias("symbols"),
             F.col("lines.number").alias("numbers"),
             F.array_prepend("lines.chars", F.lit(0).cast("long")).alias("chars_before"),
@@ -123,9 +148,9 @@ def _stretches(docs: DataFrame) -> DataFrame:
     )
 
 
-def _later_spans(sequences: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _later_spans(sequences: DataFrame, min_lines: int, min_chars: int, piece_lines: int) -> DataFrame:
     """Per sequence, the maximal `spans` of it that later copies of long enough runs cover."""
-    copies = _later_members(sorted_suffixes(sequences), min_lines)
+    copies = _later_members(sorted_suffixes(sequences), min_lines, piece_lines)
     longest = copies.groupBy("sequence", F.col("offset").alias("start")).agg(F.max("end").alias("end"))
     listed = longest.groupBy("sequence").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     chars = F.col("chars_before")
@@ -137,10 +162,11 @@ def _later_spans(sequences: DataFrame, min_lines: int, min_chars: int) -> DataFr
     return measured.select("sequence", let(F.filter("spans", long_enough), _union).alias("spans"))
 
 
-def _later_members(suffixes: DataFrame, min_lines: int) -> DataFrame:
+def _later_members(suffixes: DataFrame, min_lines: int, piece_lines: int) -> DataFrame:
     """The suffixes that are not the earliest of an LCP interval, with the `end` of the run that its members share.
 
     Intervals are taken at each depth up to `min_lines`. Those nested deeper hold no line that these miss.
+    A suffix that starts in a piece's overlap is no member: the next piece holds the same place, and is no copy of it.
     """
     depths = range(1, min_lines + 1)
     borders = {f"interval_{depth}": running_sum((F.col("lcp") < depth).cast("int")) for depth in depths}
@@ -148,7 +174,7 @@ def _later_members(suffixes: DataFrame, min_lines: int) -> DataFrame:
     members = materialize(numbered.drop("ranks", "symbol")).select(
         "sequence", "offset", "lcp", F.posexplode(F.array(*borders)).alias("below", "interval")
     )
-    interval, place = ["below", "interval"], F.struct("sequence", "offset")
+    interval, place = ["below", "interval"], F.when(F.col("offset") < piece_lines, F.struct("sequence", "offset"))
     runs = members.groupBy(*interval).agg(
         F.min(F.when(F.col("lcp") > F.col("below"), F.col("lcp"))).alias("lines"), F.min(place).alias("earliest")
     )
@@ -156,13 +182,19 @@ def _later_members(suffixes: DataFrame, min_lines: int) -> DataFrame:
     return copies.select("sequence", "offset", (F.col("offset") + F.col("lines")).alias("end"))
 
 
-def _union(spans: Column) -> Column:
-    """The maximal runs that spans cover: with starts and ends each sorted, a gap is an end before the next start."""
+def _union(spans: Column, low: str = "start", high: str = "end") -> Column:
+    """The maximal runs that spans cover: with starts and ends each sorted, a gap is an end before the next start.
+
+    The runs are given by the fields `low` and `high`, which have to rise with `start` and with `end`.
+    """
 
     def merged(starts: Column, ends: Column) -> Column:
-        opening = F.filter(starts, lambda start, i: F.coalesce(F.get(ends, i - 1) < start, F.lit(True)))
-        closing = F.filter(ends, lambda end, i: F.coalesce(end < F.get(starts, i + 1), F.lit(True)))
-        return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+        def gap_before(index: Column) -> Column:
+            return F.coalesce(F.get(ends, index - 1) < F.get(starts, index), F.lit(True))
+
+        opening = F.filter(F.sort_array(spans[low]), lambda _, index: gap_before(index))
+        closing = F.filter(F.sort_array(spans[high]), lambda _, index: gap_before(index + 1))
+        return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias(low), end.alias(high)))
 
     return let(F.sort_array(spans["start"]), lambda a: let(F.sort_array(spans["end"]), lambda b: merged(a, b)))
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 from os.path import commonprefix
 
 import pytest
@@ -54,6 +55,22 @@ def test_later_runs_are_deleted_as_by_brute_force(spark, min_lines, min_chars):
     assert kept_clashing_columns(result)
 
 
+@pytest.mark.parametrize(("min_lines", "piece_lines"), [(3, 4), (4, 1)])
+def test_cutting_stretches_into_pieces_changes_nothing(spark, min_lines, piece_lines):
+    chance = random.Random(piece_lines)
+    pool = ["", "", "a", "b", "c", "d", *(f"{n:030}" for n in range(6)), *(f"{n:060}" for n in range(12))]
+    rows = [(n, "\n".join(chance.choices(pool, k=chance.randint(1, 40)))) for n in range(50)]
+    rows += [(100 + n, f"new {n}\n{rows[n][1]}") for n in range(10)]
+    result = dedup_lines(documents(spark, rows), min_lines, 50, piece_lines).collect()
+    assert Counter((row.doc_id, row.text, row.lines_removed) for row in result) == brute_force(rows, min_lines, 50)
+    assert all(run.last + 1 < after.first for row in result for run, after in pairwise(row.removed_runs))
+
+
+def test_a_million_equal_lines_shrink_to_one(spark):
+    (row,) = dedup_lines(documents(spark, [(1, "ho\n" * 1_000_000 + "end")])).collect()
+    assert (row.text, row.removed_runs) == ("ho\nend", [(1, 999_999)])
+
+
 def test_the_first_copy_stays_and_emptied_documents_can_be_dropped(spark):
     docs = documents(spark, [(2, "new\na\nb\n\nc\nend"), (1, "a\nb\nc"), (3, "a\nb\nc\n"), (4, "a\nb"), (5, None)])
     kept = drop_repeated_lines(docs)
