@@ -9,6 +9,8 @@ the start of each split follows from one summary row per split, and splits are t
 Only those summaries are stored. A split in which no record wraps is read straight from its file.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,8 +24,10 @@ BROADCAST_SPLITS = 500_000
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _FILE = ["drop_folder", "file_name"]
 _SPLIT = [*_FILE, "split"]
+_RECORD = [*_FILE, "record_no"]
 _INSIDE = r'[^"]*+(?:""[^"]*+)*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:"{_INSIDE}"|(?!"))[^,]*+,)*+"{_INSIDE}\z'
+_CLOSES_MID_FIELD = rf'\A{_INSIDE}"(?!,|\r?\z)'
 
 
 def records_of_lines(scanned: DataFrame) -> DataFrame:
@@ -31,7 +35,8 @@ def records_of_lines(scanned: DataFrame) -> DataFrame:
 
     `scanned` comes straight from a text scan, in its order: `drop_folder`, `file_name`, the offset of
     the file's `split`, and the `line`. A record may have any number of lines. If a quote is still open at the end
-    of a file, the line that opened it is a record by itself, and reading goes on from the next.
+    of a file, the line that opened it is a record by itself, and reading goes on from the next. A quote is also
+    a stray one if what would close it, on a later line, does not end a field: each line up to there is a record.
     """
     spark = scanned.sparkSession
     if spark.conf.get(_LEAST_SPLITS, None) is None:
@@ -47,13 +52,29 @@ def records_of_lines(scanned: DataFrame) -> DataFrame:
 
 
 def _rejoined(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    within = Window.partitionBy(*_SPLIT).orderBy("line_id")
-    walked = materialize(
-        _with_state(lines.where("wraps"), within, F.col("entry")).select(
-            *_SPLIT, "line_no", "line", "opens", "inside", F.sum("inside").over(within).alias("continued")
-        )
+    states = _with_state(lines.where("wraps"), _within_split(), F.col("entry"))
+    ends_stray = (F.col("inside") == 1) & F.col("line").rlike(_CLOSES_MID_FIELD)
+    walked, strays = materialize_counting(_with_continued(states), ends_stray)
+    if strays:
+        walked = materialize(_with_continued(_taken_apart(_numbering(splits, walked)(walked), ends_stray)))
+    numbered = _numbering(splits, walked)
+    wrapped = (F.col("inside") == 1) | F.col("opens")
+    unwalked = lines.where("wraps IS NOT TRUE").withColumn("continued", F.lit(0))
+    return (
+        _records(numbered(unwalked))
+        .union(_records(numbered(walked.where(~wrapped))))
+        .union(_records(_joined(numbered(walked.where(wrapped)))))
     )
-    # A record's number is that of its line, less all lines so far that only continue a record.
+
+
+def _with_continued(states: DataFrame) -> DataFrame:
+    """Count how many lines of the split so far only continue a record."""
+    continued = F.sum("inside").over(_within_split()).alias("continued")
+    return states.select(*_SPLIT, "line_no", "line", "opens", "inside", continued)
+
+
+def _numbering(splits: DataFrame, walked: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds `record_no` to lines: the line's own number, less all so far that only continue a record."""
     continued_before = _per_split(
         splits.select(*_SPLIT, F.lit(0).alias("inside"))
         .union(walked.select(*_SPLIT, "inside"))
@@ -61,17 +82,16 @@ def _rejoined(lines: DataFrame, splits: DataFrame) -> DataFrame:
         .agg(F.sum("inside").alias("lines"))
         .select(*_SPLIT, _sum_before("lines", _across_splits()).alias("continued_before"))
     )
+    record_no = F.col("line_no") - F.col("continued") - F.col("continued_before")
+    return lambda lines: lines.join(continued_before, _SPLIT).withColumn("record_no", record_no)
 
-    def numbered(part: DataFrame) -> DataFrame:
-        record_no = F.col("line_no") - F.col("continued") - F.col("continued_before")
-        return part.join(continued_before, _SPLIT).withColumn("record_no", record_no)
 
-    wrapped = (F.col("inside") == 1) | F.col("opens")
-    unwalked = lines.where("wraps IS NOT TRUE").withColumn("continued", F.lit(0))
-    return (
-        _records(numbered(unwalked))
-        .union(_records(numbered(walked.where(~wrapped))))
-        .union(_records(_joined(numbered(walked.where(wrapped)))))
+def _taken_apart(lines: DataFrame, faulty: Column) -> DataFrame:
+    """Let all lines stand alone that share a record with a `faulty` one."""
+    records = lines.where(faulty).groupBy(*_RECORD).agg(F.count("*").alias("faults"))
+    sound = F.col("faults").isNull()
+    return join_groups(lines, records, _RECORD).withColumns(
+        {"opens": F.col("opens") & sound, "inside": F.col("inside") * sound.cast("int")}
     )
 
 
@@ -129,13 +149,12 @@ def _joined(parts: DataFrame) -> DataFrame:
 
     Once a quote stays open to the end of a file, so does any that opens after it: all those lines stand alone.
     """
-    record, line = [*_FILE, "record_no"], F.col("line")
-    closes = (F.col("inside") == 1) & ~_ends_in_quotes(F.concat(F.lit('"'), line))
-    ends = parts.groupBy(*record).agg(F.min("line_no").alias("first_line"), F.bool_or(closes).alias("closed"))
+    closes = (F.col("inside") == 1) & ~_ends_in_quotes(F.concat(F.lit('"'), "line"))
+    ends = parts.groupBy(*_RECORD).agg(F.min("line_no").alias("first_line"), F.bool_or(closes).alias("closed"))
     alone = F.when(F.col("closed"), 0).otherwise(F.col("line_no") - F.col("first_line"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     return (
-        join_groups(parts, ends, record)
+        join_groups(parts, ends, _RECORD)
         .groupBy(*_FILE, (F.col("record_no") + alone).alias("record_no"))
         .agg(F.array_join(in_order.getField("line"), "\n").alias("line"))
     )
@@ -151,6 +170,10 @@ def _ends_in_quotes(line: Column) -> Column:
     return F.when(line.contains('"'), line.rlike(_ENDS_IN_QUOTES)).otherwise(False)
 
 
+def _within_split() -> WindowSpec:
+    return Window.partitionBy(*_SPLIT).orderBy("line_no")
+
+
 def _across_splits() -> WindowSpec:
     return Window.partitionBy(*_FILE).orderBy("split")
 

@@ -141,6 +141,19 @@ def test_a_quote_that_never_closes_costs_only_its_own_line(spark, tmp_path, lake
     assert sorted(rejects) == [(2, "quoting", texts[2]), (good_lines + 3, "quoting", texts[-2])]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_stray_quote_does_not_swallow_the_lines_up_to_the_next_quoted_field(spark, tmp_path, lake, line_end):
+    stray, quoted, wrapped = 's,"open,x,y', 's,1,"x, y",z', 's,1,x,"y\nz"'
+    texts = [wrapped, stray, *["s,1,x,y"] * 3000, quoted, wrapped, stray, quoted, *["s,1,x,y"] * 3000, wrapped]
+    landing = open_landing(spark, write_files(tmp_path / "in", landed("sellers", texts), line_end))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        assert sorted(rows_of(landing.records())) == landed("sellers", texts)
+        load_tables(landing, lake, ["sellers"])
+    assert lake.read("sellers").count() == len(texts) - 2
+    rejects = rows_of(rejected_records(lake, ["sellers"]).select("record_no", "reason"))
+    assert sorted(rejects) == [(2, "quoting"), (3005, "quoting")]
+
+
 @pytest.mark.parametrize("by_name", [False, True])
 def test_a_very_long_record_loads_whole_and_a_very_wide_one_is_rejected(spark, tmp_path, lake, by_name):
     city = "a line\n" * 150_000
