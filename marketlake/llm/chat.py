@@ -62,6 +62,7 @@ class ChatTemplate:
 
     Inside texts, a backslash is put after the first character of every marker and `reserved` string, and
     after every backslash. So a text cannot end its turn or open another, and `unescape` gives it back.
+    Reserve the model's special tokens, also those that the markers are made of, and no text can spell one.
     """
 
     turns: Mapping[str, TurnFormat]
@@ -75,13 +76,17 @@ class ChatTemplate:
                 raise ValueError(f"a control string needs two characters and no backslash: {control!r}")
             for other in self.controls:
                 overlap = any(other.startswith(control[cut:]) for cut in range(1, len(control)))
-                if overlap or (other != control and other in control):
+                if overlap or (other != control and other in control and other in self.markers):
                     raise ValueError(f"{control!r} and {other!r} overlap, so turns could not be read back")
 
+    @cached_property
+    def markers(self) -> list[str]:
+        turns = *self.turns.values(), self.other
+        return sorted({self.name_end, *(marker for turn in turns for marker in (turn.opening, turn.closing))})
+
     @cached_property
     def controls(self) -> list[str]:
-        markers = [marker for turn in (*self.turns.values(), self.other) for marker in (turn.opening, turn.closing)]
-        return sorted({*markers, self.name_end, *self.reserved})
+        return sorted({*self.markers, *self.reserved})
 
     def escape(self, text: Column) -> Column:
         firsts = [f"{_literal(control[0])}(?={_literal(control[1:])})" for control in self.controls]
@@ -105,7 +110,7 @@ class ChatTemplate:
     def parse(self, formatted: str) -> Iterator[tuple[str, str]]:
         """The role and text of each turn, read from formatted text by its markers alone."""
         roles = {turn.opening: name for name, turn in self.turns.items()}
-        pieces = iter(self._markers.split(formatted)[1:])
+        pieces = iter(self._any_marker.split(formatted)[1:])
         for opening in pieces:
             role = roles.get(opening)
             if role is None:
@@ -116,8 +121,8 @@ class ChatTemplate:
             yield role, self.unescape(text)
 
     @cached_property
-    def _markers(self) -> re.Pattern:
-        return re.compile(f"({'|'.join(map(re.escape, self.controls))})")
+    def _any_marker(self) -> re.Pattern:
+        return re.compile(f"({'|'.join(map(re.escape, self.markers))})")
 
 
 ALTERNATING = RoleAutomaton(
@@ -141,6 +146,32 @@ INSTRUCT = ChatTemplate(
     reserved=("<s>",),
 )
 
+# The ChatML format. The end of an answer is trained on too, so that the model learns to stop.
+CHATML = ChatTemplate(
+    turns={
+        role: TurnFormat(f"<|im_start|>{role}\n", "<|im_end|>\n", loss=trained, loss_on_closing=trained)
+        for role, trained in {"system": False, "user": False, "assistant": True, "tool": False}.items()
+    },
+    other=TurnFormat("<|im_start|>role=", "<|im_end|>\n"),
+    name_end="<|im_sep|>",
+    reserved=("<|im_start|>", "<|im_end|>", "<|endoftext|>"),
+)
+
+TEMPLATES = {"instruct": INSTRUCT, "chatml": CHATML}
+
+
+def described_format(description: Mapping) -> tuple[ChatTemplate, RoleAutomaton]:
+    """The template and the automaton that plain data describes, as read from a JSON file.
+
+    Its keys are the fields of `ChatTemplate`, and optionally `order` with those of `RoleAutomaton`.
+    """
+    fields = dict(description)
+    automaton = RoleAutomaton(**fields.pop("order")) if "order" in fields else ALTERNATING
+    fields["turns"] = {role: TurnFormat(**turn) for role, turn in fields["turns"].items()}
+    if "other" in fields:
+        fields["other"] = TurnFormat(**fields["other"])
+    return ChatTemplate(**fields), automaton
+
 
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = INSTRUCT, automaton: RoleAutomaton = ALTERNATING

@@ -1,8 +1,11 @@
 """Each operator as a job from one Parquet table to a new one. No job writes over a path that exists."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.files import Files
 from marketlake.llm import bpe, chat, language, licenses, line_dedup, mixing, passage_dedup, search, simhash, syncmers
 from marketlake.llm.queries import bpe_tokenizer, piece_vocabulary
 from marketlake.session import apply_defaults
@@ -71,9 +74,13 @@ def mix(
     mixing.mixed_blocks(docs, mixing.mix(sizes, targets, block_words, seed)).write.parquet(output)
 
 
-def format_chats(spark: SparkSession, conversations: str, output: str) -> None:
-    """Write each turn as segments with loss flags, and say which conversations are valid."""
-    chat.format_conversations(_read(spark, conversations)).write.parquet(output)
+def format_chats(spark: SparkSession, conversations: str, output: str, template: str = "instruct") -> None:
+    """Check the order of turns and write them with loss flags. The template is instruct, chatml or a JSON file."""
+    if template in chat.TEMPLATES:
+        rules = chat.TEMPLATES[template], chat.ALTERNATING
+    else:
+        rules = chat.described_format(json.loads(Files(spark, template).read_text(template)))
+    chat.format_conversations(_read(spark, conversations), *rules).write.parquet(output)
 
 
 def encode(spark: SparkSession, documents: str, output: str) -> None:

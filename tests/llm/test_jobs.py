@@ -1,5 +1,6 @@
 """The corpus jobs, started from their command line. All texts and chat turns are made up."""
 
+import json
 import random
 from collections import Counter
 
@@ -85,3 +86,16 @@ def test_chats_and_embeddings(spark, run, tmp_path):
     assert dict(formatted.select("conv_id", "valid").collect()) == {1: True, 2: False}
     found = run("nearest", "--queries", vectors, "--embeddings", vectors, "--k", "1", "--scale", "2")
     assert rows_of(found) == [(0, 1, 2, 8), (1, 1, 2, 4), (2, 1, 0, 8)]
+
+
+def test_a_file_describes_the_template_and_the_order_of_roles(spark, run, tmp_path):
+    chats, template = f"{tmp_path}/chats", tmp_path / "support.json"
+    turns = [(1, 0, "buyer", "kalo?"), (1, 1, "shop", "mitu<pad>"), (2, 0, "shop", "nera")]
+    small_frame(spark, turns, "conv_id long, turn int, role string, text string").write.parquet(chats)
+    buyer, shop = {"opening": "<q>", "closing": "<e>"}, {"opening": "<a>", "closing": "<e>", "loss": True}
+    order = {"transitions": {"<start>": ["buyer"], "buyer": ["shop"], "shop": []}, "final": ["shop"]}
+    template.write_text(json.dumps({"turns": {"buyer": buyer, "shop": shop}, "reserved": ["<pad>"], "order": order}))
+    formatted = run("format-chats", "--conversations", chats, "--template", str(template))
+    rows = formatted.orderBy("conv_id", "position").collect()
+    assert [row.complete for row in rows] == [True, True, False]
+    assert rows[1].segments == [("<a>", False), ("mitu<\\pad>", True), ("<e>", False)]
