@@ -26,6 +26,13 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return apply_defaults(spark).read.parquet(f"{location}/{name}.parquet")
 
 
+def require_at_least(least: float, **settings: float) -> None:
+    """Refuse settings under which an operator would fail midway, or quietly delete what it should keep."""
+    for name, value in settings.items():
+        if not value >= least:
+            raise ValueError(f"{name} must be at least {least}, not {value}")
+
+
 def whole_text() -> Column:
     """The column `text`, with null as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

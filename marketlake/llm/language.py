@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.files import Files
-from marketlake.llm.corpus import unused_name, whole_text, with_fields
+from marketlake.llm.corpus import require_at_least, unused_name, whole_text, with_fields
 from marketlake.llm.lattice import Vocabulary, lattices
 from marketlake.llm.model_files import read_arrays, write_arrays
 from marketlake.llm.workers import prepare_workers
@@ -95,6 +95,7 @@ def train_language_model(
     Of a language with more than `documents_per_language` rows, about that many are drawn by a hash of
     `doc_id`. Copies of a text count once. A label none of whose texts has a word is not learned.
     """
+    require_at_least(1, documents_per_language=documents_per_language, iterations=iterations)
     spark = docs.sparkSession
     prepare_workers(spark)
     labelled = docs.select("doc_id", F.col("lang").cast("string"), _valid_text().alias("text")).dropna(subset="lang")

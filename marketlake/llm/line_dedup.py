@@ -13,7 +13,7 @@ the rounds of doubling and the suffixes that have to meet in one task.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.corpus import KEY, document_key, let, whole_text, with_facts
+from marketlake.llm.corpus import KEY, document_key, let, require_at_least, whole_text, with_facts
 from marketlake.llm.line_suffixes import SUFFIX_ORDER, sorted_suffixes
 from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize, materialize_result
@@ -58,6 +58,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 50
 
 def later_runs(docs: DataFrame, min_lines: int, min_chars: int, piece_lines: int = PIECE_LINES) -> DataFrame:
     """Per document with any, the maximal `runs` of lines to delete, in order."""
+    require_at_least(1, min_lines=min_lines, piece_lines=piece_lines)
 
     def find() -> DataFrame:
         pieces = materialize_result(lambda: _pieces(_repeated_lines(docs), piece_lines, min_lines - 1))
@@ -83,7 +84,7 @@ def later_runs(docs: DataFrame, min_lines: int, min_chars: int, piece_lines: int
 
 
 def _in_document(span: Column) -> Column:
-    """A span of a piece by its `start` and `end` among the lines that are not blank, and its `first` and `last` line."""
+    """A piece's span by its `start` and `end` among the lines that are not blank, and its `first` and `last` line."""
     start, end, numbers = span["start"], span["end"], F.col("numbers")
     return F.struct(
         (F.col("position") + start).alias("start"),

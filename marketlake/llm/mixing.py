@@ -9,7 +9,7 @@ every stretch of the order, not only the whole, holds the sources in their propo
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.corpus import KEY, SPACES, WORD, document_key, let, whole_text, with_facts
+from marketlake.llm.corpus import KEY, SPACES, WORD, document_key, let, require_at_least, whole_text, with_facts
 from marketlake.operators.joins import join_groups
 from marketlake.operators.lineage import materialize, materialize_measuring
 from marketlake.operators.running import group_sum, running_count, running_sum, with_running
@@ -45,6 +45,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max
     target exceeds `max_passes` times its source's size: the excess goes to the others, by weight, until none does.
     A source that is listed twice has the sum of its weights.
     """
+    require_at_least(0, share=share, max_passes=max_passes)
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weight, limit = F.greatest(F.col("weight").cast("double"), F.lit(0.0)), max_passes * F.col("source_size")
     sources = with_running(
@@ -70,6 +71,7 @@ def mix(sizes: DataFrame, targets: DataFrame, block_words: int = 2048, seed: int
     `first_word`, counted from 0, of a document in its source's pass number `epoch`. A source gives its target,
     rounded to a word, so only its last block can be short. Documents without words are in no block.
     """
+    require_at_least(1, block_words=block_words)
     quotas = targets.select("source", "source_size", F.round("target").cast("long").alias("quota")).where("quota > 0")
     slots = schedule(quotas.select("source", _divide(F.col("quota") + block_words - 1, block_words).alias("blocks")))
     return join_groups(_parts(sizes, quotas, block_words, seed), slots, ["source", "block"], "inner")

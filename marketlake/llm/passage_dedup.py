@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from marketlake.llm.corpus import KEY, document_key, let, text_bytes, with_facts, with_fields
+from marketlake.llm.corpus import KEY, document_key, let, require_at_least, text_bytes, with_facts, with_fields
 from marketlake.llm.grams import blocks, gram_hashes, sliding_minimum
 from marketlake.llm.suffix_arrays import lcp_array, longest_previous_factor, suffix_array
 from marketlake.llm.workers import for_each_value, prepare_workers, ranges, run_heads
@@ -56,6 +56,7 @@ def remove_repeated_passages(
     `start` and `end`, and `kept`, the bytes that remain. A null text is empty. Rows equal in id and
     text are one document and get the same result; documents without an id come last.
     """
+    require_at_least(1, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
     prepare_workers(docs.sparkSession)
     spans = materialize_result(lambda: _repeated_spans(docs, min_bytes, keep_first, anchor_bytes))
     result = StructType.fromDDL("removed array<struct<start: int, end: int>>, kept binary")

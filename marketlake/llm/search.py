@@ -14,7 +14,7 @@ larger the table, the greater the share of pairs that the bounds rule out.
 import math
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal
+from typing import Literal, get_args
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.corpus import require_at_least
 from marketlake.llm.workers import prepare_workers, ranges
 from marketlake.operators.frames import small_frame, union_all
 from marketlake.operators.lineage import materialize, materialize_result
@@ -73,6 +74,9 @@ def top_k(
     distance; one that no long can hold is the nearest long. Ties go to the smaller id, and no query finds
     its own id. Vectors shorter than others count as padded with zeros. Runs jobs when called.
     """
+    require_at_least(1, k=k, block_components=block_components)
+    if metric not in get_args(Metric):
+        raise ValueError(f"metric must be one of {get_args(Metric)}, not {metric!r}")
     prepare_workers(queries.sparkSession)
     query_blocks, candidate_blocks = (_block_count(side, block_components) for side in (queries, candidates))
     queries = queries.select("vec_id", "vector", _block(query_blocks).alias("query_block"))

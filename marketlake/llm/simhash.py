@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from marketlake.llm.corpus import KEY, NO_ID, document_key, text_bytes, unused_name, with_facts
+from marketlake.llm.corpus import KEY, NO_ID, document_key, require_at_least, text_bytes, unused_name, with_facts
 from marketlake.llm.workers import for_each_value, prepare_workers, run_heads
 from marketlake.operators.components import connected_components
 from marketlake.operators.frames import union_all
@@ -104,6 +104,8 @@ def fingerprint_links(fingerprints: DataFrame, count: int, radius: int, bucket_v
 
 def _grouped(docs: DataFrame, shingle_words: int, radius: int, bucket_variants: int) -> DataFrame:
     """Each row's id, key and fingerprint, with the key of the `first` document of its component."""
+    require_at_least(1, shingle_words=shingle_words, bucket_variants=bucket_variants)
+    require_at_least(0, radius=radius)
     prepare_workers(docs.sparkSession)
     simhash = for_each_value(partial(fingerprint, shingle_words=shingle_words), LongType())
     prints = materialize(docs.select("doc_id", *document_key(), simhash(text_bytes()).alias("fingerprint")))
