@@ -34,9 +34,17 @@ def scan_licenses(spark: SparkSession, documents: str, model: str, output: str,
     licenses.scan_licenses(_read(spark, documents), loaded, min_probability).write.parquet(output)
 
 
-def dedup_lines(spark: SparkSession, documents: str, output: str, min_lines: int = 3, min_chars: int = 50) -> None:
+def dedup_lines(
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    min_lines: int = 3,
+    min_chars: int = 50,
+    min_documents: int = line_dedup.MIN_DOCUMENTS,
+) -> None:
     """Delete later copies of repeated runs of lines, and the documents that had nothing else."""
-    _recounted(line_dedup.drop_repeated_lines(_read(spark, documents), min_lines, min_chars)).write.parquet(output)
+    kept = line_dedup.drop_repeated_lines(_read(spark, documents), min_lines, min_chars, min_documents)
+    _recounted(kept).write.parquet(output)
 
 
 def dedup_passages(spark: SparkSession, documents: str, output: str, min_bytes: int = 400) -> None:

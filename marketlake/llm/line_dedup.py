@@ -8,6 +8,9 @@ starts, and the least of those values is that run's maximal length. All places b
 A long stretch is cut into pieces that overlap by just under `min_lines`. Every line of a run that counts is then
 in such a run within one piece, so the result is the same for any `piece_lines`, while that number bounds
 the rounds of doubling and the suffixes that have to meet in one task.
+
+A shorter run counts if many documents share it. They then share each of its lines too, so such runs are
+found line by line, by counting documents.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,15 +23,24 @@ from marketlake.operators.lineage import materialize, materialize_result
 from marketlake.operators.running import running_sum, with_running
 
 PIECE_LINES = 250
+MIN_DOCUMENTS = 20
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 _LINE_HASH = ["hash", "second_hash"]
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 50, piece_lines: int = PIECE_LINES) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame,
+    min_lines: int = 3,
+    min_chars: int = 50,
+    piece_lines: int = PIECE_LINES,
+    min_documents: int = MIN_DOCUMENTS,
+) -> DataFrame:
     """Delete from each `text` every run of lines that also starts earlier in the corpus. Runs jobs when called.
 
-    A run counts if it has `min_lines` lines or `min_chars` characters, so a lone `}` or `Yes.` stays.
+    A run counts if it has `min_lines` lines or `min_chars` characters. So does a line of any length that
+    `min_documents` documents share, such as a footer, if it has a letter or a digit: a lone `}` stays.
     Earlier means in a document with a smaller id, or further up in the same one. Runs never cross
     documents and are judged on the input. Lines are compared without outer white space. Blank lines
     are passed over, and are deleted where the lines on both sides of them are.
@@ -43,25 +55,30 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 50, piece_
         count = F.aggregate(runs, F.lit(0), lambda total, run: total + run["last"] - run["first"] + 1)
         return rows.withColumns({"text": _without(found["runs"]), "removed_runs": runs, "lines_removed": count})
 
-    return with_facts(docs, later_runs(docs, min_lines, min_chars, piece_lines), shortened)
+    return with_facts(docs, later_runs(docs, min_lines, min_chars, piece_lines, min_documents), shortened)
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 50) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_chars: int = 50, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
     """The rows with their `text` as `dedup_lines` leaves it, but for those of which it leaves only white space."""
 
     def shortened(rows: DataFrame, found: Column) -> DataFrame:
         rows = rows.withColumn("text", _without(found["runs"]))
         return rows.where(found["runs"].isNull() | (F.btrim("text", F.lit(_WHITE_SPACE + "\n")) != ""))
 
-    return with_facts(docs, later_runs(docs, min_lines, min_chars), shortened)
+    return with_facts(docs, later_runs(docs, min_lines, min_chars, min_documents=min_documents), shortened)
 
 
-def later_runs(docs: DataFrame, min_lines: int, min_chars: int, piece_lines: int = PIECE_LINES) -> DataFrame:
+def later_runs(
+    docs: DataFrame, min_lines: int, min_chars: int, piece_lines: int = PIECE_LINES, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
     """Per document with any, the maximal `runs` of lines to delete, in order."""
-    require_at_least(1, min_lines=min_lines, piece_lines=piece_lines)
+    require_at_least(1, min_lines=min_lines, piece_lines=piece_lines, min_documents=min_documents)
 
     def find() -> DataFrame:
-        pieces = materialize_result(lambda: _pieces(_repeated_lines(docs), piece_lines, min_lines - 1))
+        lines = materialize(_hashed_lines(docs, min_chars))
+        pieces = materialize_result(lambda: _pieces(_repeated_lines(lines), piece_lines, min_lines - 1))
         place = F.struct(*KEY, F.col("numbers")[0].alias("number"))
         # Numbered in corpus order, so that of two suffixes the one with the smaller numbers is the earlier.
         sequences = materialize(
@@ -77,6 +94,7 @@ def later_runs(docs: DataFrame, min_lines: int, min_chars: int, piece_lines: int
         everything = F.array(F.struct(F.lit(0).alias("start"), size.alias("end")))
         deleted = F.when(place == F.col("place"), F.col("spans")).when(long_enough, everything)
         found = pieces.join(known, "symbols").select(*KEY, F.explode(F.transform(deleted, _in_document)).alias("span"))
+        found = found.unionByName(_later_common_lines(lines, min_documents))
         listed = found.groupBy(*KEY).agg(F.collect_list("span").alias("spans"))
         return listed.select(*KEY, _union(F.col("spans"), "first", "last").alias("runs"))
 
@@ -94,15 +112,19 @@ def _in_document(span: Column) -> Column:
     )
 
 
-def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """Each line that recurs: its id as `symbol`, its `number`, its `position` among those not blank, its `chars`."""
+def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """Each line that is not blank: its `position` among those, its `number` among all, its `chars` and its hashes.
+
+    A `phrase` has a letter or a digit, but is too short to count by its length alone.
+    """
     line = F.col("line")
     numbered = F.transform(
         F.split(whole_text(), "\n"),
         lambda text, number: F.struct(number.alias("number"), F.btrim(text, F.lit(_WHITE_SPACE)).alias("text")),
     )
     filled = F.filter(numbered, lambda entry: entry["text"] != "")
-    lines = materialize(
+    chars = F.length(line["text"])
+    return (
         docs.select(*document_key(), filled.alias("lines"))
         .select(*KEY, F.posexplode_outer("lines").alias("position", "line"))
         .where(line.isNotNull())
@@ -110,11 +132,29 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
             *KEY,
             "position",
             "line.number",
-            F.length(line["text"]).alias("chars"),
+            chars.alias("chars"),
+            ((chars < min_chars) & line["text"].rlike(_LETTER_OR_DIGIT)).alias("phrase"),
             F.xxhash64(line["text"]).alias("hash"),
             F.xxhash64(F.lit(1), line["text"]).alias("second_hash"),
         )
     )
+
+
+def _later_common_lines(lines: DataFrame, min_documents: int) -> DataFrame:
+    """The `span`, as of `_in_document`, of all copies but the first of each phrase that enough documents share."""
+    phrases, position, number = lines.where("phrase"), F.col("position"), F.col("number")
+    place = F.struct(*KEY, "position")
+    common = materialize(
+        phrases.groupBy(*_LINE_HASH)
+        .agg(F.count_distinct(*KEY).alias("documents"), F.min(place).alias("earliest"))
+        .where(F.col("documents") >= min_documents)
+    )
+    span = F.struct(position.alias("start"), (position + 1).alias("end"), number.alias("first"), number.alias("last"))
+    return phrases.join(common, _LINE_HASH).where(place != F.col("earliest")).select(*KEY, span.alias("span"))
+
+
+def _repeated_lines(lines: DataFrame) -> DataFrame:
+    """The lines that recur, each with an id as `symbol` in place of its hashes."""
     repeated = lines.groupBy(*_LINE_HASH).count().where("count > 1")
     ids = materialize(repeated.select(*_LINE_HASH, F.monotonically_increasing_id().alias("symbol")))
     return lines.join(ids, _LINE_HASH).drop(*_LINE_HASH).repartition(*KEY).distinct()

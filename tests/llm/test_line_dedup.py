@@ -13,9 +13,11 @@ from marketlake.operators.frames import small_frame
 from tests.llm.corpora import documents, in_corpus_order, kept_clashing_columns, odd_rows, with_clashing_columns
 
 
-def brute_force(rows: list[tuple], min_lines: int, min_chars: int) -> Counter:
+def brute_force(rows: list[tuple], min_lines: int, min_chars: int, min_documents: int = 20) -> Counter:
     """Compare every line with every earlier line, and follow each match as far as it goes."""
-    earlier, results = {}, {}
+    earlier, results, sharing = {}, {}, Counter()
+    for _, text in in_corpus_order(rows):
+        sharing.update({line.strip() for line in (text or "").split("\n")})
     for doc_id, text in in_corpus_order(rows):
         lines = (text or "").split("\n")
         numbers = [number for number, line in enumerate(lines) if line.strip()]
@@ -25,6 +27,8 @@ def brute_force(rows: list[tuple], min_lines: int, min_chars: int) -> Counter:
             run = max(matches, key=len, default=[])
             if len(run) >= min_lines or (run and sum(map(len, run)) >= min_chars):
                 deleted |= set(range(start, start + len(run)))
+            if run and sharing[line] >= min_documents and any(map(str.isalnum, line)):
+                deleted.add(start)
             earlier.setdefault(line, []).append((filled, start))
         gone = {n for at in deleted for n in range(numbers[at], numbers[at + (at + 1 in deleted)] + 1)}
         kept = "\n".join(line for number, line in enumerate(lines) if number not in gone)
@@ -66,6 +70,30 @@ def test_cutting_stretches_into_pieces_changes_nothing(spark, min_lines, piece_l
     assert all(run.last + 1 < after.first for row in result for run, after in pairwise(row.removed_runs))
 
 
+@pytest.mark.parametrize(("min_lines", "min_chars", "piece_lines"), [(3, 50, 4), (5, 12, 250), (4, 50, 1)])
+def test_runs_of_lines_that_too_few_documents_share_count_by_length(spark, min_lines, min_chars, piece_lines):
+    chance = random.Random(min_lines)
+    pool = ["", "", "a", "b", "c", "menu", "home page", "é" * 49, "x" * 50, *(f"{n:030}" for n in range(6))]
+    rows = [(n, "\n".join(chance.choices(pool, k=chance.randint(1, 40)))) for n in range(50)]
+    rows += [(100 + n, rows[n][1]) for n in range(10)]
+    result = dedup_lines(documents(spark, rows), min_lines, min_chars, piece_lines, len(rows) + 1).collect()
+    found = Counter((row.doc_id, row.text, row.lines_removed) for row in result)
+    assert found == brute_force(rows, min_lines, min_chars, len(rows) + 1)
+
+
+def test_a_short_footer_of_hundreds_of_documents_stays_only_in_the_first(spark):
+    footer = "Thanks for reading our letter."
+    rows = [(n, f"Home\nstart {n}\n}}\nend {n}\n{footer}") for n in range(300)]
+    kept = {row.doc_id: row.text for row in drop_repeated_lines(documents(spark, rows)).collect()}
+    assert kept == {n: f"start {n}\n}}\nend {n}" for n in range(300)} | {0: rows[0][1]}
+
+
+def test_a_short_line_counts_by_its_documents_and_not_by_its_copies(spark):
+    rows = [(1, "两\na\n三"), *[(2, "三\nb\n两\nc\n两")] * 2, (None, "d\n 三 ")]
+    kept = drop_repeated_lines(documents(spark, rows), min_documents=3).collect()
+    assert Counter(row.text for row in kept) == {"两\na\n三": 1, "b\n两\nc\n两": 2, "d": 1}
+
+
 def test_a_million_equal_lines_shrink_to_one(spark):
     (row,) = dedup_lines(documents(spark, [(1, "ho\n" * 1_000_000 + "end")])).collect()
     assert (row.text, row.removed_runs) == ("ho\nend", [(1, 999_999)])

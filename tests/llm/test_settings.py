@@ -12,6 +12,7 @@ from tests.llm.corpora import documents
     ("operator", "setting", "value"),
     [
         (line_dedup.dedup_lines, "min_lines", 0),
+        (line_dedup.dedup_lines, "min_documents", 0),
         (simhash.drop_near_duplicates, "shingle_words", 0),
         (simhash.near_duplicates, "radius", -1),
         (passage_dedup.remove_repeated_passages, "min_bytes", 0),
