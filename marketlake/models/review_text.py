@@ -77,7 +77,9 @@ def review_topics(
     """Find recurring topics in the comments and give each review its mix of them.
 
     There is a row per review and topic, whose `weight`s add up to 1; `topic_terms` are the words
-    that mark the topic. Each of the `passes` of the fit reads every word of every review.
+    that mark the topic. Each of the `passes` of the fit draws a full-size sample of the reviews with
+    replacement, which leaves out about 37% of them, so a review is in no pass with a chance of
+    `exp(-passes)`. A drawn review is read whole, and every review gets its mix, drawn or not.
     """
     comments = latest_comments(read_market(spark, location).reviews)
     documents = _with_slots(comments.select("review_id", words(MESSAGE).alias("terms")))
