@@ -1,6 +1,7 @@
 """Building the analytical tables in the lake."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from marketlake.operators.frames import union_all
 from marketlake.plans.customer_experience import customer_experience, customer_experience_by_person
 from marketlake.plans.item_details import order_items_detailed
+from marketlake.plans.order_buckets import bucketed_by_order
 from marketlake.plans.paid_orders import paid_orders, paid_orders_strict
 from marketlake.plans.seller_scorecard import sellers_performance, sellers_performance_exact
 from marketlake.quality.measures import amount_of
@@ -15,7 +17,7 @@ from marketlake.quality.readiness import NotReady
 from marketlake.sources.catalog import Catalog
 from marketlake.sources.database import Database, open_database
 from marketlake.sources.market import Market, read_market
-from marketlake.steps import side_by_side
+from marketlake.steps import Retry, side_by_side
 
 Plan = Callable[[Market], DataFrame]
 
@@ -43,6 +45,18 @@ _WATCHED_KEYS = {
 }
 
 
+@contextmanager
+def shared_inputs(market: Market, tables: Iterable[str], retry: Retry | None = None) -> Iterator[Market]:
+    """The market to build the analytical ones of `tables` from. If there are several, they share its buckets."""
+    inputs = [INPUTS[table] for table in tables if table in INPUTS]
+    with ExitStack() as stack:
+
+        def prepare() -> Market:
+            return stack.enter_context(bucketed_by_order(market, set().union(*inputs))) if len(inputs) > 1 else market
+
+        yield retry.run("storing the inputs by order", prepare) if retry else prepare()
+
+
 def build_tables(market: Market, lake: Database | Catalog, replace: bool = False) -> dict[str, str]:
     """Write the four tables and say of each whether it was `created`, `replaced` or `kept`.
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.jobs.build import ANALYTICAL_TABLES
+from marketlake.jobs.build import ANALYTICAL_TABLES, shared_inputs
 from marketlake.jobs.load import load_table
 from marketlake.jobs.publish import CONSUMER_TABLES, publish
 from marketlake.operators.frames import small_frame, union_all
@@ -108,8 +108,9 @@ def run_etl(
     if not table_is_ready(lake, "sellers"):
         return result.stop("the sellers table is empty")
 
-    market = Market.of_lake(lake)
-    write_to_lake(ANALYTICAL_TABLES, lambda table: lake.write(table, ANALYTICAL_TABLES[table](market), notes=notes))
+    unbuilt = [table for table in ANALYTICAL_TABLES if not run.has_written(lake, table)]
+    with shared_inputs(Market.of_lake(lake), unbuilt, retry) as market:
+        write_to_lake(ANALYTICAL_TABLES, lambda table: lake.write(table, ANALYTICAL_TABLES[table](market), notes=notes))
     checks = retry.run("validating", lambda: validate_scorecard(lake, alert))
     if failed := [check.check_name for check in checks if not check.passed]:
         return result.stop(f"failed checks: {', '.join(failed)}")

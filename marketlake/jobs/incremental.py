@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.jobs.build import ANALYTICAL_TABLES, INPUTS
+from marketlake.jobs.build import ANALYTICAL_TABLES, INPUTS, shared_inputs
 from marketlake.jobs.etl import RunResult, Written
 from marketlake.jobs.load import cleaned, load_table, loaded_files, rejects_table, stage_parsed
 from marketlake.jobs.monthly import merge_orders
@@ -89,12 +89,13 @@ def _catch_up(landing: Landing, lake: Database, warehouse: Database, retry: Retr
     if not table_is_ready(lake, "sellers"):
         return "the sellers table is empty"
 
-    market = Market.of_lake(lake)
+    stale = [table for table in ANALYTICAL_TABLES if lake.notes(table) != _input_versions(lake, INPUTS[table])]
+    with shared_inputs(Market.of_lake(lake), stale, retry) as market:
 
-    def build(table: str) -> None:
-        _write_if_stale(lake, table, lambda: ANALYTICAL_TABLES[table](market), lake, INPUTS[table])
+        def build(table: str) -> None:
+            _write_if_stale(lake, table, lambda: ANALYTICAL_TABLES[table](market), lake, INPUTS[table])
 
-    side_by_side(spark, ANALYTICAL_TABLES, lambda table: retry.run(f"writing {table}", partial(build, table)))
+        side_by_side(spark, stale, lambda table: retry.run(f"writing {table}", partial(build, table)))
     checks = retry.run("validating", lambda: validate_scorecard(lake, alert))
     if failed := [check.check_name for check in checks if not check.passed]:
         return f"failed checks: {', '.join(failed)}"
@@ -106,10 +107,14 @@ def _catch_up(landing: Landing, lake: Database, warehouse: Database, retry: Retr
     return "; ".join(outcome.error for outcome in outcomes if outcome.error) or None
 
 
+def _input_versions(lake: Database, inputs: Sequence[str]) -> dict:
+    return {"inputs": {lake.path(name): lake.version_number(name) for name in inputs}}
+
+
 def _write_if_stale(
     target: Database, table: str, rows: Callable[[], DataFrame], lake: Database, inputs: Sequence[str]
 ) -> None:
-    notes = {"inputs": {lake.path(name): lake.version_number(name) for name in inputs}}
+    notes = _input_versions(lake, inputs)
     if target.notes(table) != notes:
         with scratch_scope():
             target.write(table, rows(), notes=notes)

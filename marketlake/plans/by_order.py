@@ -14,7 +14,7 @@ from marketlake.sources.market import KEYS, Market
 
 def gathered(market: Market, rows: DataFrame, table: str = "order_items") -> DataFrame:
     """`rows`, which stem from `table`, partitioned by order unless an order is hot there."""
-    return rows if market.has_hot_order(table) else rows.repartition("order_id")
+    return rows if market.is_bucketed or market.has_hot_order(table) else rows.repartition("order_id")
 
 
 def join_order_totals(market: Market, parts: DataFrame, totals: DataFrame, how: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.plans.products import clean_products
+from marketlake.plans.order_buckets import items_with_parents, orders_with_customers
 from marketlake.sources.market import Market
 from marketlake.sources.schemas import CUSTOMERS, SELLERS
 
@@ -38,12 +38,9 @@ def order_items_detailed(market: Market, *extra: Column) -> DataFrame:
     Customers are joined at the grain of orders, and that widest side comes last, so the items
     stay narrow through the other shuffles. `extra` may use any column of the five tables.
     """
-    customers = market.customers.withColumn("known_customer", F.col("customer_id"))
-    sellers = market.sellers.withColumn("known_seller", F.col("seller_id"))
     return (
-        market.items.join(sellers, "seller_id", "left")
-        .join(clean_products(market.products), "product_id", "left")
-        .join(market.orders.join(customers, "customer_id", "left"), "order_id", "left")
+        items_with_parents(market)
+        .join(orders_with_customers(market), "order_id", "left")
         .withColumns({"seller_id": F.col("known_seller"), "customer_id": F.col("known_customer")})
         .select(*COLUMNS, *extra)
     )

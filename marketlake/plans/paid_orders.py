@@ -7,6 +7,7 @@ from marketlake.functions.numbers import total
 from marketlake.functions.status import is_standing
 from marketlake.operators.joins import join_groups
 from marketlake.plans.by_order import distinct_items, distinct_payments, gathered
+from marketlake.plans.order_buckets import known_sellers, orders_with_customers
 from marketlake.plans.sales import with_customer
 from marketlake.sources.market import Market
 from marketlake.sources.schemas import CUSTOMERS, ORDERS, SELLERS, TIME
@@ -43,12 +44,11 @@ def paid_orders(market: Market) -> DataFrame:
     `order_id` and `seller_id` are those of the matching order and seller, so they are null where
     an item points at one that is unknown.
     """
-    orders = with_customer(market.orders, market).withColumn("known_order", F.col("order_id"))
-    sellers = market.sellers.withColumn("known_seller", F.col("seller_id"))
+    orders = orders_with_customers(market).withColumn("known_order", F.col("order_id"))
     return (
         paid_parts(market, gathered(market, market.items), market.payments)
         .join(orders, "order_id", "left")
-        .join(sellers, "seller_id", "left")
+        .join(known_sellers(market), "seller_id", "left")
         .withColumns({"order_id": F.col("known_order"), "seller_id": F.col("known_seller")})
         .select(COLUMNS)
     )

@@ -26,11 +26,13 @@ PARENT_TABLES = ("order_headers", "customers", "sellers", "products", "category_
 class Market:
     """Named access to the tables, each opened on first use.
 
-    `has_unique_parents` says that no key is repeated in any of `PARENT_TABLES`.
+    `has_unique_parents` says that no key is repeated in any of `PARENT_TABLES`. Only a market that is
+    stored in buckets by order has `prepared` frames, which several plans share.
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame], has_unique_parents: bool):
         self.has_unique_parents = has_unique_parents
+        self.prepared: dict[str, DataFrame] = {}
         self._open_table = open_table
         self._tables: dict[str, DataFrame] = {}
         self._hot: dict[str, bool] = {}
@@ -67,9 +69,10 @@ class Market:
     def has_hot_order(self, name: str) -> bool:
         """Whether an order has too many rows in the table for one task. Runs a job when first asked."""
         if name not in self._hot:
-            self._hot[name] = has_hot_key(self.table(name), ["order_id"])
+            self._hot[name] = not self.is_bucketed and has_hot_key(self.table(name), ["order_id"])
         return self._hot[name]
 
+    is_bucketed = property(lambda self: bool(self.prepared))
     orders = property(lambda self: self.table("order_headers"))
     items = property(lambda self: self.table("order_items"))
     payments = property(lambda self: self.table("order_payments"))
