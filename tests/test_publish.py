@@ -5,12 +5,15 @@ from decimal import Decimal
 
 import pytest
 
-from marketlake.jobs.publish import publish, publish_if_valid, publish_report
+from marketlake.definitions import definition
+from marketlake.jobs.publish import build_consumer_tables, publish, publish_if_valid, publish_report
 from marketlake.jobs.sql_publish import SqlWarehouse
 from marketlake.operators.frames import small_frame
 from marketlake.quality.checks import validate_scorecard
 from marketlake.quality.copies import reconcile
-from tests.compare import rows_of
+from marketlake.sources.market import read_market
+from tests.buckets import building_from_buckets
+from tests.compare import assert_matches, rows_of
 from tests.markets import at
 
 
@@ -57,6 +60,14 @@ def test_a_bad_load_leaves_the_last_good_warehouse(lake, warehouse):
         assert rows_of(warehouse.read("sellers_performance")) == [("a", 4.0)]
 
 
+def test_consumer_tables_share_their_buckets_and_reviews_arrive_whole(spark, awkward, lake, warehouse, monkeypatch):
+    with building_from_buckets(spark, monkeypatch, builds=3):
+        build_consumer_tables(read_market(spark, awkward), lake)
+    publish(lake, warehouse)
+    assert_matches(warehouse.read("order_reviews"), awkward, "SELECT * FROM order_reviews")
+    assert_matches(warehouse.read("sellers_performance"), awkward, definition("sellers_performance"))
+
+
 def test_the_catalog_follows_each_publication(spark, lake, warehouse):
     for rows in (spark.range(3), small_frame(spark, [], "price decimal(12,2), time timestamp_ntz")):
         lake.write("things", rows)
