@@ -65,14 +65,12 @@ def build_tables(market: Market, lake: Database | Catalog, replace: bool = False
     if market.sellers.isEmpty():
         raise NotReady("the sellers table is empty, so the load has not brought anything to build on")
 
-    def build(table: str) -> str:
-        existed = lake.exists(table)
-        if existed and not replace:
-            return "kept"
-        lake.write(table, ANALYTICAL_TABLES[table](market))
-        return "replaced" if existed else "created"
-
-    return dict(zip(ANALYTICAL_TABLES, side_by_side(lake.spark, ANALYTICAL_TABLES, build)))
+    if_present = "replaced" if replace else "kept"
+    actions = {table: if_present if lake.exists(table) else "created" for table in ANALYTICAL_TABLES}
+    wanted = [table for table, action in actions.items() if action != "kept"]
+    with shared_inputs(market, wanted) as shared:
+        side_by_side(lake.spark, wanted, lambda table: lake.write(table, ANALYTICAL_TABLES[table](shared)))
+    return actions
 
 
 def build_report(lake: Database, actions: dict[str, str]) -> DataFrame:
