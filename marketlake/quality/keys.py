@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import or_zero
 from marketlake.operators.frames import union_all
+from marketlake.operators.lineage import materialize
 from marketlake.plans.by_order import gathered
 from marketlake.sources.market import Market, read_market
 
@@ -57,8 +58,18 @@ def repeated_key_report(spark: SparkSession, location: str) -> DataFrame:
     return union_all(_repeats(market, table, line_key) for table, line_key in LINE_KEYS.items())
 
 
+def _possible_repeats(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key has a hash that occurs again: all repeats, and by chance a few others. Runs a job.
+
+    Counting hashes takes a few bytes for each key, where grouping all rows would hold every column in memory.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
+    repeated = materialize(hashed.groupBy("_key_hash").count().where("count > 1").drop("count"))
+    return hashed.join(repeated, "_key_hash", "semi").drop("_key_hash")
+
+
 def _repeats(market: Market, table: str, line_key: str) -> DataFrame:
-    rows = gathered(market, market.table(table), table)
+    rows = gathered(market, _possible_repeats(market.table(table), "order_id", line_key), table)
     return (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("identical"))
