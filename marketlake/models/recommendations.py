@@ -9,13 +9,16 @@ No products are paired up, and the result is the exact best under that score: a
 many places as are wanted plus as many as the person already owns, and never past its end.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.numbers import or_zero
 from marketlake.functions.times import time_of
 from marketlake.models.training import CUTOFF
 from marketlake.operators.joins import join_groups
-from marketlake.operators.lineage import materialize
+from marketlake.operators.lineage import materialize, materialize_measuring
 from marketlake.operators.ranking import top_per_key
 from marketlake.operators.running import group_count, previous, running_count, with_running
 from marketlake.plans.sales import PERSON, PURCHASED_AT, with_person
@@ -27,6 +30,9 @@ CHART_WEIGHTS = {"market": 0.0, "seller": 0.5, "product": 0.9}
 # A chart counts as if it held this many more purchases, so that thin evidence weighs little.
 CHART_SHRINKAGE = 20
 
+# One task ranks at most about this many candidates.
+CANDIDATES_PER_TASK = 750_000
+
 # Charts are handed to their readers in pages of this many places.
 _PAGE = 32
 _CHART = ["kind", "subject"]
@@ -41,7 +47,9 @@ def purchases_before(market: Market, cutoff: str) -> DataFrame:
 
 def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
     """For each person, the best `places` products that they lack; fewer only if no more exist."""
-    history = materialize(
+    # A person's candidates are their purchases and the heads of their charts.
+    most_candidates = F.col("purchases") + len(CHART_WEIGHTS) * (F.col("purchases") + places)
+    history, in_all, of_one_person = materialize_measuring(
         with_running(
             purchases,
             [PERSON],
@@ -49,13 +57,16 @@ def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
             product_before=previous("product_id"),
             purchase_no=running_count(),
             purchases=group_count(),
-        )
+        ),
+        or_zero(F.sum(F.when(F.col("purchase_no") == 1, most_candidates))),
+        or_zero(F.max(most_candidates)),
     )
     owned = history.groupBy(PERSON).agg(F.count_distinct("product_id").alias("products_owned"))
     last_purchases = history.where(F.col("purchase_no") == F.col("purchases")).join(owned, PERSON)
+    offers = _offers(last_purchases, _charts(history), places)
+    offered_or_owned = offers.unionByName(history.select(PERSON, "product_id"), allowMissingColumns=True)
     candidates = (
-        _offers(last_purchases, _charts(history), places)
-        .unionByName(history.select(PERSON, "product_id"), allowMissingColumns=True)
+        _by_person(offered_or_owned, in_all, of_one_person)
         .groupBy(PERSON, "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("owned"))
         .where(~F.col("owned"))
@@ -64,6 +75,14 @@ def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
     return best.select(PERSON, "place", "product_id")
 
 
+def _by_person(candidates: DataFrame, in_all: int, of_one_person: int) -> DataFrame:
+    """One shuffle by person serves both merging and ranking, unless someone has too many candidates for a task."""
+    if of_one_person > CANDIDATES_PER_TASK:
+        return candidates
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    return candidates.repartition(max(cores, math.ceil(in_all / CANDIDATES_PER_TASK)), PERSON)
+
+
 def _chart(kind: str, subject: Column, *more: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), subject.alias("subject"), *more)
 

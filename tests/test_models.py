@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -213,6 +214,20 @@ def test_recommendations_are_the_best_of_all_products(spark, awkward):
     assert_same_rows(rows_of(recommendations.recommend(purchases)), expected)
 
 
+def test_candidates_take_one_shuffle_unless_a_buyer_has_too_many(spark, monkeypatch, capsys):
+    rows = [(f"u{number % 9}", number, f"p{number % 14}", f"s{number % 3}") for number in range(30)]
+    columns = "customer_unique_id string, order_purchase_timestamp long, product_id string, seller_id string"
+    results = []
+    for limit, spread_by_product in ((1000, False), (30, True)):
+        monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", limit)
+        best = recommendations.recommend(small_frame(spark, rows, columns))
+        best.explain()
+        ranking = capsys.readouterr().out.split("Union")[0]
+        assert bool(re.search(r"hashpartitioning\(customer_unique_id#\d+, product_id", ranking)) == spread_by_product
+        results.append(rows_of(best))
+    assert len(results[0]) == 90 and results[0] == results[1]
+
+
 def test_the_forecast_beats_recent_demand(spark, large):
     [(rows, wrong_actuals, error_ratio)] = sql_rows(
         large,
