@@ -86,3 +86,13 @@ def test_a_corpus_equals_brute_force(spark, small):
 
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_the_report_gives_the_input_size_and_counts_repeats_in_bytes_not_words(spark, tmp_path):
+    long, short = (" ".join(f"{stem}{number:02}" for number in range(60)) for stem in ("longer", "s"))
+    texts = [f"A{long}B", f"C{long}D", f"E{short}F", f"G{short}H", long.upper()]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    report = repeated_passages(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed")
+    assert rows_of(report) == [(0, 541, 539), (1, 541, 539), (2, 241, 0), (3, 241, 0), (4, 539, 0)]
