@@ -1,11 +1,12 @@
 """Reviews, orders and lifetime value of each customer account, or of each person."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import TOTAL, or_zero, ratio
 from marketlake.operators.lineage import materialize
 from marketlake.plans.by_order import distinct_items, distinct_reviews, item_totals, review_totals
+from marketlake.plans.order_buckets import lone_reviews
 from marketlake.plans.sales import PERSON, with_person
 from marketlake.sources.market import Market
 
@@ -19,6 +20,7 @@ def customer_experience(market: Market) -> DataFrame:
     """
     copies = F.col("order_copies")
     measures = _owner_measures(
+        market,
         _counted_orders(market),
         market.items,
         market.reviews,
@@ -30,7 +32,7 @@ def customer_experience(market: Market) -> DataFrame:
         market.customers.groupBy("customer_id")
         .agg(F.count("*").alias("account_copies"))
         .join(measures, "customer_id", "left")
-        .join(_review_counts(market.orders, market.reviews, "customer_id"), "customer_id", "left")
+        .join(_review_counts(market, market.orders, "customer_id"), "customer_id", "left")
         .select("customer_id", *_measure_columns(F.col("spent") * F.col("account_copies")))
     )
 
@@ -40,13 +42,13 @@ def customer_experience_by_person(market: Market) -> DataFrame:
     one = F.lit(1)
     orders = materialize(with_person(market.orders, market).select("order_id", PERSON, "order_approved_at"))
     items, reviews = distinct_items(market, "price"), distinct_reviews(market.reviews, "order_id", "review_score")
-    measures = _owner_measures(orders, items, reviews, PERSON, price_weight=one, score_weight=one)
+    measures = _owner_measures(market, orders, items, reviews, PERSON, price_weight=one, score_weight=one)
     return (
         market.customers.dropna(subset=PERSON)
         .groupBy(PERSON)
         .agg(F.count("*").alias("qty_accounts"))
         .join(measures, PERSON, "left")
-        .join(_review_counts(orders, market.reviews, PERSON), PERSON, "left")
+        .join(_review_counts(market, orders, PERSON), PERSON, "left")
         .select(PERSON, "qty_accounts", *_measure_columns(F.col("spent")))
     )
 
@@ -61,30 +63,46 @@ def _counted_orders(market: Market) -> DataFrame:
 
 
 def _owner_measures(
-    orders: DataFrame, items: DataFrame, reviews: DataFrame, owner: str, price_weight: Column, score_weight: Column
+    market: Market,
+    orders: DataFrame,
+    items: DataFrame,
+    reviews: DataFrame,
+    owner: str,
+    price_weight: Column,
+    score_weight: Column,
 ) -> DataFrame:
     """The measures of each owner with orders. `orders` has one row per order and owner."""
+    # Should an order repeat all the same, its lone reviews count once. Only buckets hold any.
+    copies = Window.partitionBy("order_id", owner).orderBy(owner)
+    is_first = F.row_number().over(copies) == 1 if market.is_bucketed else F.lit(True)
+    with_items = orders.withColumn("is_first", is_first).join(item_totals(items), "order_id", "left")
     return (
-        orders.join(item_totals(items), "order_id", "left")
-        .join(review_totals(reviews), "order_id", "left")
+        _by_owner(market, with_items.join(review_totals(reviews, lone_reviews(market)), "order_id", "left"), owner)
         .groupBy(owner)
         .agg(
             ratio(F.sum(F.col("score_sum") * score_weight), F.sum(F.col("scored_rows") * score_weight)).alias("score"),
             F.max("order_approved_at").alias("last_order_date"),
             F.count("*").alias("qty_orders"),
             F.sum(F.col("price_sum") * price_weight).alias("spent"),
+            F.sum(F.when(F.col("is_first"), F.col("lone_reviews"))).alias("lone"),
         )
     )
 
 
-def _review_counts(orders: DataFrame, reviews: DataFrame, owner: str) -> DataFrame:
+def _review_counts(market: Market, orders: DataFrame, owner: str) -> DataFrame:
     """Distinct review ids per owner. One id may span orders, so the totals per order cannot give this."""
-    return orders.join(reviews, "order_id").groupBy(owner).agg(F.count_distinct("review_id").alias("qty_reviews"))
+    reviewed = _by_owner(market, orders.join(market.reviews.dropna(subset="review_id"), "order_id"), owner)
+    return reviewed.groupBy(owner).agg(F.count_distinct("review_id").alias("qty_reviews"))
+
+
+def _by_owner(market: Market, rows: DataFrame, owner: str) -> DataFrame:
+    """`rows` partitioned like the customers if those lie in buckets, which then need no shuffle of their own."""
+    return rows.repartition(market.account_buckets, owner) if market.account_buckets else rows
 
 
 def _measure_columns(ltv: Column) -> list[Column]:
     return [
-        or_zero("qty_reviews").alias("qty_reviews"),
+        (or_zero("qty_reviews") + or_zero("lone")).alias("qty_reviews"),
         F.col("score").alias("avg_review_score"),
         F.col("last_order_date"),
         or_zero("qty_orders").alias("qty_orders"),

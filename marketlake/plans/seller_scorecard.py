@@ -20,6 +20,7 @@ from marketlake.plans.by_order import (
     join_order_totals,
     review_totals,
 )
+from marketlake.plans.order_buckets import lone_reviews
 from marketlake.plans.sales import CATEGORY, categorized_products
 from marketlake.sources.market import Market
 
@@ -100,7 +101,7 @@ def _seller_measures(market: Market, price_weight: Column, score_weight: Column,
     )
     crowded = not crowded_keys(market.reviews, "order_id").isEmpty()
     ids = [] if crowded else [F.collect_set("review_id").alias("review_ids")]
-    facts = orders.join(review_totals(market.reviews, *ids), "order_id", "left")
+    facts = orders.join(review_totals(market.reviews, lone_reviews(market), *ids), "order_id", "left")
     parts = join_order_totals(market, item_totals(gathered(market, market.items), "seller_id"), facts, "left")
     standing = F.col("standing_copies")
     terms = {
@@ -111,11 +112,13 @@ def _seller_measures(market: Market, price_weight: Column, score_weight: Column,
         "priced": F.col("priced_rows") * price_weight,
         "scores": F.col("score_sum") * score_weight,
         "scored": F.col("scored_rows") * score_weight,
+        "lone": F.col("lone_reviews"),
         "sold": F.when(standing > 0, F.col("price_sum") * (standing * sold_weight)),
     }
     sums = _sums_with_crowds(parts, terms, market.reviews) if crowded else _sums_with_review_ids(parts, terms)
     means = {"avg_item_sold_price": ratio("prices", "priced"), "avg_review_score": ratio("scores", "scored")}
-    return sums.withColumns(means).join(_distinct_products(market), "seller_id")
+    reviews = {"qty_reviews": or_zero("qty_reviews") + or_zero("lone")}
+    return sums.withColumns(means | reviews).join(_distinct_products(market), "seller_id")
 
 
 def _sums_with_review_ids(parts: DataFrame, terms: dict[str, Column]) -> DataFrame:

@@ -27,12 +27,14 @@ class Market:
     """Named access to the tables, each opened on first use.
 
     `has_unique_parents` says that no key is repeated in any of `PARENT_TABLES`. Only a market that is
-    stored in buckets by order has `prepared` frames, which several plans share.
+    stored in buckets by order has `prepared` frames, which several plans share. Its customers lie in
+    `account_buckets` buckets, unless an account is hot.
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame], has_unique_parents: bool):
         self.has_unique_parents = has_unique_parents
         self.prepared: dict[str, DataFrame] = {}
+        self.account_buckets = 0
         self._open_table = open_table
         self._tables: dict[str, DataFrame] = {}
         self._hot: dict[str, bool] = {}

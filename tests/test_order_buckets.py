@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.definitions import definition
 from marketlake.jobs.build import ANALYTICAL_TABLES, shared_inputs
+from marketlake.operators import reach
 from marketlake.operators.skew import SMALL_GROUP_SETTING
 from marketlake.plans import order_buckets
 from marketlake.sources.market import Market, read_market
@@ -52,6 +54,54 @@ def test_a_hot_order_is_not_put_into_one_bucket(spark, awkward):
             assert not shared.is_bucketed
 
 
+@pytest.mark.parametrize("replaced, renewed", [("customers", "order_headers"), ("products", "order_items")])
+def test_a_later_build_stores_only_what_has_changed(spark, awkward, replaced, renewed):
+    shared_folder, details = Path(spark.conf.get("spark.checkpoint.dir")), ANALYTICAL_TABLES["order_items_detailed"]
+    market = read_market(spark, awkward)
+    changed = market.replacing(**{replaced: market.table(replaced).where("hash(*) % 2 = 0")})
+    with order_buckets.keeping_buckets():
+        with shared_inputs(market, ANALYTICAL_TABLES) as first:
+            pass
+        with shared_inputs(changed, ANALYTICAL_TABLES) as second:
+            assert second.reviews is first.reviews
+            for name in ("order_headers", "order_items"):
+                assert len(list(shared_folder.glob(f"*/{name}_joined"))) == 1 + (name == renewed)
+            assert_same_rows(rows_of(details(second)), rows_of(details(changed)))
+    assert not list(shared_folder.glob("*/*_joined"))
+
+
+@pytest.mark.parametrize("crowd", [1, 10**9], ids=["crowded", "roomy"])
+def test_only_repeated_review_ids_are_stored_and_all_are_counted(spark, awkward, monkeypatch, crowd):
+    monkeypatch.setattr(reach, "CROWD", crowd)
+    market = read_market(spark, awkward)
+    uses = dict(rows_of(market.reviews.dropna(subset="review_id").groupBy("review_id").count()))
+    repeated = {review for review, count in uses.items() if count > 1}
+    assert 0 < len(repeated) < len(uses)
+    with shared_inputs(market, ANALYTICAL_TABLES) as shared:
+        assert {row.review_id for row in shared.reviews.collect()} == {None, *repeated}
+        for table in ("sellers_performance", "customer_experience"):
+            assert_matches(ANALYTICAL_TABLES[table](shared), awkward, definition(table))
+
+
+def test_an_order_that_an_extract_repeats_adds_no_reviews(spark, awkward):
+    market, experience = read_market(spark, awkward), ANALYTICAL_TABLES["customer_experience"]
+    twice = market.replacing(order_headers=market.orders.union(market.orders))
+    with shared_inputs(twice, ANALYTICAL_TABLES) as shared:
+        assert_same_rows(rows_of(experience(shared)), rows_of(experience(twice)))
+
+
+def test_accounts_lie_in_buckets_unless_one_is_hot(spark, awkward):
+    market, experience = read_market(spark, awkward), ANALYTICAL_TABLES["customer_experience"]
+    with shared_inputs(market, ANALYTICAL_TABLES) as shared:
+        assert shared.account_buckets
+    account = F.lit(market.customers.first().customer_id).alias("customer_id")
+    more = spark.range(30_000).select(F.concat(F.lit("bulk"), "id").alias("order_id"), account)
+    hot = market.replacing(order_headers=market.orders.unionByName(more, allowMissingColumns=True))
+    with shared_inputs(hot, ANALYTICAL_TABLES) as shared:
+        assert shared.is_bucketed and not shared.account_buckets
+        assert_same_rows(rows_of(experience(shared)), rows_of(experience(hot)))
+
+
 def test_tables_are_stored_with_zstandard(spark, lake, tmp_path):
     lake.write("ids", spark.range(100).coalesce(1))
     [file] = tmp_path.rglob("part-*.parquet")
